@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -26,6 +26,11 @@ def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
 
 
+def share_within(amount: ColumnOrName, *group: str) -> Column:
+    """The row's part of its group's total. For rows that are already aggregated: a group is one window partition."""
+    return ratio(amount, F.sum(amount).over(Window.partitionBy(*group)))
+
+
 def trimmed_or_null(text: ColumnOrName) -> Column:
     """The text without outer spaces; null if nothing is left."""
     return F.nullif(F.trim(text), F.lit(""))

@@ -1,6 +1,6 @@
 """Fiscal week labels such as ``FY2024P03W1``. Their text order is their order in time."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ColumnOrName, column
@@ -22,14 +22,11 @@ def year_label(week: ColumnOrName) -> Column:
     return F.substring_index(week, "P", 1)
 
 
-def year_number(week: ColumnOrName) -> Column:
-    """2024 for ``FY2024P03W1``."""
-    return F.substring_index(year_label(week), "Y", -1).cast("int")
-
-
-def place_in_year(week: ColumnOrName) -> Column:
-    """``03W1`` for ``FY2024P03W1``: what the same week of different years has in common."""
-    return F.substring_index(week, "P", -1)
+def year_earlier(value: ColumnOrName, week: ColumnOrName, *group: str) -> Column:
+    """The group's ``value`` in the same period and week of the accounting year before; null without such a row."""
+    year = F.substring_index(year_label(week), "Y", -1).cast("int")
+    same_week = Window.partitionBy(*group, F.substring_index(week, "P", -1)).orderBy(year).rangeBetween(-1, -1)
+    return F.when(F.isnotnull(week), F.max(value).over(same_week))
 
 
 def time_levels(week: ColumnOrName) -> Column:

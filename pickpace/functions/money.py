@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ColumnOrName, column, ratio
 from pickpace.rules import TAX_PERCENT
 
+# The type of an exact sum of stored amounts.
+MONEY_TOTAL = "decimal(28,2)"
+
 
 def unit_price(line_total: ColumnOrName, quantity: ColumnOrName) -> Column:
     """The price of one unit of a line; 0 unless the quantity is positive."""

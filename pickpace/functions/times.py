@@ -41,6 +41,11 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (column(end) - column(start)).cast("long")
 
 
+def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Unrounded hours from ``start`` to ``end``."""
+    return (column(end) - column(start)).cast("decimal(18,6)").cast("double") / 3600
+
+
 def slot_number(time: ColumnOrName, seconds: int) -> Column:
     """The number of the ``seconds``-long slot that holds the time. Slot 0 starts with the year 1."""
     return F.call_function("div", seconds_between(wall_time(date.min), time), F.lit(seconds))

@@ -27,7 +27,7 @@ def newest(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
     As an aggregate, not a window, it reduces a hot key's rows before the shuffle.
     """
-    return rows.groupBy(key).agg(*newest_values(*columns))
+    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*newest_values(*columns))
 
 
 def latest_live(rows: DataFrame, key: str, *columns: str) -> DataFrame:

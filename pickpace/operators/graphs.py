@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpace.operators.joins import splittable, union_all
-from pickpace.sources.workspace import materialize_counted
+from pickpace.sources.workspace import materialize
 
 # Three jumps between writes make a node's reach four times as long with each pass.
 _JUMPS_PER_PASS = 3
@@ -38,7 +38,8 @@ def trace_roots(nodes: DataFrame, value: str) -> DataFrame:
     arrived: list[DataFrame] = []
     walking_before = None
     while True:
-        walks, walking = materialize_counted(walks, "walks", ~F.col("arrived"))
+        walks = materialize(walks, "walks")
+        walking = walks.where("NOT arrived").count()
         # While any walk can still end, the shortest of them ends in the next pass. What is left then is in a cycle.
         if walking in (0, walking_before):
             break
@@ -62,8 +63,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges: list[DataFrame] = []
     while True:
         links = edges.where("node != neighbour").selectExpr("least(node, neighbour)", "greatest(node, neighbour)")
-        edges, remaining = materialize_counted(links.toDF("node", "neighbour").distinct(), "edges", F.lit(True))
-        if not remaining:
+        edges = materialize(links.toDF("node", "neighbour").distinct(), "edges")
+        if edges.isEmpty():
             break
         merges.append(_lowest_neighbours(edges, seed=len(merges)))
         for end in ("node", "neighbour"):

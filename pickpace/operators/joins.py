@@ -49,6 +49,16 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, F.greatest(key, key))
 
 
+def among_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
+    """The rows of a large ``history`` whose ``key`` occurs in the few ``recent`` rows, which are read twice.
+
+    The range of the keys goes to the scan as well. Where keys rise with time, that skips most of the history's files.
+    """
+    lowest, highest = recent.agg(F.min(key), F.max(key)).first()
+    wanted = splittable(recent.select(key).distinct(), key)
+    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(wanted, key, "left_semi")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on equally named columns in which null matches null. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}

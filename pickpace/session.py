@@ -18,6 +18,16 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Streams keep state for every record they have seen, which belongs on disk and not on the executors' heaps.
+STREAMING_DEFAULTS = {
+    **RUNTIME_DEFAULTS,
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 # These can be chosen only when a session starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -34,9 +44,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
     """Fill in the runtime settings that the session's owner has left open."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._new_path(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._path = locate(spark, path)
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
@@ -22,7 +27,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
     def read_text(self, name: str) -> str:
-        stream = self._files.open(self._new_path(self._path, name))
+        stream = self._files.open(self._path.suffix(f"/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -30,7 +35,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft, final = self._new_path(self._path, f"{uuid4().hex}.draft"), self._new_path(self._path, name)
+        draft, final = self._path.suffix(f"/{uuid4().hex}.draft"), self._path.suffix(f"/{name}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())

@@ -8,13 +8,15 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pickpace.operators.joins import join_null_safe
+from pickpace.operators.joins import join_null_safe, union_all
 from pickpace.sources.files import Folder
 
+REMOVED = "_removed"
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -71,10 +73,10 @@ class StoredTable:
             return base
         if not self.key:
             return base.unionByName(self._scan(schema, self._last.changes))
-        marked = StructType(list(schema)).add("_removed", "boolean").add("_commit", "long")
+        marked = StructType(list(schema)).add(REMOVED, "boolean").add("_commit", "long")
         changes = self._scan(marked, self._last.changes)
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        changed = changes.withColumn("_rank", newest).where("_rank = 1 AND _removed IS NOT TRUE")
+        changed = changes.withColumn("_rank", newest).where(f"_rank = 1 AND {REMOVED} IS NOT TRUE")
         untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
         return untouched.unionByName(changed.select(*schema.names))
 
@@ -91,18 +93,21 @@ class StoredTable:
         else:
             self.replace(rows, position)
 
-    def upsert(self, rows: DataFrame, position: Any = None, remove: Column | None = None) -> None:
-        """Replace all stored rows that have a key found in ``rows``; null keys are equal.
+    def upsert(self, rows: DataFrame, position: Any = None, clear: DataFrame | None = None) -> None:
+        """Replace all stored rows whose key is found in ``rows`` or in ``clear``; null keys are equal.
 
-        A row that meets ``remove`` clears its key without being stored itself.
+        A row in which the optional column ``REMOVED`` is true clears its key without being stored itself.
         """
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        marked = rows.withColumn("_removed", F.lit(False) if remove is None else remove)
-        if self.exists:
-            self._add_changes(marked.withColumn("_commit", F.lit(self._last.number + 1).cast("long")), position)
-        else:
-            self.replace(marked.where("_removed IS NOT TRUE").drop("_removed"), position)
+        if REMOVED not in rows.columns:
+            rows = rows.withColumn(REMOVED, F.lit(False))
+        if not self.exists:
+            self.replace(rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED), position)
+            return
+        if clear is not None:
+            rows = union_all([rows, clear.select(*self.key, F.lit(True).alias(REMOVED))])
+        self._add_changes(rows.withColumn("_commit", F.lit(self._last.number + 1).cast("long")), position)
 
     def compact(self) -> None:
         """Fold the changes into a new base."""

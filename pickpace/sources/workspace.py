@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from pickpace.sources.files import locate
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -32,8 +35,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame, purpose: str, condition: Column) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, and count the rows that meet ``condition`` while they are written."""
-    observed = Observation()
-    written = materialize(rows.observe(observed, F.count_if(condition).alias("rows")), purpose)
-    return written, observed.get["rows"]
+@contextmanager
+def scratch_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Rows of any session, written once and readable in ``spark`` for the length of a ``with`` block.
+
+    The folder that is made for them is removed at the end, so a stream leaves nothing behind for each batch.
+    """
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        files, made = locate(spark, path)
+        files.delete(made, True)

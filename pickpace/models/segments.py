@@ -34,7 +34,7 @@ def build_warehouse_segments(extract: Extract, segments: int = 4) -> DataFrame:
     )
     # A fixed order makes the seeded starts, and so the segments, the same in every run.
     profiles = materialize(profiles.orderBy("p_warehouse"), "profiles")
-    if profiles.isEmpty():
+    if profiles.count() < 2:
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(traits), outputCol="shares").transform(profiles)
     points = StandardScaler(inputCol="shares", outputCol="features", withMean=True).fit(points).transform(points)

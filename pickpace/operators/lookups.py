@@ -92,7 +92,8 @@ def store_paths(extract: Extract, *columns: str, live_only: bool = True, partial
     stores = collapse(stores, "pk", *(_STORE_COLUMNS[name] for name in columns)).toDF("store_pk", *columns, "weight")
     paths = collapse(warehouses, "pk").toDF("p_warehouse", "weight")
     for step, key in ((links, "p_warehouse"), (stores, "store_pk")):
-        paths = join_weighted(paths, step.hint("merge"), key, "left" if partial else "inner")
+        step = extract.broadcast_if_small(step, *STORE_PATH_TABLES)
+        paths = join_weighted(paths, step, key, "left" if partial else "inner")
     return collapse(paths, "p_warehouse", *columns)
 
 

@@ -27,6 +27,7 @@ class Commit:
     base: str | None = None
     changes: list[str] = field(default_factory=list)
     position: Any = None
+    key: list[str] = field(default_factory=list)
 
 
 class StoredTable:
@@ -36,18 +37,21 @@ class StoredTable:
     therefore leaves the table as it was. The commit also holds the writer's ``position``, any JSON value that says
     how far its input was read, so rows and position can't disagree after a stop.
 
-    An upsert writes the changed keys only. After ``compact_after`` changes they are folded into a new base. Nothing is
-    ever overwritten or deleted; :meth:`unused_folders` tells a retention policy what may go.
+    An upsert writes the changed keys only; a reader need not know the ``key``. After ``compact_after`` changes they are
+    folded into a new base. Nothing is ever overwritten or deleted; :meth:`unused_folders` tells a retention policy
+    what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 24):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.key = list(key)
         self._compact_after = compact_after
         self._log = Folder(spark, f"{self.path}/_commits")
         commits = [name for name in self._log.names() if name.endswith(".json")]
-        self._last = Commit(**json.loads(self._log.read_text(commits[-1]))) if commits else Commit()
+        self._last = Commit(**json.loads(self._log.read_text(commits[-1]))) if commits else Commit(key=list(key))
+        self.key = self._last.key
+        if key and list(key) != self.key:
+            raise ValueError(f"{self.path} is stored with the key {self.key}")
 
     @property
     def exists(self) -> bool:
@@ -128,11 +132,14 @@ class StoredTable:
         return folder
 
     def _add_changes(self, rows: DataFrame, position: Any) -> None:
+        stored = {column.name: column.dataType.simpleString() for column in StructType.fromJson(self._last.schema)}
+        if {name: kind for name, kind in rows.dtypes if name not in (REMOVED, "_commit")} != stored:
+            raise ValueError(f"{self.path} is stored with the columns {stored}")
         self._commit(self._last.schema, self._last.base, [*self._last.changes, self._write(rows, (), {})], position)
         if len(self._last.changes) >= self._compact_after:
             self.compact()
 
     def _commit(self, schema: dict, base: str, changes: list[str], position: Any) -> None:
-        commit = Commit(self._last.number + 1, schema, base, changes, position)
+        commit = Commit(self._last.number + 1, schema, base, changes, position, self.key)
         self._log.create_text(f"{commit.number:012d}.json", json.dumps(asdict(commit)))
         self._last = commit

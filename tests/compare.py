@@ -26,8 +26,13 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)], result.fetchall()
 
 
-def rows_of(result: DataFrame) -> list[tuple]:
-    return [tuple(row) for row in result.collect()]
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
+
+
+def defined_rows(folder: str, name: str, query: str = "FROM {}") -> list[tuple]:
+    """The rows of a definition, or of a ``query`` in which ``{}`` stands for it."""
+    return run_sql(folder, query.format(f"({definition(name)})"))[1]
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:

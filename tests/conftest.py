@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from pickpace import build_session
+from pickpace import StoredTable, build_session
+from pickpace.sources.schemas import COLUMNS
 from tests.extracts import write_extract
 from tests.messy import messy_tables
 
@@ -12,6 +13,9 @@ from tests.messy import messy_tables
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # The jobs here are over before the optimising compiler could pay for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any expression that reads a wall-clock time in the session's zone.
@@ -42,4 +46,29 @@ def messy(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     """An extract without a single row."""
-    return write_extract(tmp_path_factory.mktemp("empty"), **dict.fromkeys(messy_tables(seed=1), []))
+    return write_extract(tmp_path_factory.mktemp("empty"), **dict.fromkeys(COLUMNS, []))
+
+
+@pytest.fixture
+def extract(tmp_path_factory):
+    """Writes a hand-made extract and returns its folder."""
+    return lambda **tables: write_extract(tmp_path_factory.mktemp("extract"), **tables)
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """Makes a job fail once, just before or just after the given commit to the named table."""
+    commit = StoredTable._commit
+
+    def arrange(table_name, number, *, after=False):
+        def failing(table, *parts):
+            if not table.path.endswith(f"/{table_name}") or table._last.number + 1 != number:
+                return commit(table, *parts)
+            if after:
+                commit(table, *parts)
+            monkeypatch.setattr(StoredTable, "_commit", commit)
+            raise InterruptedError("stopped by the test")
+
+        monkeypatch.setattr(StoredTable, "_commit", failing)
+
+    return arrange

@@ -8,14 +8,16 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpace.session import STREAMING_DEFAULTS, apply_defaults
-from pickpace.sources.extract import Extract, fingerprint, table_path
+from pickpace.session import STREAMING_DEFAULTS, apply_defaults, session_like
+from pickpace.sources.extract import Extract, fingerprint, stored_bytes, table_path
 from pickpace.sources.schemas import declared_schema, with_working_names
 from pickpace.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
 
 _MOST_FILES_PER_BATCH = 10_000
+_LEAST_PARTITION_BYTES = 1024 * 1024
+_MOST_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = _MOST_FILES_PER_BATCH) -> DataFrame:
@@ -27,19 +29,23 @@ def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int =
 def replay_feed(spark: SparkSession, folder: str, table: str, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A feed of an extract as a stream of about ``batches`` batches, or more if it is very large.
 
-    A feed with enough files is read where it lies. One with fewer is first cut into more, under ``output``.
+    A feed with enough files is read where it lies. One with fewer is first cut into more, under ``output``. The stream
+    belongs to a session of its own, so the caller's settings stay as they are.
     """
+    if batches < 1:
+        raise ValueError("batches must be positive")
     rows, path = Extract.from_folder(spark, folder).table(table), table_path(folder, table)
     pieces = StoredTable(spark, f"{output}/replay/{table}")
     if pieces.exists or len(rows.inputFiles()) < max(batches, 2):
         source = fingerprint(spark, folder, [table])
         if not pieces.exists:
-            pieces.replace(rows, source, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            pieces.replace(rows, source, maxRecordsPerFile=math.ceil(rows.count() / (2 * batches)))
         elif pieces.position != source:
             raise ValueError(f"{output} holds the replay of another extract")
         rows, path = pieces.read(), pieces.base_folder
-    files_per_batch = math.ceil(len(rows.inputFiles()) / batches)
-    return read_feed(spark, path, table, min(files_per_batch, _MOST_FILES_PER_BATCH))
+    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), _MOST_FILES_PER_BATCH)
+    session = session_like(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark, stored_bytes(rows)))})
+    return read_feed(session, path, table, files_per_batch)
 
 
 def holds_batch(table: StoredTable, position: dict) -> bool:
@@ -69,3 +75,12 @@ def follow(
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}.checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.foreachBatch(apply_once).start()
+
+
+def _state_partitions(spark: SparkSession, feed_bytes: int) -> int:
+    """Spark never merges the partitions of a stream's state, and each writes files in every batch.
+
+    The size of a replay is known, so it takes no more of the session's partitions than it can keep busy.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, feed_bytes // _LEAST_PARTITION_BYTES)
+    return min(max(busy, feed_bytes // _MOST_PARTITION_BYTES, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -16,23 +16,29 @@ def version_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_version_flag_audit(extract: Extract) -> DataFrame:
     """One row per record of a replicated table that doesn't have exactly one current row, on its newest version."""
-    rows = union_all(
-        extract.table(table).selectExpr(f"'{table}' AS table_name", "pk", "version_no", "cir_iscurrent")
-        for table in VERSIONED_TABLES
-    )
-    current_version = F.when(F.col("cir_iscurrent"), F.col("version_no"))
-    records = rows.groupBy("table_name", "pk").agg(
-        F.count(current_version).alias("current_rows"),
-        F.countDistinct(current_version).alias("current_versions"),
-        F.max(current_version).alias("newest_current"),
-        F.max("version_no").alias("newest_version"),
-    )
     problem = first_match(
         no_current=F.col("current_rows") == 0,
         several_current=F.col("current_versions") > 1,
         stale_current=F.col("newest_current") < F.col("newest_version"),
         repeated_current=F.col("current_rows") > 1,
     )
-    return records.select(
-        "table_name", "pk", problem.alias("problem"), "current_rows", "current_versions", "newest_version"
-    ).where("problem IS NOT NULL")
+    return (
+        union_all(_flags_per_record(extract, table) for table in VERSIONED_TABLES)
+        .select("table_name", "pk", problem.alias("problem"), "current_rows", "current_versions", "newest_version")
+        .where("problem IS NOT NULL")
+    )
+
+
+def _flags_per_record(extract: Extract, table: str) -> DataFrame:
+    return (
+        extract.table(table)
+        .selectExpr("pk", "version_no", "if(cir_iscurrent, version_no, NULL) AS current_version")
+        .groupBy("pk")
+        .agg(
+            F.expr("count(current_version) AS current_rows"),
+            F.expr("count(DISTINCT current_version) AS current_versions"),
+            F.expr("max(current_version) AS newest_current"),
+            F.expr("max(version_no) AS newest_version"),
+        )
+        .withColumn("table_name", F.lit(table))
+    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pickpace.functions.times import MINUTES_PER_DAY, first_within_dates, minutes_between, within_dates
+from pickpace.functions.times import MINUTES_PER_DAY, first_within_dates, minutes_between, wall_time, within_dates
 from pickpace.rules import CANCELLED, FINISHED, NOT_STARTED, PICKED, PICKUP
 
 ACTIVITY_TIMES = ("cancel_ts", "packed_ts", "picked_ts")
@@ -58,6 +58,11 @@ def is_pickup() -> Column:
     return F.col("ofc_type") == PICKUP
 
 
+def is_decided(as_of: datetime) -> Column:
+    """The pickup is ready, or its promise has passed: either way it is known whether the promise was kept."""
+    return F.isnotnull("ready_ts") | (F.col("promise_ts") < wall_time(as_of))
+
+
 def is_ready_in_time() -> Column:
     return F.col("ready_ts") <= F.col("promise_ts")
 

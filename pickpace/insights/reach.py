@@ -41,9 +41,11 @@ def weekly_sketches(extract: Extract, since: date = REPORTS_SINCE) -> DataFrame:
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
     """Merge :func:`weekly_sketches` at each time level, without going back to the orders."""
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers"))
     return (
         sketches.select("*", F.explode(time_levels("fy_pw")).alias("time_level", "time_label"))
         .groupBy("time_level", "time_label", "delivery_mode")
-        .agg(*estimates)
+        .agg(
+            F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        )
     )

@@ -57,10 +57,9 @@ def build_store_kpi_anomalies(totals: DataFrame, limit: float = 3.0) -> DataFram
     expected = F.col("expected")
     own_variance = ratio(F.col("past_squares") - F.col("usual_gap") * F.col("past_gaps"), F.col("past_weeks") - 1)
     variance = F.greatest(own_variance, expected * (1 - expected), F.lit(_LEAST_VARIANCE))
-    standard_error = F.sqrt(variance * ratio(volume + F.col("past_volume"), volume * F.col("past_volume").cast("double")))
+    standard_error = F.sqrt(variance * (1 / volume + 1 / F.col("past_volume")))
     departure = F.col("actual") - expected
     # Counts move in whole steps, so half a step is taken off the departure.
     z_score = F.signum(departure) * F.greatest(F.abs(departure) - 0.5 / volume, F.lit(0.0)) / standard_error
-    return compared.select("fy_pw", "store_no", "kpi", "volume", "actual", "expected", z_score.alias("z_score")).withColumn(
-        "is_anomaly", (F.abs("z_score") > limit).eqNullSafe(True)
-    )
+    scored = compared.select("fy_pw", "store_no", "kpi", "volume", "actual", "expected", z_score.alias("z_score"))
+    return scored.withColumn("is_anomaly", (F.abs("z_score") > limit).eqNullSafe(True))

@@ -38,8 +38,7 @@ def build_warehouse_segments(extract: Extract, segments: int = 4) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(traits), outputCol="shares").transform(profiles)
     points = StandardScaler(inputCol="shares", outputCol="features", withMean=True).fit(points).transform(points)
-    fits = run_together(
-        points.sparkSession, lambda seed: KMeans(k=segments, seed=seed, predictionCol="segment").fit(points), range(_STARTS)
-    )
+    starts = (KMeans(k=segments, seed=seed, predictionCol="segment") for seed in range(_STARTS))
+    fits = run_together(points.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, "segment")

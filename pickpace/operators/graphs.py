@@ -5,6 +5,10 @@ Each pass is written to the shared folder, which keeps the plans short and lets
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,16 +61,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into whichever of itself and its neighbours has the lowest hash. With a new hash per
     pass, a fixed share of the nodes is expected to go whatever the graph's shape (randomised contraction: Bögeholz,
-    Brand and Todor, 2020). Nodes that are linked only to themselves are not returned.
+    Brand and Todor, 2020). Nodes are ``bigint``; those that are linked only to themselves are not returned.
     """
     edges = edges.toDF("node", "neighbour")
     merges: list[DataFrame] = []
     while True:
+        seed = len(merges)
         links = edges.where("node != neighbour").selectExpr("least(node, neighbour)", "greatest(node, neighbour)")
-        edges = materialize(links.toDF("node", "neighbour").distinct(), "edges")
+        edges = materialize(_shortened(links.toDF("node", "neighbour").distinct(), seed), "edges")
         if edges.isEmpty():
             break
-        merges.append(_lowest_neighbours(edges, seed=len(merges)))
+        merges.append(_lowest_neighbours(edges, seed))
         for end in ("node", "neighbour"):
             merged = splittable(merges[-1].toDF(end, "component"), end)
             edges = edges.join(merged, end).drop(end).withColumnRenamed("component", end)
@@ -91,7 +96,30 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
+def _shortened(edges: DataFrame, seed: int) -> DataFrame:
+    """Within each Arrow batch, link every node straight to the lowest-hashed one that the batch connects it to.
+
+    The components stay the same and the edges get no more, but short paths save passes. For a given seed, the hash
+    of a ``bigint`` is one-to-one, so it can stand for the node.
+    """
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, hashes = np.concatenate(batch.columns[:2]), np.concatenate(batch.columns[2:])
+            _, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes, lowest, (one, other) = ends[first], np.arange(first.size), np.split(numbers, 2)
+            while (lowest[one] != lowest[other]).any():
+                np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+                while (lowest[lowest] != lowest).any():
+                    lowest = lowest[lowest]
+            linked = nodes != nodes[lowest]
+            yield pa.record_batch({"node": nodes[linked], "neighbour": nodes[lowest][linked]})
+
+    hashed = edges.selectExpr("node", "neighbour", f"xxhash64({seed}, node)", f"xxhash64({seed}, neighbour)")
+    return hashed.mapInArrow(shorten, "node bigint, neighbour bigint")
+
+
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64(node, {seed}) < xxhash64(neighbour, {seed}), node, neighbour)"
-    offers = edges.selectExpr(f"{lower_end} AS offer", "explode(array(node, neighbour)) AS receiver")
-    return offers.groupBy("receiver").agg(F.expr(f"min_by(offer, xxhash64(offer, {seed}))")).toDF("node", "component")
+    """Each node with the lowest-hashed of itself and its neighbours. In every edge, ``neighbour`` is the lower end."""
+    offers = edges.selectExpr("explode(array(node, neighbour)) AS receiver", "neighbour AS offer")
+    return offers.groupBy("receiver").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer))")).toDF("node", "component")

@@ -26,4 +26,5 @@ def number_sessions(spans: DataFrame, key: str, gap_minutes: int) -> DataFrame:
     in_order = Window.partitionBy(key).orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.col("session_start") > reach + F.make_dt_interval(mins=F.lit(gap_minutes))
-    return spans.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_order)).drop("_opens")
+    numbered = spans.withColumn("_opens", opens).withColumn("session_no", F.count_if("_opens").over(in_order))
+    return numbered.drop("_opens")

@@ -22,12 +22,19 @@ def newest_values(*columns: str) -> list[Column]:
     return [F.expr(f"max_by({name}, version_no) AS {name}") for name in columns]
 
 
-def newest(rows: DataFrame, key: str, *columns: str) -> DataFrame:
+def newest(rows: DataFrame, key: str, *columns: str, **totals: Column) -> DataFrame:
     """One row per key, with ``columns`` from its highest version whatever the flags say. Works on streams too.
 
-    As an aggregate, not a window, it reduces a hot key's rows before the shuffle.
+    As an aggregate, not a window, it reduces a hot key's rows before the shuffle. ``totals`` are further aggregates
+    over all the key's rows.
     """
-    return rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*newest_values(*columns))
+    records = rows.where(f"{key} IS NOT NULL").groupBy(key)
+    others = [total.alias(name) for name, total in totals.items()]
+    if not any(kind == "string" for name, kind in rows.dtypes if name in columns):
+        return records.agg(*newest_values(*columns), *others)
+    # Text rules out hash aggregation, and for the sorting kind one struct is cheaper than a version per column.
+    whole_row = F.expr(f"max_by(struct({', '.join(columns)}), version_no) AS newest")
+    return records.agg(whole_row, *others).select(key, "newest.*", *totals)
 
 
 def latest_live(rows: DataFrame, key: str, *columns: str) -> DataFrame:

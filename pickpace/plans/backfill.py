@@ -40,8 +40,8 @@ def psr_period_backfill(
 
 def backfill_days(table: StoredTable, extract: Extract, first_day: date, last_day: date) -> None:
     """Replace the days in one commit, emptying those that no longer have rows. Other days are not read or written."""
-    fresh = build_psr(extract, since=max(first_day, REPORTS_SINCE), until=last_day).withColumn("backfilled", F.lit(True))
+    fresh = build_psr(extract, since=max(first_day, REPORTS_SINCE), until=last_day)
     every_day = table.spark.range((last_day - first_day).days + 1, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("fk_created_date")
     )
-    table.upsert(fresh, clear=every_day)
+    table.upsert(fresh.withColumn("backfilled", F.lit(True)), clear=every_day)

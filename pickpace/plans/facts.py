@@ -33,8 +33,8 @@ def consignment_fact_table(spark: SparkSession, folder: str, output: str | None
 
 def build_consignment_facts(extract: Extract) -> DataFrame:
     """Each latest live consignment with its order, codes, week, stores and units. No lookup drops or multiplies it."""
-    links = (CODE_LINKS[name] for name in _OWN_CODES)
-    consignments = latest_live(extract.consignments, "con_pk", "con_no", "ord_pk", "p_warehouse", *links, *ACTIVITY_TIMES)
+    links = ("ord_pk", "p_warehouse", *(CODE_LINKS[name] for name in _OWN_CODES))
+    consignments = latest_live(extract.consignments, "con_pk", "con_no", *links, *ACTIVITY_TIMES)
     units = (
         latest_live(extract.entries, "entry_pk", "con_pk", "units_assigned", "units_completed")
         .groupBy("con_pk")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.functions.fulfilment import is_reportable
 from pickpace.functions.times import system_time
-from pickpace.operators.joins import join_null_safe, splittable
+from pickpace.operators.joins import among_keys, join_null_safe, splittable
 from pickpace.operators.versions import live
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.reports.splits import WEEK, count_splits, rank_splits, with_order_week
@@ -50,8 +50,7 @@ def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
     A new version also ends an old one, so every order that a changed consignment has belonged to is touched, and
     every week that such an order has been dated in.
     """
-    changed = arrived_since(extract.consignments, start).select("con_pk").distinct()
-    owners = extract.consignments.join(splittable(changed, "con_pk"), "con_pk", "left_semi").select("ord_pk")
+    owners = among_keys(extract.consignments, arrived_since(extract.consignments, start), "con_pk").select("ord_pk")
     touched = owners.union(arrived_since(extract.orders, start).select("ord_pk")).distinct()
     orders = extract.orders.join(splittable(touched, "ord_pk"), "ord_pk", "left_semi")
     return with_order_week(orders, extract).select(*WEEK).distinct()

@@ -22,7 +22,7 @@ def consignment_holiday_counts(spark: SparkSession, folder: str, *, as_of: datet
 
 
 def build_consignment_holiday_counts(extract: Extract, as_of: datetime = AS_OF) -> DataFrame:
-    """Count the days from sending through cancellation, packing or ``as_of`` that are a holiday at one of its stores."""
+    """Count its stores' holidays from the day of sending through that of cancelling, packing or else ``as_of``."""
     lifetimes = live(extract.consignments).select(
         "con_no",
         "p_warehouse",

@@ -12,7 +12,7 @@ from pickpace.functions.times import wall_time
 from pickpace.operators.joins import collapse, expand, join_weighted
 from pickpace.operators.lookups import STORE_PATH_TABLES, store_paths, with_code_versions, with_location, with_week
 from pickpace.operators.versions import live
-from pickpace.reports.order_lines import build_order_line_results, order_line_results
+from pickpace.reports.order_lines import build_order_line_results, publish_order_lines
 from pickpace.reports.pick_success import add_up_days, consignment_work
 from pickpace.rules import AS_OF, OPEN_ORDERS_SINCE_YEAR
 from pickpace.sources.extract import Extract
@@ -28,8 +28,8 @@ def open_orders(
 
 def open_order_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish unfinished consignments and their units per day, store and delivery type."""
-    report = build_open_order_attributes(Extract.from_folder(spark, folder), order_line_results(spark, folder))
-    return publish(report, "open_order_attributes")
+    extract = Extract.from_folder(spark, folder)
+    return publish(build_open_order_attributes(extract, publish_order_lines(extract)), "open_order_attributes")
 
 
 def build_open_orders(extract: Extract, as_of: datetime = AS_OF, since_year: int = OPEN_ORDERS_SINCE_YEAR) -> DataFrame:

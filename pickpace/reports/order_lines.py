@@ -20,7 +20,12 @@ def order_line_results(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish the unit price and the share of the order's discount for every line with fulfilment activity."""
-    return publish(build_order_line_results(Extract.from_folder(spark, folder), since, until), "order_line_results")
+    return publish_order_lines(Extract.from_folder(spark, folder), since, until)
+
+
+def publish_order_lines(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
+    """Publish the feed from an open extract, and return the view for a report to build on."""
+    return publish(build_order_line_results(extract, since, until), "order_line_results")
 
 
 def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pickpace.functions.times import MINUTES_PER_DAY, minutes_between, wall_time
 from pickpace.operators.joins import collapse, expand, join_weighted, splittable
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week
 from pickpace.operators.versions import live
-from pickpace.reports.holidays import build_consignment_holiday_counts, consignment_holiday_counts
+from pickpace.reports.holidays import build_consignment_holiday_counts
 from pickpace.rules import AS_OF
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import publish
@@ -23,8 +23,9 @@ _WEEK = ("accounting_year", "accounting_month_number", "financial_week_in_period
 
 def fulfilment_sla(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the deliveries packed within one and within two days, per store and week of packing."""
-    holiday_counts = consignment_holiday_counts(spark, folder, as_of=as_of)
-    return publish(build_fulfilment_sla(Extract.from_folder(spark, folder), holiday_counts), "fulfilment_sla")
+    extract = Extract.from_folder(spark, folder)
+    holiday_counts = publish(build_consignment_holiday_counts(extract, as_of), "consignment_holiday_counts")
+    return publish(build_fulfilment_sla(extract, holiday_counts), "fulfilment_sla")
 
 
 def fulfilment_sla_detail(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:

@@ -11,9 +11,16 @@ from pickpace.functions.columns import or_zero
 from pickpace.functions.fulfilment import activity_time, credited_work, is_active, is_cleared, is_started
 from pickpace.functions.times import date_of
 from pickpace.operators.joins import collapse, splittable
-from pickpace.operators.lookups import CODE_LINKS, with_code_versions, with_location, with_stores, with_week, with_week_rank
+from pickpace.operators.lookups import (
+    CODE_LINKS,
+    with_code_versions,
+    with_location,
+    with_stores,
+    with_week,
+    with_week_rank,
+)
 from pickpace.operators.versions import live
-from pickpace.reports.order_lines import build_order_line_results, net_unit_price, order_line_results
+from pickpace.reports.order_lines import build_order_line_results, net_unit_price, publish_order_lines
 from pickpace.rules import CANCELLED_BY_CUSTOMER, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import publish
@@ -25,16 +32,16 @@ _AMOUNTS = ("units_assigned", "units_completed", "wk_net_sales")
 
 def psr(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """Publish consignments, units assigned, units completed and net sales per day, store and delivery type."""
-    order_lines = order_line_results(spark, folder, since=since, until=until)
-    return publish(build_psr(Extract.from_folder(spark, folder), order_lines, since, until), "psr")
+    extract = Extract.from_folder(spark, folder)
+    return publish(build_psr(extract, publish_order_lines(extract, since, until), since, until), "psr")
 
 
 def psr_by_delivery_mode(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish pick success divided further by the delivery mode of the order."""
-    order_lines = order_line_results(spark, folder, since=since, until=until)
-    report = build_psr(Extract.from_folder(spark, folder), order_lines, since, until, by_delivery_mode=True)
+    extract = Extract.from_folder(spark, folder)
+    report = build_psr(extract, publish_order_lines(extract, since, until), since, until, by_delivery_mode=True)
     return publish(report, "psr_by_delivery_mode")
 
 

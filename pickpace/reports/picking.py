@@ -11,15 +11,15 @@ from pickpace.functions.times import date_of
 from pickpace.operators.joins import splittable
 from pickpace.operators.lookups import with_codes, with_location, with_stores, with_week
 from pickpace.operators.versions import latest_live
-from pickpace.reports.order_lines import build_order_line_results, net_unit_price, order_line_results
+from pickpace.reports.order_lines import build_order_line_results, net_unit_price, publish_order_lines
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import publish
 
 
 def daily_picking_results(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each consignment's picking result per store: the feed of the weekly picking report."""
-    results = build_daily_picking_results(Extract.from_folder(spark, folder), order_line_results(spark, folder))
-    return publish(results, "daily_picking_results")
+    extract = Extract.from_folder(spark, folder)
+    return publish(build_daily_picking_results(extract, publish_order_lines(extract)), "daily_picking_results")
 
 
 def picking_onepass(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.functions.fulfilment import is_cleared, is_pickup, is_ready_in_time
-from pickpace.functions.times import date_of, minutes_between, wall_time, within_dates
+from pickpace.functions.fulfilment import is_cleared, is_decided, is_pickup, is_ready_in_time
+from pickpace.functions.times import date_of, minutes_between, within_dates
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week
 from pickpace.operators.versions import live
 from pickpace.rules import AS_OF, MIN_PROMISE_MINUTES, REPORTS_SINCE
@@ -59,11 +59,10 @@ def due_promises(
     A promise is judged once the parcel is ready or the promised time has passed, if it left the store at least
     ``min_minutes``. Its week is that of packing. Stores without a state are not reported.
     """
-    decided = F.isnotnull("ready_ts") | (F.col("promise_ts") < wall_time(as_of))
     fair = minutes_between("sent_ts", "promise_ts") >= min_minutes
     pickups = (
         with_code_versions(consignments, extract, "ofc_type", live_only=True)
-        .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & decided & fair)
+        .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & is_decided(as_of) & fair)
         .select("con_pk", "con_no", "ord_pk", "p_warehouse", "sent_ts", "packed_ts", "ready_ts", "promise_ts")
     )
     orders = live(extract.orders).where(is_cleared()).select("ord_pk", "ord_no").distinct()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 TIME = "timestamp_ntz"
@@ -135,9 +137,15 @@ class SchemaError(ValueError):
     """A source table lacks a declared column or holds it with another type."""
 
 
-def declared_schema(table: str) -> str:
-    """The table's schema as DDL."""
-    return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
+def declared_schema(table: str, columns: Sequence[str] = ()) -> str:
+    """The schema of the table, or of some of its columns, as DDL."""
+    return ", ".join(f"{name} {COLUMNS[table][name]}" for name in source_names(table, columns))
+
+
+def source_names(table: str, columns: Sequence[str] = ()) -> list[str]:
+    """The source's own names for columns given by their working names; without any, all its columns."""
+    original = {working: name for name, working in WORKING_NAMES.get(table, {}).items()}
+    return [original.get(name, name) for name in columns] or list(COLUMNS[table])
 
 
 def schema_problems(table: str, rows: DataFrame) -> list[str]:

@@ -13,13 +13,15 @@ from pickpace.functions.fulfilment import is_pickup
 from pickpace.functions.times import minutes_between, wall_time
 from pickpace.operators.joins import union_all
 from pickpace.operators.lookups import with_codes
-from pickpace.operators.versions import newest_values
+from pickpace.operators.versions import newest
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import REMOVED, StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
 
 _PROMISE = ("con_no", "p_warehouse", "promise_ts", "ready_ts", "cancel_ts")
+_STATE = (*_PROMISE, "p_ofcorderdeliverytype", "cir_isdeleted")
+_READ = ("con_pk", "version_no", "modifiedts", *_STATE)
 
 
 def stream_pickup_breach_alerts(
@@ -27,7 +29,7 @@ def stream_pickup_breach_alerts(
 ) -> DataFrame:
     """Replay the consignment feed and return the pickups that missed their promise, with the minutes overdue."""
     output = output or new_folder(spark, "breach-alerts")
-    changes = replay_feed(spark, folder, "consignments", output, batches)
+    changes = replay_feed(spark, folder, "consignments", f"{output}/unmet_promises.replay", _READ, batches)
     follow_pickup_breaches(changes, Extract.from_folder(spark, folder), output).awaitTermination()
     return pickup_alerts(spark, output)
 
@@ -63,8 +65,7 @@ def follow_pickup_breaches(
                 promises = union_all([promises, silent.select("con_pk", *_PROMISE)])
             table.upsert(_judged(promises, clock), {**position, "clock": clock.isoformat()})
 
-    state = newest_values("cir_isdeleted", "p_ofcorderdeliverytype", *_PROMISE)
-    return follow(changes.groupBy("con_pk").agg(*state, F.max("modifiedts").alias("last_change")), table, apply, interval)
+    return follow(newest(changes, "con_pk", *_STATE, last_change=F.max("modifiedts")), table, apply, interval)
 
 
 def _promises(states: DataFrame, extract: Extract) -> DataFrame:

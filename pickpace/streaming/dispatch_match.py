@@ -14,6 +14,9 @@ from pickpace.streaming.feed import REPLAY_BATCHES, follow, holds_batch, replay_
 
 WITHIN_MINUTES = 60
 
+_CREATED = ("ord_pk", "createdts")
+_SENT = ("ord_pk", "con_pk", "sent_ts")
+
 
 def stream_order_dispatch_match(
     spark: SparkSession,
@@ -25,7 +28,9 @@ def stream_order_dispatch_match(
 ) -> DataFrame:
     """Replay both feeds and return each order with the consignments sent within ``within_minutes`` of it."""
     output = output or new_folder(spark, "dispatch-match")
-    orders, consignments = (replay_feed(spark, folder, feed, output, batches) for feed in ("orders_all", "consignments"))
+    workspace = f"{output}/order_dispatches.replay"
+    orders = replay_feed(spark, folder, "orders_all", workspace, (*_CREATED, "p_originalversion"), batches)
+    consignments = replay_feed(spark, folder, "consignments", workspace, _SENT, batches)
     follow_order_dispatches(orders, consignments, output, within_minutes).awaitTermination()
     return order_dispatches(spark, output).read()
 
@@ -46,7 +51,7 @@ def follow_order_dispatches(
     An outer join of the streams would report an unmatched order only after giving up on late consignments. Here an
     order is stored as stalled at once, and corrected whenever its consignment comes.
     """
-    spark = orders.sparkSession
+    spark = consignments.sparkSession
     matches, heard = order_dispatches(spark, output), StoredTable(spark, f"{output}/order_dispatch_events")
 
     def apply(batch: DataFrame, position: dict) -> None:
@@ -55,9 +60,8 @@ def follow_order_dispatches(
                 heard.append(news.sortWithinPartitions("ord_pk"), position)
             matches.upsert(_match(among_keys(heard.read(), news, "ord_pk"), within_minutes), position)
 
-    created = orders.where(is_original()).select("ord_pk", "createdts")
-    sent = consignments.select("ord_pk", "con_pk", "sent_ts").dropna()
-    return follow(union_all([created, sent]), matches, apply, interval)
+    events = union_all([consignments.select(*_SENT).dropna(), orders.where(is_original()).select(*_CREATED)])
+    return follow(events, matches, apply, interval)
 
 
 def _match(events: DataFrame, within_minutes: int) -> DataFrame:

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.session import STREAMING_DEFAULTS, apply_defaults, session_like
 from pickpace.sources.extract import Extract, fingerprint, stored_bytes, table_path
-from pickpace.sources.schemas import declared_schema, with_working_names
+from pickpace.sources.schemas import declared_schema, source_names, with_working_names
 from pickpace.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
@@ -20,32 +21,60 @@ _LEAST_PARTITION_BYTES = 1024 * 1024
 _MOST_PARTITION_BYTES = 64 * 1024 * 1024
 
 
-def read_feed(spark: SparkSession, path: str, table: str, files_per_batch: int = _MOST_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that land in ``path`` as a stream of an order feed, under its working column names."""
-    reader = spark.readStream.schema(declared_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    table: str,
+    columns: Sequence[str] = (),
+    files_per_batch: int = _MOST_FILES_PER_BATCH,
+) -> DataFrame:
+    """The Parquet files that land in ``path`` as a stream of an order feed, or of some of its ``columns``.
+
+    The files are read with the declared schema, and the stream has the feed's working column names.
+    """
+    reader = spark.readStream.schema(declared_schema(table, columns)).option("maxFilesPerTrigger", files_per_batch)
     return with_working_names(reader.parquet(path), table)
 
 
-def replay_feed(spark: SparkSession, folder: str, table: str, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_feed(
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    workspace: str,
+    columns: Sequence[str] = (),
+    batches: int = REPLAY_BATCHES,
+) -> DataFrame:
     """A feed of an extract as a stream of about ``batches`` batches, or more if it is very large.
 
-    A feed with enough files is read where it lies. One with fewer is first cut into more, under ``output``. The stream
-    belongs to a session of its own, so the caller's settings stay as they are.
+    A feed with enough files is read where it lies. With fewer, its ``columns`` are first copied into more files under
+    ``workspace``. The stream belongs to a session of its own, so the caller's settings stay as they are.
     """
     if batches < 1:
         raise ValueError("batches must be positive")
     rows, path = Extract.from_folder(spark, folder).table(table), table_path(folder, table)
-    pieces = StoredTable(spark, f"{output}/replay/{table}")
+    session = session_like(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark, stored_bytes(rows)))})
+    pieces = StoredTable(spark, f"{workspace}/{table}")
     if pieces.exists or len(rows.inputFiles()) < max(batches, 2):
-        source = fingerprint(spark, folder, [table])
+        source = {"input": fingerprint(spark, folder, [table]), "columns": source_names(table, columns)}
         if not pieces.exists:
-            pieces.replace(rows, source, maxRecordsPerFile=math.ceil(rows.count() / (2 * batches)))
+            rows_per_file = math.ceil(rows.count() / (2 * batches))
+            pieces.replace(rows.select(source["columns"]), source, maxRecordsPerFile=rows_per_file)
         elif pieces.position != source:
-            raise ValueError(f"{output} holds the replay of another extract")
+            raise ValueError(f"{workspace} holds the replay of another extract")
         rows, path = pieces.read(), pieces.base_folder
     files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), _MOST_FILES_PER_BATCH)
-    session = session_like(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark, stored_bytes(rows)))})
-    return read_feed(session, path, table, files_per_batch)
+    return read_feed(session, path, table, columns, files_per_batch)
+
+
+def first_seen(events: DataFrame) -> DataFrame:
+    """The distinct rows of a stream, each in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. Within a stream ``current_timestamp``
+    stands for the batch, so a row is new exactly when it has been seen at one such time only.
+    """
+    stamped = events.withColumn("_batch", F.current_timestamp())
+    seen = stamped.groupBy(*events.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
 
 
 def holds_batch(table: StoredTable, position: dict) -> bool:

@@ -13,13 +13,16 @@ from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
 
 LATE_AFTER_SECONDS = 3600
 
+_READ = ("modifiedts", "cir_loadedts")
+
 
 def stream_feed_lateness(
     spark: SparkSession, folder: str, output: str | None = None, *, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Replay the consignment feed and return its rows, late rows and longest delay per sliding day."""
     output = output or new_folder(spark, "lateness")
-    follow_feed_lateness(replay_feed(spark, folder, "consignments", output, batches), output).awaitTermination()
+    changes = replay_feed(spark, folder, "consignments", f"{output}/feed_lateness.replay", _READ, batches)
+    follow_feed_lateness(changes, output).awaitTermination()
     return feed_lateness(spark, output).read()
 
 

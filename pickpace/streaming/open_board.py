@@ -15,6 +15,7 @@ from pickpace.sources.workspace import new_folder
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
 
 _STATE = ("con_no", "p_warehouse", "p_status", "p_ofcorderdeliverytype", "sent_ts", "cancel_ts", "modifiedts")
+_READ = ("con_pk", "version_no", "cir_isdeleted", *_STATE)
 
 
 def stream_open_consignments(
@@ -22,7 +23,7 @@ def stream_open_consignments(
 ) -> DataFrame:
     """Replay the consignment feed and return the board of those not finished, cancelled or deleted."""
     output = output or new_folder(spark, "open-board")
-    changes = replay_feed(spark, folder, "consignments", output, batches)
+    changes = replay_feed(spark, folder, "consignments", f"{output}/open_board.replay", _READ, batches)
     follow_open_consignments(changes, Extract.from_folder(spark, folder), output).awaitTermination()
     return open_board(spark, output).read()
 

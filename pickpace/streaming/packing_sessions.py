@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pickpace.operators.sessions import event_spans, number_sessions
 from pickpace.sources.stored import REMOVED, StoredTable
 from pickpace.sources.workspace import new_folder
-from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.feed import REPLAY_BATCHES, first_seen, follow, replay_feed
 
 GAP_MINUTES = 30
 
+_EVENT = ("con_pk", "p_warehouse", "packed_ts")
+
 
 def stream_packing_sessions(
     spark: SparkSession,
@@ -24,7 +26,7 @@ def stream_packing_sessions(
 ) -> DataFrame:
     """Replay the consignment feed and return the runs of packing with no pause over ``gap_minutes``."""
     output = output or new_folder(spark, "packing-sessions")
-    changes = replay_feed(spark, folder, "consignments", output, batches)
+    changes = replay_feed(spark, folder, "consignments", f"{output}/packing_sessions.replay", _EVENT, batches)
     follow_packing_sessions(changes, output, gap_minutes).awaitTermination()
     return packing_sessions(spark, output).read()
 
@@ -49,8 +51,7 @@ def follow_packing_sessions(
             spans = spans.unionByName(table.read().withColumn("is_new", F.lit(False)))
         table.upsert(_changed_sessions(number_sessions(spans, "p_warehouse", gap_minutes)), position)
 
-    first_seen = changes.select("con_pk", "p_warehouse", "packed_ts").dropna().dropDuplicates()
-    return follow(first_seen, table, apply, interval)
+    return follow(first_seen(changes.select(*_EVENT).dropna()), table, apply, interval)
 
 
 def _changed_sessions(spans: DataFrame) -> DataFrame:

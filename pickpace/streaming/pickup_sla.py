@@ -18,6 +18,7 @@ from pickpace.streaming.feed import REPLAY_BATCHES, follow, holds_batch, replay_
 
 _STATE = ("con_no", "ord_pk", "p_warehouse", "p_ofcorderdeliverytype", "cir_isdeleted")
 _TIMES = ("sent_ts", "promise_ts", "packed_ts", "ready_ts", "cancel_ts")
+_READ = ("con_pk", "version_no", *_STATE, *_TIMES)
 
 
 def stream_cc_sla(
@@ -30,7 +31,7 @@ def stream_cc_sla(
 ) -> DataFrame:
     """Replay the consignment feed and return the click-and-collect report over each consignment's highest version."""
     output = output or new_folder(spark, "pickup-sla")
-    changes = replay_feed(spark, folder, "consignments", output, batches)
+    changes = replay_feed(spark, folder, "consignments", f"{output}/live_cc_sla.replay", _READ, batches)
     follow_cc_sla(changes, Extract.from_folder(spark, folder), output, as_of).awaitTermination()
     return live_cc_sla(spark, output).read()
 

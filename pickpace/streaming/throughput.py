@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.times import hour_start
+from pickpace.operators.joins import union_all
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder
-from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.feed import REPLAY_BATCHES, first_seen, follow, replay_feed
 
 _EVENT_TIMES = {"sent": "sent_ts", "packed": "packed_ts", "cancelled": "cancel_ts"}
+_READ = ("con_pk", "p_warehouse", *_EVENT_TIMES.values())
 
 
 def stream_hourly_throughput(
@@ -19,7 +21,8 @@ def stream_hourly_throughput(
 ) -> DataFrame:
     """Replay the consignment feed and return the hourly counts of consignments sent, packed and cancelled."""
     output = output or new_folder(spark, "throughput")
-    follow_hourly_throughput(replay_feed(spark, folder, "consignments", output, batches), output).awaitTermination()
+    changes = replay_feed(spark, folder, "consignments", f"{output}/hourly_throughput.replay", _READ, batches)
+    follow_hourly_throughput(changes, output).awaitTermination()
     return hourly_throughput(spark, output).read()
 
 
@@ -29,13 +32,20 @@ def hourly_throughput(spark: SparkSession, output: str) -> StoredTable:
 
 def follow_hourly_throughput(changes: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
     """Every later version of a consignment repeats its earlier events, so an event counts only when first seen."""
-    hours = (
+    table = hourly_throughput(changes.sparkSession, output)
+
+    def apply(events: DataFrame, position: dict) -> None:
+        ones = (f"bigint(kind = {kind}) AS {name}" for kind, name in enumerate(_EVENT_TIMES))
+        counts = events.selectExpr(*table.key, *ones, "true AS changed")
+        # The table has a row per warehouse and hour at most, whatever the volume.
+        hours = union_all([counts, table.read()]) if table.exists else counts
+        sums = (F.sum(name).alias(name) for name in _EVENT_TIMES)
+        hours = hours.groupBy(*table.key).agg(*sums, F.some("changed").alias("changed"))
+        table.upsert(hours.where("changed").drop("changed"), position)
+
+    events = (
         changes.select("con_pk", "p_warehouse", F.posexplode(F.array(*_EVENT_TIMES.values())).alias("kind", "time"))
         .where("time IS NOT NULL")
         .select("con_pk", "p_warehouse", "kind", hour_start("time").alias("hour_start"))
-        .dropDuplicates()
-        .groupBy("p_warehouse", "hour_start")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(_EVENT_TIMES)))
     )
-    table = hourly_throughput(changes.sparkSession, output)
-    return follow(hours, table, table.upsert, interval)
+    return follow(first_seen(events), table, apply, interval)

@@ -17,6 +17,8 @@ def spark():
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any expression that reads a wall-clock time in the session's zone.
         "spark.sql.session.timeZone": "Australia/Melbourne",

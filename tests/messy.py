@@ -32,8 +32,8 @@ class _Maker(random.Random):
         rows, version = [], 0
         for index, state in enumerate(states):
             version += self.choice((1, 1, 2))
-            row = {"modifiedts": self.moment(), **state}
-            row = {k: None if k != key and k not in _NEVER_NULL and self.random() < nulls else v for k, v in row.items()}
+            row = {key: state[key], "modifiedts": self.moment(), **state}
+            row |= {name: None for name in row if name not in {key, *_NEVER_NULL} and self.random() < nulls}
             row["version_no"] = version
             row["cir_loadedts"] = self.after(row["modifiedts"]) + timedelta(days=self.choice((0, 0, 0, 0, 20, 400)))
             row["cir_iscurrent"] = self.random() < (0.94 if index == len(states) - 1 else 0.2)
@@ -139,12 +139,16 @@ def _add_order(maker: _Maker, tables: dict[str, list[dict]], pk: int, orders: in
     for parcel in range(pick((0, 1, 1, 2, 2, 3))):
         key = pk * 10 + parcel
         replaces = pick([None] * 4 + [key - 10, key - 10, key - 1, key, key + 10, 99999])
-        fixed = {"con_pk": key, "con_no": f"C{number}-{parcel}", "ord_pk": pick([pk] * 20 + [1]), "p_replaces": replaces}
+        owner = pick([pk] * 20 + [1])
+        fixed = {"con_pk": key, "con_no": f"C{number}-{parcel}", "ord_pk": owner, "p_replaces": replaces}
         tables["consignments"] += maker.history("con_pk", _consignment_states(maker, fixed, created))
         for index, line_key in enumerate(maker.choices([*line_keys, *line_keys, 100, 7], k=pick((0, 1, 2, 3, 6)))):
             links = {"entry_pk": key * 10 + index, "con_pk": key, "oren_pk": line_key}
-            units = [{"units_assigned": pick((1, 2, 3, 0)), "units_completed": pick((None, 0, 1, 2, 3, -1))} for _ in "ab"]
-            tables["consignmententries"] += maker.history("entry_pk", [{**links, **amounts} for amounts in units])
+            states = [
+                {**links, "units_assigned": pick((1, 2, 3, 0)), "units_completed": pick((None, 0, 1, 2, 3, -1))}
+                for _ in range(2)
+            ]
+            tables["consignmententries"] += maker.history("entry_pk", states)
 
 
 def _consignment_states(maker: _Maker, fixed: dict, created) -> list[dict]:

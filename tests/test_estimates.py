@@ -73,7 +73,8 @@ def test_frequent_products_are_found_among_more_products_than_a_sketch_holds(spa
 
 
 def test_the_validation_sample_draws_five_from_every_stratum(spark, messy):
-    members = defined_rows(messy, "faster_delivery", "SELECT DISTINCT store_no, c_failed_fulfilment_sla, con_no FROM {}")
+    population = "SELECT DISTINCT store_no, c_failed_fulfilment_sla, con_no FROM {}"
+    members = defined_rows(messy, "faster_delivery", population)
     sizes = Counter(member[:2] for member in members)
     drawn = rows_of(sla_validation_sample(spark, messy))
     assert Counter(row[:3] for row in drawn) <= Counter(members)

@@ -87,13 +87,13 @@ def test_week_labels_and_their_levels(check):
 
 
 def test_prices_are_guarded(check):
-    ten, fifty = Decimal(10), Decimal(50)
+    zero, ten, fifty = Decimal(0), Decimal(10), Decimal(50)
     prices = [(ten, 4, 2.5), (ten, 0, 0.0), (ten, -1, 0.0), (ten, None, 0.0), (None, 4, None)]
     check("total decimal(18,2), units bigint", money.unit_price("total", "units"), prices)
     check(
         "total decimal(18,2), units bigint, discounts decimal(18,2), subtotal decimal(18,2)",
         money.unit_discount("total", "units", "discounts", "subtotal"),
-        [(ten, 4, ten, fifty, 0.5), (ten, 4, ten, Decimal(0), 0.0), (ten, 4, ten, None, 0.0), (ten, 4, None, ten, None)],
+        [(ten, 4, ten, fifty, 0.5), (ten, 4, ten, zero, 0.0), (ten, 4, ten, None, 0.0), (ten, 4, None, ten, None)],
     )
     check("a int, b int", ratio("a", "b"), [(1, 4, 0.25), (1, 0, None), (None, 1, None)])
 

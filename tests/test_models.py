@@ -197,7 +197,8 @@ def test_endless_loops_and_dead_ends_take_their_share_of_the_chances(spark):
     steps = [("A", "A"), ("A", "CANCELLED"), ("A", "PACKED"), ("A", "DEAD_END"), ("A", "B"), ("B", "C"), ("C", "B")]
     schema = "p_warehouse bigint, status string, next_status string, weight bigint"
     chances = ending_chances(spark.createDataFrame([(None, *step, 2) for step in steps], schema))
-    assert_same_rows(rows_of(chances), [(None, "A", 10, 0.25, 0.25), (None, "B", 2, 0.0, 0.0), (None, "C", 2, 0.0, 0.0)])
+    expected = [(None, "A", 10, 0.25, 0.25), (None, "B", 2, 0.0, 0.0), (None, "C", 2, 0.0, 0.0)]
+    assert_same_rows(rows_of(chances), expected)
 
 
 def test_only_a_week_that_is_out_of_character_is_an_anomaly(spark):

@@ -16,6 +16,7 @@ from pickpace.operators.joins import collapse, expand, join_weighted
 from pickpace.operators.sampling import stratified_sample
 from pickpace.operators.series import exact_quantiles, fill_steps, running_totals
 from pickpace.operators.versions import latest_live
+from pickpace.session import session_like
 from tests.compare import assert_same_rows, rows_of
 from tests.extracts import at
 
@@ -26,15 +27,15 @@ def chance():
 
 
 def test_latest_live_takes_every_column_from_one_version(spark):
-    rows = [(1, "old", 1, True, False), (1, None, 2, True, False), (1, "newer", 3, False, False), (2, "x", 1, True, True)]
-    versions = spark.createDataFrame(rows, "pk int, note string, version_no int, cir_iscurrent boolean, cir_isdeleted boolean")
+    rows = [(1, "old", 1, True, False), (1, None, 2, True, False), (1, "new", 3, False, False), (2, "x", 1, True, True)]
+    versions = spark.createDataFrame(rows, ["pk", "note", "version_no", "cir_iscurrent", "cir_isdeleted"])
     assert rows_of(latest_live(versions, "pk", "note")) == [(1, None)]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_weighted_join_expands_to_the_plain_join(spark, chance, how):
     left, right = (
-        spark.createDataFrame([(chance.choice(keys), chance.choice("ab")) for _ in range(40)], f"key int, {name} string")
+        spark.createDataFrame([(chance.choice(keys), chance.choice("ab")) for _ in range(40)], ["key", name])
         for name, keys in (("x", [1, 1, 2, 3, None]), ("y", [1, 1, 2, None]))
     )
     weighted = join_weighted(collapse(left, "key", "x"), collapse(right, "key", "y"), "key", how)
@@ -69,7 +70,7 @@ def test_state_runs_and_their_successors_do_not_depend_on_blocks(spark, chance,
     versions, runs = [], []
     for record, count in {1: 150, 2: 1, 3: 6}.items():
         own = [
-            (record, number, at(f"2024-03-{chance.randint(10, 28)}"), chance.choice(["a", "a", "a", "b", None]), -number)
+            (record, number, at(f"2024-03-{chance.randint(10, 28)}"), chance.choice([*"aaab", None]), -number)
             for number in sorted(chance.sample(range(-20, 250), count))
         ]
         groups = [list(group) for _, group in groupby(own, key=lambda row: row[3])]
@@ -104,7 +105,9 @@ def test_trace_roots_on_long_chains_cycles_and_broken_links(spark, chance):
     assert_same_rows(rows_of(trace_roots(nodes, "tag")), [walk(n) for n, p in parents.items() if p is not None])
 
 
-def test_connected_components_on_a_path_a_star_and_random_edges(spark, chance):
+@pytest.mark.parametrize("edges_per_batch", [1, 25, 10_000])
+def test_connected_components_on_a_path_a_star_and_random_edges(spark, chance, edges_per_batch):
+    spark = session_like(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_batch)})
     edges = [(n, n + 1) for n in range(80)] + [(100, n) for n in range(101, 160)] * 2 + [(3, 3)]
     edges += [tuple(chance.sample(range(200, 320), 2)) for _ in range(70)]
     groups = {node: frozenset([node]) for edge in edges for node in edge}
@@ -120,7 +123,8 @@ def test_connected_components_on_a_path_a_star_and_random_edges(spark, chance):
 @pytest.mark.parametrize("top", [3, 40, 10_000])
 def test_top_split_pairs_equal_those_of_all_pairs(spark, chance, top):
     orders = [chance.choices(range(60), [1 / (n + 1) for n in range(60)], k=chance.randint(1, 5)) for _ in range(300)]
-    baskets = [{product: chance.sample(range(3), chance.randint(1, 2)) for product in items} for items in [*orders, range(70)]]
+    orders.append(range(70))
+    baskets = [{product: chance.sample(range(3), chance.randint(1, 2)) for product in items} for items in orders]
     together, split = Counter(), Counter()
     for basket in baskets:
         for a, b in combinations(sorted(basket), 2):

@@ -64,7 +64,9 @@ def test_loading_keeps_every_row_unchanged_and_adds_none_the_second_time(spark,
         assert_same_rows(accepted + quarantined, rows_of(spark.read.parquet(f"{messy}/{feed}.parquet")))
     assert_same_rows(rows_of(load_order_feeds(spark, messy, tmp_path)), counts)
     assert len(commits(tmp_path)) == len(ORDER_FEEDS)
-    assert_same_rows(rows_of(load_order_feeds(spark, extract(), tmp_path)), [(feed, "accepted", 1) for feed in ORDER_FEEDS])
+
+    replaced = load_order_feeds(spark, extract(), tmp_path)
+    assert_same_rows(rows_of(replaced), [(feed, "accepted", 1) for feed in ORDER_FEEDS])
 
 
 def test_merging_does_not_depend_on_borders_stops_or_reruns(spark, messy, tmp_path, stop_at_commit):
@@ -111,12 +113,13 @@ def test_facts_are_stored_by_month_and_replaced_by_a_second_run(spark, extract,
     assert rows_of(spark.read.parquet(f"{base}/activity_month=2024-04-01"), "con_no") == [("C2",)]
 
 
-def test_a_backfill_takes_the_range_from_all_rows_and_the_rest_from_the_first_load(spark, sample, tmp_path, stop_at_commit):
+def test_a_backfill_corrects_its_range_and_leaves_the_rest_outdated(spark, sample, tmp_path, stop_at_commit):
     outdated, output = tmp_path / "outdated", tmp_path / "output"
     outdated.mkdir()
     for table in COLUMNS:
         delivered = pc.field("cir_loadedts") < at("2024-04-15") if table == "consignments" else None
-        pq.write_table(pq.read_table(Path(sample, f"{table}.parquet"), filters=delivered), outdated / f"{table}.parquet")
+        rows = pq.read_table(Path(sample, f"{table}.parquet"), filters=delivered)
+        pq.write_table(rows, outdated / f"{table}.parquet")
     marked = "SELECT *, fk_created_date BETWEEN '2024-04-01' AND '2024-04-28' AS inside FROM {} WHERE "
     expected = defined_rows(sample, "psr", marked + "inside") + defined_rows(outdated, "psr", marked + "NOT inside")
 

@@ -20,7 +20,12 @@ OLD_EXPRESS = {"pk": CODE["EXPRESS"], "code": "EXPRESS", "version_no": 0, "cir_i
 
 def test_splits_ranks_the_unknown_week_first_and_replaces_its_view(spark, extract):
     folder = extract(
-        orders_all=[order(1), order(2, createdts="2024-03-11"), order(3, createdts="2023-05-05"), order(4, p_fraudulent=None)],
+        orders_all=[
+            order(1),
+            order(2, createdts="2024-03-11"),
+            order(3, createdts="2023-05-05"),
+            order(4, p_fraudulent=None),
+        ],
         consignments=[consignment(pk, ord_pk=owner) for pk, owner in enumerate([1, 1, 2, 3, 4])] * 2,
         dim_date=calendar(without=["2023-05-05"]),
     )

@@ -30,7 +30,8 @@ def plan_of(result):
 
 def test_filters_and_columns_reach_the_scan(cluster, messy):
     plan = plan_of(build_splits(Extract.from_folder(cluster, messy)))
-    orders, consignments = (re.search(rf"FileScan .*/{name}.parquet.*", plan)[0] for name in ("orders_all", "consignments"))
+    orders = re.search(r"FileScan .*/orders_all.parquet.*", plan)[0]
+    consignments = re.search(r"FileScan .*/consignments.parquet.*", plan)[0]
     assert "GreaterThanOrEqual(createdts,2023-01-01T00:00)" in orders and "p_deliverynote" not in orders
     assert "EqualTo(cir_iscurrent,true)" in consignments and "IsNull(p_canceldate)" in consignments
     assert "p_carrier" not in consignments

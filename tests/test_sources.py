@@ -23,7 +23,8 @@ def test_all_schema_problems_are_named_at_once(spark, extract):
     pq.write_table(pa.table({"PK": ["1"], "P_CODE": ["SKU1"], "extra": [0]}), f"{folder}/products.parquet")
     with pytest.raises(SchemaError) as raised:
         check_schemas(spark, folder)
-    assert str(raised.value) == "products.pk is string, expected bigint; products.p_catalogversion is missing, expected string"
+    problems = ["products.pk is string, expected bigint", "products.p_catalogversion is missing, expected string"]
+    assert str(raised.value).split("; ") == problems
 
 
 def test_reports_run_on_catalog_tables(spark, messy):
@@ -34,7 +35,8 @@ def test_reports_run_on_catalog_tables(spark, messy):
 
 def test_working_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     def cluster(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert new_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared/"}), "walks").startswith("hdfs:///shared/walks-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -54,7 +56,8 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, compact_after):
         return spark.createDataFrame(values, f"key int, value string, {REMOVED} boolean")
 
     table = StoredTable(spark, tmp_path, key=["key"], compact_after=compact_after)
-    table.upsert(rows((1, "a", False), (1, "b", False), (2, "c", None), (None, "d", False), (5, "e", False), (9, "", True)))
+    at_first = [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")]
+    table.upsert(rows(*((*row, None) for row in at_first), (9, "", True)))
     first = table.read()
     table.upsert(rows((1, "f", False), (None, "g", False), (3, "h", False), (4, "i", False)))
     table.upsert(rows((3, "", True), (4, None, False)), position=[3], clear=rows((2, "", False), (4, "", False)))
@@ -62,7 +65,7 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, compact_after):
     reopened = StoredTable(spark, tmp_path)
     assert reopened.position == [3]
     assert_same_rows(rows_of(reopened.read()), [(1, "f"), (None, "g"), (4, None), (5, "e")])
-    assert_same_rows(rows_of(first), [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (5, "e")])
+    assert_same_rows(rows_of(first), at_first)
     assert len(reopened.unused_folders()) == (3 if compact_after == 2 else 0)
 
 

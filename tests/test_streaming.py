@@ -72,7 +72,7 @@ def test_a_feed_of_several_files_is_read_in_place_and_picks_up_new_ones(spark, t
         if pk >= 2:
             assert rows_of(stream_feed_lateness(spark, folder, output), "row_count") == [(pk + 1,)] * 4
     assert feed_lateness(spark, output).position == {"batch": 3}
-    assert not (output / "replay").exists()
+    assert not list(output.glob("*.replay"))
 
 
 def test_a_replay_does_not_go_on_with_another_extract(spark, extract, tmp_path):
@@ -97,7 +97,9 @@ def test_a_later_version_withdraws_its_contribution_to_the_pickup_report(spark,
     follow_cc_sla(landing.stream(), Extract.from_folder(spark, extract()), tmp_path, interval=SOON)
     landing.deliver(pickup(1), pickup(2), pickup(3, sent_ts="2024-03-01"))
     assert_same_rows(counts(), [(2, 0), (1, 0)])
-    landing.deliver(pickup(1, version_no=2, ready_ts="2024-03-04 12:00"), pickup(3, version_no=2, cancel_ts="2024-03-05"))
+    landing.deliver(
+        pickup(1, version_no=2, ready_ts="2024-03-04 12:00"), pickup(3, version_no=2, cancel_ts="2024-03-05")
+    )
     assert counts() == [(2, 1)]
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ColumnOrName, column
 from pickpace.operators.joins import collapse
-from pickpace.sources.workspace import materialize
+from pickpace.sources.workspace import materialize, scratch_copy
 
 
 def log_band(amount: ColumnOrName, steps: int = 2) -> Column:
@@ -52,18 +52,18 @@ def fit_risk_model(
 
     Each effect on the log-odds has a normal prior, so a rarely seen warehouse or product stays near the average.
     """
-    cells = materialize(collapse(examples, label, *categories, *amounts), "training-cells")
-    rows, positives = cells.selectExpr("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)").first()
-    base_rate = (positives + 1) / (rows + 2)
-    if positives in (0, rows):
-        return RiskModel(base_rate, None)
     hasher = FeatureHasher(
         inputCols=[*categories, *amounts], categoricalCols=list(categories), outputCol="features", numFeatures=slots
     )
-    regression = LogisticRegression(
-        labelCol=label, weightCol="weight", regParam=1 / (prior_variance * rows), standardization=False, tol=1e-5
-    )
-    pipeline = Pipeline(stages=[hasher, regression]).fit(cells)
+    with scratch_copy(examples.sparkSession, collapse(examples, label, *categories, *amounts), "training") as cells:
+        rows, positives = cells.selectExpr("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)").first()
+        base_rate = (positives + 1) / (rows + 2)
+        if positives in (0, rows):
+            return RiskModel(base_rate, None)
+        regression = LogisticRegression(
+            labelCol=label, weightCol="weight", regParam=1 / (prior_variance * rows), standardization=False, tol=1e-5
+        )
+        pipeline = Pipeline(stages=[hasher, regression]).fit(cells)
     # The training summary holds the session, which Spark 4.1 can't send to executors once it has used an Observation.
     pipeline.stages[-1]._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
     return RiskModel(base_rate, pipeline)
@@ -95,11 +95,11 @@ def fit_median_model(
     that range, not the size of the group, bounds its memory.
     """
     inputs = dict.fromkeys(name for group in groupings for name in group)
-    cells = materialize(collapse(examples, value, *inputs), "training-cells")
-    model = MedianModel(cells.selectExpr(f"round(percentile({value}, 0.5, weight))").first()[0] or 0.0, ())
     trust = f"sum(weight) / (sum(weight) + {prior_rows}D)"
-    for group in groupings:
-        left_over = model.predict(cells, "explained").groupBy(*group)
-        effect = left_over.agg(F.expr(f"round(percentile({value} - explained, 0.5, weight) * {trust}) AS effect"))
-        model = MedianModel(model.typical, (*model.effects, (group, materialize(effect, "effects"))))
+    with scratch_copy(examples.sparkSession, collapse(examples, value, *inputs), "training") as cells:
+        model = MedianModel(cells.selectExpr(f"round(percentile({value}, 0.5, weight))").first()[0] or 0.0, ())
+        for group in groupings:
+            left_over = model.predict(cells, "explained").groupBy(*group)
+            effect = left_over.agg(F.expr(f"round(percentile({value} - explained, 0.5, weight) * {trust}) AS effect"))
+            model = MedianModel(model.typical, (*model.effects, (group, materialize(effect, "effects"))))
     return model

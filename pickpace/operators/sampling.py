@@ -16,7 +16,7 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``size`` rows, numbered from 1 in column ``rank``.
 
-    Spark applies such a limit in every input partition before the shuffle, so a hot group arrives already cut down.
+    Spark applies a limit of up to 1000 in every partition before the shuffle, so a hot group arrives already cut down.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(rank) <= size)

@@ -28,6 +28,7 @@ def newest(rows: DataFrame, key: str, *columns: str, **totals: Column) -> DataFr
     As an aggregate, not a window, it reduces a hot key's rows before the shuffle. ``totals`` are further aggregates
     over all the key's rows.
     """
+    # A join adds this filter to one side only. Stated here, both sides of a self-join can share one shuffle.
     records = rows.where(f"{key} IS NOT NULL").groupBy(key)
     others = [total.alias(name) for name, total in totals.items()]
     if not any(kind == "string" for name, kind in rows.dtypes if name in columns):

@@ -60,6 +60,7 @@ def with_outcome(rows: DataFrame, feed: str) -> DataFrame:
     Copies are counted and made again, not numbered in a window, which would send all copies of a row to one task.
     """
     copies = collapse(rows, *rows.columns).withColumn("verdict", _broken_rule(feed).otherwise(ACCEPTED))
+    # Every weight is positive. Asking for it makes both branches the same up to the shuffle, which then runs once.
     first = copies.where("weight > 0").withColumnRenamed("verdict", "outcome").drop("weight")
     repeats = copies.where("weight > 1").selectExpr(*rows.columns, "'repeat' AS outcome", "weight - 1 AS weight")
     return first.unionByName(expand(repeats))

@@ -15,7 +15,7 @@ from pickpace.reports.splits import WEEK, count_splits, rank_splits, with_order_
 from pickpace.rules import REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
-from pickpace.sources.workspace import materialize, new_folder
+from pickpace.sources.workspace import new_folder, scratch_copy
 
 
 def splits_incremental_refresh(
@@ -39,9 +39,10 @@ def refresh_splits(table: StoredTable, extract: Extract) -> None:
     start = resume_point(table)
     # The slower feed decides, so that nothing it delivers later is skipped.
     reached = min(last_arrival(feed, start) for feed in (extract.orders, extract.consignments))
-    weeks = materialize(touched_weeks(extract, start), "touched-weeks")
-    orders = join_null_safe(_counted_orders(extract), extract.broadcast_if_small(weeks, "dim_date"), WEEK, "left_semi")
-    table.upsert(count_splits(extract, orders), reached.isoformat(), clear=weeks)
+    with scratch_copy(table.spark, touched_weeks(extract, start), "touched-weeks") as weeks:
+        wanted = extract.broadcast_if_small(weeks, "dim_date")
+        orders = join_null_safe(_counted_orders(extract), wanted, WEEK, "left_semi")
+        table.upsert(count_splits(extract, orders), reached.isoformat(), clear=weeks)
 
 
 def touched_weeks(extract: Extract, start: datetime) -> DataFrame:

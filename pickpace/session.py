@@ -16,6 +16,8 @@ Result = TypeVar("Result")
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most groupings here have nearly as many keys as rows, so a small first-level hash map only adds work.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 # Streams keep state for every record they have seen, which belongs on disk and not on the executors' heaps.

@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpace.operators.joins import among_keys, join_null_safe, union_all
+from pickpace.functions.times import date_of, within_dates
+from pickpace.operators.joins import among_keys
 from pickpace.operators.versions import newest
-from pickpace.reports.pickup_sla import STORE_DAY, count_promises, describe_store_days, due_promises
-from pickpace.rules import AS_OF
+from pickpace.reports.pickup_sla import count_promises, describe_store_days, due_promises
+from pickpace.rules import AS_OF, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
@@ -37,34 +39,28 @@ def stream_cc_sla(
 
 
 def live_cc_sla(spark: SparkSession, output: str) -> StoredTable:
-    return StoredTable(spark, f"{output}/live_cc_sla", key=["fy_pw", "stw_date", "location_code"])
+    return StoredTable(spark, f"{output}/live_cc_sla", key=["stw_date"])
 
 
 def follow_cc_sla(
     changes: DataFrame, extract: Extract, output: str, as_of: datetime = AS_OF, interval: str | None = None
 ) -> StreamingQuery:
-    """Store what each consignment contributes, and recount the store days that a batch adds to or withdraws from."""
+    """Store the promises that each consignment contributes, and recount the days that a batch can have changed.
+
+    The stream's state remembers every day of sending that a consignment has had, so the day it leaves is among them.
+    """
     spark = changes.sparkSession
     report, counted = live_cc_sla(spark, output), StoredTable(spark, f"{output}/counted_promises", key=["con_pk"])
 
-    def recount(states: DataFrame, promises: DataFrame, position: dict) -> None:
-        touched = promises.select(*STORE_DAY)
-        if counted.exists:
-            before = counted.read()
-            touched = touched.union(before.join(states, "con_pk", "left_semi").select(*STORE_DAY)).distinct()
-            neighbours = join_null_safe(before, touched, STORE_DAY, "left_semi").join(states, "con_pk", "left_anti")
-            promises = union_all([promises, neighbours])
-        cleared = touched.withColumnRenamed("store_no", "location_code")
-        report.upsert(describe_store_days(count_promises(promises), extract), position, clear=cleared)
-
     def apply(batch: DataFrame, position: dict) -> None:
         with scratch_copy(spark, batch, "changed-consignments") as states:
-            orders = among_keys(extract.table("orders_all"), states.selectExpr("ord_pk AS pk"), "pk")
-            due = due_promises(states.where("NOT cir_isdeleted"), extract.replace(orders_all=orders), as_of)
-            with scratch_copy(spark, due, "changed-promises") as promises:
-                # The report goes first: if the job stops in between, what was counted before is still there to read.
-                if not holds_batch(report, position):
-                    recount(states, promises, position)
-                counted.upsert(promises, position, clear=states)
+            if not holds_batch(counted, position):
+                orders = among_keys(extract.table("orders_all"), states.selectExpr("ord_pk AS pk"), "pk")
+                due = due_promises(states.where("NOT cir_isdeleted"), extract.replace(orders_all=orders), as_of)
+                counted.upsert(due, position, clear=states)
+            days = states.select(F.explode("sent_days").alias("stw_date")).distinct()
+            recounted = count_promises(among_keys(counted.read(), days, "stw_date"))
+            report.upsert(describe_store_days(recounted, extract), position, clear=days)
 
-    return follow(newest(changes, "con_pk", *_STATE, *_TIMES), counted, apply, interval)
+    sent_days = F.collect_set(F.when(within_dates("sent_ts", REPORTS_SINCE), date_of("sent_ts")))
+    return follow(newest(changes, "con_pk", *_STATE, *_TIMES, sent_days=sent_days), report, apply, interval)

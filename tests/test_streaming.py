@@ -49,7 +49,7 @@ def landing(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     ("name", "table", "after"),
     [
-        ("stream_cc_sla", "counted_promises", False),
+        ("stream_cc_sla", "live_cc_sla", False),
         ("stream_order_dispatch_match", "order_dispatches", False),
         ("stream_open_consignments", "open_board", False),
         ("stream_hourly_throughput", "hourly_throughput", False),
@@ -101,6 +101,8 @@ def test_a_later_version_withdraws_its_contribution_to_the_pickup_report(spark,
         pickup(1, version_no=2, ready_ts="2024-03-04 12:00"), pickup(3, version_no=2, cancel_ts="2024-03-05")
     )
     assert counts() == [(2, 1)]
+    landing.deliver(pickup(2, version_no=2, sent_ts="2024-03-02"))
+    assert_same_rows(counts(), [(1, 1), (1, 0)])
 
 
 def test_an_alert_is_raised_by_the_clock_then_corrected_or_withdrawn(spark, extract, landing, tmp_path):

@@ -20,6 +20,9 @@ from pickpace.functions.columns import ColumnOrName, column
 from pickpace.operators.joins import collapse
 from pickpace.sources.workspace import materialize, scratch_copy
 
+# Categories are hashed into about the square of their number of slots, so that few share one, within these limits.
+_FEWEST_SLOTS, _MOST_SLOTS = 2**12, 2**18
+
 
 def log_band(amount: ColumnOrName, steps: int = 2) -> Column:
     """``log2(1 + amount)`` to the nearest ``1 / steps``. A null or negative amount is 0."""
@@ -34,32 +37,29 @@ class RiskModel:
     pipeline: PipelineModel | None
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the probability as column ``name``. A null or unseen category has no effect on it."""
+        """Add the probability as column ``name``. Null and unseen categories are allowed."""
         if self.pipeline is None:
             return rows.withColumn(name, F.lit(self.base_rate))
         return self.pipeline.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def fit_risk_model(
-    examples: DataFrame,
-    label: str,
-    categories: Sequence[str],
-    amounts: Sequence[str] = (),
-    slots: int = 2**15,
-    prior_variance: float = 0.5,
+    examples: DataFrame, label: str, categories: Sequence[str], amounts: Sequence[str] = (), prior_variance: float = 0.5
 ) -> RiskModel:
-    """Logistic regression of a 0/1 ``label`` on ``categories``, hashed into ``slots``, and on numeric ``amounts``.
+    """Logistic regression of a 0/1 ``label`` on hashed ``categories`` and on numeric ``amounts``.
 
     Each effect on the log-odds has a normal prior, so a rarely seen warehouse or product stays near the average.
     """
-    hasher = FeatureHasher(
-        inputCols=[*categories, *amounts], categoricalCols=list(categories), outputCol="features", numFeatures=slots
-    )
     with scratch_copy(examples.sparkSession, collapse(examples, label, *categories, *amounts), "training") as cells:
-        rows, positives = cells.selectExpr("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)").first()
+        totals = ("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)")
+        rows, positives, *seen = cells.selectExpr(*totals, *(f"approx_count_distinct({c})" for c in categories)).first()
         base_rate = (positives + 1) / (rows + 2)
         if positives in (0, rows):
             return RiskModel(base_rate, None)
+        slots = min(max(4 ** sum(seen).bit_length(), _FEWEST_SLOTS), _MOST_SLOTS)
+        hasher = FeatureHasher(
+            inputCols=[*categories, *amounts], categoricalCols=list(categories), outputCol="features", numFeatures=slots
+        )
         regression = LogisticRegression(
             labelCol=label, weightCol="weight", regParam=1 / (prior_variance * rows), standardization=False, tol=1e-5
         )

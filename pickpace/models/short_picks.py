@@ -15,9 +15,6 @@ from pickpace.rules import TRAIN_BEFORE
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
 
-# Room for a catalogue of tens of thousands of products with few of them sharing an effect.
-_PRODUCT_SLOTS = 2**18
-
 
 def short_pick_risk(spark: SparkSession, folder: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Predict the risk that an entry is picked short, so that it can be routed elsewhere, beside what came of it."""
@@ -39,7 +36,5 @@ def build_short_pick_risk(extract: Extract, train_before: date = TRAIN_BEFORE) -
         )
     )
     entries = materialize(entries, "picked-entries")
-    model = fit_risk_model(
-        entries.where("earlier"), "short_pick", ["p_product", "p_warehouse"], ["units"], slots=_PRODUCT_SLOTS
-    )
+    model = fit_risk_model(entries.where("earlier"), "short_pick", ["p_product", "p_warehouse"], ["units"])
     return model.predict(entries.where("NOT earlier"), "risk").select("entry_pk", "short_pick", "risk")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import or_zero, ratio
 from pickpace.functions.times import date_of
 from pickpace.insights.backlog import dispatched
+from pickpace.rules import FORECAST_FROM
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
 
@@ -25,7 +26,7 @@ _SHARE_HALF_LIFE_DAYS = 120
 
 
 def warehouse_volume_forecast(
-    spark: SparkSession, folder: str, *, first_day: date = date(2024, 4, 15), weeks: int = 4
+    spark: SparkSession, folder: str, *, first_day: date = FORECAST_FROM, weeks: int = 4
 ) -> DataFrame:
     """Forecast each warehouse's consignments per day from ``first_day`` on, beside the number that came."""
     return build_warehouse_volume_forecast(Extract.from_folder(spark, folder), first_day, weeks)

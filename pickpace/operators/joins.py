@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ColumnOrName
 
-# The most copies of one row that one step of ``expand`` produces in one place.
+# The most copies of a row that ``expand`` makes in one go.
 _EXPANSION_CHUNK = 10_000
 
 
@@ -33,10 +33,22 @@ def join_weighted(left: DataFrame, right: DataFrame, on: str | list[str], how: s
 
 
 def expand(rows: DataFrame, chunk: int = _EXPANSION_CHUNK) -> DataFrame:
-    """Undo :func:`collapse`: repeat each row ``weight`` times, spreading a heavy row over tasks in chunks."""
-    chunks = rows.withColumn("_done", F.expr(f"explode(sequence(0, weight - 1, {chunk}))")).hint("rebalance")
-    repeated = chunks.withColumn("_copy", F.expr(f"explode(sequence(1, least({chunk}, weight - _done)))"))
-    return repeated.drop("weight", "_done", "_copy")
+    """Undo :func:`collapse`: repeat each row ``weight`` times.
+
+    A row that is heavier than ``chunk`` is first cut into shares for different tasks. Their number is stated, because
+    adaptive execution would go by the few bytes that a share has before it is repeated.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = f"least((weight - 1) div {chunk} + 1, {tasks})"
+    return (
+        rows.withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
+        .withColumn("weight", F.expr(f"(weight + _share) div {shares}"))
+        .drop("_share")
+        .repartition(tasks)
+        .withColumn("_done", F.expr(f"explode(sequence(0, weight - 1, {chunk}))"))
+        .withColumn("_copy", F.expr(f"explode(sequence(1, least({chunk}, weight - _done)))"))
+        .drop("weight", "_done", "_copy")
+    )
 
 
 def splittable(grouped: DataFrame, key: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.reports.pick_success import build_psr
-from pickpace.rules import REPORTS_SINCE
+from pickpace.rules import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, PSR_FIRST_LOAD, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder
@@ -19,9 +19,9 @@ def psr_period_backfill(
     folder: str,
     output: str | None = None,
     *,
-    first_day: date = date(2024, 4, 1),
-    last_day: date = date(2024, 4, 28),
-    first_load: date = date(2024, 4, 15),
+    first_day: date = BACKFILL_FIRST_DAY,
+    last_day: date = BACKFILL_LAST_DAY,
+    first_load: date = PSR_FIRST_LOAD,
 ) -> DataFrame:
     """Recompute the days from ``first_day`` through ``last_day`` and return the stored report.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pickpace.functions.times import system_time
 from pickpace.operators.versions import newest
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
+from pickpace.rules import MERGE_BORDERS
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder
@@ -29,24 +30,21 @@ _SHOWN = (
 
 
 def merge_consignment_changes(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    *,
-    borders: Sequence[date] = (date(2024, 4, 1), date(2024, 4, 29)),
+    spark: SparkSession, folder: str, output: str | None = None, *, borders: Sequence[date] = MERGE_BORDERS
 ) -> DataFrame:
     """Apply the feed to the stored table in batches: what arrived before each of ``borders``, then the rest.
 
-    Batches that the table already holds are skipped. Returns the consignments that are not deleted.
+    Borders that the table is past, or that the feed has not reached, are skipped. Returns what is not deleted.
     """
     extract = Extract.from_folder(spark, folder)
     table = StoredTable(spark, f"{output or new_folder(spark, 'merge')}/current_consignments", key=["pk"])
+    feed = extract.table("consignments")
+    end = last_arrival(feed, resume_point(table))
     for border in sorted(map(system_time, borders)):
-        if border > resume_point(table):
+        if resume_point(table) < border <= end:
             delivered = extract.loaded_before(border, "consignments").table("consignments")
             merge_versions(table, arrived_since(delivered, resume_point(table)), border.isoformat())
-    feed, start = extract.table("consignments"), resume_point(table)
-    merge_versions(table, arrived_since(feed, start), last_arrival(feed, start).isoformat())
+    merge_versions(table, arrived_since(feed, resume_point(table)), end.isoformat())
     return table.read().where("NOT cir_isdeleted").select(*_SHOWN)
 
 

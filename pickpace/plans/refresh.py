@@ -7,19 +7,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.functions.fulfilment import is_reportable
-from pickpace.functions.times import system_time
 from pickpace.operators.joins import among_keys, join_null_safe, splittable
 from pickpace.operators.versions import live
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.reports.splits import WEEK, count_splits, rank_splits, with_order_week
-from pickpace.rules import REPORTS_SINCE
+from pickpace.rules import REPORTS_SINCE, SPLITS_FIRST_LOAD
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
 
 
 def splits_incremental_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, *, first_load: date = date(2024, 4, 29)
+    spark: SparkSession, folder: str, output: str | None = None, *, first_load: date = SPLITS_FIRST_LOAD
 ) -> DataFrame:
     """Recount the weeks that rows have arrived for since the last run, and return the report with all weeks ranked.
 
@@ -29,7 +28,7 @@ def splits_incremental_refresh(
     table = StoredTable(spark, f"{output or new_folder(spark, 'splits')}/weekly_splits", key=WEEK)
     if not table.exists:
         delivered = extract.loaded_before(first_load, "orders_all", "consignments")
-        table.replace(count_splits(delivered, _counted_orders(delivered)), system_time(first_load).isoformat())
+        table.replace(count_splits(delivered, _counted_orders(delivered)), _read_up_to(delivered, datetime.min))
     refresh_splits(table, extract)
     return rank_splits(table.read())
 
@@ -37,12 +36,10 @@ def splits_incremental_refresh(
 def refresh_splits(table: StoredTable, extract: Extract) -> None:
     """Distinct counts can't be added to, so a touched week is counted again in full; one left empty is removed."""
     start = resume_point(table)
-    # The slower feed decides, so that nothing it delivers later is skipped.
-    reached = min(last_arrival(feed, start) for feed in (extract.orders, extract.consignments))
     with scratch_copy(table.spark, touched_weeks(extract, start), "touched-weeks") as weeks:
         wanted = extract.broadcast_if_small(weeks, "dim_date")
         orders = join_null_safe(_counted_orders(extract), wanted, WEEK, "left_semi")
-        table.upsert(count_splits(extract, orders), reached.isoformat(), clear=weeks)
+        table.upsert(count_splits(extract, orders), _read_up_to(extract, start), clear=weeks)
 
 
 def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
@@ -57,5 +54,10 @@ def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
     return with_order_week(orders, extract).select(*WEEK).distinct()
 
 
+def _read_up_to(extract: Extract, start: datetime) -> str:
+    """The slower feed sets the position, so that nothing it delivers later is skipped."""
+    return min(last_arrival(feed, start) for feed in (extract.orders, extract.consignments)).isoformat()
+
+
 def _counted_orders(extract: Extract) -> DataFrame:
     return with_order_week(live(extract.orders).where(is_reportable(REPORTS_SINCE)), extract)

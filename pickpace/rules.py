@@ -33,5 +33,15 @@ OPEN_ORDERS_SINCE_YEAR = 2023
 # The present, in system wall time, for callers that pass none. No job reads the clock, so a rerun gives the same rows.
 AS_OF = datetime(2024, 5, 13)
 
-# Models learn from what was sent or ordered before this day and predict the rest.
+# Models learn from what was sent or ordered before these days, and predict the rest.
 TRAIN_BEFORE = date(2024, 1, 1)
+FORECAST_FROM = date(2024, 4, 15)
+
+# The arrival times at which an extract is cut when a stored table is first filled from it.
+MERGE_BORDERS = (date(2024, 4, 1), date(2024, 4, 29))
+SPLITS_FIRST_LOAD = date(2024, 4, 29)
+PSR_FIRST_LOAD = date(2024, 4, 15)
+
+# The four weeks that a backfill corrects unless it is given others.
+BACKFILL_FIRST_DAY = date(2024, 4, 1)
+BACKFILL_LAST_DAY = date(2024, 4, 28)

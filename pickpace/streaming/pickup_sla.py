@@ -48,6 +48,7 @@ def follow_cc_sla(
     """Store the promises that each consignment contributes, and recount the days that a batch can have changed.
 
     The stream's state remembers every day of sending that a consignment has had, so the day it leaves is among them.
+    Orders, lookups and ``as_of`` stay as they were when the query started.
     """
     spark = changes.sparkSession
     report, counted = live_cc_sla(spark, output), StoredTable(spark, f"{output}/counted_promises", key=["con_pk"])

@@ -87,6 +87,13 @@ def test_a_late_older_version_does_not_undo_a_deletion(spark, extract):
     assert merge_consignment_changes(spark, extract(consignments=[deleted, late])).isEmpty()
 
 
+def test_a_later_extract_is_not_skipped_for_lying_before_a_border(spark, extract, tmp_path):
+    for rows in ([consignment(1)], [consignment(1), consignment(2, cir_loadedts="2024-03-20")]):
+        folder = extract(consignments=rows)
+        assert merge_consignment_changes(spark, folder, tmp_path).count() == len(rows)
+        assert rows_of(splits_incremental_refresh(spark, folder, tmp_path), "conno") == [(len(rows),)]
+
+
 def test_a_deletion_ends_a_stay_and_a_new_history_replaces_the_old(spark, extract, tmp_path):
     changes = [("WAVED", False), ("WAVED", False), ("WAVED", True), ("WAVED", False), (None, False)]
     versions = [

@@ -6,7 +6,7 @@ import pytest
 
 from pickpace import Extract
 from pickpace.catalog import jobs
-from pickpace.operators.joins import splittable
+from pickpace.operators.joins import expand, splittable
 from pickpace.reports.due_times import build_faster_delivery
 from pickpace.reports.pick_success import build_psr
 from pickpace.reports.splits import build_splits
@@ -66,6 +66,12 @@ def test_a_hot_key_is_split_in_a_join_to_a_grouped_side(cluster):
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+def test_the_copies_of_a_heavy_row_are_made_in_many_tasks(cluster):
+    copies = expand(cluster.range(1).selectExpr("id", "80001L AS weight"))
+    per_task = copies.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows_of(per_task.selectExpr("sum(count)", "max(count)")) == [(80_001, 10_001)]
+
+
 def test_copies_in_every_feed_multiply_the_totals_but_not_the_work(cluster, extract):
     copies = 20_000
     folder = extract(

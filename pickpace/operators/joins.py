@@ -17,6 +17,9 @@ from pickpace.functions.columns import ColumnOrName
 # The most copies of a row that ``expand`` makes in one go.
 _EXPANSION_CHUNK = 10_000
 
+# The most keys that ``among_keys`` sends to every executor.
+_BROADCAST_KEYS = 1_000_000
+
 
 def collapse(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The distinct values of ``columns``, each with the number of rows it stands for as ``weight``."""
@@ -61,14 +64,16 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, F.greatest(key, key))
 
 
-def among_keys(history: DataFrame, recent: DataFrame, key: str) -> DataFrame:
-    """The rows of a large ``history`` whose ``key`` occurs in the few ``recent`` rows, which are read twice.
+def among_keys(history: DataFrame, recent: DataFrame, key: str, broadcast_rows: int = _BROADCAST_KEYS) -> DataFrame:
+    """The rows of a large ``history`` whose ``key`` occurs in the far fewer ``recent`` rows, which are read twice.
 
-    The range of the keys goes to the scan as well. Where keys rise with time, that skips most of the history's files.
+    The recent rows are counted first. Up to ``broadcast_rows`` of them, the history is filtered where it lies; beyond
+    that it is shuffled. Either way the range of the keys goes to the scan, which skips files if keys rise with time.
     """
-    lowest, highest = recent.agg(F.min(key), F.max(key)).first()
-    wanted = splittable(recent.select(key).distinct(), key)
-    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(wanted, key, "left_semi")
+    count, lowest, highest = recent.agg(F.count(key), F.min(key), F.max(key)).first()
+    keys = recent.select(key)
+    keys = F.broadcast(keys.dropna()) if count <= broadcast_rows else splittable(keys.distinct(), key)
+    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(keys, key, "left_semi")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

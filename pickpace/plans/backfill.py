@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pickpace.operators.scope import around_activity
 from pickpace.reports.pick_success import build_psr
 from pickpace.rules import BACKFILL_FIRST_DAY, BACKFILL_LAST_DAY, PSR_FIRST_LOAD, REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -40,7 +41,8 @@ def psr_period_backfill(
 
 def backfill_days(table: StoredTable, extract: Extract, first_day: date, last_day: date) -> None:
     """Replace the days in one commit, emptying those that no longer have rows. Other days are not read or written."""
-    fresh = build_psr(extract, since=max(first_day, REPORTS_SINCE), until=last_day)
+    since = max(first_day, REPORTS_SINCE)
+    fresh = build_psr(around_activity(extract, since, last_day), since=since, until=last_day)
     every_day = table.spark.range((last_day - first_day).days + 1, numPartitions=1).select(
         F.date_add(F.lit(first_day), F.col("id").cast("int")).alias("fk_created_date")
     )

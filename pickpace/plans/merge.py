@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.functions.times import system_time
+from pickpace.operators.joins import among_keys
 from pickpace.operators.versions import newest
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.rules import MERGE_BORDERS
@@ -55,6 +56,6 @@ def merge_versions(table: StoredTable, versions: DataFrame, position: Any = None
     """
     winners = newest(versions, "pk", *(name for name in versions.columns if name != "pk"))
     if table.exists:
-        held = table.read().selectExpr("pk", "version_no AS held")
+        held = among_keys(table.read(), versions, "pk").selectExpr("pk", "version_no AS held")
         winners = winners.join(held, "pk", "left").where("held IS NULL OR version_no > held").drop("held")
     table.upsert(winners, position)

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.functions.fulfilment import is_reportable
-from pickpace.operators.joins import among_keys, join_null_safe, splittable
+from pickpace.operators.joins import among_keys, join_null_safe
 from pickpace.operators.versions import live
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.reports.splits import WEEK, count_splits, rank_splits, with_order_week
@@ -49,9 +49,8 @@ def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
     every week that such an order has been dated in.
     """
     owners = among_keys(extract.consignments, arrived_since(extract.consignments, start), "con_pk").select("ord_pk")
-    touched = owners.union(arrived_since(extract.orders, start).select("ord_pk")).distinct()
-    orders = extract.orders.join(splittable(touched, "ord_pk"), "ord_pk", "left_semi")
-    return with_order_week(orders, extract).select(*WEEK).distinct()
+    touched = owners.union(arrived_since(extract.orders, start).select("ord_pk"))
+    return with_order_week(among_keys(extract.orders, touched, "ord_pk"), extract).select(*WEEK).distinct()
 
 
 def _read_up_to(extract: Extract, start: datetime) -> str:

@@ -12,6 +12,7 @@ from pickpace.functions.fulfilment import activity_time, credited_work, is_activ
 from pickpace.functions.times import day_of_week, due_time, store_local, system_time
 from pickpace.operators.joins import collapse, join_weighted, splittable
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week, with_week_rank
+from pickpace.operators.scope import around_activity
 from pickpace.operators.versions import live
 from pickpace.rules import AS_OF, DUE_TIMES_SINCE
 from pickpace.sources.extract import Extract
@@ -28,7 +29,8 @@ def faster_delivery(
 def faster_delivery_last_10_days(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the same listing for activity from ten days before ``as_of``: the daily view for operations."""
     since = system_time(as_of).date() - timedelta(days=10)
-    return publish(build_faster_delivery(Extract.from_folder(spark, folder), since), "faster_delivery_last_10_days")
+    extract = around_activity(Extract.from_folder(spark, folder), since)
+    return publish(build_faster_delivery(extract, since), "faster_delivery_last_10_days")
 
 
 def build_faster_delivery(extract: Extract, since: date = DUE_TIMES_SINCE, until: date | None = None) -> DataFrame:

@@ -26,7 +26,7 @@ class Extract:
 
     def __init__(self, open_table: Callable[[str], DataFrame], broadcast_limit: int = BROADCAST_LIMIT):
         self.table = cache(open_table)
-        self._broadcast_limit = broadcast_limit
+        self.broadcast_limit = broadcast_limit
         self._sizes: dict[str, int] = {}
 
     @classmethod
@@ -43,7 +43,7 @@ class Extract:
 
     def replace(self, **tables: DataFrame) -> Extract:
         """The same extract with some tables exchanged."""
-        return Extract(lambda table: tables[table] if table in tables else self.table(table), self._broadcast_limit)
+        return Extract(lambda table: tables[table] if table in tables else self.table(table), self.broadcast_limit)
 
     def loaded_before(self, time: date, *tables: str) -> Extract:
         """The extract as if the named feeds had stopped delivering at ``time``."""
@@ -71,7 +71,7 @@ class Extract:
         for table in tables:
             if table not in self._sizes:
                 self._sizes[table] = stored_bytes(self.table(table))
-        return sum(self._sizes[table] for table in tables) <= self._broadcast_limit
+        return sum(self._sizes[table] for table in tables) <= self.broadcast_limit
 
     def lookup(self, table: str) -> DataFrame:
         """A lookup table. A small one is marked as one partition, so that grouping it needs no shuffle."""

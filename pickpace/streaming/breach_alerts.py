@@ -13,11 +13,11 @@ from pickpace.functions.fulfilment import is_pickup
 from pickpace.functions.times import minutes_between, wall_time
 from pickpace.operators.joins import union_all
 from pickpace.operators.lookups import with_codes
-from pickpace.operators.versions import newest
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import REMOVED, StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.state import consignment_states
 
 _PROMISE = ("con_no", "p_warehouse", "promise_ts", "ready_ts", "cancel_ts")
 _STATE = (*_PROMISE, "p_ofcorderdeliverytype", "cir_isdeleted")
@@ -65,14 +65,15 @@ def follow_pickup_breaches(
                 promises = union_all([promises, silent.select("con_pk", *_PROMISE)])
             table.upsert(_judged(promises, clock), {**position, "clock": clock.isoformat()})
 
-    return follow(newest(changes, "con_pk", *_STATE, last_change=F.max("modifiedts")), table, apply, interval)
+    return follow(consignment_states(changes, *_STATE, last_change=F.max("modifiedts")), table, apply, interval)
 
 
 def _promises(states: DataFrame, extract: Extract) -> DataFrame:
-    """Every changed consignment, marked for removal unless it is a pickup with an unmet promise."""
+    """The changed pickups with an unmet promise, and marked for removal, the other changes that may be stored."""
     met = (F.least("ready_ts", "cancel_ts") <= F.col("promise_ts")).eqNullSafe(True)
-    unmet = is_pickup() & F.isnotnull("promise_ts") & ~met & ~F.col("cir_isdeleted")
-    return with_codes(states, extract, "ofc_type").select("con_pk", *_PROMISE, (~unmet.eqNullSafe(True)).alias(REMOVED))
+    unmet = (is_pickup() & F.isnotnull("promise_ts") & ~met & ~F.col("cir_isdeleted")).eqNullSafe(True)
+    changed = with_codes(states, extract, "ofc_type").where(unmet | ~F.col("is_new"))
+    return changed.select("con_pk", *_PROMISE, (~unmet).alias(REMOVED))
 
 
 def _judged(promises: DataFrame, clock: datetime) -> DataFrame:

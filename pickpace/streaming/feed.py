@@ -6,7 +6,6 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.session import STREAMING_DEFAULTS, apply_defaults, session_like
@@ -66,17 +65,6 @@ def replay_feed(
     return read_feed(session, path, table, columns, files_per_batch)
 
 
-def first_seen(events: DataFrame) -> DataFrame:
-    """The distinct rows of a stream, each in the batch that first brings it.
-
-    Unlike ``dropDuplicates``, an aggregate merges copies before the shuffle. Within a stream ``current_timestamp``
-    stands for the batch, so a row is new exactly when it has been seen at one such time only.
-    """
-    stamped = events.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*events.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
 def holds_batch(table: StoredTable, position: dict) -> bool:
     """Whether the table was committed with this batch or a later one."""
     return table.exists and table.position["batch"] >= position["batch"]

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.fulfilment import is_open
 from pickpace.operators.lookups import with_codes
-from pickpace.operators.versions import newest
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import REMOVED, StoredTable
 from pickpace.sources.workspace import new_folder
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.state import consignment_states
 
 _STATE = ("con_no", "p_warehouse", "p_status", "p_ofcorderdeliverytype", "sent_ts", "cancel_ts", "modifiedts")
 _READ = ("con_pk", "version_no", "cir_isdeleted", *_STATE)
@@ -40,16 +40,8 @@ def follow_open_consignments(
 
     def apply(states: DataFrame, position: dict) -> None:
         listed = (is_open() & ~F.col("cir_isdeleted")).eqNullSafe(True)
-        rows = with_codes(states, extract, "status", "ofc_type").select(
-            "con_pk",
-            "con_no",
-            "p_warehouse",
-            "status",
-            "ofc_type",
-            "sent_ts",
-            F.col("modifiedts").alias("last_change"),
-            (~listed).alias(REMOVED),
-        )
-        board.upsert(rows, position)
-
-    return follow(newest(changes, "con_pk", "cir_isdeleted", *_STATE), board, apply, interval)
+        rows = with_codes(states, extract, "status", "ofc_type").where(listed | ~F.col("is_new"))
+        shown = ("con_pk", "con_no", "p_warehouse", "status", "ofc_type", "sent_ts", "modifiedts AS last_change")
+        board.upsert(rows.withColumn(REMOVED, ~listed).selectExpr(*shown, REMOVED), position)
+
+    return follow(consignment_states(changes, "cir_isdeleted", *_STATE), board, apply, interval)

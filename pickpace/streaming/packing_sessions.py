@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pickpace.operators.sessions import event_spans, number_sessions
 from pickpace.sources.stored import REMOVED, StoredTable
 from pickpace.sources.workspace import new_folder
-from pickpace.streaming.feed import REPLAY_BATCHES, first_seen, follow, replay_feed
+from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.state import first_seen
 
 GAP_MINUTES = 30
 

@@ -10,13 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.times import date_of, within_dates
 from pickpace.operators.joins import among_keys
-from pickpace.operators.versions import newest
+from pickpace.operators.scope import around_consignments
 from pickpace.reports.pickup_sla import count_promises, describe_store_days, due_promises
 from pickpace.rules import AS_OF, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, holds_batch, replay_feed
+from pickpace.streaming.state import consignment_states
 
 _STATE = ("con_no", "ord_pk", "p_warehouse", "p_ofcorderdeliverytype", "cir_isdeleted")
 _TIMES = ("sent_ts", "promise_ts", "packed_ts", "ready_ts", "cancel_ts")
@@ -56,12 +57,11 @@ def follow_cc_sla(
     def apply(batch: DataFrame, position: dict) -> None:
         with scratch_copy(spark, batch, "changed-consignments") as states:
             if not holds_batch(counted, position):
-                orders = among_keys(extract.table("orders_all"), states.selectExpr("ord_pk AS pk"), "pk")
-                due = due_promises(states.where("NOT cir_isdeleted"), extract.replace(orders_all=orders), as_of)
-                counted.upsert(due, position, clear=states)
+                due = due_promises(states.where("NOT cir_isdeleted"), around_consignments(extract, states), as_of)
+                counted.upsert(due, position, clear=states.where("NOT is_new"))
             days = states.select(F.explode("sent_days").alias("stw_date")).distinct()
             recounted = count_promises(among_keys(counted.read(), days, "stw_date"))
             report.upsert(describe_store_days(recounted, extract), position, clear=days)
 
     sent_days = F.collect_set(F.when(within_dates("sent_ts", REPORTS_SINCE), date_of("sent_ts")))
-    return follow(newest(changes, "con_pk", *_STATE, *_TIMES, sent_days=sent_days), report, apply, interval)
+    return follow(consignment_states(changes, *_STATE, *_TIMES, sent_days=sent_days), report, apply, interval)

@@ -10,7 +10,8 @@ from pickpace.functions.times import hour_start
 from pickpace.operators.joins import union_all
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder
-from pickpace.streaming.feed import REPLAY_BATCHES, first_seen, follow, replay_feed
+from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
+from pickpace.streaming.state import first_seen
 
 _EVENT_TIMES = {"sent": "sent_ts", "packed": "packed_ts", "cancelled": "cancel_ts"}
 _READ = ("con_pk", "p_warehouse", *_EVENT_TIMES.values())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pickpace.insights.product_pairs import top_split_pairs
 from pickpace.operators.graphs import connected_components, trace_roots
 from pickpace.operators.histories import block_size, state_runs, with_next
-from pickpace.operators.joins import collapse, expand, join_weighted
+from pickpace.operators.joins import among_keys, collapse, expand, join_weighted
 from pickpace.operators.sampling import stratified_sample
 from pickpace.operators.series import exact_quantiles, fill_steps, running_totals
 from pickpace.operators.versions import latest_live
@@ -42,6 +42,14 @@ def test_a_weighted_join_expands_to_the_plain_join(spark, chance, how):
     assert_same_rows(rows_of(expand(weighted, chunk=7)), rows_of(left.join(right, "key", how)))
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_among_keys_keeps_each_matching_row_once(spark, broadcast_rows):
+    history = spark.createDataFrame([(key,) for key in (1, 2, 2, 3, 4, 5, None)], "key bigint")
+    recent = spark.createDataFrame([(key,) for key in (2, 4, 4, None)], "key bigint")
+    assert_same_rows(rows_of(among_keys(history, recent, "key", broadcast_rows)), [(2,), (2,), (4,)])
+    assert among_keys(history, recent.limit(0), "key", broadcast_rows).isEmpty()
+
+
 def test_fill_steps_adds_zeros_before_between_and_after(spark):
     rows = spark.createDataFrame([("a", 2, 5), ("a", 4, 6), (None, 1, 7)], "key string, step int, amount int")
     expected = [("a", n + 1, v) for n, v in enumerate([0, 5, 0, 6, 0])] + [(None, n, 7 * (n == 1)) for n in range(1, 6)]

@@ -21,6 +21,9 @@ _HISTORY_DAYS = 2 * _YEAR_WEEKS * 7
 # Fewer weeks than this show no trend, and the last weeks of this many set the present level.
 _RECENT_WEEKS = 12
 
+# A week whose days fit the usual rhythm this many times worse than most weeks' do is not learned from.
+_MISFIT_LIMIT = 4
+
 # A day this long ago counts half towards a warehouse's share of the chain.
 _SHARE_HALF_LIFE_DAYS = 120
 
@@ -85,4 +88,13 @@ def forecast_days(daily_totals: np.ndarray, weeks: int) -> np.ndarray:
     expected = trend * season[: week.size]
 
     level = np.median(((seen + 1) / (expected[: seen.size] + 1))[-_RECENT_WEEKS:])
-    return np.outer(level * expected[seen.size :], by_week.sum(axis=0) / seen.sum()).ravel()
+    return np.outer(level * expected[seen.size :], _weekly_rhythm(by_week)).ravel()
+
+
+def _weekly_rhythm(by_week: np.ndarray) -> np.ndarray:
+    """Each day's share of a week, leaving out weeks that a one-day sale or a holiday has bent far out of shape."""
+    by_week = by_week[by_week.any(axis=1)]
+    usual = np.outer(by_week.sum(axis=1), by_week.sum(axis=0) / by_week.sum())
+    misfit = ((by_week - usual) ** 2 / (usual + 1)).sum(axis=1)
+    ordinary = by_week[misfit <= _MISFIT_LIMIT * np.median(misfit)]
+    return ordinary.sum(axis=0) / ordinary.sum()

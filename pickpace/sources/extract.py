@@ -93,9 +93,11 @@ def stored_bytes(table: DataFrame) -> int:
 
 def check_schemas(spark: SparkSession, folder: str, tables: Iterable[str] = tuple(COLUMNS)) -> None:
     """Raise one :class:`SchemaError` that lists every missing or mistyped column. Only file footers are read."""
-    problems = run_together(
-        spark, lambda table: schema_problems(table, spark.read.parquet(table_path(folder, table))), tables
-    )
+
+    def check(table: str) -> list[str]:
+        return schema_problems(table, spark.read.parquet(table_path(folder, table), mergeSchema=True))
+
+    problems = run_together(spark, check, tables)
     if any(problems):
         raise SchemaError("; ".join(problem for found in problems for problem in found))
 

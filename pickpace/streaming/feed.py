@@ -66,8 +66,11 @@ def replay_feed(
 
 
 def holds_batch(table: StoredTable, position: dict) -> bool:
-    """Whether the table was committed with this batch or a later one."""
-    return table.exists and table.position["batch"] >= position["batch"]
+    """Whether the table was already committed with this batch. Spark offers no batch again but the last."""
+    held = table.position["batch"] if table.exists else -1
+    if held > position["batch"]:
+        raise ValueError(f"{table.path} is ahead of its stream's checkpoint; start again with a new output folder")
+    return held == position["batch"]
 
 
 def follow(

@@ -77,6 +77,12 @@ def test_the_chain_forecast_follows_trend_rhythm_and_last_years_peak(weeks_known
     assert forecast_days(np.concatenate([np.zeros(70), history]), 4) == pytest.approx(truth[-28:], rel=0.1)
 
 
+def test_a_one_day_sale_does_not_bend_the_weekly_rhythm():
+    history = np.random.default_rng(1).poisson(50_000, 40 * 7).astype(float)
+    history[100] *= 5
+    assert forecast_days(history, 4) == pytest.approx(np.full(28, 50_000), rel=0.005)
+
+
 @pytest.mark.parametrize("job", PREDICTIONS)
 def test_predictions_do_not_change_with_the_outcomes_they_predict(spark, extract, job):
     def predictions(later_seed):

@@ -81,6 +81,12 @@ def test_a_replay_does_not_go_on_with_another_extract(spark, extract, tmp_path):
         replay_feed(spark, extract(), "consignments", tmp_path)
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, extract, tmp_path):
+    feed_lateness(spark, tmp_path).replace(spark.range(1), {"batch": 5})
+    with pytest.raises(StreamingQueryException, match="ahead of its stream's checkpoint"):
+        stream_feed_lateness(spark, extract(), tmp_path)
+
+
 def test_a_late_version_does_not_reopen_a_consignment(spark, extract, landing, tmp_path):
     follow_open_consignments(landing.stream(), Extract.from_folder(spark, extract()), tmp_path, SOON)
     landing.deliver(*(consignment(pk, p_status="WAVED") for pk in (1, 2, 3)))

@@ -42,27 +42,26 @@ def build_cc_sla(
     min_minutes: int = MIN_PROMISE_MINUTES,
 ) -> DataFrame:
     """The report over the live consignments sent within the dates."""
-    promises = due_promises(live(extract.consignments), extract, as_of, since, until, min_minutes)
-    return describe_store_days(count_promises(promises), extract).orderBy("stw_date")
+    promises = fair_promises(live(extract.consignments), extract, since, until, min_minutes)
+    return describe_store_days(count_promises(promises, as_of), extract).orderBy("stw_date")
 
 
-def due_promises(
+def fair_promises(
     consignments: DataFrame,
     extract: Extract,
-    as_of: datetime = AS_OF,
     since: date = REPORTS_SINCE,
     until: date | None = None,
     min_minutes: int = MIN_PROMISE_MINUTES,
 ) -> DataFrame:
-    """``con_pk`` and the ``PROMISE`` columns of the pickups that can be judged, once for each of their stores.
+    """``con_pk`` and the ``PROMISE`` columns of uncancelled pickups of cleared orders, once for each of their stores.
 
-    A promise is judged once the parcel is ready or the promised time has passed, if it left the store at least
-    ``min_minutes``. Its week is that of packing. Stores without a state are not reported.
+    A promise is fair if it left the store at least ``min_minutes``. Its week is that of packing. Stores without a
+    state are not reported.
     """
     fair = minutes_between("sent_ts", "promise_ts") >= min_minutes
     pickups = (
         with_code_versions(consignments, extract, "ofc_type", live_only=True)
-        .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & is_decided(as_of) & fair)
+        .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & fair)
         .select("con_pk", "con_no", "ord_pk", "p_warehouse", "sent_ts", "packed_ts", "ready_ts", "promise_ts")
     )
     orders = live(extract.orders).where(is_cleared()).select("ord_pk", "ord_no").distinct()
@@ -71,10 +70,11 @@ def due_promises(
     return labelled.withColumn("stw_date", date_of("sent_ts")).select("con_pk", *PROMISE)
 
 
-def count_promises(promises: DataFrame) -> DataFrame:
-    """Distinct promises, and those kept, per ``STORE_DAY``."""
+def count_promises(promises: DataFrame, as_of: datetime) -> DataFrame:
+    """Per ``STORE_DAY``: the distinct promises that are ready or have passed by ``as_of``, and those kept."""
     return (
-        promises.select(*PROMISE)
+        promises.where(is_decided(as_of))
+        .select(*PROMISE)
         .distinct()
         .groupBy(*STORE_DAY)
         .agg(F.count("*").alias("total_con_count"), F.count_if(is_ready_in_time()).alias("sla_achieved_count"))

@@ -25,6 +25,7 @@ class Extract:
     """
 
     def __init__(self, open_table: Callable[[str], DataFrame], broadcast_limit: int = BROADCAST_LIMIT):
+        self._open_table = open_table
         self.table = cache(open_table)
         self.broadcast_limit = broadcast_limit
         self._sizes: dict[str, int] = {}
@@ -41,6 +42,10 @@ class Extract:
         apply_defaults(spark)
         return cls(lambda table: spark.table(f"{namespace}.{table}").select(*COLUMNS[table]))
 
+    def reopened(self) -> Extract:
+        """The same tables opened again, so that files that have landed since are included."""
+        return Extract(self._open_table, self.broadcast_limit)
+
     def replace(self, **tables: DataFrame) -> Extract:
         """The same extract with some tables exchanged."""
         return Extract(lambda table: tables[table] if table in tables else self.table(table), self.broadcast_limit)

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pickpace.functions.times import date_of, within_dates
+from pickpace.functions.fulfilment import is_decided
+from pickpace.functions.times import date_of, system_time, within_dates
 from pickpace.operators.joins import among_keys
 from pickpace.operators.scope import around_consignments
-from pickpace.reports.pickup_sla import count_promises, describe_store_days, due_promises
+from pickpace.reports.pickup_sla import count_promises, describe_store_days, fair_promises
 from pickpace.rules import AS_OF, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
@@ -49,19 +50,28 @@ def follow_cc_sla(
     """Store the promises that each consignment contributes, and recount the days that a batch can have changed.
 
     The stream's state remembers every day of sending that a consignment has had, so the day it leaves is among them.
-    Orders, lookups and ``as_of`` stay as they were when the query started.
+    Orders and lookups are read as they stand at each batch. After a restart with a later ``as_of``, the first batch
+    also recounts the days of the promises that have passed in between.
     """
-    spark = changes.sparkSession
-    report, counted = live_cc_sla(spark, output), StoredTable(spark, f"{output}/counted_promises", key=["con_pk"])
+    spark, present = changes.sparkSession, system_time(as_of)
+    report, promises = live_cc_sla(spark, output), StoredTable(spark, f"{output}/pickup_promises", key=["con_pk"])
+
+    def changed_days(states: DataFrame) -> DataFrame:
+        days = states.select(F.explode("sent_days").alias("stw_date"))
+        before = datetime.fromisoformat(report.position["as_of"]) if report.exists else present
+        if before != present:
+            days = days.union(promises.read().where(is_decided(before) != is_decided(present)).select("stw_date"))
+        return days.distinct()
 
     def apply(batch: DataFrame, position: dict) -> None:
         with scratch_copy(spark, batch, "changed-consignments") as states:
-            if not holds_batch(counted, position):
-                due = due_promises(states.where("NOT cir_isdeleted"), around_consignments(extract, states), as_of)
-                counted.upsert(due, position, clear=states.where("NOT is_new"))
-            days = states.select(F.explode("sent_days").alias("stw_date")).distinct()
-            recounted = count_promises(among_keys(counted.read(), days, "stw_date"))
-            report.upsert(describe_store_days(recounted, extract), position, clear=days)
+            current = around_consignments(extract.reopened(), states)
+            if not holds_batch(promises, position):
+                made = fair_promises(states.where("NOT cir_isdeleted"), current)
+                promises.upsert(made, position, clear=states.where("NOT is_new"))
+            days = changed_days(states)
+            counts = count_promises(among_keys(promises.read(), days, "stw_date"), present)
+            report.upsert(describe_store_days(counts, current), {**position, "as_of": present.isoformat()}, clear=days)
 
     sent_days = F.collect_set(F.when(within_dates("sent_ts", REPORTS_SINCE), date_of("sent_ts")))
     return follow(consignment_states(changes, *_STATE, *_TIMES, sent_days=sent_days), report, apply, interval)

@@ -111,6 +111,15 @@ def test_a_later_version_withdraws_its_contribution_to_the_pickup_report(spark,
     assert_same_rows(counts(), [(1, 1), (1, 0)])
 
 
+def test_a_restart_at_a_later_present_counts_promises_that_passed_in_silence(spark, extract, tmp_path):
+    landed, tables = tmp_path / "landed", Extract.from_folder(spark, extract())
+    for hour, row, due in [(12, pickup(1), []), (14, consignment(2, sent_ts="2024-03-01"), [(1,)])]:
+        write_table(landed / f"{hour}.parquet", "consignments", [row])
+        changes = read_feed(spark, str(landed), "consignments")
+        follow_cc_sla(changes, tables, tmp_path, at(f"2024-03-04 {hour}:00")).awaitTermination()
+        assert rows_of(live_cc_sla(spark, tmp_path).read(), "total_con_count") == due
+
+
 def test_an_alert_is_raised_by_the_clock_then_corrected_or_withdrawn(spark, extract, landing, tmp_path):
     def alerts():
         return sorted(rows_of(pickup_alerts(spark, tmp_path), "con_pk", "outcome", "minutes_overdue"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pickpace.operators.joins import join_null_safe, union_all
+from pickpace.sources.extract import stored_bytes
 from pickpace.sources.files import Folder
 
 REMOVED = "_removed"
@@ -37,9 +38,9 @@ class StoredTable:
     therefore leaves the table as it was. The commit also holds the writer's ``position``, any JSON value that says
     how far its input was read, so rows and position can't disagree after a stop.
 
-    An upsert writes the changed keys only; a reader need not know the ``key``. After ``compact_after`` changes they are
-    folded into a new base. Nothing is ever overwritten or deleted; :meth:`unused_folders` tells a retention policy
-    what may go.
+    An upsert writes the changed keys only; a reader need not know the ``key``. Once there are ``compact_after`` folders
+    of changes, the newer ones are merged. Nothing is ever overwritten or deleted; :meth:`unused_folders` tells a
+    retention policy what may go.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), compact_after: int = 24):
@@ -71,18 +72,14 @@ class StoredTable:
         """The rows as of the last commit that this object has seen. Later writes don't change the DataFrame."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        schema = StructType.fromJson(self._last.schema)
-        base = self._scan(schema, [self._last.base])
+        base = self._scan([self._last.base])
         if not self._last.changes:
             return base
         if not self.key:
-            return base.unionByName(self._scan(schema, self._last.changes))
-        marked = StructType(list(schema)).add(REMOVED, "boolean").add("_commit", "long")
-        changes = self._scan(marked, self._last.changes)
-        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        changed = changes.withColumn("_rank", newest).where(f"_rank = 1 AND {REMOVED} IS NOT TRUE")
-        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
-        return untouched.unionByName(changed.select(*schema.names))
+            return base.unionByName(self._scan(self._last.changes))
+        untouched = join_null_safe(base, self._scan(self._last.changes).select(*self.key), self.key, "left_anti")
+        changed = self._merged(self._last.changes).where(f"{REMOVED} IS NOT TRUE")
+        return untouched.unionByName(changed.select(*base.columns))
 
     def replace(self, rows: DataFrame, position: Any = None, partition_by: Sequence[str] = (), **options: Any) -> None:
         """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
@@ -114,7 +111,7 @@ class StoredTable:
         self._add_changes(rows.withColumn("_commit", F.lit(self._last.number + 1).cast("long")), position)
 
     def compact(self) -> None:
-        """Fold the changes into a new base."""
+        """Fold all changes into a new base."""
         self.replace(self.read(), self.position)
 
     def unused_folders(self) -> list[str]:
@@ -122,10 +119,21 @@ class StoredTable:
         used = {"_commits", self._last.base, *self._last.changes}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], **markers: str) -> DataFrame:
+        schema = StructType.fromJson(self._last.schema)
+        for name, kind in markers.items():
+            schema.add(name, kind)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
+    def _merged(self, changes: Sequence[str]) -> DataFrame:
+        """Folders of changes as one: for each key, the rows or the removal of the last commit that has it."""
+        if not self.key:
+            return self._scan(changes)
+        marked = self._scan(changes, **{REMOVED: "boolean", "_commit": "long"})
+        newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
+        return marked.withColumn("_rank", newest).where("_rank = 1").drop("_rank")
+
     def _write(self, rows: DataFrame, partition_by: Sequence[str], options: dict[str, Any]) -> str:
         folder = f"rows-{self._last.number + 1:08d}-{uuid4().hex[:8]}"
         rows.write.options(**options).parquet(f"{self.path}/{folder}", partitionBy=list(partition_by) or None)
@@ -137,7 +145,18 @@ class StoredTable:
             raise ValueError(f"{self.path} is stored with the columns {stored}")
         self._commit(self._last.schema, self._last.base, [*self._last.changes, self._write(rows, (), {})], position)
         if len(self._last.changes) >= self._compact_after:
+            self._merge_newer_folders()
+
+    def _merge_newer_folders(self) -> None:
+        """A folder is rewritten only when as much has been written after it, so small batches leave the base alone."""
+        last = self._last
+        sizes = [stored_bytes(self._scan([folder])) for folder in (last.base, *last.changes)]
+        first = next((i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :])), len(sizes) - 2)
+        if first == 0:
             self.compact()
+        else:
+            kept, newer = last.changes[: first - 1], last.changes[first - 1 :]
+            self._commit(last.schema, last.base, [*kept, self._write(self._merged(newer), (), {})], last.position)
 
     def _commit(self, schema: dict, base: str, changes: list[str], position: Any) -> None:
         commit = Commit(self._last.number + 1, schema, base, changes, position, self.key)

@@ -69,6 +69,21 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, compact_after):
     assert len(reopened.unused_folders()) == (3 if compact_after == 2 else 0)
 
 
+@pytest.mark.parametrize("key", [["id"], []])
+def test_small_changes_are_merged_among_themselves_and_leave_a_large_base_alone(spark, tmp_path, key):
+    table = StoredTable(spark, tmp_path, key, compact_after=3)
+    table.replace(spark.range(100_000).selectExpr("id", "0 AS step"))
+    base = table.base_folder
+    for step in range(1, 6):
+        change = spark.range(1, numPartitions=1).selectExpr("id", f"{step} AS step")
+        if key:
+            table.upsert(change, step, clear=spark.range(step, step + 1))
+        else:
+            table.append(change, step)
+    assert (table.base_folder, table.position) == (base, 5) and table.unused_folders()
+    assert rows_of(table.read().selectExpr("count(*)", "sum(step)")) == [(99_995, 5) if key else (100_005, 15)]
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path, stop_at_commit):
     table = StoredTable(spark, tmp_path / "numbers")
     table.append(spark.range(2), "first")

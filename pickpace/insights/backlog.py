@@ -12,8 +12,9 @@ from pickpace.functions.fulfilment import finish_time, is_open
 from pickpace.functions.times import date_of, slot_number, system_time
 from pickpace.operators.joins import collapse
 from pickpace.operators.lookups import with_codes
+from pickpace.operators.records import dispatched
 from pickpace.operators.series import fill_steps, running_totals
-from pickpace.operators.versions import latest_live, newest_values
+from pickpace.operators.versions import newest_values
 from pickpace.reports.open_work import weighted_open_orders
 from pickpace.rules import AS_OF, REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -57,12 +58,6 @@ def queue_depth_at_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     return build_queue_depth_at_dispatch(Extract.from_folder(spark, folder))
 
 
-def dispatched(extract: Extract, *columns: str) -> DataFrame:
-    """The latest live consignments that were sent to a warehouse, with ``p_warehouse``, ``sent_ts`` and ``columns``."""
-    consignments = latest_live(extract.consignments, "con_pk", "p_warehouse", "sent_ts", *columns)
-    return consignments.where("p_warehouse IS NOT NULL AND sent_ts IS NOT NULL")
-
-
 def build_open_order_ageing(open_list: DataFrame) -> DataFrame:
     """Count each consignment number of ``open_orders`` once per state and type, at its greatest age."""
     return (

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ratio
 from pickpace.functions.fulfilment import is_decided, is_open, is_pickup, is_ready_in_time
 from pickpace.functions.times import MINUTES_PER_DAY, due_time, minutes_between, store_local, wall_time, within_dates
-from pickpace.insights.backlog import dispatched
 from pickpace.operators.lookups import with_codes, with_location, with_stores
+from pickpace.operators.records import dispatched
 from pickpace.rules import AS_OF, MIN_PROMISE_MINUTES, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 

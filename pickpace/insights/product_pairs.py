@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pickpace.insights.products import product_picks
+from pickpace.operators.records import product_picks
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
 

@@ -7,9 +7,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.operators.joins import splittable
+from pickpace.operators.records import product_picks
 from pickpace.operators.sampling import top_per_group
-from pickpace.operators.versions import latest_live
 from pickpace.sources.extract import Extract
 
 # A frequent-items sketch that tracks k items overstates a count by less than this many k-ths of all rows.
@@ -28,25 +27,6 @@ def approx_frequent_products(
     return build_approx_frequent_products(Extract.from_folder(spark, folder), support, error)
 
 
-def picks(extract: Extract, *consignment_columns: str) -> DataFrame:
-    """Each entry with its consignment's ``p_warehouse`` and ``consignment_columns``, all by their latest live rows.
-
-    ``p_product`` and ``line_order`` come from the entry's line and are null without one.
-    """
-    consignments = latest_live(extract.consignments, "con_pk", "p_warehouse", *consignment_columns)
-    lines = latest_live(extract.lines, "oren_pk", "p_product", "ord_pk").withColumnRenamed("ord_pk", "line_order")
-    return (
-        latest_live(extract.entries, "entry_pk", "con_pk", "oren_pk", "units_assigned", "units_completed")
-        .join(splittable(consignments, "con_pk"), "con_pk")
-        .join(splittable(lines, "oren_pk"), "oren_pk", "left")
-    )
-
-
-def product_picks(extract: Extract, *consignment_columns: str) -> DataFrame:
-    """The :func:`picks` of a known product at a known warehouse."""
-    return picks(extract, *consignment_columns).where("p_warehouse IS NOT NULL AND p_product IS NOT NULL")
-
-
 def build_product_short_picks(extract: Extract, top: int = 10) -> DataFrame:
     """Rank by units short in picked consignments. Finding too many on one entry doesn't make up for another."""
     shortfall = F.greatest(F.col("units_assigned") - F.col("units_completed"), F.lit(0))

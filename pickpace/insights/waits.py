@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ratio
 from pickpace.functions.fulfilment import is_pickup
 from pickpace.functions.times import hours_between, minutes_between, seconds_between
-from pickpace.operators.histories import block_size, state_runs
+from pickpace.operators.histories import block_size
 from pickpace.operators.joins import collapse, join_null_safe
 from pickpace.operators.lookups import with_codes
+from pickpace.operators.records import status_spells
 from pickpace.operators.series import exact_quantiles
 from pickpace.operators.versions import is_live, latest_live
 from pickpace.rules import COLLECTED, RETURNED
@@ -39,19 +40,8 @@ def pickup_collection_wait(spark: SparkSession, folder: str) -> DataFrame:
     return build_pickup_collection_wait(Extract.from_folder(spark, folder))
 
 
-def status_spells(extract: Extract, block: int | None) -> DataFrame:
-    """One row per stay of a consignment in a status. A deletion ends a stay; coming back to a status starts one.
-
-    ``block`` is the :func:`~pickpace.operators.histories.block_size` of the consignments.
-    """
-    runs = state_runs(extract.consignments, "con_pk", ["cir_isdeleted", "p_status"], ["p_warehouse"], block)
-    return with_codes(runs.where("NOT cir_isdeleted"), extract, "status").select(
-        "con_pk", "first_version", "p_warehouse", "status", "valid_from", "valid_to", "versions"
-    )
-
-
 def build_status_dwell_times(spells: DataFrame) -> DataFrame:
-    """Summarise :func:`status_spells`. A stay is measured if it has ended, and not before it began."""
+    """Summarise ``consignment_status_history``. A stay is measured if it has ended, and not before it began."""
     keys = ["p_warehouse", "status"]
     seconds = F.when(F.col("valid_to") >= F.col("valid_from"), seconds_between("valid_from", "valid_to"))
     lengths = collapse(spells, *keys, seconds.alias("seconds"), F.isnull("valid_to").alias("unfinished"))

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.insights.waits import status_spells
 from pickpace.operators.histories import block_size, with_next
 from pickpace.operators.joins import collapse
+from pickpace.operators.records import status_spells
 from pickpace.rules import CANCELLED, FINISHED
 from pickpace.sources.extract import Extract
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import flag
 from pickpace.functions.fulfilment import is_packed_late, is_pickup
-from pickpace.insights.backlog import dispatched
 from pickpace.operators.lookups import with_codes
+from pickpace.operators.records import dispatched
 from pickpace.session import run_together
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize

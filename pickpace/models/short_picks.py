@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import flag
 from pickpace.functions.times import wall_time
-from pickpace.insights.products import picks
 from pickpace.models.learners import fit_risk_model, log_band
+from pickpace.operators.records import picks
 from pickpace.rules import TRAIN_BEFORE
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import or_zero, ratio
 from pickpace.functions.times import date_of
-from pickpace.insights.backlog import dispatched
+from pickpace.operators.records import dispatched
 from pickpace.rules import FORECAST_FROM
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize

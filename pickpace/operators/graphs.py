@@ -99,7 +99,7 @@ def _jump(walks: DataFrame, known: DataFrame) -> DataFrame:
 def _shortened(edges: DataFrame, seed: int) -> DataFrame:
     """Within each Arrow batch, link every node straight to the lowest-hashed one that the batch connects it to.
 
-    The components stay the same and the edges get no more, but short paths save passes. For a given seed, the hash
+    That changes no component and never makes more edges, and short paths save passes. For a given seed, the hash
     of a ``bigint`` is one-to-one, so it can stand for the node.
     """
 

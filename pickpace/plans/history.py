@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pickpace.insights.waits import status_spells
 from pickpace.operators.histories import block_size
+from pickpace.operators.records import status_spells
 from pickpace.sources.extract import Extract
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder

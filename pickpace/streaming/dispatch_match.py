@@ -36,6 +36,7 @@ def stream_order_dispatch_match(
 
 
 def order_dispatches(spark: SparkSession, output: str) -> StoredTable:
+    """The stored orders, matched and stalled."""
     return StoredTable(spark, f"{output}/order_dispatches", key=["ord_pk", "createdts"])
 
 

@@ -27,6 +27,7 @@ def stream_feed_lateness(
 
 
 def feed_lateness(spark: SparkSession, output: str) -> StoredTable:
+    """The stored delays: one row per window with arrivals."""
     return StoredTable(spark, f"{output}/feed_lateness", key=["window_start"])
 
 

@@ -29,6 +29,7 @@ def stream_open_consignments(
 
 
 def open_board(spark: SparkSession, output: str) -> StoredTable:
+    """The stored board: one row per unfinished consignment."""
     return StoredTable(spark, f"{output}/open_board", key=["con_pk"])
 
 

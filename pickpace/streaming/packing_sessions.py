@@ -33,6 +33,7 @@ def stream_packing_sessions(
 
 
 def packing_sessions(spark: SparkSession, output: str) -> StoredTable:
+    """The stored sessions of each warehouse."""
     return StoredTable(spark, f"{output}/packing_sessions", key=["p_warehouse", "session_start"])
 
 

@@ -41,6 +41,7 @@ def stream_cc_sla(
 
 
 def live_cc_sla(spark: SparkSession, output: str) -> StoredTable:
+    """The stored report, which is replaced a day of sending at a time."""
     return StoredTable(spark, f"{output}/live_cc_sla", key=["stw_date"])
 
 

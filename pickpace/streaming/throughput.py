@@ -28,6 +28,7 @@ def stream_hourly_throughput(
 
 
 def hourly_throughput(spark: SparkSession, output: str) -> StoredTable:
+    """The stored counts: one row per warehouse and hour with an event."""
     return StoredTable(spark, f"{output}/hourly_throughput", key=["p_warehouse", "hour_start"])
 
 

@@ -18,7 +18,7 @@ from pickpace.functions.columns import ColumnOrName
 _EXPANSION_CHUNK = 10_000
 
 # The most keys that ``among_keys`` sends to every executor.
-_BROADCAST_KEYS = 1_000_000
+BROADCAST_KEYS = 1_000_000
 
 
 def collapse(rows: DataFrame, *columns: ColumnOrName) -> DataFrame:
@@ -64,7 +64,7 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
     return grouped.withColumn(key, F.greatest(key, key))
 
 
-def among_keys(history: DataFrame, recent: DataFrame, key: str, broadcast_rows: int = _BROADCAST_KEYS) -> DataFrame:
+def among_keys(history: DataFrame, recent: DataFrame, key: str, broadcast_rows: int = BROADCAST_KEYS) -> DataFrame:
     """The rows of a large ``history`` whose ``key`` occurs in the far fewer ``recent`` rows, which are read twice.
 
     The recent rows are counted first. Up to ``broadcast_rows`` of them, the history is filtered where it lies; beyond

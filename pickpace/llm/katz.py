@@ -1,30 +1,30 @@
 """An n-gram language model with Good-Turing discounts and Katz backoff, counted and stored in partitioned tables.
 
-Nothing is pruned. An n-gram belongs to the *cell* that its last two words choose, so all the shorter n-grams and
-contexts to which it can back off lie in the same cell and the recursion needs no further lookup. A context word gets
-as many cells as its count calls for, which splits hot words; the sums that normalise a context are taken across them.
+Nothing is pruned. An n-gram belongs to the *cell* that its last two words choose, so the shorter n-grams to which it
+can back off lie in the same cell. A context word gets as many cells as its count calls for, which splits hot words; the
+sums that normalise a context are taken across them. The backoff weight of a single word is stored in all its cells, and
+that of a longer context in the cell to which it belongs as an n-gram.
 
-A chunk of texts sends each of its distinct n-grams to its cell once, to be counted or to be given a probability.
+A chunk of texts sends each of its distinct n-grams to its cell once, to be counted or looked up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.llm.arrays import as_lists, changes, mix, offsets_of, owners_of
+from pickpace.llm.arrays import as_lists, changes, flat_lists, mix, offsets_of, owners_of
 from pickpace.llm.frames import releasing_shuffles
 from pickpace.llm.lexicon import Frequencies, rank_words, tokenize, with_ranks
 from pickpace.llm.parcels import Batches, blocks_of, by_address, each_row, gathered, pack, post, unpack
-from pickpace.operators.joins import union_all
+from pickpace.operators.joins import splittable, union_all
 from pickpace.sources.workspace import materialize, scratch_copy
 
 # Counts above this are taken as reliable and are not discounted (Katz, 1987).
@@ -57,6 +57,13 @@ class Layout:
         length = np.where(counts > 0, counts, self.frequencies.tokens + 1)
         return (first + mix(ngrams[-1]).view(np.int64) % length) // self.cell_tokens
 
+    def homes_of(self, contexts: np.ndarray) -> np.ndarray:
+        """The first and the last cell that hold each context's backoff weight."""
+        if len(contexts) > 1:
+            return np.tile(self.cell_of(contexts), (2, 1))
+        first = self.frequencies.tokens_before(contexts[0])
+        return np.stack([first, first + self.frequencies.count_of(contexts[0]) - 1]) // self.cell_tokens
+
     def unigram_probability(self, words: np.ndarray) -> np.ndarray:
         """Known words share what discounting leaves them; the rest is the probability of the unknown word."""
         counts, times = self.frequencies.counts, self.frequencies.words
@@ -69,7 +76,7 @@ class Layout:
 class KatzModel:
     """The ``vocabulary`` table, and the ``cells`` table with a row for each cell and order from 2.
 
-    That row holds two packed, sorted matrices: the ``ngrams`` with their counts, and their ``contexts`` with totals and
+    That row holds two packed, sorted matrices: the ``ngrams`` with their counts, and ``contexts`` with their totals and
     backoff weights. ``discounts[order][count]`` is the share of a small count that its n-gram keeps.
     """
 
@@ -152,8 +159,8 @@ def good_turing(counts_of_counts: np.ndarray) -> np.ndarray:
 def _count_ngrams(chunks: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
     def count_chunks(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in each_row(batches):
-            ngrams = _ngrams(chunk, layout.value.order)[:, np.repeat(chunk["training"], chunk["lengths"])]
-            counted = _summed(ngrams)
+            learned = np.flatnonzero(np.repeat(chunk["training"], chunk["lengths"]))
+            counted = _summed(_ngrams(chunk, layout.value.order).take(learned, axis=1))
             yield np.vstack([layout.value.cell_of(counted[:-1]), counted])
 
     def count_cells(batches: Batches) -> Batches:
@@ -196,34 +203,47 @@ def _with_contexts(counted: DataFrame, layout: Broadcast[Layout], discounts: dic
             else:
                 covered = _discounted(shorter[-1, _find(shorter[:-1], table[1:-1])], discounts[order - 1])
             starts = np.flatnonzero(changes(_keys(table[:-2])))
-            columns = {name: np.full(len(starts), row[name]) for name in ("cell", "order")}
-            columns["context"] = as_lists(np.arange(len(starts) + 1) * (order - 1), table[:-2, starts].T.ravel())
-            for name, values in (("kept", kept), ("freed", table[-1] - kept), ("covered", covered)):
-                columns[name] = np.add.reduceat(values, starts)
-            sums.append(pa.table({**columns, "place": starts}))
+            contexts = table[:-2, starts]
+            lists = as_lists(np.arange(len(starts) + 1) * (order - 1), contexts.T.ravel())
+            masses = (np.add.reduceat(values, starts) for values in (kept, table[-1] - kept, covered))
+            columns = [lists, np.full(len(starts), row["cell"]), *layout.value.homes_of(contexts), *masses]
+            sums.append(pa.table(columns, ["context", "cell", "first", "last", "kept", "freed", "covered"]))
             shorter = table
         return pa.concat_tables(sums)
 
-    def weigh(rows: pa.Table, sums: pa.Table) -> pa.Table:
-        rows, packed, shorter, shorter_totals = rows.sort_by("order"), [], None, None
-        for order in rows["order"].to_pylist():
-            own = sums.filter(sums["order"].to_numpy() == order).sort_by("place")
-            contexts = own["context"].combine_chunks().flatten().to_numpy().reshape(-1, order - 1).T
-            kept, freed, covered = (own[name].to_numpy() for name in ("kept", "freed", "covered"))
-            if order > 2:
-                covered = covered / shorter_totals[_find(shorter, contexts[1:])]
-            freed = np.where(freed > 0, freed, 1)
-            weights = np.stack([kept + freed, freed / (kept + freed) / (1 - covered)])
-            packed.append(pack(np.vstack([contexts, weights.view(np.int64)])))
-            shorter, shorter_totals = contexts, weights[0]
-        return rows.append_column("contexts", pa.array(packed))
-
-    numbers = "kept double, freed double, covered double, place bigint"
-    sums = counted.groupBy("cell").applyInArrow(partial_sums, f"cell long, order long, context array<long>, {numbers}")
-    across_cells = Window.partitionBy("context")
-    sums = sums.withColumns({name: F.sum(name).over(across_cells) for name in ("kept", "freed", "covered")})
-    cells = counted.groupBy("cell").cogroup(sums.groupBy("cell"))
-    return cells.applyInArrow(weigh, "cell bigint, order bigint, ngrams binary, contexts binary")
+    def assemble(rows: pa.Table, weighed: pa.Table) -> pa.Table:
+        ngrams, assembled = {row["order"]: row["ngrams"] for row in rows.to_pylist()}, []
+        offsets, words = flat_lists(weighed["context"].combine_chunks())
+        weights = np.stack([weighed["total"], weighed["backoff"]]).view(np.int64)
+        for order in discounts:
+            own = np.flatnonzero(np.diff(offsets) == order - 1)
+            contexts = words.to_numpy()[offsets[own] + np.arange(order - 1)[:, None]]
+            table = np.vstack([contexts, weights[:, own]])[:, np.argsort(_keys(contexts))]
+            packed = {"ngrams": ngrams.get(order) or pack(np.empty((order + 1, 0))), "contexts": pack(table)}
+            assembled.append({"cell": weighed["holder"][0].as_py(), "order": order, **packed})
+        return pa.Table.from_pylist(assembled)
+
+    schema = "context array<long>, cell long, first long, last long, kept double, freed double, covered double"
+    contexts = (
+        counted.groupBy("cell")
+        .applyInArrow(partial_sums, schema)
+        .groupBy("context")
+        .agg(
+            F.expr("array_union(collect_list(cell), sequence(min(first), max(last))) AS holders"),
+            F.expr("coalesce(nullif(sum(freed), 0), 1) AS freed"),
+            *(F.sum(name).alias(name) for name in ("kept", "covered")),
+        )
+        .withColumn("total", F.col("kept") + F.col("freed"))
+    )
+    if layout.value.order > 2:
+        suffixes = splittable(contexts.selectExpr("context AS suffix", "total AS suffix_total"), "suffix")
+        longer = contexts.where("size(context) > 1").withColumn("suffix", F.slice("context", 2, layout.value.order))
+        longer = longer.join(suffixes, "suffix").withColumn("covered", F.expr("covered / suffix_total"))
+        contexts = union_all([contexts.where("size(context) = 1"), longer])
+    backoff = "freed / total / (1 - covered) AS backoff"
+    weighed = contexts.selectExpr("explode(holders) AS holder", "context", "total", backoff)
+    cells = counted.groupBy("cell").cogroup(weighed.groupBy("holder"))
+    return cells.applyInArrow(assemble, "cell bigint, order bigint, ngrams binary, contexts binary")
 
 
 def _score_chunks(model: KatzModel, chunks: DataFrame) -> DataFrame:
@@ -248,8 +268,8 @@ def _score_chunks(model: KatzModel, chunks: DataFrame) -> DataFrame:
                     tables[row["order"]] = unpack(row["ngrams"]), unpack(row["contexts"]), discounts[row["order"]]
                     continue
                 for asked in blocks_of(chain([row], rows)):
-                    logs = np.log10(_probability(asked[2:], tables, layout.value)).astype(np.float32)
-                    yield np.vstack([asked[1], asked[0], logs.view(np.uint32)])
+                    found = _look_up(asked[2:], tables).reshape(-1, asked.shape[1])
+                    yield np.vstack([asked[1], asked[0], found.view(np.uint32)])
 
     addresses = F.explode(F.sequence(F.col("cell") * copies, F.col("cell") * copies + copies - 1))
     cells = model.cells.select(addresses.alias("address"), "order", "ngrams", "contexts")
@@ -263,37 +283,52 @@ def _score_chunks(model: KatzModel, chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("chunk").cogroup(answers.groupBy("address")).applyInArrow(add_up, columns)
 
 
-def _probability(ngrams: np.ndarray, tables: dict[int, tuple], layout: Layout) -> np.ndarray:
-    """Katz's recursion: the discounted frequency if an n-gram was seen, else the weighted answer for its suffix."""
-    if len(ngrams) not in tables:
-        return layout.unigram_probability(ngrams[-1])
-    seen, contexts, discounts = tables[len(ngrams)]
-    context, place = _find(contexts[:-2], ngrams[:-1]), _find(seen[:-1], ngrams)
-    total, backoff = np.where(context >= 0, contexts[-2:].view(np.float64)[:, context], 1)
-    probability, unseen = _discounted(seen[-1, place], discounts) / total, place < 0
-    probability[unseen] = backoff[unseen] * _probability(ngrams[1:, unseen], tables, layout)
-    return probability
+def _look_up(ngrams: np.ndarray, tables: dict[int, tuple]) -> np.ndarray:
+    """For each order from 2, the discounted frequency of each n-gram's suffix, or 0 if unseen, and a backoff weight.
+
+    At order 2 that is the weight of the n-gram's own context. Above, it is that of the context for the next token.
+    """
+    found = np.zeros((len(ngrams) - 1, 2, ngrams.shape[1]), np.float32)
+    found[:, 1] = 1
+    for order, (seen, contexts, discounts) in tables.items():
+        totals, backoffs = (np.append(row.view(np.float64), 1) for row in contexts[-2:])
+        counts = np.append(seen[-1], 0)[_find(seen[:-1], ngrams[-order:])]
+        context = _find(contexts[:-2], ngrams[-order:-1])
+        weighed = context if order == 2 else _find(contexts[:-2], ngrams[1 - order :])
+        found[order - 2] = _discounted(counts, discounts) / totals[context], backoffs[weighed]
+    return found
 
 
 def _text_scores(chunk: pa.Table, replies: np.ndarray, layout: Layout) -> pa.Table:
-    """Add up each text's tokens. Each cell has answered in the order in which the chunk asked it."""
+    """Evaluate every token and add up each text. Each cell has answered in the order in which the chunk asked it."""
     (row,) = chunk.select(["lengths", "tokens"]).to_pylist()
-    ngrams, ngram_of_token = _distinct(_ngrams(row, layout.order))
-    logs = np.empty(ngrams.shape[1])
-    answered = replies[2, np.argsort(replies[1], kind="stable")]
-    logs[np.argsort(layout.cell_of(ngrams), kind="stable")] = answered.astype(np.uint32).view(np.float32)
+    ngrams, numbers = _distinct(_ngrams(row, layout.order))
+    reply = np.empty(ngrams.shape[1], np.int64)
+    reply[np.argsort(layout.cell_of(ngrams), kind="stable")] = np.argsort(replies[1], kind="stable")
+    found = replies[2:].astype(np.uint32).view(np.float32).take(reply, axis=1).reshape(layout.order - 1, 2, -1)
+    starts, current, previous = offsets_of(row["lengths"])[:-1], numbers[:-1], np.roll(numbers[:-1], 1)
+    previous[starts] = numbers[-1]
+
+    def probability(order: int) -> np.ndarray:
+        """Katz's recursion: the discounted frequency if the n-gram was seen, else the weighted one of its suffix."""
+        if order == 1:
+            return layout.unigram_probability(ngrams[-1])[current]
+        seen, backoff = found[order - 2, 0][current], found[order - 2, 1][current if order == 2 else previous]
+        return np.where(seen > 0, seen, backoff * probability(order - 1))
+
     counts = layout.frequencies.count_of(ngrams[-1])
     add_one = np.log10((counts + 1) / (layout.frequencies.tokens + layout.frequencies.unknown + 1))
-    per_text = partial(np.add.reduceat, indices=offsets_of(row["lengths"])[:-1])
     keys, training, lengths = (chunk[name].combine_chunks().flatten() for name in ("keys", "training", "lengths"))
-    sums = [per_text(values[ngram_of_token]) for values in (np.sign(counts), add_one, logs)]
+    per_token = np.sign(counts)[current], add_one[current], np.log10(probability(layout.order))
+    sums = [np.add.reduceat(values, starts) for values in per_token]
     return pa.table([keys, training, lengths, *sums], ["key", "training", "n_tokens", "n_known", "base_score", "score"])
 
 
 def _ngrams(chunk: dict, order: int) -> np.ndarray:
-    """The n-gram that ends at each token of a chunk, as the columns of a matrix."""
-    (tokens,), offsets = unpack(chunk["tokens"]), offsets_of(chunk["lengths"])
-    place, end = np.arange(len(tokens)) - offsets[owners_of(offsets)], tokens[-1]
+    """The n-gram that ends at each token of a chunk, as the columns of a matrix, and last the one before a text."""
+    (tokens,), offsets = unpack(chunk["tokens"]), offsets_of([*chunk["lengths"], 1])
+    tokens, end = np.append(tokens, tokens[-1]), tokens[-1]
+    place = np.arange(len(tokens)) - offsets[owners_of(offsets)]
     return np.stack([np.where(place >= back, np.roll(tokens, back), end) for back in reversed(range(order))])
 
 
@@ -327,7 +362,7 @@ def _find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted column among the sorted columns of ``table``, or -1."""
     keys, wanted_keys = np.split(_keys(np.hstack([table, wanted])), [table.shape[1]])
     place = np.searchsorted(keys, wanted_keys)
-    return np.where(keys.take(place, mode="clip") == wanted_keys, place, -1)
+    return np.where(np.append(keys, -1)[place] == wanted_keys, place, -1)
 
 
 def _counts_of_counts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:

@@ -33,7 +33,7 @@ BLOCK_RECORDS = 1 << 20
 
 def pack(records: np.ndarray) -> bytes:
     """Compress a matrix byte plane by byte plane, so that the unused high bytes cost next to nothing."""
-    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1)
+    planes = np.ascontiguousarray(records, "<i8").view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
     return bytes([len(records)]) + zstandard.compress(planes.tobytes(), 1)
 
 

@@ -23,13 +23,14 @@ _LOOK_ALIKES = str.maketrans(
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 _SIGNS = {**{name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)}, "plus": "+", "dot": ".", "point": "."}
 
+_UNUSUAL = r"[^\x00-\x7fÀ-ÿ]"
 _DIGIT_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
 _NUMERAL = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
 _BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
 _DISGUISED_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
 
 # A text without a match has no identifier, plain or disguised. The pattern is valid for Arrow's matcher too.
-SUSPICIOUS = rf"(?i)[0-9@ª²³¹º]|[^\x00-ÿ]|[\[({{<] ?at| at [a-z.-]+{_DISGUISED_DOT}|\b{_DIGIT_NAME}\b"
+SUSPICIOUS = rf"(?i)[0-9@]|{_UNUSUAL}|[\[({{<] ?at| at [\w.-]+{_DISGUISED_DOT}|\b{_DIGIT_NAME}\b"
 
 
 class Rewritten:
@@ -102,7 +103,7 @@ _FLAGS = regex.ASCII | regex.IGNORECASE
 
 # "at" is an everyday word, so without brackets it counts only before a name whose dot is disguised as well.
 _TRANSDUCERS = (
-    (regex.compile(r"[^\x00-\x7fÀ-ÿ]"), lambda match: _plain_character(match[0])),
+    (regex.compile(_UNUSUAL), lambda match: _plain_character(match[0])),
     (
         regex.compile(rf"\b(?:plus )?{_NUMERAL}(?:(?:{_DISGUISED_DOT}| point |[ .-]){_NUMERAL})*+", _FLAGS),
         _plain_number,

@@ -1,8 +1,4 @@
-"""The two learners that the predictions share.
-
-Both first reduce the training rows to their distinct combinations of inputs and outcome, with a weight. Inputs are
-categories and bands, so the cost of fitting stops growing once every combination has been seen.
-"""
+"""The two learners that the predictions share."""
 
 from __future__ import annotations
 
@@ -11,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +16,6 @@ from pickpace.functions.columns import ColumnOrName, column
 from pickpace.operators.joins import collapse
 from pickpace.sources.workspace import materialize, scratch_copy
 
-# Categories are hashed into about the square of their number of slots, so that few share one, within these limits.
-_FEWEST_SLOTS, _MOST_SLOTS = 2**12, 2**18
-
 
 def log_band(amount: ColumnOrName, steps: int = 2) -> Column:
     """``log2(1 + amount)`` to the nearest ``1 / steps``. A null or negative amount is 0."""
@@ -34,39 +27,49 @@ class RiskModel:
     """The probability of a yes-or-no outcome. Without a ``pipeline``, that is the base rate for every row."""
 
     base_rate: float
+    categories: Sequence[str]
     pipeline: PipelineModel | None
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the probability as column ``name``. Null and unseen categories are allowed."""
         if self.pipeline is None:
             return rows.withColumn(name, F.lit(self.base_rate))
-        return self.pipeline.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+        scored = self.pipeline.transform(_with_category_names(rows, self.categories))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
 def fit_risk_model(
     examples: DataFrame, label: str, categories: Sequence[str], amounts: Sequence[str] = (), prior_variance: float = 0.5
 ) -> RiskModel:
-    """Logistic regression of a 0/1 ``label`` on hashed ``categories`` and on numeric ``amounts``.
+    """Logistic regression of a 0/1 ``label`` on ``categories`` and on numeric ``amounts``.
 
-    Each effect on the log-odds has a normal prior, so a rarely seen warehouse or product stays near the average.
+    Every value of a category, null included, has an effect of its own on the log-odds; an unseen value has none. The
+    effects have a normal prior, so a rarely seen warehouse or product stays near the average. Equal training rows are
+    reduced to one with a weight, so the cost of fitting stops growing once every combination has been seen.
     """
-    with scratch_copy(examples.sparkSession, collapse(examples, label, *categories, *amounts), "training") as cells:
-        totals = ("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)")
-        rows, positives, *seen = cells.selectExpr(*totals, *(f"approx_count_distinct({c})" for c in categories)).first()
+    distinct = _with_category_names(collapse(examples, label, *categories, *amounts), categories)
+    with scratch_copy(examples.sparkSession, distinct, "training") as cells:
+        rows, positives = cells.selectExpr("coalesce(sum(weight), 0)", f"coalesce(sum(weight * {label}), 0)").first()
         base_rate = (positives + 1) / (rows + 2)
         if positives in (0, rows):
-            return RiskModel(base_rate, None)
-        slots = min(max(4 ** sum(seen).bit_length(), _FEWEST_SLOTS), _MOST_SLOTS)
-        hasher = FeatureHasher(
-            inputCols=[*categories, *amounts], categoricalCols=list(categories), outputCol="features", numFeatures=slots
-        )
-        regression = LogisticRegression(
-            labelCol=label, weightCol="weight", regParam=1 / (prior_variance * rows), standardization=False, tol=1e-5
-        )
-        pipeline = Pipeline(stages=[hasher, regression]).fit(cells)
+            return RiskModel(base_rate, categories, None)
+        names, numbers, vectors = ([f"_{name}_{step}" for name in categories] for step in ("name", "number", "vector"))
+        stages = [
+            StringIndexer(inputCols=names, outputCols=numbers, handleInvalid="keep"),
+            OneHotEncoder(inputCols=numbers, outputCols=vectors),
+            VectorAssembler(inputCols=[*vectors, *amounts], outputCol="features"),
+            LogisticRegression(
+                labelCol=label, weightCol="weight", regParam=1 / prior_variance / rows, standardization=False, tol=1e-5
+            ),
+        ]
+        pipeline = Pipeline(stages=stages).fit(cells)
     # The training summary holds the session, which Spark 4.1 can't send to executors once it has used an Observation.
     pipeline.stages[-1]._java_obj.setSummary(cells.sparkSession._jvm.scala.Option.empty())
-    return RiskModel(base_rate, pipeline)
+    return RiskModel(base_rate, categories, pipeline)
+
+
+def _with_category_names(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    return rows.withColumns({f"_{name}_name": F.to_json(F.struct(name)) for name in categories})
 
 
 @dataclass(frozen=True)
@@ -91,15 +94,17 @@ def fit_median_model(
     """Median polish: each grouping in turn explains the median of what the earlier ones left over.
 
     Medians minimise the absolute error and shrug off outliers. A group of n rows gets n / (n + ``prior_rows``) of its
-    effect. ``value`` must be a whole number of limited range: a median is taken from a count per distinct value, so
-    that range, not the size of the group, bounds its memory.
+    effect. Medians come from quantile sketches, whose size depends neither on the group nor on the range of ``value``.
     """
-    inputs = dict.fromkeys(name for group in groupings for name in group)
-    trust = f"sum(weight) / (sum(weight) + {prior_rows}D)"
-    with scratch_copy(examples.sparkSession, collapse(examples, value, *inputs), "training") as cells:
-        model = MedianModel(cells.selectExpr(f"round(percentile({value}, 0.5, weight))").first()[0] or 0.0, ())
-        for group in groupings:
-            left_over = model.predict(cells, "explained").groupBy(*group)
-            effect = left_over.agg(F.expr(f"round(percentile({value} - explained, 0.5, weight) * {trust}) AS effect"))
-            model = MedianModel(model.typical, (*model.effects, (group, materialize(effect, "effects"))))
+
+    def median(amount: str) -> str:
+        """The middle of the lower and the upper median."""
+        return f"(percentile_approx({amount}, 0.5) - percentile_approx(-({amount}), 0.5)) / 2"
+
+    trust = f"count(*) / (count(*) + {prior_rows}D)"
+    model = MedianModel(examples.selectExpr(f"round({median(value)})").first()[0] or 0.0, ())
+    for group in groupings:
+        left_over = model.predict(examples, "explained").groupBy(*group)
+        effect = left_over.agg(F.expr(f"round({median(f'{value} - explained')} * {trust}) AS effect"))
+        model = MedianModel(model.typical, (*model.effects, (group, materialize(effect, "effects"))))
     return model

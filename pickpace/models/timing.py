@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import flag
 from pickpace.functions.fulfilment import is_packed_late, is_pickup
-from pickpace.functions.times import MINUTES_PER_DAY, minutes_between, wall_time
+from pickpace.functions.times import minutes_between, wall_time
 from pickpace.models.learners import fit_median_model, fit_risk_model, log_band
 from pickpace.operators.lookups import with_codes
 from pickpace.operators.versions import latest_live
@@ -17,18 +17,15 @@ from pickpace.rules import TRAIN_BEFORE
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
 
-# In training, any longer wait counts as this long. It is far beyond every median that the model looks for.
-_LONGEST_WAIT_MINUTES = 14 * MINUTES_PER_DAY
-
 
 def late_pack_risk(spark: SparkSession, folder: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Predict the risk that a delivery will not be packed within a day, beside what came of it."""
-    return build_late_pack_risk(Extract.from_folder(spark, folder), train_before)
+    return build_late_pack_risk(Extract.open(spark, folder), train_before)
 
 
 def pickup_ready_time_estimate(spark: SparkSession, folder: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Predict the minutes until a pickup is ready, so that promises can be set to match, beside what it took."""
-    return build_pickup_ready_time_estimate(Extract.from_folder(spark, folder), train_before)
+    return build_pickup_ready_time_estimate(Extract.open(spark, folder), train_before)
 
 
 def build_late_pack_risk(extract: Extract, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -50,8 +47,8 @@ def build_pickup_ready_time_estimate(extract: Extract, train_before: date = TRAI
     pickups = _at_sending(extract, "ready_ts").where(is_pickup() & (F.col("ready_ts") >= F.col("sent_ts")))
     pickups = materialize(pickups.withColumn("actual_minutes", minutes_between("sent_ts", "ready_ts")), "pickups")
     earlier = F.col("sent_ts") < wall_time(train_before)
-    examples = pickups.where(earlier).withColumn("minutes", F.least("actual_minutes", F.lit(_LONGEST_WAIT_MINUTES)))
-    model = fit_median_model(examples, "minutes", [["hour"], ["p_warehouse"], ["units"], ["p_warehouse", "hour"]])
+    groupings = [["hour"], ["p_warehouse"], ["units"], ["p_warehouse", "hour"]]
+    model = fit_median_model(pickups.where(earlier), "actual_minutes", groupings)
     return model.predict(pickups.where(~earlier), "estimate").select(
         "con_pk", "actual_minutes", F.greatest("estimate", F.lit(0.0)).alias("predicted_minutes")
     )

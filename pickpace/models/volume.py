@@ -16,7 +16,9 @@ from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
 
 _YEAR_WEEKS = 52
-_HISTORY_DAYS = 2 * _YEAR_WEEKS * 7
+
+# A week this long ago counts half towards the chain's trend and rhythm.
+_HALF_LIFE_WEEKS = 2 * _YEAR_WEEKS
 
 # Fewer weeks than this show no trend, and the last weeks of this many set the present level.
 _RECENT_WEEKS = 12
@@ -32,7 +34,7 @@ def warehouse_volume_forecast(
     spark: SparkSession, folder: str, *, first_day: date = FORECAST_FROM, weeks: int = 4
 ) -> DataFrame:
     """Forecast each warehouse's consignments per day from ``first_day`` on, beside the number that came."""
-    return build_warehouse_volume_forecast(Extract.from_folder(spark, folder), first_day, weeks)
+    return build_warehouse_volume_forecast(Extract.open(spark, folder), first_day, weeks)
 
 
 def build_warehouse_volume_forecast(extract: Extract, first_day: date, weeks: int = 4) -> DataFrame:
@@ -45,14 +47,13 @@ def build_warehouse_volume_forecast(extract: Extract, first_day: date, weeks: in
     daily = materialize(daily.agg(F.count("*").alias("actual")), "daily-volumes")
     history = daily.where(day < 0).withColumn("recent", F.col("actual") * F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS))
 
-    # One row per day of two years, whatever the volume.
-    chain_days = history.where(day >= -_HISTORY_DAYS).groupBy("day").agg(F.sum("actual")).collect()
-    totals = np.zeros(_HISTORY_DAYS)
-    for days_ago, consignments in chain_days:
-        totals[days_ago] = consignments
-    chain_recent = float(totals @ 2.0 ** (np.arange(-_HISTORY_DAYS, 0) / _SHARE_HALF_LIFE_DAYS))
+    # One row per day, whatever the volume.
+    chain_days = dict(history.groupBy("day").agg(F.sum("actual")).collect())
+    totals = np.zeros(-7 * (min(chain_days, default=0) // 7))
+    totals[list(chain_days)] = list(chain_days.values())
+    chain_recent = float(totals @ 2.0 ** (np.arange(-len(totals), 0) / _SHARE_HALF_LIFE_DAYS))
 
-    share = ratio(F.sum(F.when(day >= -_HISTORY_DAYS, F.col("recent"))), F.lit(chain_recent))
+    share = ratio(F.sum("recent"), F.lit(chain_recent))
     return (
         history.groupBy("p_warehouse")
         .agg(or_zero(share).alias("share"))
@@ -71,30 +72,45 @@ def forecast_days(daily_totals: np.ndarray, weeks: int) -> np.ndarray:
     """Continue whole weeks of daily totals: a straight trend, times last year's season, times the weekly rhythm.
 
     The trend is Theil and Sen's median slope, which the Christmas peak doesn't tilt. A week's season is how far the
-    same week last year lay from the trend, less what chance explains in a count of that size.
+    same week last year lay from the trend, less what chance explains in a count of that size. All history is used,
+    older weeks with less weight. Empty weeks say nothing about the trend, so a stray ancient date can't flatten it.
     """
     by_week = daily_totals.reshape(-1, 7)
-    seen = np.trim_zeros(by_week.sum(axis=1), "f")
-    if not seen.size:
+    seen, busy = by_week.sum(axis=1), by_week.any(axis=1)
+    if not busy.any():
         return np.zeros(weeks * 7)
     week = np.arange(seen.size + weeks)
-    earlier, later = np.triu_indices(seen.size, 1)
-    slope = np.median((seen[later] - seen[earlier]) / (later - earlier)) if seen.size >= _RECENT_WEEKS else 0.0
-    trend = np.maximum(np.median(seen - slope * week[: seen.size]) + slope * week, 0.1 * seen.mean())
-
-    surplus = seen - trend[: seen.size]
+    weights = busy * 2.0 ** ((week[: seen.size] - np.flatnonzero(busy)[-1]).clip(max=0) / _HALF_LIFE_WEEKS)
+    slope = _median_slope(seen, weights) if busy.sum() >= _RECENT_WEEKS else 0.0
+    line = _weighted_median(seen - slope * week[: seen.size], weights) + slope * week
+    trend = np.maximum(line, 0.1 * np.average(seen, weights=weights))
+
+    # A lone week between empty ones shows neither a season nor the start of trading.
+    trading = busy & (np.append(busy[1:], True) | np.append(False, busy[:-1]))
+    surplus = (seen - trend[: seen.size]) * trading
     beyond_chance = np.sign(surplus) * np.maximum(np.abs(surplus) - 2 * np.sqrt(trend[: seen.size] + 1), 0)
     season = np.concatenate([np.ones(_YEAR_WEEKS), 1 + beyond_chance / trend[: seen.size], np.ones(weeks)])
     expected = trend * season[: week.size]
 
-    level = np.median(((seen + 1) / (expected[: seen.size] + 1))[-_RECENT_WEEKS:])
-    return np.outer(level * expected[seen.size :], _weekly_rhythm(by_week)).ravel()
+    level = np.median(((seen + 1) / (expected[: seen.size] + 1))[trading.argmax() :][-_RECENT_WEEKS:])
+    return np.outer(level * expected[seen.size :], _weekly_rhythm(by_week[busy], weights[busy])).ravel()
+
+
+def _median_slope(totals: np.ndarray, weights: np.ndarray) -> float:
+    """The median of the slopes from each week that has a weight to each of the next two years' worth of them."""
+    weeks = np.flatnonzero(weights)
+    pairs = [(weeks[:-apart], weeks[apart:]) for apart in range(1, 2 * _YEAR_WEEKS + 1)]
+    earlier, later = np.concatenate(pairs, axis=1)
+    return _weighted_median((totals[later] - totals[earlier]) / (later - earlier), weights[earlier] * weights[later])
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
 
-def _weekly_rhythm(by_week: np.ndarray) -> np.ndarray:
+def _weekly_rhythm(by_week: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each day's share of a week, leaving out weeks that a one-day sale or a holiday has bent far out of shape."""
-    by_week = by_week[by_week.any(axis=1)]
     usual = np.outer(by_week.sum(axis=1), by_week.sum(axis=0) / by_week.sum())
     misfit = ((by_week - usual) ** 2 / (usual + 1)).sum(axis=1)
-    ordinary = by_week[misfit <= _MISFIT_LIMIT * np.median(misfit)]
-    return ordinary.sum(axis=0) / ordinary.sum()
+    ordinary = (weights * (misfit <= _MISFIT_LIMIT * _weighted_median(misfit, weights))) @ by_week
+    return ordinary / ordinary.sum()

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the folder that ``spark.checkpoint.dir`` names.
 
     Only a local session may leave that unset: on a cluster, a temporary folder would exist on one machine alone.
+    It then gets one that is removed when the process ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="pickpace-"))
-        root = context.getCheckpointDir()
+        root = f"file:{_local_folder().name}"
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
@@ -48,3 +49,8 @@ def scratch_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator
     finally:
         files, made = locate(spark, path)
         files.delete(made, True)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="pickpace-", ignore_cleanup_errors=True)

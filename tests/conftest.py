@@ -10,7 +10,7 @@ from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
         # The jobs here are over before the optimising compiler could pay for itself.
@@ -19,6 +19,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.ui.explainMode": "simple",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving exposes any expression that reads a wall-clock time in the session's zone.
         "spark.sql.session.timeZone": "Australia/Melbourne",
@@ -30,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -7,7 +7,7 @@ shuffled; the tokenizer, whose size its file bounds, is broadcast.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -57,6 +57,28 @@ def decode(rows: DataFrame, codec: Broadcast[ByteCodec], *, ids: str = "token_id
     return with_computed(rows, F.col(ids), f"`{into}` string", lambda lists: [codec.value.decode(lists)])
 
 
+def round_trip(
+    docs: DataFrame,
+    codec: Broadcast[ByteCodec],
+    *,
+    text: str = "text",
+    ids: str = "token_ids",
+    decoded: str = "decoded",
+    packed: bool = False,
+) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker per task instead of two.
+
+    With ``packed``, the ids come as the bytes of little-endian unsigned 32-bit integers, as training loaders read them.
+    """
+
+    def both(portion: pa.Array) -> list[pa.Array]:
+        lists = codec.value.encode(portion)
+        return [_packed(lists) if packed else lists, codec.value.decode(lists)]
+
+    schema = f"`{ids}` {'binary' if packed else 'array<int>'}, `{decoded}` string"
+    return with_computed(docs, valid_text(text), schema, partial(in_portions, both, most_bytes=_TRIE_TEXT_BYTES))
+
+
 class Trie(NamedTuple):
     """A trie with its nodes in depth-first order: the byte that leads to each, its depth, and where the words end."""
 
@@ -153,3 +175,8 @@ class ByteCodec:
             last_tokens.append(token)
             earlier_nodes.append(path[depth - length])
         return np.array(last_tokens, np.int32), np.array(earlier_nodes, np.int64)
+
+
+def _packed(lists: pa.Array) -> pa.Array:
+    offsets, ids = flat_lists(lists)
+    return as_binary(4 * offsets, ids.to_numpy().astype("<u4").view(np.uint8)).cast(pa.binary())

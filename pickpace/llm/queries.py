@@ -7,14 +7,10 @@ stand for the operators' larger outputs.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.llm.arrays import flat_lists
-from pickpace.llm.bpe import decode, encode, load_codec
+from pickpace.llm.bpe import load_codec, round_trip
 from pickpace.llm.decontamination import find_contamination
 from pickpace.llm.embedding_duplicates import group_similar_vectors
 from pickpace.llm.katz import fit_and_score
@@ -23,7 +19,6 @@ from pickpace.llm.pii import KINDS, find_pii
 from pickpace.llm.quality import QualityModel, fit_quality, score_quality
 from pickpace.llm.sharding import shuffle_into_shards
 from pickpace.llm.sketches import Similarity
-from pickpace.llm.tasks import with_computed
 from pickpace.llm.token_counts import count_tokens
 from pickpace.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from pickpace.llm.vocabulary import tokenizer_file
@@ -47,10 +42,11 @@ URL_RULES = (
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Each document's number of tokens, with SHA-256 digests of their ids and of the text that they decode to."""
     codec = load_codec(spark, tokenizer_file(BYTE_TOKENIZER, tokenizers))
-    decoded = decode(encode(_texts(spark, folder), codec).drop("text"), codec)
-    digested = decoded.select("doc_id", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
-    return with_computed(digested, F.col("token_ids"), "ids_sha256 string", _id_digests).select(
-        "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "ids_sha256", "decoded_sha256"
+    return round_trip(_texts(spark, folder), codec, packed=True).select(
+        "doc_id",
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -150,10 +146,3 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
 def _is_held_out(folds: int) -> Column:
     """One fold of the documents by a checksum of the id. A document without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
-
-
-def _id_digests(lists: pa.Array) -> list[pa.Array]:
-    offsets, ids = flat_lists(lists)
-    ids = ids.to_numpy().astype("<u4")
-    digests = (hashlib.sha256(ids[start:end]).hexdigest() for start, end in zip(offsets, offsets[1:]))
-    return [pa.array(digests, pa.string())]

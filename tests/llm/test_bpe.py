@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from pyspark.sql import functions as F
 
-from pickpace.llm.bpe import Trie, decode, encode, load_codec
+from pickpace.llm.bpe import Trie, decode, encode, load_codec, round_trip
 from pickpace.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, read_table
 from pickpace.llm.vocabulary import tokenizer_file
 from tests.compare import assert_same_rows, rows_of
@@ -46,11 +46,12 @@ def test_broken_id_lists_are_decoded_as_by_the_library(spark, codec, byte_tokeni
     assert [row.decoded for row in decode(rows.coalesce(1), codec).collect()] == expected
 
 
-def test_odd_rows_and_clashing_columns(spark, codec, byte_tokenizer):
-    result = decode(encode(with_clashing_columns(documents(spark, odd_rows())), codec), codec)
+@pytest.mark.parametrize("both", [round_trip, lambda docs, codec: decode(encode(docs, codec), codec)])
+def test_odd_rows_and_clashing_columns(spark, codec, byte_tokenizer, both):
+    result = both(with_clashing_columns(documents(spark, odd_rows())), codec)
     expected = [(key, byte_tokenizer.encode(text or "").ids, text or "", "mine") for key, text in odd_rows()]
     assert rows_of(result, "doc_id", "token_ids", "decoded", "untouched") == expected
-    assert decode(encode(documents(spark, []), codec), codec).isEmpty()
+    assert both(documents(spark, []), codec).isEmpty()
 
 
 def test_bytes_that_are_not_utf8_are_replaced(spark, codec):

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.llm.bpe import decode, encode, load_codec
+from pickpace.llm.bpe import load_codec, round_trip
 from pickpace.llm.decontamination import decontaminate
 from pickpace.llm.near_duplicates import drop_near_duplicates
 from pickpace.llm.pii import redact_pii
@@ -56,7 +56,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.col(decoded) == F.coalesce("text", F.lit("")),
     }
-    return decode(encode(docs, codec), codec, into=decoded).withColumns(checks).drop(decoded)
+    return round_trip(docs, codec, decoded=decoded).withColumns(checks).drop(decoded)
 
 
 STAGES = [

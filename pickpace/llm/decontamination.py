@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pickpace.llm.arrays import as_lists, changes, offsets_of, ranges
+from pickpace.llm.arrays import as_lists, changes, mix, offsets_of, ranges
 from pickpace.llm.cgk import END, hasher_for
 from pickpace.llm.tasks import in_portions, unused_name, valid_text, with_computed
 from pickpace.llm.texts import Texts, Words, every_character, runs
 from pickpace.operators.joins import splittable, union_all
 from pickpace.sources.workspace import materialize
 
-# A longer item is indexed in parts. If the item is within the edit rate of a passage, so is one of its parts.
+# A longer item is cut into sections, any of which betrays it. That keeps verification linear in an item's length.
+_LONGEST_SECTION = 512
+
+# A longer section is indexed in parts. If it is within the edit rate of a passage, so is one of its parts.
 _LONGEST_PART = 64
 
 # Parts are hashed by their first words, as many as the largest of these widths that they reach.
@@ -53,7 +56,8 @@ def find_contamination(
     Words are runs of letters and digits, in NFKC and without case. A text contains an item of ``n`` words if at most
     ``edit_rate * n`` insertions, deletions and substitutions of words turn some passage into it. No match is false and
     no unchanged copy is missed; of the copies with all the allowed edits at random places, ``recall`` are found. Each
-    item is listed once, with the word positions of its closest passage and, of equally close ones, the first.
+    item is listed once, with the word positions of its closest passage and, of equally close ones, the first. An item
+    of more than 512 words is also found by any one of its equally long sections, and the match then describes that.
 
     Texts and items that are null or have no words match nothing. Repeated items count once; an item's key may be null.
     Every document row, repeated or not, is returned once with its other columns; one named like ``into`` is replaced.
@@ -63,7 +67,8 @@ def find_contamination(
         raise ValueError("the edit rate must be at least 0 and below 0.5")
     items = benchmark.select(F.col(item_key).alias("item"), valid_text(item_text).alias("text")).distinct()
     size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
-    match = f"struct<item: {items.schema['item'].dataType.simpleString()}, distance: bigint, start: bigint, end: bigint>"
+    item_type = items.schema["item"].dataType.simpleString()
+    match = f"struct<item: {item_type}, distance: bigint, start: bigint, end: bigint>"
 
     def search(rows: DataFrame, block: DataFrame, name: str) -> DataFrame:
         table = block.where("text IS NOT NULL").toArrow().sort_by([("item", "ascending"), ("text", "ascending")])
@@ -95,49 +100,52 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame
 
 
 class BenchmarkIndex:
-    """The items' words, and the keys of their parts by width."""
+    """The items' sections as words, and the keys of their parts by width."""
 
     def __init__(self, keys: pa.Array, texts: pa.Array, edit_rate: float, recall: float):
-        self._keys, self._items = keys, folded_words(texts)
-        lengths = np.diff(self._items.offsets)
+        self._keys = keys
+        self._owners, self._sections = _sections(folded_words(texts))
+        lengths = np.diff(self._sections.offsets)
         self._edits = _allowed_edits(lengths, edit_rate)
         parts = defaultdict(list)
-        for item in np.flatnonzero(lengths):
-            for part in np.array_split(np.arange(lengths[item]), -(-lengths[item] // _LONGEST_PART)):
-                parts[int(_WIDTHS[_WIDTHS <= len(part)][-1])].append((item, part[0], len(part)))
+        for section in np.flatnonzero(lengths):
+            for part in np.array_split(np.arange(lengths[section]), -(-lengths[section] // _LONGEST_PART)):
+                parts[int(_WIDTHS[_WIDTHS <= len(part)][-1])].append((section, part[0], len(part)))
         self._tables = []
         for width, members in parts.items():
-            item, shift, length = np.transpose(members)
-            windows = self._items.hashes[(self._items.offsets[item] + shift)[:, None] + np.arange(width)]
+            section, shift, length = np.transpose(members)
+            windows = self._sections.hashes[(self._sections.offsets[section] + shift)[:, None] + np.arange(width)]
             edits = int(_allowed_edits(length, edit_rate).max())
-            self._tables.append((_WindowTable(windows, edits, recall), item, shift))
+            self._tables.append((_WindowTable(windows, edits, recall), section, shift))
 
     def search(self, strings: pa.Array) -> pa.ListArray:
         words = folded_words(strings)
         candidates = [np.empty((0, 3), np.int64)]
-        for table, part_items, shifts in self._tables:
+        for table, part_sections, shifts in self._tables:
             for part, position in table.collisions(words):
-                item, text = part_items[part], np.searchsorted(words.offsets, position, "right") - 1
+                section, text = part_sections[part], np.searchsorted(words.offsets, position, "right") - 1
                 # Windows that lie close together lead to the same passage, which is verified once for them all.
-                start, reach = position - shifts[part] - words.offsets[text], self._edits[item] + 1
-                candidates.append(np.column_stack([item, text, start - start % reach]))
+                start, reach = position - shifts[part] - words.offsets[text], self._edits[section] + 1
+                candidates.append(np.column_stack([section, text, start - start % reach]))
         candidates = np.unique(np.concatenate(candidates), axis=0)
-        by_item = np.split(candidates, np.flatnonzero(changes(candidates[:, 0])))[1:]
-        found = np.concatenate([np.empty((0, 5), np.int64), *(self._verified(words, group) for group in by_item)])
+        by_section = np.split(candidates, np.flatnonzero(changes(candidates[:, 0])))[1:]
+        found = np.concatenate([np.empty((0, 5), np.int64), *(self._verified(words, group) for group in by_section)])
         found = np.unique(found, axis=0)
         text, item, *passage = found[changes(found[:, 0]) | changes(found[:, 1])].T
         matches = pa.StructArray.from_arrays([self._keys.take(item), *passage], ["item", "distance", "start", "end"])
         return as_lists(np.searchsorted(text, np.arange(len(strings) + 1)), matches)
 
     def _verified(self, words: Words, candidates: np.ndarray) -> np.ndarray:
-        """Of one item's candidates, those near a passage within its edits: text, item, distance, start and end."""
-        item = candidates[0, 0]
-        wanted, edits = self._items.hashes[slice(*self._items.offsets[item : item + 2])], self._edits[item]
+        """Of one section's candidates, those near a passage within its edits: text, item, distance, start and end."""
+        section = candidates[0, 0]
+        wanted = self._sections.hashes[slice(*self._sections.offsets[section : section + 2])]
+        edits = self._edits[section]
         span, found = len(wanted) + 3 * edits, []
         for block in np.array_split(candidates, 1 + len(candidates) * span // (1 << 18)):
             text, first = block[:, 1], np.maximum(block[:, 2] - edits, 0)
             distance, start, end = closest_passages(wanted, _windows(words, words.offsets[text] + first, span))
-            found.append(np.column_stack([text, block[:, 0], distance, first + start, first + end])[distance <= edits])
+            owner = self._owners[block[:, 0]]
+            found.append(np.column_stack([text, owner, distance, first + start, first + end])[distance <= edits])
         return np.concatenate(found)
 
 
@@ -167,15 +175,22 @@ class _WindowTable:
             windows = _windows(words, positions, width)
             varied = np.flatnonzero(_word_changes(windows) >= self._least_changes)
             if varied.size:
-                part, window = self._look_up(self._hasher.keys(windows[varied]))
+                part, window = self._look_up(windows[varied])
                 yield part, positions[varied[window]]
 
-    def _look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a part and a window with a key in common. Equal windows are embedded once."""
+        digests = windows @ mix(np.arange(1, windows.shape[1] + 1))
+        order = np.argsort(digests)
+        equal = np.append(np.flatnonzero(changes(digests[order])), len(order))
+        keys = self._hasher.keys(windows[order[equal[:-1]]])
         first = np.searchsorted(self._keys, keys)
         shared = np.nonzero(self._keys.take(first, mode="clip") == keys)
         counts = np.searchsorted(self._keys, keys[shared], "right") - first[shared]
         parts = self._parts[ranges(first[shared], counts)].astype(np.int64)
-        return np.divmod(np.unique(parts * len(keys) + np.repeat(shared[0], counts)), len(keys))
+        part, distinct = np.divmod(np.unique(parts * len(keys) + np.repeat(shared[0], counts)), len(keys))
+        copies = np.diff(equal)[distinct]
+        return np.repeat(part, copies), order[ranges(equal[distinct], copies)]
 
 
 def folded_words(strings: pa.Array) -> Words:
@@ -204,6 +219,18 @@ def closest_passages(wanted: np.ndarray, regions: np.ndarray) -> tuple[np.ndarra
     return *np.divmod(cells.min(axis=1), unit), cells.argmin(axis=1)
 
 
+def _sections(items: Words) -> tuple[np.ndarray, Words]:
+    """The distinct sections of each item that has words, after the number of the item that each is from."""
+    sections = {}
+    for item, words in enumerate(np.split(items.hashes, items.offsets[1:-1])):
+        if words.size:
+            for section in np.array_split(words, -(-len(words) // _LONGEST_SECTION)):
+                sections[item, section.tobytes()] = section
+    offsets = offsets_of([len(section) for section in sections.values()])
+    owners = np.array([item for item, _ in sections], np.int64)
+    return owners, Words(offsets, np.concatenate([items.hashes[:0], *sections.values()]))
+
+
 def _windows(words: Words, starts: np.ndarray, width: int) -> np.ndarray:
     """The ``width`` words from each start, with ``END`` beyond the end of its text."""
     positions, ends = starts[:, None] + np.arange(width), words.offsets[np.searchsorted(words.offsets, starts, "right")]

@@ -66,6 +66,13 @@ def test_recall_against_brute_force_at_the_limit_and_nothing_beyond_it():
     assert lists[:20] == [index.search(pa.array([" ".join(words)]))[0].as_py() for words in texts[:20]]
 
 
+def test_very_long_items_are_found_by_their_sections():
+    varied, repeated = " ".join(prose(Random(3), 20_000)), "again " * 20_000
+    index = BenchmarkIndex(pa.array([1, 2]), pa.array([varied, repeated]), 0.2, 0.99)
+    found = index.search(pa.array([varied, varied[-9000:], repeated, "again " * 50])).to_pylist()
+    assert [[match["item"] for match in matches] for matches in found] == [[1], [1], [2], []]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 100])
 def test_case_and_punctuation_do_not_hide_an_item_but_half_of_it_is_no_match(spark, block_bytes):
     texts = [f"so {QUESTION.upper()}!! {QUESTION}", QUESTION[:30], QUESTION[30:], "問：甲乙丙丁戊己。", None]
@@ -90,4 +97,5 @@ def test_the_query_finds_every_verbatim_item(spark, sample):
     benchmark = rows_of(read_table(spark, sample, "benchmark"), "item_id", "text")
     expected = [(key, item) for key, text in texts for item, part in benchmark if part.casefold() in text.casefold()]
     assert expected
-    assert_same_rows(rows_of(benchmark_contamination(spark, sample).where("distance = 0"), "doc_id", "item_id"), expected)
+    verbatim = benchmark_contamination(spark, sample).where("distance = 0")
+    assert_same_rows(rows_of(verbatim, "doc_id", "item_id"), expected)

@@ -49,7 +49,7 @@ GROUP BY node
 
 ADD_ONE_SCORES = f"""
 WITH tokens AS (
-    -- No word holds a blank, so a blank can stand for the end of a text. ``held_out`` lists the ids left out of training.
+    -- No word holds a blank, so a blank can stand for the end of a text. The table held_out lists ids.
     SELECT doc_id, doc_id IN (FROM held_out) AS held_out, unnest({_WORDS} || [' ']) AS token FROM documents
 ),
 counts AS (SELECT token, count(*) AS count FROM tokens WHERE NOT held_out GROUP BY token),

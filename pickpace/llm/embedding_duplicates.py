@@ -28,7 +28,7 @@ from pickpace.sources.workspace import materialize
 # The parts into which Spark cuts an interval of blocks, and the vectors below which a task stops halving one.
 _PARTS, _LEAF_ROWS = 16, 256
 
-# Added to squared distances, so that rounding never decides that a pair can be skipped or taken unseen.
+# Added to squared distances, so that rounding never decides that a pair can be skipped.
 _SLACK = 1e-9
 
 _IS_USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -112,7 +112,8 @@ def _near_blocks(ordered: DataFrame, axes: int, reach: float) -> DataFrame:
     """The pairs of blocks, ``one <= other``, at which the recursion over intervals arrives."""
 
     def enclosing(parts: DataFrame, interval: str, low: str, high: str) -> DataFrame:
-        corners = (F.array(*(end(F.col(name)[axis]) for axis in range(axes))) for end, name in ((F.min, low), (F.max, high)))
+        ends = (F.min, low), (F.max, high)
+        corners = (F.array(*(end(F.col(name)[axis]) for axis in range(axes))) for end, name in ends)
         boxes = parts.groupBy(interval).agg(*corners).toDF("part", "low", "high")
         return boxes.withColumn("whole", F.expr(f"part div {_PARTS}"))
 
@@ -147,7 +148,8 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float) -> Data
                 np.add.at(links, right, copies[left])
                 _unite(roots, left, right)
         first = points["first"].to_numpy()
-        return pa.table({"place": points["place"], "first": first, "links": links, "root": first[roots]}).filter(links > 0)
+        found = pa.table({"place": points["place"], "first": first, "links": links, "root": first[roots]})
+        return found.filter(links > 0)
 
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
     dealt = ordered.drop("point").join(splittable(sides, "block"), "block")

@@ -12,6 +12,7 @@ shingle sets confirm it. No bucket is capped, and the pairs within one are never
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +103,7 @@ def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [np.diff(shingles.offsets), *_fingerprints(*shingles), *lists]
 
     schema = "n_shingles bigint, variant bigint, check bigint, bands array<bigint>, sketch array<bigint>"
-    return with_computed(texts, F.col("text"), schema, lambda batch: in_portions(sketch, batch, most_rows=_SKETCHED_ROWS))
+    return with_computed(texts, F.col("text"), schema, partial(in_portions, sketch, most_rows=_SKETCHED_ROWS))
 
 
 def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -111,7 +112,7 @@ def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [_fingerprints(*shingles)[0], as_lists(*shingles)]
 
     schema = "variant bigint, shingles array<bigint>"
-    return with_computed(texts, F.col("text"), schema, lambda batch: in_portions(shingle, batch))
+    return with_computed(texts, F.col("text"), schema, partial(in_portions, shingle))
 
 
 def _fingerprints(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -137,7 +138,9 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """
     entries = originals.select("node", "variant", F.explode("bands").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(
-        F.min_by("node", "variant").alias("leader"), F.min("variant").alias("leader_variant"), F.count("*").alias("size")
+        F.min_by("node", "variant").alias("leader"),
+        F.min("variant").alias("leader_variant"),
+        F.count("*").alias("size"),
     )
     return entries.join(splittable(leaders.where("size > 1").drop("size"), "bucket"), "bucket")
 

@@ -22,7 +22,7 @@ from pickpace.llm.tasks import valid_text, with_computed
 KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
-_ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()}))
+_ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
 
 
 class Span(NamedTuple):
@@ -43,7 +43,7 @@ def find_pii(docs: DataFrame, *, text: str = "text", into: str = "pii") -> DataF
 
     def compute(strings: pa.Array) -> list[pa.Array]:
         spans = {row: spans_of(value) for row, value in _suspects(strings)}
-        return [pa.array([spans.get(row, []) for row in range(len(strings))], _ARROW_SPANS)]
+        return [pa.array([spans.get(row, []) for row in range(len(strings))], pa.list_(_ARROW_SPAN))]
 
     return with_computed(docs, valid_text(text), f"`{into}` {_SPANS}", compute)
 

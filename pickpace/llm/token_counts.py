@@ -101,5 +101,6 @@ class TokenCounter:
 
 
 def _require_steps(steps: list[dict], supported: tuple[dict, ...]) -> None:
-    if len(steps) != len(supported) or not all(wanted.items() <= step.items() for step, wanted in zip(steps, supported)):
+    agreeing = (wanted.items() <= step.items() for step, wanted in zip(steps, supported))
+    if len(steps) != len(supported) or not all(agreeing):
         raise ValueError(f"counting needs a tokenizer with the steps {[step['type'] for step in supported]}")

@@ -62,7 +62,7 @@ def judge_urls(
     scores = propagate(seeds, host_links(hosted, html), damping=damping, tolerance=tolerance)
 
     by_graph = F.when(F.col("distrust") - F.col("trust") > margin, BLOCK).otherwise(ALLOW)
-    scored = ruled.join(scores, "host", "left").withColumns({name: F.zeroifnull(name) for name in ("trust", "distrust")})
+    scored = ruled.join(scores, "host", "left").withColumns({name: F.zeroifnull(name) for name in scores.columns[1:]})
     return scored.withColumn("verdict", F.coalesce("verdict", by_graph))
 
 

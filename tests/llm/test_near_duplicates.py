@@ -15,7 +15,7 @@ from tests.llm.corpora import documents, odd_rows, prose, smallest_linked, sql_r
 
 def brute_force(texts, width):
     sets = [{tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1)} for words in texts]
-    smallest = smallest_linked(range(len(sets)), lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]))
+    smallest = smallest_linked(range(len(sets)), lambda a, b: 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b]))
     return [(key, len(sets[key]), low, key == low) for key, low in smallest.items()]
 
 
@@ -38,7 +38,8 @@ def test_groups_are_those_of_brute_force(spark, width):
 
 
 def test_small_tiles_find_every_link_even_if_no_leader_does(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda members, *_: members.limit(0).select("node", "leader"))
+    no_links = spark.createDataFrame([], "node bigint, leader bigint")
+    monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: no_links)
     texts = tangled_texts()
     result = group_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(2), tile_shingles=15_000)
     assert_same_rows(rows_of(result), brute_force(texts, 2))

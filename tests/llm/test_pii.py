@@ -35,7 +35,8 @@ def plain_spans(text):
         r"\+[0-9][ ().0-9-]+[0-9]",
     )
     matches = ((kind, match) for kind, pattern in zip(KINDS, patterns) for match in re.finditer(pattern, text))
-    return sorted(((kind, *match.span()) for kind, match in matches if passes(kind, match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if passes(kind, match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 @given(strategies.lists(strategies.sampled_from(PIECES), min_size=4, max_size=40).map("".join))
@@ -65,7 +66,8 @@ def test_plain_spans_are_those_of_the_direct_patterns_and_none_is_set_aside(text
 )
 def test_a_disguise_is_found_at_its_own_characters(kind, disguise):
     text = f"ﬃ​ two three, [dot] {disguise}, then"
-    assert [(span.kind, text[span.start : span.end], span.disguised) for span in spans_of(text)] == [(kind, disguise, True)]
+    (span,) = spans_of(text)
+    assert (span.kind, text[span.start : span.end], span.disguised) == (kind, disguise, True)
     assert pc.match_substring_regex(pa.scalar(disguise), SUSPICIOUS).as_py()
 
 

@@ -25,7 +25,7 @@ def test_a_run_keeps_good_documents_and_encodes_them(spark, sample, tokens, byte
 
 
 def test_each_stage_acts_on_what_was_planted_for_it_and_passes_odd_rows(spark, sample, tokens):
-    clean = [text for (text,) in rows_of(tokens.where("n_chars > 2000 AND text NOT LIKE '%[%'").orderBy("doc_id"), "text")]
+    clean = [row.text for row in tokens.where("n_chars > 2000 AND text NOT LIKE '%[%'").orderBy("doc_id").collect()]
     item = read_table(spark, sample, "benchmark").first().text
     halves = [f"{one[:1000]} {other[-1000:]}" for one, other in zip(clean, clean[1:])]
     planted = {
@@ -49,7 +49,7 @@ def test_each_stage_acts_on_what_was_planted_for_it_and_passes_odd_rows(spark, s
         assert docs.dtypes == before.dtypes
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         lost[name] = sorted(key for (key,) in rows_of(gone) if key not in range(1000))
-    assert lost == {"quality": [-1], "near_duplicates": [9002, 9003, 9008], "decontamination": [9004], "personal_data": []}
+    assert list(lost.values()) == [[-1], [9002, 9003, 9008], [9004], []]
 
     encoded = corpus_pipeline.STAGES[-1][1](spark, docs, sample).where("doc_id BETWEEN 9005 AND 9007 AND round_trips")
     redacted = f"{halves[2]} [EMAIL]"

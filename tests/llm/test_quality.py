@@ -9,7 +9,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 # Two decent texts and two of junk, made up for the tests.
-TEXTS = ["The tide came in, and the boats rose.", "A heron stood in the reeds, waiting.", "BUY!! NOW!! WIN!!", "x x x x"]
+TEXTS = ["The tide came in, and boats rose.", "A heron stood in the reeds, waiting.", "BUY!! NOW!! WIN!!", "x x x x"]
 
 
 def labels(spark, *rows):

@@ -48,8 +48,10 @@ def test_distrust_reaches_those_who_link_to_a_blocked_host_unless_they_are_trust
 
 def test_scores_solve_the_pagerank_equations(spark):
     random, hosts = np.random.default_rng(0), 30
-    linked, weights = random.random((hosts, hosts)) < 0.08, random.random((hosts, 2)) * (random.random((hosts, 2)) < 0.2)
-    seeds = spark.createDataFrame([(host, *row) for host, row in enumerate(weights.tolist())], ["host", "trust", "distrust"])
+    linked = random.random((hosts, hosts)) < 0.08
+    weights = random.random((hosts, 2)) * (random.random((hosts, 2)) < 0.2)
+    rows = [(host, *row) for host, row in enumerate(weights.tolist())]
+    seeds = spark.createDataFrame(rows, ["host", "trust", "distrust"])
     links = spark.createDataFrame(np.argwhere(linked).tolist(), ["source", "target"])
     scores = np.zeros((hosts, 2))
     for host, *found in propagate(seeds.coalesce(1), links.coalesce(1), damping=0.5, tolerance=1e-4).collect():

@@ -18,15 +18,18 @@ from pyspark.sql import DataFrame
 
 from pickpace.llm.deobfuscation import SUSPICIOUS, unmask
 from pickpace.llm.tasks import valid_text, with_computed
+from pickpace.llm.texts import from_code_points, to_code_points
 
 KINDS = ("email", "ip", "card", "phone")
 
+_UNBROKEN_CARD = regex.compile(r"\b[0-9]{14,19}\b")
+
 _SPANS = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _ARROW_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "disguised": pa.bool_()})
 
 
 class Span(NamedTuple):
-    """An identifier's place in code points, end exclusive."""
+    """An identifier's place in code points, end exclusive. It is ``disguised`` if the plain patterns miss it."""
 
     kind: str
     start: int
@@ -65,16 +68,27 @@ def redact_pii(docs: DataFrame, *, text: str = "text", into: str = "text") -> Da
 
 def spans_of(text: str) -> list[Span]:
     """The plain identifiers of one text, and the disguised ones that no plain one of their kind covers."""
-    unmasked, spans = unmask(text), []
-    for kind in KINDS:
-        plain = _detect(kind, text)
-        spans += [Span(kind, *span, False) for span in plain]
-        if unmasked.text != text:
-            for start, end in (unmasked.source_span(*span) for span in _detect(kind, unmasked.text)):
-                before = bisect_right(plain, (start, len(text)))
-                if not before or plain[before - 1][1] < end:
-                    spans.append(Span(kind, start, end, True))
-    return sorted(spans, key=lambda span: span.start)
+    plain, unmasked = {kind: _detect(kind, text) for kind in KINDS}, unmask(text)
+    spans = {Span(kind, *span, False) for kind, found in plain.items() for span in found}
+    revealed = plain if unmasked.text == text else {kind: _detect(kind, unmasked.text) for kind in KINDS}
+    for kind, found in [*revealed.items(), *_run_together(unmasked.text, revealed["ip"]).items()]:
+        for start, end in (unmasked.source_span(*span) for span in found):
+            before = bisect_right(plain[kind], (start, len(text)))
+            if not before or plain[kind][before - 1][1] < end:
+                spans.add(Span(kind, start, end, True))
+    return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+
+
+def _run_together(text: str, addresses: list[tuple[int, int]]) -> dict[str, list[tuple[int, int]]]:
+    """Numbers that a neighbouring one makes look too long. They show once the unmistakable ones are blanked out."""
+    cards = [match.span() for match in _UNBROKEN_CARD.finditer(text) if _is_card_number(match[0])]
+    if not cards and not addresses:
+        return {}
+    characters = to_code_points(text).copy()
+    for start, end in [*addresses, *cards]:
+        characters[start:end] = 0
+    rest = from_code_points(characters)
+    return {"card": cards + _detect("card", rest), "phone": _detect("phone", rest)}
 
 
 def _suspects(strings: pa.Array) -> Iterator[tuple[int, str]]:

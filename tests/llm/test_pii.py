@@ -71,6 +71,12 @@ def test_a_disguise_is_found_at_its_own_characters(kind, disguise):
     assert pc.match_substring_regex(pa.scalar(disguise), SUSPICIOUS).as_py()
 
 
+def test_numbers_that_stand_side_by_side_are_told_apart():
+    numbers = ["+1 (555) 010-9999", "4111111111111111", "4111 1111 1111 1111", "192.0.2.1"]
+    text = " ".join(numbers)
+    assert [text[span.start : span.end] for span in spans_of(text)] == numbers
+
+
 def test_ordinary_sentences_are_left_alone():
     text = "Meet at noon. Look at example.com, one or two of us said; the dot com years. Версия 1.2.3 стоит 256.1.1.1"
     assert spans_of(text) == []
@@ -100,5 +106,6 @@ def test_the_query_lists_every_document(spark, sample):
         spans = plain_spans(text)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in KINDS)
-        expected.append((key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        every = ",".join(f"{span.kind}:{span.start}:{span.end}" for span in spans_of(text))
+        expected.append((key, *counts, hashlib.sha256(listed.encode()).hexdigest(), every))
     assert_same_rows(rows_of(personal_data_spans(spark, sample)), expected)

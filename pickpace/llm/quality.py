@@ -24,6 +24,9 @@ _WORD_TERMS, _CHARACTER_CLASSES, _GAP_TERMS = 512, 8, 12
 _FAMILY_SIZES = (_WORD_TERMS, _CHARACTER_CLASSES**3, 2 * _GAP_TERMS)
 _TERMS = sum(_FAMILY_SIZES)
 
+# All texts of a language are somewhat alike. Votes go by this power of the similarity, so that close ones prevail.
+_SHARPNESS = 8
+
 # The documents whose similarities to all examples are held at once.
 _BLOCK_ROWS = 256
 
@@ -47,7 +50,7 @@ class QualityModel:
         last = -min(neighbours, len(self.labels))
         least = np.partition(similarities, last, axis=1)[:, last, None]
         text, example = np.nonzero(similarities >= np.maximum(least, 1e-9))
-        weights = similarities[text, example]
+        weights = similarities[text, example] ** _SHARPNESS
         votes, total = (np.bincount(text, cast, len(strings)) for cast in (weights * self.labels[example], weights))
         return np.divide(votes, total, out=np.full(len(strings), self.labels.mean()), where=total > 0)
 

@@ -27,7 +27,7 @@ def test_neighbours_vote_by_their_similarity(model):
     for neighbours in (1, 3, 50):
         for text, similarities in zip(TEXTS, model.examples @ model.examples.T):
             nearest = np.argsort(-similarities)[:neighbours]
-            expected = np.average(model.labels[nearest], weights=similarities[nearest].clip(0))
+            expected = np.average(model.labels[nearest], weights=similarities[nearest].clip(0) ** 8)
             assert model.vote(pa.array([text]), neighbours)[0] == pytest.approx(expected, abs=1e-6)
 
 

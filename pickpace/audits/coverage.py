@@ -18,26 +18,28 @@ from pickpace.reports.open_work import open_consignment_work, weighted_open_orde
 from pickpace.reports.order_lines import build_order_line_results
 from pickpace.rules import AS_OF, DUE_TIMES_SINCE
 from pickpace.sources.extract import Extract
+from pickpace.sources.views import stored_views
 
 
 def report_exclusion_funnel(spark: SparkSession, folder: str, *, since: date = DUE_TIMES_SINCE) -> DataFrame:
     """Explain, per warehouse, why consignments are missing from the due-time report."""
-    return build_report_exclusion_funnel(Extract.from_folder(spark, folder), since)
+    return build_report_exclusion_funnel(Extract.open(spark, folder), since)
 
 
 def open_reports_gap(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the consignments that one of the two open-order reports counts and the other misses."""
-    return build_open_reports_gap(Extract.from_folder(spark, folder), as_of)
+    order_lines = stored_views(spark, folder, "order_line_results").get("order_line_results")
+    return build_open_reports_gap(Extract.open(spark, folder), as_of, order_lines)
 
 
 def week_attribution_shift(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile weekly totals between reports, which date a consignment by its order, packing or last activity."""
-    return build_week_attribution_shift(Extract.from_folder(spark, folder))
+    return build_week_attribution_shift(Extract.open(spark, folder))
 
 
 def sla_validation_sample(spark: SparkSession, folder: str, *, size: int = 5, seed: int = 0) -> DataFrame:
     """Draw passed and failed consignments from every store, repeatably, for checking the due-time report by hand."""
-    return build_sla_validation_sample(due_time_outcomes(Extract.from_folder(spark, folder)), size, seed)
+    return build_sla_validation_sample(due_time_outcomes(Extract.open(spark, folder)), size, seed)
 
 
 def build_report_exclusion_funnel(extract: Extract, since: date = DUE_TIMES_SINCE) -> DataFrame:
@@ -71,9 +73,12 @@ def build_report_exclusion_funnel(extract: Extract, since: date = DUE_TIMES_SINC
     )
 
 
-def build_open_reports_gap(extract: Extract, as_of: datetime = AS_OF) -> DataFrame:
+def build_open_reports_gap(
+    extract: Extract, as_of: datetime = AS_OF, order_lines: DataFrame | None = None
+) -> DataFrame:
     """``order_has_results`` is false for work that the daily totals can't see because the price feed lacks it."""
-    order_lines = build_order_line_results(extract)
+    if order_lines is None:
+        order_lines = build_order_line_results(extract)
     listed = weighted_open_orders(extract, as_of).selectExpr("conno AS con_no", "true AS listed", "order_age")
     totalled = open_consignment_work(extract, order_lines).selectExpr("con_no", "false AS listed")
     gap = (

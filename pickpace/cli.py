@@ -12,7 +12,7 @@ from pickpace.catalog import jobs
 from pickpace.session import build_session
 from pickpace.sources.stored import StoredTable
 
-_READERS = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_READERS = {str: str, int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -33,22 +33,24 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("--input", required=True, help="the folder that holds the source tables")
+        command.add_argument("--input", required=True, help="the tables' folder, or catalog:<namespace>,...")
         command.add_argument("--output", help="the folder to store the result in")
         _add_options(command, job)
     return parser
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """One option for each keyword-only parameter of the job."""
+    """One option for each keyword-only parameter of the job. The present has no default: it would be out of date."""
     hints = get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         kind = (get_args(hints[name]) or (hints[name],))[0]
         several = get_origin(hints[name]) is Sequence
+        shown = " ".join(map(str, default)) if several else default
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=_READERS[kind],
             nargs="*" if several else None,
+            required=name == "as_of",
             default=default,
-            help=f"default: {' '.join(map(str, default)) if several else default}",
+            help="the time of the extract" if name == "as_of" else f"default: {shown}",
         )

@@ -18,6 +18,7 @@ from pickpace.reports.pick_success import build_psr
 from pickpace.reports.pickup_sla import build_cc_sla
 from pickpace.rules import AS_OF
 from pickpace.sources.extract import Extract
+from pickpace.sources.views import stored_views
 
 # Each rate on the scorecard, with the weekly totals that are its numerator and denominator.
 RATES = {
@@ -30,34 +31,45 @@ RATES = {
 
 def store_week_scorecard(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """One weekly scorecard per store that combines pick success, net sales and the three service levels."""
-    return build_store_week_scorecard(store_week_totals(Extract.from_folder(spark, folder), as_of))
+    return build_store_week_scorecard(store_week_totals(spark, folder, as_of))
 
 
 def store_sla_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """League table of stores by on-time packing in each fiscal period, within their state and across the chain."""
-    return build_store_sla_ranking(due_time_outcomes(Extract.from_folder(spark, folder)))
+    return build_store_sla_ranking(due_time_outcomes(Extract.open(spark, folder)))
 
 
 def store_hourly_workload(spark: SparkSession, folder: str) -> DataFrame:
     """When work reaches each store, by local weekday and hour, and how often it then fails: for rosters."""
-    return build_store_hourly_workload(due_time_outcomes(Extract.from_folder(spark, folder)))
+    return build_store_hourly_workload(due_time_outcomes(Extract.open(spark, folder)))
 
 
 def sla_breach_streaks(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, goal: float = 0.9) -> DataFrame:
     """Find unbroken runs of trading days on which a store kept fewer of its pickup promises than ``goal``."""
-    return build_sla_breach_streaks(build_cc_sla(Extract.from_folder(spark, folder), as_of), goal)
-
-
-def store_week_totals(extract: Extract, as_of: datetime = AS_OF) -> DataFrame:
-    """``wk_net_sales`` and the totals in ``RATES`` per known week and store. Each report keeps its own week label."""
-    packing = build_fulfilment_sla(extract, build_consignment_holiday_counts(extract, as_of))
+    return build_sla_breach_streaks(build_cc_sla(Extract.open(spark, folder), as_of), goal)
+
+
+def store_week_totals(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
+    """``wk_net_sales`` and the totals in ``RATES`` per known week and store. Each report keeps its own week label.
+
+    Reports that this session has stored for the same input are read, and the others are computed.
+    """
+    extract = Extract.open(spark, folder)
+    builders = {
+        "psr": lambda: build_psr(extract),
+        "cc_sla": lambda: build_cc_sla(extract, as_of),
+        "fulfilment_sla": lambda: build_fulfilment_sla(extract, build_consignment_holiday_counts(extract, as_of)),
+        "faster_delivery": lambda: due_time_outcomes(extract),
+    }
+    stored = stored_views(spark, folder, *builders, as_of=as_of)
+    picks, pickups, packing, due_times = (stored[name] if name in stored else builders[name]() for name in builders)
     keys = ["fy_pw", "store_no"]
     figures = union_all(
         [
-            build_psr(extract).select(*keys, "wk_net_sales", *RATES["pick_success_rate"]),
-            build_cc_sla(extract, as_of).selectExpr("fy_pw", "location_code AS store_no", *RATES["cc_sla_rate"]),
+            picks.select(*keys, "wk_net_sales", *RATES["pick_success_rate"]),
+            pickups.selectExpr("fy_pw", "location_code AS store_no", *RATES["cc_sla_rate"]),
             packing.select(*keys, *RATES["pass_1day_rate"]),
-            due_time_outcomes(extract).selectExpr(*keys, "1 - c_failed_fulfilment_sla AS on_time", "1 AS judged"),
+            due_times.selectExpr(*keys, "1 - c_failed_fulfilment_sla AS on_time", "1 AS judged"),
         ]
     )
     sums = (F.sum(name).alias(name) for name in figures.columns if name not in keys)

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ratio
 from pickpace.insights.stores import RATES, store_week_totals
 from pickpace.rules import AS_OF
-from pickpace.sources.extract import Extract
 
 # A store is compared with up to this many of its earlier weeks, and needs the lesser number to be judged at all.
 _HISTORY_WEEKS = 26
@@ -19,10 +18,13 @@ _LEAST_WEEKS = 6
 # However steady a store has been, one case in twenty may go the other way by chance.
 _LEAST_VARIANCE = 0.05 * 0.95
 
+# The rates that are shares of their volume. Repeated rows and over-picking can take the others above 1.
+_SHARES = ("cc_sla_rate", "on_time_rate")
+
 
 def store_kpi_anomalies(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, limit: float = 3.0) -> DataFrame:
     """Flag the rates of a store week that lie more than ``limit`` standard errors from what could be expected."""
-    return build_store_kpi_anomalies(store_week_totals(Extract.from_folder(spark, folder), as_of), limit)
+    return build_store_kpi_anomalies(store_week_totals(spark, folder, as_of), limit)
 
 
 def build_store_kpi_anomalies(totals: DataFrame, limit: float = 3.0) -> DataFrame:
@@ -47,12 +49,13 @@ def build_store_kpi_anomalies(totals: DataFrame, limit: float = 3.0) -> DataFram
             {
                 "past_weeks": F.count(gap).over(earlier),
                 "past_volume": F.sum(F.when(gap.isNotNull(), volume)).over(earlier),
+                "past_hits": F.sum(F.when(gap.isNotNull(), hits)).over(earlier),
                 "past_gaps": F.sum(gap * volume).over(earlier),
                 "past_squares": F.sum(gap * gap * volume).over(earlier),
             }
         )
         .withColumn("usual_gap", F.when(F.col("past_weeks") >= _LEAST_WEEKS, ratio("past_gaps", "past_volume")))
-        .withColumn("expected", F.col("others") + F.col("usual_gap"))
+        .withColumn("expected", _expected_rate())
     )
     expected = F.col("expected")
     own_variance = ratio(F.col("past_squares") - F.col("usual_gap") * F.col("past_gaps"), F.col("past_weeks") - 1)
@@ -63,3 +66,12 @@ def build_store_kpi_anomalies(totals: DataFrame, limit: float = 3.0) -> DataFram
     z_score = F.signum(departure) * F.greatest(F.abs(departure) - 0.5 / volume, F.lit(0.0)) / standard_error
     scored = compared.select("fy_pw", "store_no", "kpi", "volume", "actual", "expected", z_score.alias("z_score"))
     return scored.withColumn("is_anomaly", (F.abs("z_score") > limit).eqNullSafe(True))
+
+
+def _expected_rate() -> Column:
+    """The others' rate plus the usual gap. For a share the gap is a ratio of odds, which can't lead beyond 0 or 1."""
+    others, volume = F.col("others"), F.col("past_volume")
+    own, theirs = F.col("past_hits"), F.col("past_hits") - F.col("past_gaps")
+    odds_ratio = ratio((own + 0.5) * (volume - theirs + 0.5), (theirs + 0.5) * (volume - own + 0.5))
+    share = ratio(others * odds_ratio, others * odds_ratio + (1 - others))
+    return F.when(F.col("kpi").isin(*_SHARES) & F.isnotnull("usual_gap"), share).otherwise(others + F.col("usual_gap"))

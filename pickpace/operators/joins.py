@@ -6,7 +6,7 @@ them, so one side is first collapsed to its distinct rows with a ``weight``, and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ColumnOrName
 
-# The most copies of a row that ``expand`` makes in one go.
+# The most copies of a row that ``expand`` makes in one go, and the fewest tasks over which it spreads more.
 _EXPANSION_CHUNK = 10_000
+_LEAST_EXPANSION_TASKS = 8
 
-# The most keys that ``among_keys`` sends to every executor.
+# The most keys that are sent to every executor.
 BROADCAST_KEYS = 1_000_000
 
 
@@ -38,20 +39,21 @@ def join_weighted(left: DataFrame, right: DataFrame, on: str | list[str], how: s
 def expand(rows: DataFrame, chunk: int = _EXPANSION_CHUNK) -> DataFrame:
     """Undo :func:`collapse`: repeat each row ``weight`` times.
 
-    A row that is heavier than ``chunk`` is first cut into shares for different tasks. Their number is stated, because
-    adaptive execution would go by the few bytes that a share has before it is repeated.
+    Only rows that are heavier than ``chunk`` are shuffled, cut into shares for different tasks. The number of tasks is
+    stated, because adaptive execution would go by the few bytes that a share has before it is repeated.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _LEAST_EXPANSION_TASKS)
     shares = f"least((weight - 1) div {chunk} + 1, {tasks})"
-    return (
-        rows.withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
+    spread = (
+        rows.where(F.col("weight") > chunk)
+        .withColumn("_share", F.expr(f"explode(sequence(0, {shares} - 1))"))
         .withColumn("weight", F.expr(f"(weight + _share) div {shares}"))
-        .drop("_share")
         .repartition(tasks)
         .withColumn("_done", F.expr(f"explode(sequence(0, weight - 1, {chunk}))"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, least({chunk}, weight - _done)))"))
-        .drop("weight", "_done", "_copy")
+        .withColumn("weight", F.expr(f"least({chunk}, weight - _done)"))
     )
+    light = rows.where(F.col("weight") <= chunk).unionByName(spread.drop("_share", "_done"))
+    return light.withColumn("_copy", F.expr("explode(sequence(1, weight))")).drop("weight", "_copy")
 
 
 def splittable(grouped: DataFrame, key: str) -> DataFrame:
@@ -65,15 +67,21 @@ def splittable(grouped: DataFrame, key: str) -> DataFrame:
 
 
 def among_keys(history: DataFrame, recent: DataFrame, key: str, broadcast_rows: int = BROADCAST_KEYS) -> DataFrame:
-    """The rows of a large ``history`` whose ``key`` occurs in the far fewer ``recent`` rows, which are read twice.
+    """The rows of a large ``history`` whose ``key`` occurs in the far fewer ``recent`` rows, which are read twice."""
+    return key_filter(recent, key, broadcast_rows)(history)
 
-    The recent rows are counted first. Up to ``broadcast_rows`` of them, the history is filtered where it lies; beyond
+
+def key_filter(recent: DataFrame, key: str, broadcast_rows: int = BROADCAST_KEYS) -> Callable[[DataFrame], DataFrame]:
+    """:func:`among_keys` as a function that can be applied to several tables.
+
+    The recent rows are counted first. Up to ``broadcast_rows`` of them, a table is filtered where it lies; beyond
     that it is shuffled. Either way the range of the keys goes to the scan, which skips files if keys rise with time.
     """
-    count, lowest, highest = recent.agg(F.count(key), F.min(key), F.max(key)).first()
+    count, lowest, highest = recent.agg(F.count(key), F.min(key).cast("string"), F.max(key).cast("string")).first()
+    in_range = F.col(key).between(*(F.lit(end).cast(recent.schema[key].dataType) for end in (lowest, highest)))
     keys = recent.select(key)
     keys = F.broadcast(keys.dropna()) if count <= broadcast_rows else splittable(keys.distinct(), key)
-    return history.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(keys, key, "left_semi")
+    return lambda history: history.where(in_range).join(keys, key, "left_semi").select(history["*"])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -15,6 +15,7 @@ from pickpace.functions.times import date_of
 from pickpace.operators.joins import collapse, join_null_safe, join_weighted
 from pickpace.operators.versions import latest_live, live
 from pickpace.sources.extract import Extract
+from pickpace.sources.workspace import materialize
 
 # The name of each code, and the column that points to it.
 CODE_LINKS = {
@@ -66,17 +67,18 @@ def with_week(rows: DataFrame, extract: Extract, time: ColumnOrName, *columns: s
 
 
 def with_week_rank(rows: DataFrame, extract: Extract) -> DataFrame:
-    """Add ``fyp_rank`` to any number of rows. Only their distinct weeks are sorted, and the calendar bounds those."""
-    # The digest can't affect the order of distinct weeks. It makes this branch ask for the same columns as the other,
-    # so that both read one shuffle and the joins behind ``rows`` run once.
-    weeks = rows.groupBy("fy_pw").agg(F.max(F.hash(*rows.columns)).alias("digest"))
-    ranks = weeks.select("fy_pw", week_rank("digest").alias("fyp_rank"))
+    """Add ``fyp_rank`` to any number of rows. Only their distinct weeks are sorted, and the calendar bounds those.
+
+    The rows are needed twice, so they are computed now and written to the shared folder.
+    """
+    rows = materialize(rows, "listing")
+    ranks = rows.select("fy_pw").distinct().withColumn("fyp_rank", week_rank())
     return join_null_safe(rows, extract.broadcast_if_small(ranks, "dim_date"), ["fy_pw"], "left")
 
 
-def week_rank(*then_by: str) -> Column:
+def week_rank() -> Column:
     """The dense rank of ``fy_pw`` from the newest week, null first. Only for rows that are one per week."""
-    return F.dense_rank().over(Window.orderBy(F.desc_nulls_first("fy_pw"), *then_by))
+    return F.dense_rank().over(Window.orderBy(F.desc_nulls_first("fy_pw")))
 
 
 def store_paths(extract: Extract, *columns: str, live_only: bool = True, partial: bool = False) -> DataFrame:

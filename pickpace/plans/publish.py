@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.functions.times import system_time
 from pickpace.operators.joins import union_all
 from pickpace.reports.due_times import build_faster_delivery
 from pickpace.reports.holidays import build_consignment_holiday_counts
@@ -20,11 +19,11 @@ from pickpace.reports.pick_success import build_psr
 from pickpace.reports.picking import build_daily_picking_results, build_picking_onepass
 from pickpace.reports.pickup_sla import build_cc_sla
 from pickpace.reports.splits import build_splits
-from pickpace.rules import AS_OF
+from pickpace.rules import AS_OF, DUE_TIMES_SINCE, REPORTS_SINCE
 from pickpace.session import run_together
-from pickpace.sources.extract import Extract, check_schemas, fingerprint
+from pickpace.sources.extract import Extract, check_schemas
 from pickpace.sources.stored import StoredTable
-from pickpace.sources.views import publish
+from pickpace.sources.views import edition_of, publish, publish_lasting
 from pickpace.sources.workspace import new_folder
 
 # Stored and published for the reports that read them, but not reports themselves.
@@ -32,17 +31,29 @@ _FEEDS = ("consignment_holiday_counts", "daily_picking_results")
 
 
 def publish_all_reports(
-    spark: SparkSession, folder: str, output: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    as_of: datetime = AS_OF,
+    since: date | None = None,
+    until: date | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Check the inputs, then store each report in ``<output>/<report>`` and publish it as a view of that name.
 
-    A report that is already stored for the same input files and ``as_of`` is not built again, so a run that stopped
-    goes on where it was. Returns each report's number of rows and its columns.
+    With a ``namespace``, the views are also made in the catalog, where they outlive the session. ``since`` and
+    ``until`` bound the price feed and the reports that take dates; without ``since``, each has its usual start.
+
+    A report that is already stored for the same input files and dates is not built again, so a run that stopped goes
+    on where it was. Returns each report's number of rows and its columns.
     """
     check_schemas(spark, folder)
+    if namespace:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     output = output or new_folder(spark, "reports")
-    extract = Extract.from_folder(spark, folder)
-    edition = {"input": fingerprint(spark, folder), "as_of": system_time(as_of).isoformat()}
+    extract = Extract.open(spark, folder)
+    edition, dates = edition_of(spark, folder, as_of, since, until), (since or REPORTS_SINCE, until)
     stored: dict[str, DataFrame] = {}
 
     def store(**builders: Callable[[], DataFrame]) -> None:
@@ -50,29 +61,31 @@ def publish_all_reports(
             table = StoredTable(spark, f"{output}/{name}")
             if table.position != edition:
                 table.replace(builders[name](), edition)
-            return publish(table.read().orderBy("stw_date") if name == "cc_sla" else table.read(), name)
+            if namespace:
+                publish_lasting(table, f"{namespace}.{name}")
+            return publish(table.read().orderBy("stw_date") if name == "cc_sla" else table.read(), name, edition)
 
         stored.update(zip(builders, run_together(spark, store_one, builders)))
 
     store(
-        order_line_results=lambda: build_order_line_results(extract),
+        order_line_results=lambda: build_order_line_results(extract, *dates),
         consignment_holiday_counts=lambda: build_consignment_holiday_counts(extract, as_of),
-        faster_delivery=lambda: build_faster_delivery(extract),
-        cc_sla=lambda: build_cc_sla(extract, as_of),
+        faster_delivery=lambda: build_faster_delivery(extract, since or DUE_TIMES_SINCE, until),
+        cc_sla=lambda: build_cc_sla(extract, as_of, *dates),
     )
     order_lines = stored["order_line_results"]
     store(
-        daily_picking_results=lambda: build_daily_picking_results(extract, order_lines),
-        psr=lambda: build_psr(extract, order_lines),
-        psr_by_delivery_mode=lambda: build_psr(extract, order_lines, by_delivery_mode=True),
+        daily_picking_results=lambda: build_daily_picking_results(extract, order_lines, since, until),
+        psr=lambda: build_psr(extract, order_lines, *dates),
+        psr_by_delivery_mode=lambda: build_psr(extract, order_lines, *dates, by_delivery_mode=True),
         open_order_attributes=lambda: build_open_order_attributes(extract, order_lines),
         fulfilment_sla=lambda: build_fulfilment_sla(extract, stored["consignment_holiday_counts"]),
     )
     store(
         picking_onepass=lambda: build_picking_onepass(stored["daily_picking_results"]),
         open_orders=lambda: build_open_orders(extract, as_of),
-        delivery_mode_share=lambda: build_delivery_mode_share(extract),
-        splits=lambda: build_splits(extract),
+        delivery_mode_share=lambda: build_delivery_mode_share(extract, *dates),
+        splits=lambda: build_splits(extract, *dates),
     )
     return union_all(_describe(name, rows) for name, rows in stored.items() if name not in _FEEDS)
 

@@ -23,13 +23,13 @@ def faster_delivery(
     spark: SparkSession, folder: str, *, since: date = DUE_TIMES_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish each consignment's due time, units and cost per store, and whether the due time was missed."""
-    return publish(build_faster_delivery(Extract.from_folder(spark, folder), since, until), "faster_delivery")
+    return publish(build_faster_delivery(Extract.open(spark, folder), since, until), "faster_delivery")
 
 
 def faster_delivery_last_10_days(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the same listing for activity from ten days before ``as_of``: the daily view for operations."""
     since = system_time(as_of).date() - timedelta(days=10)
-    extract = around_activity(Extract.from_folder(spark, folder), since)
+    extract = around_activity(Extract.open(spark, folder), since)
     return publish(build_faster_delivery(extract, since), "faster_delivery_last_10_days")
 
 

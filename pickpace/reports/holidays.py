@@ -17,7 +17,7 @@ from pickpace.sources.views import publish
 
 def consignment_holiday_counts(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the number of public holidays in the lifetime of each consignment number."""
-    counts = build_consignment_holiday_counts(Extract.from_folder(spark, folder), as_of)
+    counts = build_consignment_holiday_counts(Extract.open(spark, folder), as_of)
     return publish(counts, "consignment_holiday_counts")
 
 

@@ -22,7 +22,7 @@ def delivery_mode_share(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish distinct orders and consignments per fiscal week and delivery mode."""
-    return publish(build_delivery_mode_share(Extract.from_folder(spark, folder), since, until), "delivery_mode_share")
+    return publish(build_delivery_mode_share(Extract.open(spark, folder), since, until), "delivery_mode_share")
 
 
 def build_delivery_mode_share(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:

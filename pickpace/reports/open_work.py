@@ -12,7 +12,7 @@ from pickpace.functions.times import wall_time
 from pickpace.operators.joins import collapse, expand, join_weighted
 from pickpace.operators.lookups import STORE_PATH_TABLES, store_paths, with_code_versions, with_location, with_week
 from pickpace.operators.versions import live
-from pickpace.reports.order_lines import build_order_line_results, publish_order_lines
+from pickpace.reports.order_lines import build_order_line_results, published_order_lines
 from pickpace.reports.pick_success import add_up_days, consignment_work
 from pickpace.rules import AS_OF, OPEN_ORDERS_SINCE_YEAR
 from pickpace.sources.extract import Extract
@@ -23,13 +23,13 @@ def open_orders(
     spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, since_year: int = OPEN_ORDERS_SINCE_YEAR
 ) -> DataFrame:
     """Publish the list of unfinished consignments with their state, delivery type and the order's age in days."""
-    return publish(build_open_orders(Extract.from_folder(spark, folder), as_of, since_year), "open_orders")
+    return publish(build_open_orders(Extract.open(spark, folder), as_of, since_year), "open_orders")
 
 
 def open_order_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish unfinished consignments and their units per day, store and delivery type."""
-    extract = Extract.from_folder(spark, folder)
-    return publish(build_open_order_attributes(extract, publish_order_lines(extract)), "open_order_attributes")
+    extract, order_lines = Extract.open(spark, folder), published_order_lines(spark, folder)
+    return publish(build_open_order_attributes(extract, order_lines), "open_order_attributes")
 
 
 def build_open_orders(extract: Extract, as_of: datetime = AS_OF, since_year: int = OPEN_ORDERS_SINCE_YEAR) -> DataFrame:

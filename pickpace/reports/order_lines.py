@@ -9,23 +9,31 @@ from pyspark.sql import functions as F
 
 from pickpace.functions.fulfilment import is_active, is_original
 from pickpace.functions.money import net_of_tax, unit_discount, unit_price
-from pickpace.operators.joins import splittable
+from pickpace.operators.joins import splittable, union_all
 from pickpace.operators.versions import live
 from pickpace.rules import REPORTS_SINCE
 from pickpace.sources.extract import Extract
-from pickpace.sources.views import publish
+from pickpace.sources.views import publish, publish_feed, stored_views
+
+_VIEW = "order_line_results"
 
 
 def order_line_results(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish the unit price and the share of the order's discount for every line with fulfilment activity."""
-    return publish_order_lines(Extract.from_folder(spark, folder), since, until)
+    return publish(build_order_line_results(Extract.open(spark, folder), since, until), _VIEW)
 
 
-def publish_order_lines(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
-    """Publish the feed from an open extract, and return the view for a report to build on."""
-    return publish(build_order_line_results(extract, since, until), "order_line_results")
+def published_order_lines(
+    spark: SparkSession, folder: str, since: date = REPORTS_SINCE, until: date | None = None
+) -> DataFrame:
+    """The feed for a report to build on: the stored one if there is one. A feed for other dates is not published."""
+    if (since, until) != (REPORTS_SINCE, None):
+        return build_order_line_results(Extract.open(spark, folder), since, until)
+    if stored := stored_views(spark, folder, _VIEW):
+        return stored[_VIEW]
+    return publish_feed(build_order_line_results(Extract.open(spark, folder)), _VIEW, folder)
 
 
 def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
@@ -33,9 +41,12 @@ def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, unti
 
     A line has several rows only where live versions of it, of its order or of its product disagree.
     """
-    active = live(extract.consignments).where(is_active(since, until)).select("ord_pk").distinct()
+    active = live(extract.consignments).where(is_active(since, until)).selectExpr("ord_pk", "true AS active")
     orders = live(extract.orders).where(is_original()).select("ord_pk", "ord_no", "p_totaldiscounts", "p_subtotal")
-    orders = orders.distinct().join(active, "ord_pk", "left_semi")
+    # Both sides lose their repeats in one shuffle, and a window then does the work of a semi-join.
+    marked = union_all([orders, active]).distinct()
+    marked = marked.withColumn("has_work", F.expr("some(active) OVER (PARTITION BY ord_pk)"))
+    orders = marked.where("has_work AND active IS NULL").select(orders.columns)
     lines = live(extract.lines).select("oren_pk", "ord_pk", "p_product", "units_ordered", "p_totalprice")
     products = extract.lookup("products").selectExpr("pk AS p_product", "trim(p_code) AS sku_no", "p_catalogversion")
     return (

@@ -10,27 +10,28 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ColumnOrName, flag
 from pickpace.functions.fulfilment import is_pickup, is_started
 from pickpace.functions.times import MINUTES_PER_DAY, minutes_between, wall_time
-from pickpace.operators.joins import collapse, expand, join_weighted, splittable
+from pickpace.operators.joins import BROADCAST_KEYS, collapse, expand, join_weighted, splittable
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week
 from pickpace.operators.versions import live
 from pickpace.reports.holidays import build_consignment_holiday_counts
 from pickpace.rules import AS_OF
 from pickpace.sources.extract import Extract
-from pickpace.sources.views import publish
+from pickpace.sources.views import publish, publish_feed, stored_views
 
 _WEEK = ("accounting_year", "accounting_month_number", "financial_week_in_period")
 
 
 def fulfilment_sla(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the deliveries packed within one and within two days, per store and week of packing."""
-    extract = Extract.from_folder(spark, folder)
-    holiday_counts = publish(build_consignment_holiday_counts(extract, as_of), "consignment_holiday_counts")
-    return publish(build_fulfilment_sla(extract, holiday_counts), "fulfilment_sla")
+    extract, feed = Extract.open(spark, folder), "consignment_holiday_counts"
+    stored = stored_views(spark, folder, feed, as_of=as_of)
+    counts = stored[feed] if stored else publish_feed(build_consignment_holiday_counts(extract, as_of), feed, folder)
+    return publish(build_fulfilment_sla(extract, counts), "fulfilment_sla")
 
 
 def fulfilment_sla_detail(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """List the rows behind the report with origin, destination, elapsed days and present age, for checking it."""
-    return build_fulfilment_sla_detail(Extract.from_folder(spark, folder), as_of)
+    return build_fulfilment_sla_detail(Extract.open(spark, folder), as_of)
 
 
 def build_fulfilment_sla(extract: Extract, holiday_counts: DataFrame | None = None) -> DataFrame:
@@ -96,19 +97,23 @@ def timed_deliveries(extract: Extract, holiday_counts: DataFrame, *, described:
     rows = rows.join(splittable(holiday_counts, "con_no"), "con_no")
     rows = join_weighted(rows, splittable(destinations, "p_shippingaddress"), "p_shippingaddress")
     rows = with_stores(rows, extract, "store_name", "store_address")
-    rows = join_weighted(rows, _store_addresses(extract), "store_address")
+    rows = join_weighted(rows, _store_addresses(extract, described), "store_address")
     elapsed = F.col("fulfil_duration_elapsed")
     return rows.withColumn("fulfil_duration_elapsed", _working_days_until("packed_ts")).withColumns(
         {"pass_1day": flag(elapsed <= 1), "pass_2day": flag(elapsed <= 2)}
     )
 
 
-def _store_addresses(extract: Extract) -> DataFrame:
+def _store_addresses(extract: Extract, described: bool) -> DataFrame:
     """The few live addresses that belong to stores, picked out of the customers' before any shuffle."""
     wanted = extract.lookup("pointofservice").selectExpr("p_address AS store_address")
     addresses = live(extract.table("addresses")).selectExpr("pk AS store_address", "p_district AS from_state")
     found = addresses.join(extract.broadcast_if_small(wanted, "pointofservice"), "store_address", "left_semi")
-    return collapse(found, "store_address", "from_state")
+    if not described:
+        return extract.broadcast_if_small(collapse(found, "store_address"), "pointofservice")
+    # The stores bound the number of addresses, but not that of the states which their live versions name.
+    states = collapse(found, "store_address", "from_state")
+    return F.broadcast(states) if states.count() <= BROADCAST_KEYS else states
 
 
 def _working_days_until(end: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import or_zero
 from pickpace.functions.fulfilment import activity_time, credited_work, is_active, is_cleared, is_started
 from pickpace.functions.times import date_of
-from pickpace.operators.joins import collapse, splittable
+from pickpace.operators.joins import collapse, join_weighted, splittable
 from pickpace.operators.lookups import (
     CODE_LINKS,
     with_code_versions,
@@ -20,7 +20,7 @@ from pickpace.operators.lookups import (
     with_week_rank,
 )
 from pickpace.operators.versions import live
-from pickpace.reports.order_lines import build_order_line_results, net_unit_price, publish_order_lines
+from pickpace.reports.order_lines import build_order_line_results, net_unit_price, published_order_lines
 from pickpace.rules import CANCELLED_BY_CUSTOMER, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import publish
@@ -32,24 +32,23 @@ _AMOUNTS = ("units_assigned", "units_completed", "wk_net_sales")
 
 def psr(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """Publish consignments, units assigned, units completed and net sales per day, store and delivery type."""
-    extract = Extract.from_folder(spark, folder)
-    return publish(build_psr(extract, publish_order_lines(extract, since, until), since, until), "psr")
+    extract = Extract.open(spark, folder)
+    return publish(build_psr(extract, published_order_lines(spark, folder, since, until), since, until), "psr")
 
 
 def psr_by_delivery_mode(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish pick success divided further by the delivery mode of the order."""
-    extract = Extract.from_folder(spark, folder)
-    report = build_psr(extract, publish_order_lines(extract, since, until), since, until, by_delivery_mode=True)
-    return publish(report, "psr_by_delivery_mode")
+    extract, order_lines = Extract.open(spark, folder), published_order_lines(spark, folder, since, until)
+    return publish(build_psr(extract, order_lines, since, until, by_delivery_mode=True), "psr_by_delivery_mode")
 
 
 def psr_status_detail(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """List pick success by status and reject reason, to show which consignments the report zeroes."""
-    return build_psr_status_detail(Extract.from_folder(spark, folder), since=since, until=until)
+    return build_psr_status_detail(Extract.open(spark, folder), since=since, until=until)
 
 
 def build_psr(
@@ -88,22 +87,33 @@ def consignment_work(
     """Units and net sales per consignment number, store, type, status, reason and activity time.
 
     ``consignments`` come with their ``status``. An entry counts if its line and its consignment belong to the same
-    one of ``orders``, and it counts once for every combination of rows that it matches.
+    one of ``orders``, and it counts once for every combination of rows that it matches. The orders are joined only
+    after the entries have been summed per consignment.
     """
-    order_links = [CODE_LINKS[name] for name in order_codes]
     prices = order_lines.select("ord_pk", "oren_pk", net_unit_price().alias("net_price"))
-    prices = prices.join(splittable(collapse(orders, "ord_pk", *order_links), "ord_pk"), "ord_pk")
     entries = live(extract.entries).join(prices, "oren_pk")
     entries = entries.withColumn("wk_net_sales", or_zero("units_completed") * F.col("net_price"))
-    weighted_sums = [F.expr(f"sum({name} * weight) AS {name}") for name in _AMOUNTS]
-    totals = entries.groupBy("con_pk", "ord_pk", *order_links).agg(*weighted_sums)
+    totals = entries.groupBy("con_pk", "ord_pk").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    orders = collapse(orders, "ord_pk", *(CODE_LINKS[name] for name in order_codes))
+    totals = totals.join(splittable(orders, "ord_pk"), "ord_pk")
 
-    work = consignments.withColumn("activity_ts", activity_time())
-    work = work.join(splittable(totals, "con_pk"), ["con_pk", "ord_pk"])
+    work = join_weighted(consignments.withColumn("activity_ts", activity_time()), totals, ["con_pk", "ord_pk"])
     work = with_code_versions(with_stores(work, extract), extract, "ofc_type", "reject_reason", *order_codes)
+    weighted_sums = (F.expr(f"sum({name} * weight) AS {name}") for name in _AMOUNTS)
     return with_week(work, extract, "packed_ts").groupBy("con_no", *_SUBGROUP, *order_codes).agg(*weighted_sums)
 
 
+def started_consignments(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
+    """The live consignments with activity within the dates on which work has begun, with their ``status``."""
+    active = live(extract.consignments).where(is_active(since, until))
+    return with_code_versions(active, extract, "status", live_only=True).where(is_started())
+
+
+def with_credit(work: DataFrame) -> DataFrame:
+    """Zero what does not count. What a customer cancelled is not charged to the store; sales are never zeroed."""
+    return work.withColumns(credited_work(~F.col("reject_reason").eqNullSafe(CANCELLED_BY_CUSTOMER)))
+
+
 def add_up_days(work: DataFrame, extract: Extract, *further_keys: str) -> DataFrame:
     """Sum ``consignments``, units and net sales per week, activity date, store and type, and name the store's state."""
     keys = ("store_no", "ofc_type", *further_keys)
@@ -119,11 +129,9 @@ def add_up_days(work: DataFrame, extract: Extract, *further_keys: str) -> DataFr
 def _credited_picks(
     extract: Extract, order_lines: DataFrame | None, since: date, until: date | None, *order_codes: str
 ) -> DataFrame:
-    """Started work on cleared orders. What a customer cancelled is not charged to the store; sales are never zeroed."""
+    """Started work on cleared orders, at numbered stores."""
     if order_lines is None:
         order_lines = build_order_line_results(extract, since, until)
-    active = live(extract.consignments).where(is_active(since, until))
-    started = with_code_versions(active, extract, "status", live_only=True).where(is_started())
+    started = started_consignments(extract, since, until)
     work = consignment_work(extract, order_lines, live(extract.orders).where(is_cleared()), started, *order_codes)
-    chargeable = ~F.col("reject_reason").eqNullSafe(CANCELLED_BY_CUSTOMER)
-    return work.where("store_no IS NOT NULL").withColumns(credited_work(chargeable))
+    return with_credit(work.where("store_no IS NOT NULL"))

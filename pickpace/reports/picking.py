@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import flag
-from pickpace.functions.fulfilment import ACTIVITY_TIMES, activity_time, is_ready_in_time
+from pickpace.functions.fulfilment import ACTIVITY_TIMES, activity_time, is_active, is_ready_in_time
 from pickpace.functions.times import date_of
 from pickpace.operators.joins import splittable
 from pickpace.operators.lookups import with_codes, with_location, with_stores, with_week
 from pickpace.operators.versions import latest_live
-from pickpace.reports.order_lines import build_order_line_results, net_unit_price, publish_order_lines
+from pickpace.reports.order_lines import build_order_line_results, net_unit_price, published_order_lines
 from pickpace.sources.extract import Extract
-from pickpace.sources.views import publish
+from pickpace.sources.views import publish, publish_feed, stored_views
+
+_FEED = "daily_picking_results"
 
 
 def daily_picking_results(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each consignment's picking result per store: the feed of the weekly picking report."""
-    extract = Extract.from_folder(spark, folder)
-    return publish(build_daily_picking_results(extract, publish_order_lines(extract)), "daily_picking_results")
+    return publish(_picking_results(spark, folder), _FEED)
 
 
 def picking_onepass(spark: SparkSession, folder: str) -> DataFrame:
     """Publish weekly picking totals per store, by delivery type and by whether one pass found everything."""
-    return publish(build_picking_onepass(daily_picking_results(spark, folder)), "picking_onepass")
+    stored = stored_views(spark, folder, _FEED)
+    results = stored[_FEED] if stored else publish_feed(_picking_results(spark, folder), _FEED, folder)
+    return publish(build_picking_onepass(results), "picking_onepass")
 
 
-def build_daily_picking_results(extract: Extract, order_lines: DataFrame | None = None) -> DataFrame:
-    """One row per numbered store and consignment that has entries and was picked, packed or cancelled."""
+def build_daily_picking_results(
+    extract: Extract, order_lines: DataFrame | None = None, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """One row per numbered store and consignment that has entries and was picked, packed or cancelled in the dates."""
     if order_lines is None:
         order_lines = build_order_line_results(extract)
     consignments = latest_live(
@@ -41,7 +48,8 @@ def build_daily_picking_results(extract: Extract, order_lines: DataFrame | None
         "promise_ts",
         *ACTIVITY_TIMES,
     )
-    rows = consignments.where(activity_time().isNotNull()).join(_entry_totals(extract, order_lines), "con_pk")
+    active = is_active(since or date.min, until) if since or until else activity_time().isNotNull()
+    rows = consignments.where(active).join(_entry_totals(extract, order_lines), "con_pk")
     rows = with_location(with_stores(rows, extract).where("store_no IS NOT NULL"), extract, "state", "state_abv")
     return with_week(with_codes(rows, extract, "ofc_type"), extract, "packed_ts").select(
         "con_pk",
@@ -81,6 +89,10 @@ def build_picking_onepass(picking_results: DataFrame) -> DataFrame:
     )
 
 
+def _picking_results(spark: SparkSession, folder: str) -> DataFrame:
+    return build_daily_picking_results(Extract.open(spark, folder), published_order_lines(spark, folder))
+
+
 def _entry_totals(extract: Extract, order_lines: DataFrame) -> DataFrame:
     """Per consignment: whether every entry was found in full, its units and its net sales."""
     prices = order_lines.groupBy("oren_pk").agg(F.sum(net_unit_price()).alias("net_price"))

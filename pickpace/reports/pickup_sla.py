@@ -31,7 +31,7 @@ def cc_sla(
     min_minutes: int = MIN_PROMISE_MINUTES,
 ) -> DataFrame:
     """Publish the pickups that fell due and those ready in time, per store and day of sending, oldest day first."""
-    return publish(build_cc_sla(Extract.from_folder(spark, folder), as_of, since, until, min_minutes), "cc_sla")
+    return publish(build_cc_sla(Extract.open(spark, folder), as_of, since, until, min_minutes), "cc_sla")
 
 
 def build_cc_sla(

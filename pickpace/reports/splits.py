@@ -20,7 +20,7 @@ WEEK = ("financial_year", "financial_week_in_year", "fy_pw")
 
 def splits(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """Publish consignments per order by the week of ordering, with the weeks ranked from the newest."""
-    return publish(build_splits(Extract.from_folder(spark, folder), since, until), "splits")
+    return publish(build_splits(Extract.open(spark, folder), since, until), "splits")
 
 
 def build_splits(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:

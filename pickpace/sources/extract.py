@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cache, cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,12 @@ class Extract:
         self.broadcast_limit = broadcast_limit
         self._sizes: dict[str, int] = {}
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Extract:
+        """Read a folder of tables, or catalog tables if it is written as ``catalog:<namespace>,<namespace>,...``."""
+        namespaces = catalog_namespaces(folder)
+        return cls.from_catalog(spark, *namespaces) if namespaces else cls.from_folder(spark, folder)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Extract:
         """Read ``<folder>/<table>.parquet``, a file or a folder of files, with the declared schema."""
@@ -37,10 +44,10 @@ class Extract:
         return cls(lambda table: spark.read.schema(declared_schema(table)).parquet(table_path(folder, table)))
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, namespace: str) -> Extract:
-        """Read the tables or views ``<namespace>.<table>``."""
+    def from_catalog(cls, spark: SparkSession, *namespaces: str) -> Extract:
+        """Read each table or view from the first of the namespaces that has it."""
         apply_defaults(spark)
-        return cls(lambda table: spark.table(f"{namespace}.{table}").select(*COLUMNS[table]))
+        return cls(lambda table: _catalog_table(spark, namespaces, table).select(*COLUMNS[table]))
 
     def reopened(self) -> Extract:
         """The same tables opened again, so that files that have landed since are included."""
@@ -87,6 +94,12 @@ class Extract:
         return F.broadcast(rows) if self.is_small(*bounded_by) else rows
 
 
+def catalog_namespaces(folder: str) -> list[str]:
+    """The namespaces that stand in for a folder; none for a real one."""
+    scheme, _, namespaces = str(folder).partition(":")
+    return namespaces.split(",") if scheme == "catalog" and namespaces else []
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
@@ -100,6 +113,8 @@ def check_schemas(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
     """Raise one :class:`SchemaError` that lists every missing or mistyped column. Only file footers are read."""
 
     def check(table: str) -> list[str]:
+        if namespaces := catalog_namespaces(folder):
+            return schema_problems(table, _catalog_table(spark, namespaces, table))
         return schema_problems(table, spark.read.parquet(table_path(folder, table), mergeSchema=True))
 
     problems = run_together(spark, check, tables)
@@ -108,8 +123,18 @@ def check_schemas(spark: SparkSession, folder: str, tables: Iterable[str] = tupl
 
 
 def fingerprint(spark: SparkSession, folder: str, tables: Iterable[str] = tuple(COLUMNS)) -> str:
-    """A short text that changes when a file of these tables is added, removed or rewritten. No rows are read."""
+    """A short text that changes when a file of these tables is added, removed or rewritten. No rows are read.
+
+    A catalog does not tell whether its tables have changed, so there the text is new every time.
+    """
+    if catalog_namespaces(folder):
+        return uuid4().hex
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     files = reader.load([table_path(folder, table) for table in tables])
     count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
     return f"{count}-{digest}"
+
+
+def _catalog_table(spark: SparkSession, namespaces: Sequence[str], table: str) -> DataFrame:
+    *others, last = (f"{namespace}.{table}" for namespace in namespaces)
+    return spark.table(next(filter(spark.catalog.tableExists, others), last))

@@ -35,11 +35,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft, final = self._path.suffix(f"/{uuid4().hex}.draft"), self._path.suffix(f"/{name}")
-        stream = self._files.create(draft, False)
+        draft = f"{uuid4().hex}.draft"
+        stream = self._files.create(self._path.suffix(f"/{draft}"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must be free."""
+        final = self._path.suffix(f"/{name}")
+        if self._files.exists(final) or not self._files.rename(self._path.suffix(f"/{draft}"), final):
             raise FileExistsError(final.toString())

@@ -1,9 +1,67 @@
 """Reports as named views."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
 
+import json
+from datetime import date, datetime
 
-def publish(report: DataFrame, name: str) -> DataFrame:
-    """Make a report available to SQL under ``name``, in place of any earlier one, and return the view."""
+from pyspark.sql import DataFrame, SparkSession
+
+from pickpace.functions.times import system_time
+from pickpace.sources.extract import fingerprint
+from pickpace.sources.files import locate
+from pickpace.sources.stored import StoredTable
+
+# The session remembers under this prefix which of its views show stored rows, and what those were made from.
+_EDITION = "pickpace.edition."
+
+
+def publish(report: DataFrame, name: str, edition: dict | None = None) -> DataFrame:
+    """Make a report available to this session's SQL under ``name``, in place of any earlier one, and return the view.
+
+    With an ``edition``, the rows are stored ones on which other jobs may build.
+    """
     report.createOrReplaceTempView(name)
+    report.sparkSession.conf.set(_EDITION + name, json.dumps(edition))
     return report.sparkSession.table(name)
+
+
+def publish_lasting(table: StoredTable, name: str) -> None:
+    """Point the catalog's view ``name`` at the rows that last replaced the table, for every session to read."""
+    files, folder = locate(table.spark, table.base_folder)
+    source = files.makeQualified(folder).toString().replace("`", "``")
+    columns = ", ".join(table.read().columns)
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{source}`")
+
+
+def edition_of(spark: SparkSession, folder: str, as_of: datetime, since: date | None, until: date | None) -> dict:
+    """Everything that decides the rows of the stored reports."""
+    return {
+        "folder": str(folder),
+        "input": fingerprint(spark, folder),
+        "as_of": system_time(as_of).isoformat(),
+        "dates": [day and day.isoformat() for day in (since, until)],
+    }
+
+
+def stored_views(spark: SparkSession, folder: str, *names: str, as_of: datetime | None = None) -> dict[str, DataFrame]:
+    """Those of the views that show stored rows of this very input, for the usual dates and any given ``as_of``."""
+    editions = {
+        name: edition
+        for name in names
+        if (edition := _stored_edition(spark, folder, name))
+        and not any(edition["dates"])
+        and (as_of is None or edition["as_of"] == system_time(as_of).isoformat())
+    }
+    current = editions and fingerprint(spark, folder)
+    return {name: spark.table(name) for name, edition in editions.items() if edition["input"] == current}
+
+
+def publish_feed(feed: DataFrame, name: str, folder: str) -> DataFrame:
+    """Publish a feed that a report has had to compute, unless that would displace stored rows of the same folder."""
+    return feed if _stored_edition(feed.sparkSession, folder, name) else publish(feed, name)
+
+
+def _stored_edition(spark: SparkSession, folder: str, name: str) -> dict | None:
+    edition = json.loads(spark.conf.get(_EDITION + name, "null"))
+    return edition if edition and edition["folder"] == str(folder) and spark.catalog.tableExists(name) else None

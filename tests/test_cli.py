@@ -3,8 +3,9 @@ import pytest
 from pickpace import StoredTable
 from pickpace.catalog import jobs
 from pickpace.cli import main
+from pickpace.sources.schemas import COLUMNS
 from tests.compare import rows_of
-from tests.extracts import consignment
+from tests.extracts import consignment, entry
 
 
 def test_help_lists_every_job(capsys):
@@ -23,3 +24,25 @@ def test_a_storing_job_gets_the_output_folder(spark, extract, tmp_path, capsys):
     main(["merge_consignment_changes", "--input", extract(), "--output", str(tmp_path), "--borders"])
     assert StoredTable(spark, tmp_path / "current_consignments").position == "2024-03-04T09:15:00"
     assert "C1" in capsys.readouterr().out
+
+
+def test_the_present_must_be_given(extract, capsys):
+    with pytest.raises(SystemExit):
+        main(["open_orders", "--input", extract()])
+    assert "required: --as-of" in capsys.readouterr().err
+
+
+def test_the_nightly_run_reads_two_namespaces_and_leaves_views_for_other_sessions(spark, extract, tmp_path):
+    rows = [consignment(pk, packed_ts=f"2024-03-0{pk}") for pk in (4, 5, 6)]
+    folder = extract(consignments=rows, consignmententries=[entry(pk) for pk in (4, 5, 6)])
+    for table in COLUMNS:
+        namespace = "dimensions" if table.startswith("dim_") else "replica"
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+        spark.catalog.createTable(f"{namespace}.{table}", f"{folder}/{table}.parquet", "parquet")
+
+    reader = spark.newSession()
+    run = ["publish_all_reports", "--input", "catalog:replica,dimensions", "--output", str(tmp_path)]
+    for bound, days in (("--until", [4, 5]), ("--since", [5, 6])):
+        main([*run, "--namespace", "reports", "--as-of", "2024-05-13", bound, "2024-03-05"])
+        assert sorted(day for (day,) in reader.sql("SELECT day(fk_created_date) FROM reports.psr").collect()) == days
+    assert reader.table("reports.splits").isEmpty() and reader.table("reports.fulfilment_sla").count() == 1

@@ -57,6 +57,36 @@ def test_ready_times_beat_the_median(spark, sample):
     assert (rows.actual_minutes - rows.predicted_minutes).abs().mean() <= 0.9 * best_constant_error
 
 
+def test_waits_of_weeks_are_learned_in_full(spark, extract):
+    rows = []
+    for pk in range(900):
+        sent = at("2023-06-01" if pk < 600 else "2024-02-01") + timedelta(minutes=97 * pk)
+        rows.append(pickup(pk, p_warehouse=pk % 3, sent_ts=sent, ready_ts=sent + timedelta(days=16 + pk % 3 * 4)))
+    scored = pickup_ready_time_estimate(spark, extract(consignments=rows)).toPandas()
+    error_of_median = (scored.actual_minutes - 20 * 1440).abs().mean()
+    assert (scored.actual_minutes - scored.predicted_minutes).abs().mean() <= 0.2 * error_of_median
+
+
+def test_the_forecast_learns_from_history_older_than_two_years(spark, extract):
+    sent = [(1, "2021-04-12"), (2, "2024-04-01"), (2, "2024-04-08")]
+    folder = extract(consignments=[consignment(pk, p_warehouse=w, sent_ts=day) for pk, (w, day) in enumerate(sent)])
+    totals = dict(rows_of(warehouse_volume_forecast(spark, folder).groupBy("p_warehouse").sum("forecast")))
+    assert 0 < totals[1] < totals[2] / 100 and totals[2] == pytest.approx(4, rel=0.01)
+
+
+def test_a_stray_ancient_date_does_not_flatten_the_trend():
+    rising = np.repeat(100.0 + 5 * np.arange(64), 7)
+    with_stray = np.concatenate([[1], np.zeros(1200 * 7 - 1), rising[:-28]])
+    assert forecast_days(with_stray, 4) == pytest.approx(rising[-28:], rel=0.01)
+
+
+def test_no_two_categories_share_a_coefficient(spark):
+    rows = spark.range(9000).selectExpr("nullif(id % 3000, 0) AS product", "int(id % 2) AS outcome")
+    model = fit_risk_model(rows, "outcome", ["product"])
+    assert len(model.pipeline.stages[-1].coefficients) == 3000
+    assert model.predict(rows, "risk").where("(risk > 0.5) != (outcome = 1)").isEmpty()
+
+
 def test_the_volume_forecast_beats_repeating_last_week(spark, sample):
     sent = Counter(defined_rows(sample, "warehouse_stays", "SELECT p_warehouse, sent_ts::DATE FROM {}"))
     warehouses, days, actual, forecast = zip(*rows_of(warehouse_volume_forecast(spark, sample)))
@@ -221,6 +251,17 @@ def test_only_a_week_that_is_out_of_character_is_an_anomaly(spark):
     assert (week, store, kpi) == ("W33", "S5", "pick_success_rate") and expected == pytest.approx(0.9, abs=0.02)
 
 
+def test_a_share_is_never_expected_to_exceed_one(spark):
+    rows = [(f"W{week}", *store) for week in range(10, 20) for store in (("best", 100), ("rest", 70))]
+    rows += [("W20", "best", 100), ("W20", "rest", 100)]
+    totals = spark.createDataFrame(rows, "fy_pw string, store_no string, hits bigint")
+    for part, whole in RATES.values():
+        totals = totals.withColumns({part: F.col("hits"), whole: F.lit(100).cast("bigint")})
+    scored = build_store_kpi_anomalies(totals).where("fy_pw = 'W20' AND kpi IN ('cc_sla_rate', 'on_time_rate')")
+    assert rows_of(scored, "expected", "is_anomaly") == [(pytest.approx(1), False)] * 4
+    assert scored.where("expected > 1").isEmpty()
+
+
 def test_every_rate_on_the_scorecard_is_examined_for_anomalies(spark, messy):
     rates = f"SELECT fy_pw, store_no, kpi, actual FROM {{}} UNPIVOT (actual FOR kpi IN ({', '.join(RATES)}))"
     scored = rows_of(store_kpi_anomalies(spark, messy), "fy_pw", "store_no", "kpi", "actual")

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.functions.times import system_time
-from pickpace.operators.joins import among_keys
+from pickpace.operators.joins import key_filter
 from pickpace.operators.versions import newest
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.rules import MERGE_BORDERS
@@ -37,7 +37,7 @@ def merge_consignment_changes(
 
     Borders that the table is past, or that the feed has not reached, are skipped. Returns what is not deleted.
     """
-    extract = Extract.from_folder(spark, folder)
+    extract = Extract.open(spark, folder)
     table = StoredTable(spark, f"{output or new_folder(spark, 'merge')}/current_consignments", key=["pk"])
     feed = extract.table("consignments")
     end = last_arrival(feed, resume_point(table))
@@ -56,6 +56,6 @@ def merge_versions(table: StoredTable, versions: DataFrame, position: Any = None
     """
     winners = newest(versions, "pk", *(name for name in versions.columns if name != "pk"))
     if table.exists:
-        held = among_keys(table.read(), versions, "pk").selectExpr("pk", "version_no AS held")
+        held = table.read(key_filter(versions, "pk")).selectExpr("pk", "version_no AS held")
         winners = winners.join(held, "pk", "left").where("held IS NULL OR version_no > held").drop("held")
     table.upsert(winners, position)

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pickpace.functions.fulfilment import is_reportable
-from pickpace.operators.joins import among_keys, join_null_safe
+from pickpace.functions.times import within_dates
+from pickpace.operators.joins import among_keys
+from pickpace.operators.lookups import fiscal_calendar
 from pickpace.operators.versions import live
 from pickpace.plans.arrivals import arrived_since, last_arrival, resume_point
 from pickpace.reports.splits import WEEK, count_splits, rank_splits, with_order_week
@@ -24,7 +30,7 @@ def splits_incremental_refresh(
 
     If ``output`` holds no report yet, one is first stored from the rows that came before ``first_load``.
     """
-    extract = Extract.from_folder(spark, folder)
+    extract = Extract.open(spark, folder)
     table = StoredTable(spark, f"{output or new_folder(spark, 'splits')}/weekly_splits", key=WEEK)
     if not table.exists:
         delivered = extract.loaded_before(first_load, "orders_all", "consignments")
@@ -37,9 +43,14 @@ def refresh_splits(table: StoredTable, extract: Extract) -> None:
     """Distinct counts can't be added to, so a touched week is counted again in full; one left empty is removed."""
     start = resume_point(table)
     with scratch_copy(table.spark, touched_weeks(extract, start), "touched-weeks") as weeks:
-        wanted = extract.broadcast_if_small(weeks, "dim_date")
-        orders = join_null_safe(_counted_orders(extract), wanted, WEEK, "left_semi")
-        table.upsert(count_splits(extract, orders), _read_up_to(extract, start), clear=weeks)
+        table.upsert(recount_weeks(extract, weeks), _read_up_to(extract, start), clear=weeks)
+
+
+def recount_weeks(extract: Extract, weeks: DataFrame) -> DataFrame:
+    """The counts of some weeks, from only the orders of their days and only those orders' consignments."""
+    orders = _counted_orders(extract).where(_ordered_in(extract, weeks))
+    theirs = among_keys(extract.table("consignments"), orders.selectExpr("ord_pk AS p_order"), "p_order")
+    return count_splits(extract.replace(consignments=theirs), orders)
 
 
 def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
@@ -53,6 +64,16 @@ def touched_weeks(extract: Extract, start: datetime) -> DataFrame:
     return with_order_week(among_keys(extract.orders, touched, "ord_pk"), extract).select(*WEEK).distinct()
 
 
+def _ordered_in(extract: Extract, weeks: DataFrame) -> Column:
+    """The weeks as ranges of ``createdts``, which reach the scan. The null week is every day that no other has."""
+    wanted, null_week = set(weeks.select(*WEEK).collect()), (None,) * len(WEEK)
+    calendar = fiscal_calendar(extract).select("calendar_date", F.struct(*WEEK)).dropna().collect()
+    days = sorted({day for day, week in calendar if (week in wanted) != (null_week in wanted)})
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(days), lambda at: at[1].toordinal() - at[0])]
+    listed = reduce(or_, (within_dates("createdts", run[0], run[-1]) for run in runs), F.lit(False))
+    return ~listed if null_week in wanted else listed
+
+
 def _read_up_to(extract: Extract, start: datetime) -> str:
     """The slower feed sets the position, so that nothing it delivers later is skipped."""
     return min(last_arrival(feed, start) for feed in (extract.orders, extract.consignments)).isoformat()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -68,18 +68,21 @@ class StoredTable:
         """The plain Parquet folder that the last :meth:`replace` or :meth:`compact` wrote."""
         return f"{self.path}/{self._last.base}"
 
-    def read(self) -> DataFrame:
-        """The rows as of the last commit that this object has seen. Later writes don't change the DataFrame."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The rows as of the last commit that this object has seen. Later writes don't change the DataFrame.
+
+        ``narrow`` may filter on columns of the key. It is applied to the files, so only what it keeps is merged.
+        """
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored in {self.path}")
-        base = self._scan([self._last.base])
+        base = narrow(self._scan([self._last.base]))
         if not self._last.changes:
             return base
+        changes = narrow(self._scan(self._last.changes, marked=bool(self.key)))
         if not self.key:
-            return base.unionByName(self._scan(self._last.changes))
-        untouched = join_null_safe(base, self._scan(self._last.changes).select(*self.key), self.key, "left_anti")
-        changed = self._merged(self._last.changes).where(f"{REMOVED} IS NOT TRUE")
-        return untouched.unionByName(changed.select(*base.columns))
+            return base.unionByName(changes)
+        untouched = join_null_safe(base, changes.select(*self.key), self.key, "left_anti")
+        return untouched.unionByName(self._merged(changes).where(f"{REMOVED} IS NOT TRUE").select(*base.columns))
 
     def replace(self, rows: DataFrame, position: Any = None, partition_by: Sequence[str] = (), **options: Any) -> None:
         """Make ``rows`` the whole table. ``options`` go to the Parquet writer."""
@@ -111,28 +114,27 @@ class StoredTable:
         self._add_changes(rows.withColumn("_commit", F.lit(self._last.number + 1).cast("long")), position)
 
     def compact(self) -> None:
-        """Fold all changes into a new base."""
-        self.replace(self.read(), self.position)
+        """Fold all changes into a new base, in the order of the key so that readers can skip files."""
+        self.replace(self.read().orderBy(*self.key) if self.key else self.read(), self.position)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or unfinished writes, which can go once no older reader and no writer is running."""
         used = {"_commits", self._last.base, *self._last.changes}
         return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
 
-    def _scan(self, folders: Sequence[str], **markers: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str], *, marked: bool = False) -> DataFrame:
         schema = StructType.fromJson(self._last.schema)
-        for name, kind in markers.items():
-            schema.add(name, kind)
+        if marked:
+            schema.add(REMOVED, "boolean").add("_commit", "long")
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
-    def _merged(self, changes: Sequence[str]) -> DataFrame:
-        """Folders of changes as one: for each key, the rows or the removal of the last commit that has it."""
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        """For each key, the rows or the removal of the last commit that has it."""
         if not self.key:
-            return self._scan(changes)
-        marked = self._scan(changes, **{REMOVED: "boolean", "_commit": "long"})
+            return changes
         newest = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_commit")))
-        return marked.withColumn("_rank", newest).where("_rank = 1").drop("_rank")
+        return changes.withColumn("_rank", newest).where("_rank = 1").drop("_rank")
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], options: dict[str, Any]) -> str:
         folder = f"rows-{self._last.number + 1:08d}-{uuid4().hex[:8]}"
@@ -156,7 +158,8 @@ class StoredTable:
             self.compact()
         else:
             kept, newer = last.changes[: first - 1], last.changes[first - 1 :]
-            self._commit(last.schema, last.base, [*kept, self._write(self._merged(newer), (), {})], last.position)
+            merged = self._merged(self._scan(newer, marked=bool(self.key)))
+            self._commit(last.schema, last.base, [*kept, self._write(merged, (), {})], last.position)
 
     def _commit(self, schema: dict, base: str, changes: list[str], position: Any) -> None:
         commit = Commit(self._last.number + 1, schema, base, changes, position, self.key)

@@ -25,12 +25,18 @@ _READ = ("con_pk", "version_no", "modifiedts", *_STATE)
 
 
 def stream_pickup_breach_alerts(
-    spark: SparkSession, folder: str, output: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return the pickups that missed their promise, with the minutes overdue."""
     output = output or new_folder(spark, "breach-alerts")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/unmet_promises.replay", _READ, batches)
-    follow_pickup_breaches(changes, Extract.from_folder(spark, folder), output).awaitTermination()
+    workspace = f"{output}/unmet_promises.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _READ, batches, state_partitions)
+    follow_pickup_breaches(changes, Extract.open(spark, folder), output).awaitTermination()
     return pickup_alerts(spark, output)
 
 
@@ -72,8 +78,7 @@ def _promises(states: DataFrame, extract: Extract) -> DataFrame:
     """The changed pickups with an unmet promise, and marked for removal, the other changes that may be stored."""
     met = (F.least("ready_ts", "cancel_ts") <= F.col("promise_ts")).eqNullSafe(True)
     unmet = (is_pickup() & F.isnotnull("promise_ts") & ~met & ~F.col("cir_isdeleted")).eqNullSafe(True)
-    changed = with_codes(states, extract, "ofc_type").where(unmet | ~F.col("is_new"))
-    return changed.select("con_pk", *_PROMISE, (~unmet).alias(REMOVED))
+    return with_codes(states, extract, "ofc_type").select("con_pk", *_PROMISE, (~unmet).alias(REMOVED))
 
 
 def _judged(promises: DataFrame, clock: datetime) -> DataFrame:

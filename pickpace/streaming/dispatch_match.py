@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.fulfilment import is_original
-from pickpace.operators.joins import among_keys, union_all
+from pickpace.operators.joins import key_filter, splittable, union_all
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, holds_batch, replay_feed
+from pickpace.streaming.state import first_seen
 
 WITHIN_MINUTES = 60
 
 _CREATED = ("ord_pk", "createdts")
+_ORDER = (*_CREATED, "p_originalversion")
 _SENT = ("ord_pk", "con_pk", "sent_ts")
 
 
@@ -25,12 +27,13 @@ def stream_order_dispatch_match(
     *,
     within_minutes: int = WITHIN_MINUTES,
     batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay both feeds and return each order with the consignments sent within ``within_minutes`` of it."""
     output = output or new_folder(spark, "dispatch-match")
     workspace = f"{output}/order_dispatches.replay"
-    orders = replay_feed(spark, folder, "orders_all", workspace, (*_CREATED, "p_originalversion"), batches)
-    consignments = replay_feed(spark, folder, "consignments", workspace, _SENT, batches)
+    orders = replay_feed(spark, folder, "orders_all", workspace, _ORDER, batches, state_partitions)
+    consignments = replay_feed(spark, folder, "consignments", workspace, _SENT, batches, state_partitions)
     follow_order_dispatches(orders, consignments, output, within_minutes).awaitTermination()
     return order_dispatches(spark, output).read()
 
@@ -50,19 +53,20 @@ def follow_order_dispatches(
     """Keep what either stream has said about each order, and match an order again whenever more is heard of it.
 
     An outer join of the streams would report an unmatched order only after giving up on late consignments. Here an
-    order is stored as stalled at once, and corrected whenever its consignment comes.
+    order is stored as stalled at once, and corrected whenever its consignment comes. Versions repeat their order's
+    creation and their consignment's sending, so only events that were not seen before are stored or cause a match.
     """
     spark = consignments.sparkSession
     matches, heard = order_dispatches(spark, output), StoredTable(spark, f"{output}/order_dispatch_events")
 
     def apply(batch: DataFrame, position: dict) -> None:
-        with scratch_copy(spark, batch.distinct(), "dispatch-events") as news:
+        with scratch_copy(spark, batch, "dispatch-events") as news:
             if not holds_batch(heard, position):
                 heard.append(news.sortWithinPartitions("ord_pk"), position)
-            matches.upsert(_match(among_keys(heard.read(), news, "ord_pk"), within_minutes), position)
+            matches.upsert(_match(heard.read(key_filter(news, "ord_pk")), within_minutes), position)
 
     events = union_all([consignments.select(*_SENT).dropna(), orders.where(is_original()).select(*_CREATED)])
-    return follow(events, matches, apply, interval)
+    return follow(first_seen(events), matches, apply, interval)
 
 
 def _match(events: DataFrame, within_minutes: int) -> DataFrame:
@@ -72,7 +76,7 @@ def _match(events: DataFrame, within_minutes: int) -> DataFrame:
     in_time = F.col("sent_ts").between(created, created + F.make_dt_interval(mins=F.lit(within_minutes)))
     return (
         events.drop("createdts")
-        .join(orders, "ord_pk")
+        .join(splittable(orders, "ord_pk"), "ord_pk")
         .groupBy("ord_pk", "createdts")
         .agg(
             F.countDistinct(F.when(in_time, F.col("con_pk"))).alias("consignments"),

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.session import STREAMING_DEFAULTS, apply_defaults, session_like
-from pickpace.sources.extract import Extract, fingerprint, stored_bytes, table_path
-from pickpace.sources.schemas import declared_schema, source_names, with_working_names
+from pickpace.sources.extract import Extract, catalog_namespaces, table_path
+from pickpace.sources.files import Folder
+from pickpace.sources.schemas import declared_schema, with_working_names
 from pickpace.sources.stored import StoredTable
 
 REPLAY_BATCHES = 3
 
 _MOST_FILES_PER_BATCH = 10_000
-_LEAST_PARTITION_BYTES = 1024 * 1024
-_MOST_PARTITION_BYTES = 64 * 1024 * 1024
 
 
 def read_feed(
@@ -42,27 +45,33 @@ def replay_feed(
     workspace: str,
     columns: Sequence[str] = (),
     batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """A feed of an extract as a stream of about ``batches`` batches, or more if it is very large.
 
-    A feed with enough files is read where it lies. With fewer, its ``columns`` are first copied into more files under
-    ``workspace``. The stream belongs to a session of its own, so the caller's settings stay as they are.
+    A feed that starts with enough files is read where it lies. With fewer, its ``columns`` are copied into more files
+    under ``workspace``. Either way, a later call goes on with the files that the feed has gained.
+
+    The stream belongs to a session of its own, so the caller's settings stay as they are. Its state is divided into
+    ``state_partitions``, by default the session's shuffle partitions; the checkpoint keeps the number of the first run.
     """
     if batches < 1:
         raise ValueError("batches must be positive")
+    if catalog_namespaces(folder):
+        raise ValueError("only a folder can be replayed; give spark.readStream.table(...) to the job's follow function")
     rows, path = Extract.from_folder(spark, folder).table(table), table_path(folder, table)
-    session = session_like(spark, {"spark.sql.shuffle.partitions": str(_state_partitions(spark, stored_bytes(rows)))})
-    pieces = StoredTable(spark, f"{workspace}/{table}")
-    if pieces.exists or len(rows.inputFiles()) < max(batches, 2):
-        source = {"input": fingerprint(spark, folder, [table]), "columns": source_names(table, columns)}
-        if not pieces.exists:
-            rows_per_file = math.ceil(rows.count() / (2 * batches))
-            pieces.replace(rows.select(source["columns"]), source, maxRecordsPerFile=rows_per_file)
-        elif pieces.position != source:
-            raise ValueError(f"{workspace} holds the replay of another extract")
-        rows, path = pieces.read(), pieces.base_folder
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), _MOST_FILES_PER_BATCH)
-    return read_feed(session, path, table, columns, files_per_batch)
+    files, workspace = len(rows.inputFiles()), f"{workspace}/{table}"
+    notes = Folder(spark, workspace)
+    if "start.json" not in notes.names():
+        notes.create_text("start.json", json.dumps({"feed": path, "in_place": files >= max(batches, 2)}))
+    start = json.loads(notes.read_text("start.json"))
+    if start["feed"] != path:
+        raise ValueError(f"{workspace} holds the replay of another extract: {start['feed']}")
+    if not start["in_place"]:
+        path = f"{workspace}/pieces-*"
+        files = _cut_new_files(rows, declared_schema(table, columns), workspace, 2 * batches)
+    session = session_like(spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    return read_feed(session, path, table, columns, min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH))
 
 
 def holds_batch(table: StoredTable, position: dict) -> bool:
@@ -97,10 +106,24 @@ def follow(
     return writer.foreachBatch(apply_once).start()
 
 
-def _state_partitions(spark: SparkSession, feed_bytes: int) -> int:
-    """Spark never merges the partitions of a stream's state, and each writes files in every batch.
+def _cut_new_files(rows: DataFrame, schema: str, workspace: str, pieces: int) -> int:
+    """Copy the feed's files that were not copied before into about ``pieces`` files, and return their number.
 
-    The size of a replay is known, so it takes no more of the session's partitions than it can keep busy.
+    The pieces come into the stream's view by one rename, together with the list of the files that they were cut from.
     """
-    busy = min(spark.sparkContext.defaultParallelism, feed_bytes // _LEAST_PARTITION_BYTES)
-    return min(max(busy, feed_bytes // _MOST_PARTITION_BYTES, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, workspace)
+    listed = spark.read.format("binaryFile").load([unquote(file) for file in rows.inputFiles()])
+    present = dict(listed.select("path", F.xxhash64("length", "modificationTime")).collect())
+    cuts, copied = [name for name in folder.names() if name.startswith("pieces-")], {}
+    for cut in cuts:
+        copied.update(json.loads(folder.read_text(f"{cut}/_sources.json")))
+    if not copied.items() <= present.items():
+        raise ValueError(f"{workspace} holds the replay of another extract: files that it has read have changed")
+    if not (new := dict(present.items() - copied.items())):
+        return 0
+    draft, arrived = f"draft-{uuid4().hex}", spark.read.schema(schema).parquet(*new)
+    arrived.write.option("maxRecordsPerFile", math.ceil(arrived.count() / pieces)).parquet(f"{workspace}/{draft}")
+    written = len(spark.read.schema(schema).parquet(f"{workspace}/{draft}").inputFiles())
+    folder.create_text(f"{draft}/_sources.json", json.dumps(new))
+    folder.rename(draft, f"pieces-{len(cuts)}")
+    return written

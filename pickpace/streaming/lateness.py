@@ -17,11 +17,17 @@ _READ = ("modifiedts", "cir_loadedts")
 
 
 def stream_feed_lateness(
-    spark: SparkSession, folder: str, output: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return its rows, late rows and longest delay per sliding day."""
     output = output or new_folder(spark, "lateness")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/feed_lateness.replay", _READ, batches)
+    workspace = f"{output}/feed_lateness.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _READ, batches, state_partitions)
     follow_feed_lateness(changes, output).awaitTermination()
     return feed_lateness(spark, output).read()
 

@@ -19,12 +19,18 @@ _READ = ("con_pk", "version_no", "cir_isdeleted", *_STATE)
 
 
 def stream_open_consignments(
-    spark: SparkSession, folder: str, output: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return the board of those not finished, cancelled or deleted."""
     output = output or new_folder(spark, "open-board")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/open_board.replay", _READ, batches)
-    follow_open_consignments(changes, Extract.from_folder(spark, folder), output).awaitTermination()
+    workspace = f"{output}/open_board.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _READ, batches, state_partitions)
+    follow_open_consignments(changes, Extract.open(spark, folder), output).awaitTermination()
     return open_board(spark, output).read()
 
 
@@ -41,7 +47,7 @@ def follow_open_consignments(
 
     def apply(states: DataFrame, position: dict) -> None:
         listed = (is_open() & ~F.col("cir_isdeleted")).eqNullSafe(True)
-        rows = with_codes(states, extract, "status", "ofc_type").where(listed | ~F.col("is_new"))
+        rows = with_codes(states, extract, "status", "ofc_type")
         shown = ("con_pk", "con_no", "p_warehouse", "status", "ofc_type", "sent_ts", "modifiedts AS last_change")
         board.upsert(rows.withColumn(REMOVED, ~listed).selectExpr(*shown, REMOVED), position)
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pickpace.functions.times import wall_time
+from pickpace.operators.joins import key_filter
 from pickpace.operators.sessions import event_spans, number_sessions
 from pickpace.sources.stored import REMOVED, StoredTable
-from pickpace.sources.workspace import new_folder
+from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
 from pickpace.streaming.state import first_seen
 
@@ -24,10 +28,12 @@ def stream_packing_sessions(
     *,
     gap_minutes: int = GAP_MINUTES,
     batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return the runs of packing with no pause over ``gap_minutes``."""
     output = output or new_folder(spark, "packing-sessions")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/packing_sessions.replay", _EVENT, batches)
+    workspace = f"{output}/packing_sessions.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _EVENT, batches, state_partitions)
     follow_packing_sessions(changes, output, gap_minutes).awaitTermination()
     return packing_sessions(spark, output).read()
 
@@ -47,15 +53,22 @@ def follow_packing_sessions(
     table = packing_sessions(changes.sparkSession, output)
 
     def apply(events: DataFrame, position: dict) -> None:
-        spans = event_spans(events, "p_warehouse", "packed_ts", gap_minutes)
-        spans = spans.withColumnRenamed("events", "packed").withColumn("is_new", F.lit(True))
-        if table.exists:
-            spans = spans.unionByName(table.read().withColumn("is_new", F.lit(False)))
-        table.upsert(_changed_sessions(number_sessions(spans, "p_warehouse", gap_minutes)), position)
+        new = event_spans(events, "p_warehouse", "packed_ts", gap_minutes).withColumnRenamed("events", "packed")
+        with scratch_copy(table.spark, new.withColumn("is_new", F.lit(True)), "new-spans") as spans:
+            if table.exists:
+                spans = spans.unionByName(_sessions_near(table, spans, gap_minutes).withColumn("is_new", F.lit(False)))
+            table.upsert(_changed_sessions(number_sessions(spans, "p_warehouse", gap_minutes)), position)
 
     return follow(first_seen(changes.select(*_EVENT).dropna()), table, apply, interval)
 
 
+def _sessions_near(table: StoredTable, spans: DataFrame, gap_minutes: int) -> DataFrame:
+    """The stored sessions of the spans' warehouses that had not closed before the earliest span."""
+    earliest = wall_time(spans.agg(F.min("session_start")).first()[0] or datetime.max)
+    sessions = table.read(key_filter(spans, "p_warehouse"))
+    return sessions.where(F.col("session_end") >= earliest - F.make_dt_interval(mins=F.lit(gap_minutes)))
+
+
 def _changed_sessions(spans: DataFrame) -> DataFrame:
     """In each session that has a new span, the first span becomes the whole session and the others are removed."""
     session = Window.partitionBy("p_warehouse", "session_no")

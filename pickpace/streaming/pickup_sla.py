@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.fulfilment import is_decided
 from pickpace.functions.times import date_of, system_time, within_dates
-from pickpace.operators.joins import among_keys
 from pickpace.operators.scope import around_consignments
 from pickpace.reports.pickup_sla import count_promises, describe_store_days, fair_promises
 from pickpace.rules import AS_OF, REPORTS_SINCE
@@ -32,11 +32,13 @@ def stream_cc_sla(
     *,
     as_of: datetime = AS_OF,
     batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return the click-and-collect report over each consignment's highest version."""
     output = output or new_folder(spark, "pickup-sla")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/live_cc_sla.replay", _READ, batches)
-    follow_cc_sla(changes, Extract.from_folder(spark, folder), output, as_of).awaitTermination()
+    workspace = f"{output}/live_cc_sla.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _READ, batches, state_partitions)
+    follow_cc_sla(changes, Extract.open(spark, folder), output, as_of).awaitTermination()
     return live_cc_sla(spark, output).read()
 
 
@@ -46,32 +48,43 @@ def live_cc_sla(spark: SparkSession, output: str) -> StoredTable:
 
 
 def follow_cc_sla(
-    changes: DataFrame, extract: Extract, output: str, as_of: datetime = AS_OF, interval: str | None = None
+    changes: DataFrame,
+    extract: Extract,
+    output: str,
+    as_of: datetime | Callable[[], datetime] = AS_OF,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Store the promises that each consignment contributes, and recount the days that a batch can have changed.
 
     The stream's state remembers every day of sending that a consignment has had, so the day it leaves is among them.
-    Orders and lookups are read as they stand at each batch. After a restart with a later ``as_of``, the first batch
-    also recounts the days of the promises that have passed in between.
+    Promises are stored in the order of their days, and only those of the changed days are read. Orders and lookups are
+    read as they stand at each batch.
+
+    ``as_of`` is the present, or a clock that every batch asks for it. When it has moved, the batch also recounts the
+    days of the promises that have passed since, though nothing was heard of their consignments.
     """
-    spark, present = changes.sparkSession, system_time(as_of)
-    report, promises = live_cc_sla(spark, output), StoredTable(spark, f"{output}/pickup_promises", key=["con_pk"])
+    spark, report = changes.sparkSession, live_cc_sla(changes.sparkSession, output)
+    promises = StoredTable(spark, f"{output}/pickup_promises", key=["stw_date", "con_pk"])
 
-    def changed_days(states: DataFrame) -> DataFrame:
-        days = states.select(F.explode("sent_days").alias("stw_date"))
+    def changed_days(touched: DataFrame, present: datetime) -> DataFrame:
+        days = touched.select("stw_date")
         before = datetime.fromisoformat(report.position["as_of"]) if report.exists else present
         if before != present:
-            days = days.union(promises.read().where(is_decided(before) != is_decided(present)).select("stw_date"))
+            earlier, later = sorted((before, present))
+            days = days.union(promises.read().where(is_decided(later) & ~is_decided(earlier)).select("stw_date"))
         return days.distinct()
 
     def apply(batch: DataFrame, position: dict) -> None:
+        present = system_time(as_of() if callable(as_of) else as_of)
         with scratch_copy(spark, batch, "changed-consignments") as states:
             current = around_consignments(extract.reopened(), states)
+            touched = states.select(F.explode("sent_days").alias("stw_date"), "con_pk")
             if not holds_batch(promises, position):
                 made = fair_promises(states.where("NOT cir_isdeleted"), current)
-                promises.upsert(made, position, clear=states.where("NOT is_new"))
-            days = changed_days(states)
-            counts = count_promises(among_keys(promises.read(), days, "stw_date"), present)
+                promises.upsert(made.sortWithinPartitions("stw_date"), position, clear=touched)
+            days = changed_days(touched, present)
+            wanted = F.col("stw_date").isin([day for (day,) in days.collect()])
+            counts = count_promises(promises.read(lambda rows: rows.where(wanted)), present)
             report.upsert(describe_store_days(counts, current), {**position, "as_of": present.isoformat()}, clear=days)
 
     sent_days = F.collect_set(F.when(within_dates("sent_ts", REPORTS_SINCE), date_of("sent_ts")))

@@ -1,29 +1,15 @@
-"""What a stream remembers. Both kinds of state are aggregates, so copies of a row are merged before the shuffle."""
+"""What a stream remembers."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from pickpace.operators.versions import newest
 
 
 def consignment_states(changes: DataFrame, *columns: str, **totals: Column) -> DataFrame:
-    """For each consignment that a batch has rows of: ``columns`` of its highest version so far, and ``totals``.
-
-    ``is_new`` says that no earlier batch had it, in which case there is nothing of it to remove from a table.
-    """
-    return newest(_with_batch_time(changes), "con_pk", *columns, **totals, is_new=_seen_in_one_batch())
+    """For each consignment that a batch has rows of: ``columns`` of its highest version so far, and ``totals``."""
+    return newest(changes, "con_pk", *columns, **totals)
 
 
 def first_seen(events: DataFrame) -> DataFrame:
-    """The distinct rows of a stream, each in the batch that first brings it."""
-    seen = _with_batch_time(events).groupBy(*events.columns).agg(_seen_in_one_batch().alias("_is_new"))
-    return seen.where("_is_new").drop("_is_new")
-
-
-def _with_batch_time(rows: DataFrame) -> DataFrame:
-    """Within a stream ``current_timestamp`` is fixed for each batch, retries included, and so tells batches apart."""
-    return rows.withColumn("_batch_time", F.current_timestamp())
-
-
-def _seen_in_one_batch() -> Column:
-    return F.min("_batch_time") == F.max("_batch_time")
+    """The distinct rows of a stream, each in the batch that first brings it, however late that is."""
+    return events.dropDuplicates()

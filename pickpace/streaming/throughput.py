@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pickpace.functions.times import hour_start
-from pickpace.operators.joins import union_all
+from pickpace.operators.joins import join_null_safe, key_filter
 from pickpace.sources.stored import StoredTable
-from pickpace.sources.workspace import new_folder
+from pickpace.sources.workspace import new_folder, scratch_copy
 from pickpace.streaming.feed import REPLAY_BATCHES, follow, replay_feed
 from pickpace.streaming.state import first_seen
 
@@ -18,11 +18,17 @@ _READ = ("con_pk", "p_warehouse", *_EVENT_TIMES.values())
 
 
 def stream_hourly_throughput(
-    spark: SparkSession, folder: str, output: str | None = None, *, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    *,
+    batches: int = REPLAY_BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Replay the consignment feed and return the hourly counts of consignments sent, packed and cancelled."""
     output = output or new_folder(spark, "throughput")
-    changes = replay_feed(spark, folder, "consignments", f"{output}/hourly_throughput.replay", _READ, batches)
+    workspace = f"{output}/hourly_throughput.replay"
+    changes = replay_feed(spark, folder, "consignments", workspace, _READ, batches, state_partitions)
     follow_hourly_throughput(changes, output).awaitTermination()
     return hourly_throughput(spark, output).read()
 
@@ -36,14 +42,16 @@ def follow_hourly_throughput(changes: DataFrame, output: str, interval: str | No
     """Every later version of a consignment repeats its earlier events, so an event counts only when first seen."""
     table = hourly_throughput(changes.sparkSession, output)
 
+    def add_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in _EVENT_TIMES))
+
     def apply(events: DataFrame, position: dict) -> None:
         ones = (f"bigint(kind = {kind}) AS {name}" for kind, name in enumerate(_EVENT_TIMES))
-        counts = events.selectExpr(*table.key, *ones, "true AS changed")
-        # The table has a row per warehouse and hour at most, whatever the volume.
-        hours = union_all([counts, table.read()]) if table.exists else counts
-        sums = (F.sum(name).alias(name) for name in _EVENT_TIMES)
-        hours = hours.groupBy(*table.key).agg(*sums, F.some("changed").alias("changed"))
-        table.upsert(hours.where("changed").drop("changed"), position)
+        with scratch_copy(table.spark, add_up(events.selectExpr(*table.key, *ones)), "new-events") as hours:
+            if table.exists:
+                before = join_null_safe(table.read(key_filter(hours, "hour_start")), hours, table.key, "left_semi")
+                hours = add_up(hours.unionByName(before))
+            table.upsert(hours, position)
 
     events = (
         changes.select("con_pk", "p_warehouse", F.posexplode(F.array(*_EVENT_TIMES.values())).alias("kind", "time"))

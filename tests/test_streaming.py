@@ -1,9 +1,11 @@
 """The streams between batches, and across a stop at the worst moment."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pickpace import Extract
+from pickpace import Extract, StoredTable
 from pickpace.catalog import jobs
 from pickpace.streaming.breach_alerts import follow_pickup_breaches, pickup_alerts
 from pickpace.streaming.dispatch_match import follow_order_dispatches, order_dispatches
@@ -61,24 +63,31 @@ def landing(spark, tmp_path_factory):
 def test_a_stream_resumes_without_losing_or_doubling_rows(spark, messy, tmp_path, stop_at_commit, name, table, after):
     stop_at_commit(table, 2, after=after)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
-        jobs()[name](spark, messy, tmp_path, batches=4)
+        jobs()[name](spark, messy, tmp_path, batches=4, state_partitions=2)
     assert_matches_definition(jobs()[name](spark, messy, tmp_path, batches=4), name, messy)
 
 
-def test_a_feed_of_several_files_is_read_in_place_and_picks_up_new_ones(spark, tmp_path):
-    folder, output = tmp_path / "extract", tmp_path / "output"
-    for pk in range(4):
+@pytest.mark.parametrize("first_files", [1, 3])
+def test_a_feed_picks_up_new_files_and_is_copied_only_if_it_began_with_few(spark, tmp_path, first_files):
+    folder, output = tmp_path / "an extract", tmp_path / "output"
+    for pk in range(1, 5):
         write_table(folder / "consignments.parquet" / f"{pk}.parquet", "consignments", [consignment(pk)])
-        if pk >= 2:
-            assert rows_of(stream_feed_lateness(spark, folder, output), "row_count") == [(pk + 1,)] * 4
+        if pk >= first_files:
+            lateness = stream_feed_lateness(spark, folder, output, state_partitions=2)
+            assert rows_of(lateness, "row_count") == [(pk,)] * 4
+    assert rows_of(stream_feed_lateness(spark, folder, output, batches=9), "row_count") == [(4,)] * 4
     assert feed_lateness(spark, output).position == {"batch": 3}
-    assert not list(output.glob("*.replay"))
+    assert any(output.glob("*.replay/**/*.parquet")) == (first_files == 1)
+    assert len(list(output.glob("*.checkpoint/state/0/[0-9]"))) == 2
 
 
 def test_a_replay_does_not_go_on_with_another_extract(spark, extract, tmp_path):
-    replay_feed(spark, extract(), "consignments", tmp_path)
-    with pytest.raises(ValueError, match="another extract"):
-        replay_feed(spark, extract(), "consignments", tmp_path)
+    folder = extract()
+    replay_feed(spark, folder, "consignments", tmp_path)
+    write_table(Path(folder, "consignments.parquet"), "consignments", [consignment(7), consignment(8)])
+    for other in (extract(), folder):
+        with pytest.raises(ValueError, match="another extract"):
+            replay_feed(spark, other, "consignments", tmp_path)
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, extract, tmp_path):
@@ -120,6 +129,16 @@ def test_a_restart_at_a_later_present_counts_promises_that_passed_in_silence(spa
         assert rows_of(live_cc_sla(spark, tmp_path).read(), "total_con_count") == due
 
 
+def test_a_moving_clock_counts_a_silent_promise_without_a_restart(spark, extract, landing, tmp_path):
+    clock = [at("2024-03-04 12:00")]
+    follow_cc_sla(landing.stream(), Extract.from_folder(spark, extract()), tmp_path, lambda: clock[-1], SOON)
+    landing.deliver(pickup(1))
+    assert live_cc_sla(spark, tmp_path).read().isEmpty()
+    clock.append(at("2024-03-04 14:00"))
+    landing.deliver(consignment(2, sent_ts="2024-03-01"))
+    assert rows_of(live_cc_sla(spark, tmp_path).read(), "total_con_count", "sla_achieved_count") == [(1, 0)]
+
+
 def test_an_alert_is_raised_by_the_clock_then_corrected_or_withdrawn(spark, extract, landing, tmp_path):
     def alerts():
         return sorted(rows_of(pickup_alerts(spark, tmp_path), "con_pk", "outcome", "minutes_overdue"))
@@ -159,5 +178,6 @@ def test_orders_and_consignments_match_whichever_comes_first(spark, landing, tmp
     landing.deliver(consignment(1), consignment(2, ord_pk=2, sent_ts="2024-03-04 09:30:01"))
     landing.deliver(order(1), order(2), table="orders_all")
     assert matches() == [(1, at("2024-03-04 09:00"), False), (2, None, True)]
-    landing.deliver(consignment(3, ord_pk=2, sent_ts="2024-03-04 09:30"))
+    landing.deliver(consignment(3, ord_pk=2, sent_ts="2024-03-04 09:30"), consignment(1, version_no=2))
+    assert StoredTable(spark, tmp_path / "order_dispatch_events").read().count() == 5
     assert matches() == [(1, at("2024-03-04 09:00"), False), (2, at("2024-03-04 09:30"), False)]

@@ -14,7 +14,7 @@ from pickpace.session import run_together
 from pickpace.sources.extract import Extract, check_schemas, fingerprint
 from pickpace.sources.schemas import COLUMNS, MONEY, ORDER_FEEDS
 from pickpace.sources.stored import StoredTable
-from pickpace.sources.workspace import new_folder
+from pickpace.sources.workspace import new_folder, scratch_copy
 
 ACCEPTED = "accepted"
 
@@ -26,19 +26,24 @@ _AFTER_SENDING = ("p_pickconfirmdate", "p_packeddate", "p_readyforpickupdate", "
 def load_order_feeds(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Check and store the four order feeds of an extract, and count the stored rows of each by outcome.
 
-    Each feed gets one table, divided by outcome: the files of ``outcome=accepted`` hold the valid rows unchanged, and
-    the other folders are its quarantine. Both parts are committed together. An extract holds the feeds' whole history,
-    so a new one replaces what was loaded before, and one that is already loaded is left alone.
+    ``<output>/<feed>`` gets the valid rows unchanged, and ``<output>/<feed>_quarantine`` the others with their outcome.
+    An extract holds the feeds' whole history, so a new one replaces what was loaded before. A table that already holds
+    this extract is left alone, which also lets a run that stopped between the two go on.
     """
     check_schemas(spark, folder, ORDER_FEEDS)
     output = output or new_folder(spark, "feeds")
-    extract = Extract.from_folder(spark, folder)
+    extract = Extract.open(spark, folder)
 
     def load(feed: str) -> DataFrame:
-        table, source = StoredTable(spark, f"{output}/{feed}"), fingerprint(spark, folder, [feed])
-        if table.position != source:
-            table.replace(with_outcome(extract.table(feed), feed), source, partition_by=["outcome"])
-        return table.read().select(F.lit(feed).alias("table_name"), "outcome")
+        source = fingerprint(spark, folder, [feed])
+        accepted, quarantine = (StoredTable(spark, f"{output}/{name}") for name in (feed, f"{feed}_quarantine"))
+        if (accepted.position, quarantine.position) != (source, source):
+            with scratch_copy(spark, _judged(extract.table(feed), feed), "judged-rows") as rows:
+                for table, part in ((quarantine, _quarantined), (accepted, _accepted)):
+                    if table.position != source:
+                        table.replace(part(rows), source)
+        outcomes = accepted.read().select(F.lit(ACCEPTED).alias("outcome")).union(quarantine.read().select("outcome"))
+        return outcomes.withColumn("table_name", F.lit(feed))
 
     outcomes = union_all(run_together(spark, load, ORDER_FEEDS))
     return outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
@@ -46,24 +51,29 @@ def load_order_feeds(spark: SparkSession, folder: str, output: str | None = None
 
 def accepted_rows(spark: SparkSession, output: str, feed: str) -> DataFrame:
     """The valid rows of a loaded feed, with the source's columns."""
-    return StoredTable(spark, f"{output}/{feed}").read().where(F.col("outcome") == ACCEPTED).drop("outcome")
+    return StoredTable(spark, f"{output}/{feed}").read()
 
 
 def quarantined_rows(spark: SparkSession, output: str, feed: str) -> DataFrame:
     """The other rows of a loaded feed, each with its ``outcome``."""
-    return StoredTable(spark, f"{output}/{feed}").read().where(F.col("outcome") != ACCEPTED)
+    return StoredTable(spark, f"{output}/{feed}_quarantine").read()
 
 
-def with_outcome(rows: DataFrame, feed: str) -> DataFrame:
-    """Every row with its ``outcome``: ``repeat`` for each copy beyond one, else the first rule it breaks.
+def _judged(rows: DataFrame, feed: str) -> DataFrame:
+    """Each distinct row with its ``weight`` and the first rule that it breaks.
 
     Copies are counted and made again, not numbered in a window, which would send all copies of a row to one task.
     """
-    copies = collapse(rows, *rows.columns).withColumn("verdict", _broken_rule(feed).otherwise(ACCEPTED))
-    # Every weight is positive. Asking for it makes both branches the same up to the shuffle, which then runs once.
-    first = copies.where("weight > 0").withColumnRenamed("verdict", "outcome").drop("weight")
-    repeats = copies.where("weight > 1").selectExpr(*rows.columns, "'repeat' AS outcome", "weight - 1 AS weight")
-    return first.unionByName(expand(repeats))
+    return collapse(rows, *rows.columns).withColumn("outcome", _broken_rule(feed).otherwise(ACCEPTED))
+
+
+def _accepted(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("outcome") == ACCEPTED).drop("outcome", "weight")
+
+
+def _quarantined(judged: DataFrame) -> DataFrame:
+    repeats = judged.where("weight > 1").withColumns({"outcome": F.lit("repeat"), "weight": F.col("weight") - 1})
+    return judged.where(F.col("outcome") != ACCEPTED).drop("weight").unionByName(expand(repeats))
 
 
 def _broken_rule(feed: str) -> Column:

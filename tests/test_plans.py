@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from pickpace import Extract, StoredTable
+from pickpace.catalog import jobs
 from pickpace.plans.backfill import psr_period_backfill
 from pickpace.plans.facts import consignment_fact_table
 from pickpace.plans.history import consignment_status_history
@@ -40,11 +41,26 @@ def test_publishing_resumes_after_a_stop_and_stores_every_report_once(spark, mes
     assert_same_rows(rows_of(publish_all_reports(spark, messy, tmp_path)), summary)
     assert len(commits(tmp_path)) == 13
 
+    feeds = ("order_line_results", "daily_picking_results", "consignment_holiday_counts")
+    for name in ("store_week_scorecard", "psr_by_delivery_mode", "picking_onepass", "fulfilment_sla"):
+        built_on_stored = jobs()[name](spark, messy)
+        assert any(str(tmp_path) in file for file in built_on_stored.inputFiles())
+        assert_matches_definition(built_on_stored, name, messy)
+    jobs()["psr"](spark, messy, since=date(2024, 4, 1))
+    jobs()["fulfilment_sla"](spark, messy, as_of=at("2024-01-01"))
+    assert all(str(tmp_path / feed) in file for feed in feeds for file in spark.table(feed).inputFiles())
+
     ages = rows_of(spark.table("open_orders"), "order_age")
     publish_all_reports(spark, messy, tmp_path, as_of=at("2024-05-15"))
     assert_same_rows(rows_of(spark.table("open_orders"), "order_age"), [(age + 2,) for (age,) in ages])
 
 
+def test_a_report_for_other_dates_leaves_the_published_feed_alone(spark, messy):
+    jobs()["order_line_results"](spark, messy)
+    jobs()["psr"](spark, messy, since=date(2024, 4, 1))
+    assert_matches_definition(spark.table("order_line_results"), "order_line_results", messy)
+
+
 @pytest.mark.parametrize("job", [publish_all_reports, load_order_feeds])
 def test_nothing_is_written_if_an_input_lacks_a_column(spark, extract, tmp_path, job):
     folder = extract()
@@ -55,15 +71,21 @@ def test_nothing_is_written_if_an_input_lacks_a_column(spark, extract, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
-def test_loading_keeps_every_row_unchanged_and_adds_none_the_second_time(spark, messy, extract, tmp_path):
+def test_loading_keeps_every_row_unchanged_and_adds_none_the_second_time(
+    spark, messy, extract, tmp_path, stop_at_commit
+):
+    stop_at_commit("consignments", 1)
+    with pytest.raises(InterruptedError):
+        load_order_feeds(spark, messy, tmp_path)
     counts = rows_of(load_order_feeds(spark, messy, tmp_path))
     for feed in ORDER_FEEDS:
         accepted = rows_of(accepted_rows(spark, tmp_path, feed))
         quarantined = rows_of(quarantined_rows(spark, tmp_path, feed), *COLUMNS[feed])
+        assert_same_rows(rows_of(spark.read.parquet(StoredTable(spark, tmp_path / feed).base_folder)), accepted)
         assert len(set(accepted)) == len(accepted)
         assert_same_rows(accepted + quarantined, rows_of(spark.read.parquet(f"{messy}/{feed}.parquet")))
     assert_same_rows(rows_of(load_order_feeds(spark, messy, tmp_path)), counts)
-    assert len(commits(tmp_path)) == len(ORDER_FEEDS)
+    assert len(commits(tmp_path)) == 2 * len(ORDER_FEEDS)
 
     replaced = load_order_feeds(spark, extract(), tmp_path)
     assert_same_rows(rows_of(replaced), [(feed, "accepted", 1) for feed in ORDER_FEEDS])

@@ -1,38 +1,72 @@
-"""What repeated rows and old versions add to the published pick-success figures."""
+"""What repeated rows, old versions and shared warehouses add to the published pick-success figures."""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import or_zero
-from pickpace.operators.joins import union_all
+from pickpace.functions.fulfilment import is_cleared, is_original
+from pickpace.functions.money import net_of_tax, unit_discount, unit_price
+from pickpace.operators.joins import collapse, splittable, union_all
+from pickpace.operators.lookups import STORE_PATH_TABLES, store_paths, with_codes, with_week
 from pickpace.operators.versions import latest_live
-from pickpace.reports.pick_success import build_psr
+from pickpace.reports.pick_success import build_psr, started_consignments, with_credit
 from pickpace.sources.extract import Extract
-from pickpace.sources.schemas import COLUMNS, VERSIONED_TABLES
+from pickpace.sources.schemas import COLUMNS, ORDER_FEEDS, VERSIONED_TABLES
+from pickpace.sources.views import stored_views
 
 _MEASURES = {"units_assigned": "units_assigned", "units_completed": "units_completed", "net_sales": "wk_net_sales"}
+_LINE, _ORDER = ("p_totalprice", "units_ordered"), ("p_totaldiscounts", "p_subtotal")
 
 
 def psr_inflation(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each week's published units and net sales beside what they would be if every record counted once."""
-    return build_psr_inflation(Extract.from_folder(spark, folder))
+    """Set each week's published units and net sales beside what they would be if every entry counted once."""
+    return build_psr_inflation(Extract.open(spark, folder), stored_views(spark, folder, "psr").get("psr"))
+
 
+def build_psr_inflation(extract: Extract, psr: DataFrame | None = None) -> DataFrame:
+    """One row per week of packing and delivery type. ``psr`` is the published report, built here if not given.
 
-def build_psr_inflation(extract: Extract) -> DataFrame:
-    """One row per week of packing and delivery type. ``overstated_sales`` is published less clean net sales."""
-    sides = {"published": build_psr(extract), "clean": build_psr(one_row_per_record(extract))}
-    keys = ["fy_pw", "ofc_type"]
+    ``overstated_sales`` is published less clean net sales. ``store_path_sales`` is the part of it that would remain
+    with clean feeds, because a warehouse has several stores or is linked to one twice.
+    """
+    sides = {"published": build_psr(extract) if psr is None else psr, "clean": _counted_once(extract)}
     figures = union_all(
-        report.selectExpr(*keys, *(f"{source} AS {side}_{name}" for name, source in _MEASURES.items()))
+        report.withColumnsRenamed({source: f"{side}_{name}" for name, source in _MEASURES.items()})
         for side, report in sides.items()
     )
-    sums = (or_zero(F.sum(f"{side}_{name}")).alias(f"{side}_{name}") for name in _MEASURES for side in sides)
-    weeks = figures.groupBy(*keys).agg(*sums)
+    totals = [*(f"{side}_{name}" for name in _MEASURES for side in sides), "store_path_sales"]
+    weeks = figures.groupBy("fy_pw", "ofc_type").agg(*(or_zero(F.sum(name)).alias(name) for name in totals))
     return weeks.withColumn("overstated_sales", F.col("published_net_sales") - F.col("clean_net_sales"))
 
 
 def one_row_per_record(extract: Extract) -> Extract:
     """The extract with only each record's latest live row and one row per product. Any report can be built on it."""
-    tables = {name: latest_live(extract.table(name), *COLUMNS[name]) for name in VERSIONED_TABLES}
+
+    def opened(name: str) -> DataFrame:
+        return extract.table(name) if name in ORDER_FEEDS else extract.lookup(name)
+
+    tables = {name: latest_live(opened(name), *COLUMNS[name]) for name in VERSIONED_TABLES}
     products = extract.table("products").groupBy("pk").agg(F.min(F.struct("p_code", "p_catalogversion")).alias("one"))
     return extract.replace(**tables, products=products.select("pk", "one.*"))
+
+
+def _counted_once(extract: Extract) -> DataFrame:
+    """The entries that the report covers, each once, with the sales that its further store paths would add."""
+    clean = one_row_per_record(extract)
+    lines = clean.lines.select("oren_pk", "ord_pk", *_LINE)
+    orders = clean.orders.where(is_cleared() & is_original()).select("ord_pk", *_ORDER)
+    net_price = net_of_tax(unit_price(*_LINE) - unit_discount(*_LINE, *_ORDER))
+    work = (
+        clean.entries.select("con_pk", "oren_pk", "units_assigned", "units_completed")
+        .join(splittable(lines, "oren_pk"), "oren_pk")
+        .join(splittable(orders, "ord_pk"), "ord_pk")
+        .withColumn("wk_net_sales", or_zero("units_completed") * net_price)
+        .join(started_consignments(clean), ["con_pk", "ord_pk"])
+    )
+    work = with_week(with_codes(work, extract, "ofc_type", "reject_reason"), extract, "packed_ts")
+    numbered = store_paths(clean, "store_no").where("store_no IS NOT NULL")
+    paths = collapse(numbered, "p_warehouse").withColumnRenamed("weight", "paths")
+    work = with_credit(work).join(extract.broadcast_if_small(paths, *STORE_PATH_TABLES), "p_warehouse")
+    return work.selectExpr("fy_pw", "ofc_type", *_MEASURES.values(), "wk_net_sales * (paths - 1) AS store_path_sales")

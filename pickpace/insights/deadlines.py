@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import ratio
-from pickpace.functions.fulfilment import is_decided, is_open, is_pickup, is_ready_in_time
+from pickpace.functions.fulfilment import is_cleared, is_decided, is_open, is_original, is_pickup, is_ready_in_time
 from pickpace.functions.times import MINUTES_PER_DAY, due_time, minutes_between, store_local, wall_time, within_dates
+from pickpace.operators.joins import splittable
 from pickpace.operators.lookups import with_codes, with_location, with_stores
 from pickpace.operators.records import dispatched
-from pickpace.rules import AS_OF, MIN_PROMISE_MINUTES, REPORTS_SINCE
+from pickpace.operators.versions import latest_live
+from pickpace.rules import AS_OF, CANCELLED, MIN_PROMISE_MINUTES, REPORTS_SINCE
 from pickpace.sources.extract import Extract
 
 # The minutes at which the bands of promise lengths begin.
@@ -21,20 +23,21 @@ _PROMISE_BANDS = (0, MIN_PROMISE_MINUTES, 240, 720, MINUTES_PER_DAY)
 
 def due_work_list(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Each store's unpacked consignments with the minutes left until they are due, so that it can pick in order."""
-    return build_due_work_list(Extract.from_folder(spark, folder), as_of)
+    return build_due_work_list(Extract.open(spark, folder), as_of)
 
 
 def pickup_promise_windows(
     spark: SparkSession, folder: str, *, as_of: datetime = AS_OF, since: date = REPORTS_SINCE
 ) -> DataFrame:
     """How often each warehouse keeps short and long pickup promises, including those too short for the report."""
-    return build_pickup_promise_windows(Extract.from_folder(spark, folder), as_of, since)
+    return build_pickup_promise_windows(Extract.open(spark, folder), as_of, since)
 
 
 def build_due_work_list(extract: Extract, as_of: datetime = AS_OF) -> DataFrame:
     """One row per open consignment and numbered store. Overdue work has negative minutes; without a zone, null."""
-    work = dispatched(extract, "con_no", "p_status", "p_ofcorderdeliverytype", "packed_ts", "cancel_ts")
-    work = with_codes(work, extract, "status", "ofc_type").where(is_open() & F.isnull("packed_ts"))
+    work = _of_real_orders(extract, "con_no", "p_status", "p_ofcorderdeliverytype", "packed_ts", "cancel_ts")
+    work = with_codes(work, extract, "status", "ofc_type")
+    work = work.where(is_open() & (F.col("status") != CANCELLED) & F.isnull("packed_ts"))
     return (
         with_location(with_stores(work, extract).where("store_no IS NOT NULL"), extract, "zone")
         .withColumn("sent_local", store_local("sent_ts", "zone"))
@@ -46,14 +49,22 @@ def build_due_work_list(extract: Extract, as_of: datetime = AS_OF) -> DataFrame:
 
 def build_pickup_promise_windows(extract: Extract, as_of: datetime = AS_OF, since: date = REPORTS_SINCE) -> DataFrame:
     """Uncancelled pickups that are ready or overdue. A promise that lay before the sending is in the first band."""
-    pickups = dispatched(extract, "p_ofcorderdeliverytype", "promise_ts", "ready_ts", "cancel_ts")
+    pickups = _of_real_orders(extract, "p_status", "p_ofcorderdeliverytype", "promise_ts", "ready_ts", "cancel_ts")
     pickups = pickups.where("cancel_ts IS NULL AND promise_ts IS NOT NULL")
     band = F.greatest(F.lit(0), *(F.when(F.col("minutes") >= start, start) for start in _PROMISE_BANDS))
     return (
-        with_codes(pickups, extract, "ofc_type")
+        with_codes(pickups, extract, "status", "ofc_type")
+        .where(~F.col("status").eqNullSafe(CANCELLED))
         .where(is_pickup() & within_dates("sent_ts", since) & is_decided(as_of))
         .withColumn("minutes", minutes_between("sent_ts", "promise_ts"))
         .groupBy("p_warehouse", band.alias("from_minutes"))
         .agg(F.count("*").alias("promises"), F.count_if(is_ready_in_time()).alias("kept"))
         .withColumn("kept_rate", ratio("kept", "promises"))
     )
+
+
+def _of_real_orders(extract: Extract, *columns: str) -> DataFrame:
+    """The dispatched consignments whose order, as in the reports, is cleared of fraud and is no archived copy."""
+    orders = latest_live(extract.orders, "ord_pk", "p_fraudulent", "p_originalversion")
+    orders = orders.where(is_cleared() & is_original())
+    return dispatched(extract, "ord_pk", *columns).join(splittable(orders, "ord_pk"), "ord_pk", "left_semi")

@@ -1,5 +1,5 @@
--- Open, unpacked consignments at each numbered store, with their due time on its clock.
--- uses: latest_consignments, latest_codes, finished_statuses, live_store_paths
+-- Open, unpacked consignments of cleared, original orders at each numbered store, with their due time on its clock.
+-- uses: latest_consignments, latest_orders, latest_codes, finished_statuses, live_store_paths
 WITH work AS (
     SELECT DISTINCT store_no, c.pk AS con_pk, p_code AS con_no, stage.code AS status, kind.code AS ofc_type,
         zone.name AS zone_name, sent_ts,
@@ -10,7 +10,8 @@ WITH work AS (
     LEFT JOIN latest_codes AS kind ON kind.pk = p_ofcorderdeliverytype
     LEFT JOIN pg_timezone_names() AS zone ON zone.name = location_timezone
     WHERE store_no IS NOT NULL AND sent_ts IS NOT NULL AND packed_ts IS NULL AND cancel_ts IS NULL
-        AND stage.code NOT IN (FROM finished_statuses)
+        AND stage.code NOT IN (FROM finished_statuses) AND stage.code != 'CANCELLED'
+        AND p_order IN (SELECT pk FROM latest_orders WHERE p_originalversion IS NULL AND p_fraudulent != 1)
 )
 SELECT store_no, con_pk, con_no, status, ofc_type,
     -- DuckDB takes the later instant of a repeated hour; the one before it is used if it reads the same.

@@ -19,15 +19,19 @@ def test_inflation_compares_the_report_with_that_of_a_cleaned_extract(spark, mes
         by_key = {next(iter(row.values())): row for row in sorted(live, key=lambda row: row.get("version_no", 1))}
         cleaned[table] = list(by_key.values())
     totals = """SELECT fy_pw, ofc_type, coalesce(sum(COLUMNS('units_.*|wk_net_sales')), 0) FROM {} GROUP BY ALL"""
-    published, clean = (
+    numbered = {store["pk"] for store in cleaned["pointofservice"] if store.get("p_storenumber") is not None}
+    one_link = {link["targetpk"]: link for link in cleaned["pos2warehouserel"] if link["sourcepk"] in numbered}
+    counted_once = {**cleaned, "pos2warehouserel": list(one_link.values())}
+    published, all_paths, clean = (
         {row[:2]: row[2:] for row in defined_rows(folder, "psr", totals)}
-        for folder in (messy, write_extract(tmp_path, **cleaned))
+        for folder in (messy, write_extract(tmp_path / "a", **cleaned), write_extract(tmp_path / "b", **counted_once))
     )
-    expected = []
+    expected, nothing = [], (0, 0, 0.0)
     for key in published | clean:
-        assigned, completed, sales = zip(published.get(key, (0, 0, 0.0)), clean.get(key, (0, 0, 0.0)))
-        expected.append((*key, *assigned, *completed, *sales, sales[0] - sales[1]))
-    assert published != clean
+        assigned, completed, sales = zip(published.get(key, nothing), clean.get(key, nothing))
+        from_paths = all_paths.get(key, nothing)[2] - sales[1]
+        expected.append((*key, *assigned, *completed, *sales, from_paths, sales[0] - sales[1]))
+    assert published != all_paths != clean
     assert_same_rows(rows_of(psr_inflation(spark, messy)), expected)
 
 

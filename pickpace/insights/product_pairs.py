@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pickpace.operators.joins import splittable, union_all
 from pickpace.operators.records import product_picks
 from pickpace.sources.extract import Extract
 from pickpace.sources.workspace import materialize
@@ -18,7 +21,7 @@ _PRODUCTS_PER_TASK = 256
 
 def split_product_pairs(spark: SparkSession, folder: str, *, top: int = 100) -> DataFrame:
     """The product pairs that most often leave from different warehouses for the same order."""
-    return build_split_product_pairs(Extract.from_folder(spark, folder), top)
+    return build_split_product_pairs(Extract.open(spark, folder), top)
 
 
 def build_split_product_pairs(extract: Extract, top: int = 100) -> DataFrame:
@@ -37,43 +40,43 @@ def top_split_pairs(
 ) -> DataFrame:
     """The exact ``top`` pairs, from one row per ``ord_pk`` and ``p_product`` with its ``warehouses``.
 
-    Forming all pairs of an order would be quadratic in its size, but a pair can't be split more often than either of
-    its products is ordered. So the best sellers are counted first. If their last listed pair was split t times, no
-    product in fewer than t orders can be in the result, and one more count among the others settles it.
+    Forming all pairs of an order would be quadratic in its size. But a product can be split from another only in an
+    order that also has a warehouse which does not send it, so the number of those orders bounds all its pairs. Products
+    are admitted in descending order of that bound, and each pass counts only the pairs of the newly admitted ones. Once
+    the last listed pair was split t times, no product with a bound below t can be in the result.
     """
-    baskets = materialize(baskets, "baskets")
-    demand = materialize(baskets.groupBy("p_product").count(), "demand")
-    large_orders = baskets.groupBy("ord_pk").agg(F.ceil(F.count("*") / products_per_task).alias("parts"))
-    baskets = baskets.join(materialize(large_orders.where("parts > 1"), "large-orders"), "ord_pk", "left")
-    baskets = baskets.fillna(1, ["parts"])
+    orders = baskets.select("ord_pk", F.explode("warehouses").alias("warehouse")).groupBy("ord_pk").agg(
+        F.size(F.collect_set("warehouse")).alias("senders"), F.ceil(F.count("*") / products_per_task).alias("parts")
+    )
+    baskets = materialize(baskets.join(splittable(orders, "ord_pk"), "ord_pk"), "baskets")
+    bounds = materialize(baskets.where("size(warehouses) < senders").groupBy("p_product").count(), "bounds")
 
     best_first = (F.desc("orders_split"), F.desc("orders_together"), "product_a", "product_b")
-    least_orders = demand.orderBy(F.desc("count")).limit(first_candidates).agg(F.min("count")).first()[0] or 1
-    settled = False
-    while True:
-        candidates = baskets.join(demand.where(F.col("count") >= least_orders), "p_product", "left_semi")
-        leaders = _count_pairs(candidates).where("orders_split > 0").orderBy(*best_first).limit(top)
-        if settled or least_orders == 1:
-            return leaders.withColumn("pair_rank", F.row_number().over(Window.orderBy(*best_first)))
-        found, last_count = leaders.agg(F.count("*"), F.min("orders_split")).first()
-        settled = found == top
-        least_orders = last_count if settled else max(least_orders // 4, 1)
-
-
-def _count_pairs(baskets: DataFrame) -> DataFrame:
-    """Count the pairs among the given products. Each product meets each of its order's ``parts`` separately."""
-    first = baskets.selectExpr(
-        "ord_pk", "explode(sequence(0, parts - 1)) AS part", "p_product AS product_a", "warehouses AS from_a"
+    least = bounds.orderBy(F.desc("count")).limit(first_candidates).agg(F.min("count")).first()[0] or 1
+    leaders, least_before = [], math.inf
+    while least < least_before:
+        admitted = bounds.where(F.col("count") >= least).withColumn("is_new", F.col("count") < least_before)
+        pairs = _count_new_pairs(baskets.join(admitted, "p_product")).where("orders_split > 0")
+        leaders = [materialize(union_all([*leaders, pairs]).orderBy(*best_first).limit(top), "pairs")]
+        found, last_count = leaders[0].agg(F.count("*"), F.min("orders_split")).first()
+        least_before, least = least, last_count if found == top else max(least // 4, 1)
+    return leaders[0].withColumn("pair_rank", F.row_number().over(Window.orderBy(*best_first)))
+
+
+def _count_new_pairs(baskets: DataFrame) -> DataFrame:
+    """Count the pairs with a product that ``is_new``. That product meets each of its order's ``parts`` separately."""
+    first = baskets.where("is_new").selectExpr(
+        "ord_pk", "explode(sequence(0, parts - 1)) AS part", "p_product", "warehouses"
     )
     second = baskets.selectExpr(
-        "ord_pk", "pmod(xxhash64(p_product), parts) AS part", "p_product AS product_b", "warehouses AS from_b"
+        "ord_pk", "pmod(xxhash64(p_product), parts) AS part", "p_product AS partner", "warehouses AS theirs", "is_new"
     )
     return (
         first.join(second, ["ord_pk", "part"])
-        .where("product_a < product_b")
-        .groupBy("product_a", "product_b")
+        .where("p_product < partner OR NOT is_new")
+        .groupBy(F.expr("least(p_product, partner) AS product_a"), F.expr("greatest(p_product, partner) AS product_b"))
         .agg(
             F.count("*").alias("orders_together"),
-            F.count_if(~F.arrays_overlap("from_a", "from_b")).alias("orders_split"),
+            F.count_if(~F.arrays_overlap("warehouses", "theirs")).alias("orders_split"),
         )
     )

@@ -16,10 +16,18 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``size`` rows, numbered from 1 in column ``rank``.
 
-    Spark applies a limit of up to 1000 in every partition before the shuffle, so a hot group arrives already cut down.
+    A hot group reaches its task already cut down. Spark applies a small limit in every partition before the shuffle;
+    a larger one is first applied to parts of the group.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= size)
+
+    def first(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        return numbered.where(F.col(rank) <= size)
+
+    settings = rows.sparkSession.conf
+    if size > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first(rows, *group, F.pmod(F.xxhash64(*rows.columns), int(settings.get("spark.sql.shuffle.partitions"))))
+    return first(rows, *group)
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], member: str, size: int, seed: int = 0) -> DataFrame:

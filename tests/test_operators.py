@@ -152,3 +152,10 @@ def test_a_stratified_sample_is_even_and_ignores_order_and_repeats(spark):
     assert Counter(Counter(row[0] for row in sample).values()) == {5: 400, 3: 1}
     assert sum(row[3] for row in sample) == 4003
     assert all(160 <= times <= 240 for times in Counter(row[1] for row in sample).values())
+
+
+def test_a_large_sample_is_cut_down_in_parts_to_the_same_members(spark):
+    rows = spark.range(30_000).selectExpr("0 AS stratum", "id AS member")
+    samples = (stratified_sample(rows, ["stratum"], "member", size) for size in (999, 1001))
+    small, large = (set(rows_of(sample, "member")) for sample in samples)
+    assert small < large and len(large) == 1001

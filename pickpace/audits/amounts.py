@@ -12,12 +12,12 @@ from pickpace.sources.extract import Extract
 
 def order_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Find orders whose subtotal disagrees with their lines; discounts and net sales are shared out by it."""
-    return build_order_total_reconciliation(Extract.from_folder(spark, folder))
+    return build_order_total_reconciliation(Extract.open(spark, folder))
 
 
 def line_allocation_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Find order lines whose units are unassigned, assigned twice or over-picked across their consignments."""
-    return build_line_allocation_reconciliation(Extract.from_folder(spark, folder))
+    return build_line_allocation_reconciliation(Extract.open(spark, folder))
 
 
 def build_order_total_reconciliation(extract: Extract) -> DataFrame:

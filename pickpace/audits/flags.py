@@ -11,7 +11,7 @@ from pickpace.sources.schemas import VERSIONED_TABLES
 
 def version_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Find records whose flags would make the reports drop them, double them or show an old state."""
-    return build_version_flag_audit(Extract.from_folder(spark, folder))
+    return build_version_flag_audit(Extract.open(spark, folder))
 
 
 def build_version_flag_audit(extract: Extract) -> DataFrame:

@@ -41,17 +41,17 @@ _LOOKUPS = {
 
 def store_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve warehouses to stores, to show how many consignments land at no store, at one or at several."""
-    return build_store_bridge(Extract.from_folder(spark, folder))
+    return build_store_bridge(Extract.open(spark, folder))
 
 
 def lookup_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much each lookup inflates the reports when its old versions are not filtered out."""
-    return build_lookup_fanout_audit(Extract.from_folder(spark, folder))
+    return build_lookup_fanout_audit(Extract.open(spark, folder))
 
 
 def orphan_reference_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Check the links that the reports follow, telling apart null links, missing rows and rows no longer live."""
-    return build_orphan_reference_audit(Extract.from_folder(spark, folder))
+    return build_orphan_reference_audit(Extract.open(spark, folder))
 
 
 def build_store_bridge(extract: Extract) -> DataFrame:

@@ -36,26 +36,26 @@ _DAY = timedelta(days=1)
 
 def open_order_ageing(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """Ageing table of unfinished consignments per state and delivery type, free of the list's repeated rows."""
-    return build_open_order_ageing(weighted_open_orders(Extract.from_folder(spark, folder), as_of))
+    return build_open_order_ageing(weighted_open_orders(Extract.open(spark, folder), as_of))
 
 
 def daily_backlog(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Arrivals, completions and end-of-day backlog for every warehouse and every full day up to ``as_of``."""
-    return build_daily_backlog(Extract.from_folder(spark, folder), since, system_time(as_of).date() - _DAY)
+    return build_daily_backlog(Extract.open(spark, folder), since, system_time(as_of).date() - _DAY)
 
 
 def open_consignments_point_in_time(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Rebuild from version history what was open as each week began; the open list shows the present only."""
-    return build_open_consignments_point_in_time(Extract.from_folder(spark, folder), since, system_time(as_of).date())
+    return build_open_consignments_point_in_time(Extract.open(spark, folder), since, system_time(as_of).date())
 
 
 def queue_depth_at_dispatch(spark: SparkSession, folder: str) -> DataFrame:
     """For each consignment, how much unfinished work stood ahead of it at its warehouse when it was sent."""
-    return build_queue_depth_at_dispatch(Extract.from_folder(spark, folder))
+    return build_queue_depth_at_dispatch(Extract.open(spark, folder))
 
 
 def build_open_order_ageing(open_list: DataFrame) -> DataFrame:

@@ -21,12 +21,12 @@ DUE_HOURS = (15, 17, 19)
 
 def carrier_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Volume, delivery cost and missed due times per carrier and fiscal week."""
-    return build_carrier_performance(due_time_outcomes(Extract.from_folder(spark, folder)))
+    return build_carrier_performance(due_time_outcomes(Extract.open(spark, folder)))
 
 
 def delivery_lane_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Volume and one- and two-day packing success for each lane from the store's state to the customer's."""
-    return build_delivery_lane_matrix(Extract.from_folder(spark, folder))
+    return build_delivery_lane_matrix(Extract.open(spark, folder))
 
 
 def cutoff_sensitivity(
@@ -37,7 +37,7 @@ def cutoff_sensitivity(
     due_hours: Sequence[int] = DUE_HOURS,
 ) -> DataFrame:
     """How many consignments each state would have packed late under other cut-off and due hours."""
-    return build_cutoff_sensitivity(due_time_outcomes(Extract.from_folder(spark, folder)), cutoff_hours, due_hours)
+    return build_cutoff_sensitivity(due_time_outcomes(Extract.open(spark, folder)), cutoff_hours, due_hours)
 
 
 def build_carrier_performance(outcomes: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ from pickpace.sources.workspace import materialize
 
 def reallocation_chains(spark: SparkSession, folder: str) -> DataFrame:
     """Trace each replacement consignment back to the first attempt: how often work was passed on, and for how long."""
-    return build_reallocation_chains(Extract.from_folder(spark, folder))
+    return build_reallocation_chains(Extract.open(spark, folder))
 
 
 def fraud_linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Group accounts connected through shared delivery addresses, to find orders that are close to known fraud."""
-    return build_fraud_linked_accounts(Extract.from_folder(spark, folder))
+    return build_fraud_linked_accounts(Extract.open(spark, folder))
 
 
 def build_reallocation_chains(extract: Extract) -> DataFrame:

@@ -19,17 +19,17 @@ from pickpace.sources.extract import Extract
 
 def split_shipment_cost(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE) -> DataFrame:
     """Orders by delivery mode and number of parcels, with the delivery cost beyond the dearest parcel."""
-    return build_split_shipment_cost(Extract.from_folder(spark, folder), since)
+    return build_split_shipment_cost(Extract.open(spark, folder), since)
 
 
 def order_on_time_in_full(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE) -> DataFrame:
     """Whole orders fulfilled on time and in full, per week of ordering and delivery mode."""
-    return build_order_on_time_in_full(Extract.from_folder(spark, folder), since)
+    return build_order_on_time_in_full(Extract.open(spark, folder), since)
 
 
 def cancelled_value_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Cancelled consignments per week and reason, with the value passed to another warehouse and the value lost."""
-    return build_cancelled_value_by_reason(Extract.from_folder(spark, folder))
+    return build_cancelled_value_by_reason(Extract.open(spark, folder))
 
 
 def build_split_shipment_cost(extract: Extract, since: date = REPORTS_SINCE) -> DataFrame:

@@ -17,14 +17,14 @@ _SKETCH_ERROR_FACTOR = 3.5
 
 def product_short_picks(spark: SparkSession, folder: str, *, top: int = 10) -> DataFrame:
     """The products that each warehouse most often fails to find, as a work list for stock counts."""
-    return build_product_short_picks(Extract.from_folder(spark, folder), top)
+    return build_product_short_picks(Extract.open(spark, folder), top)
 
 
 def approx_frequent_products(
     spark: SparkSession, folder: str, *, support: float = 0.02, error: float = 0.005
 ) -> DataFrame:
     """Each warehouse's fast movers: the products on at least ``support`` of its picks, within ``error``."""
-    return build_approx_frequent_products(Extract.from_folder(spark, folder), support, error)
+    return build_approx_frequent_products(Extract.open(spark, folder), support, error)
 
 
 def build_product_short_picks(extract: Extract, top: int = 10) -> DataFrame:

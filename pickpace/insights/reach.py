@@ -23,7 +23,7 @@ def approx_distinct_orders(
 ) -> DataFrame:
     """Store weekly sketches, and estimate from them the distinct orders and customers per week, period and year."""
     table = StoredTable(spark, f"{output or new_folder(spark, 'reach')}/weekly_sketches")
-    table.replace(weekly_sketches(Extract.from_folder(spark, folder), since))
+    table.replace(weekly_sketches(Extract.open(spark, folder), since))
     return estimate_reach(table.read())
 
 

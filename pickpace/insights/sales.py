@@ -14,18 +14,18 @@ from pickpace.sources.extract import Extract
 
 def net_sales_fiscal_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Pick success and net sales by fiscal week, period and year, for each store, each state and the chain."""
-    return build_net_sales_fiscal_rollup(build_psr(Extract.from_folder(spark, folder)))
+    return build_net_sales_fiscal_rollup(build_psr(Extract.open(spark, folder)))
 
 
 def weekly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's weekly net sales against the week before, a four-week average, the year to date and last year."""
-    extract = Extract.from_folder(spark, folder)
+    extract = Extract.open(spark, folder)
     return build_weekly_sales_trend(build_psr(extract), extract)
 
 
 def delivery_mode_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Each delivery mode's share of the week's orders and consignments, against the same week a year earlier."""
-    return build_delivery_mode_mix(build_delivery_mode_share(Extract.from_folder(spark, folder)))
+    return build_delivery_mode_mix(build_delivery_mode_share(Extract.open(spark, folder)))
 
 
 def build_net_sales_fiscal_rollup(pick_success: DataFrame) -> DataFrame:

@@ -26,18 +26,18 @@ _PACK_QUANTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 def status_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     """The exact median, 90th percentile and mean of the time spent in each status, per warehouse."""
-    extract = Extract.from_folder(spark, folder)
+    extract = Extract.open(spark, folder)
     return build_status_dwell_times(status_spells(extract, block_size(extract.consignments)))
 
 
 def approx_pack_time_quantiles(spark: SparkSession, folder: str, *, rank_error: float = 0.005) -> DataFrame:
     """The approximate median and tail of the minutes from sending to packing, per warehouse and delivery type."""
-    return build_approx_pack_time_quantiles(Extract.from_folder(spark, folder), rank_error)
+    return build_approx_pack_time_quantiles(Extract.open(spark, folder), rank_error)
 
 
 def pickup_collection_wait(spark: SparkSession, folder: str) -> DataFrame:
     """How long ready click-and-collect parcels wait on the shelf, and how many go back to the floor, per warehouse."""
-    return build_pickup_collection_wait(Extract.from_folder(spark, folder))
+    return build_pickup_collection_wait(Extract.open(spark, folder))
 
 
 def build_status_dwell_times(spells: DataFrame) -> DataFrame:

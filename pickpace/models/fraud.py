@@ -20,7 +20,7 @@ _READ = ("createdts", "p_user", "p_fraudulent", "p_originalversion", "p_delivery
 
 def unscreened_order_fraud_score(spark: SparkSession, folder: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Score recent orders, and unscreened ones of any date, by the probability that they are fraud."""
-    return build_unscreened_order_fraud_score(Extract.from_folder(spark, folder), train_before)
+    return build_unscreened_order_fraud_score(Extract.open(spark, folder), train_before)
 
 
 def build_unscreened_order_fraud_score(extract: Extract, train_before: date = TRAIN_BEFORE) -> DataFrame:

@@ -18,7 +18,7 @@ _OUTLOOK = "p_warehouse bigint, status string, moves bigint, cancel_chance doubl
 
 def open_status_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that a consignment in each open status ends cancelled, or finished, per warehouse."""
-    return build_open_status_outlook(Extract.from_folder(spark, folder))
+    return build_open_status_outlook(Extract.open(spark, folder))
 
 
 def build_open_status_outlook(extract: Extract) -> DataFrame:

@@ -21,7 +21,7 @@ _STARTS = 4
 
 def warehouse_segments(spark: SparkSession, folder: str, *, segments: int = 4) -> DataFrame:
     """Sort warehouses into peer groups by their shares of pickups, of cancellations and of slow packing."""
-    return build_warehouse_segments(Extract.from_folder(spark, folder), segments)
+    return build_warehouse_segments(Extract.open(spark, folder), segments)
 
 
 def build_warehouse_segments(extract: Extract, segments: int = 4) -> DataFrame:

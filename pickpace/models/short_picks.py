@@ -18,7 +18,7 @@ from pickpace.sources.workspace import materialize
 
 def short_pick_risk(spark: SparkSession, folder: str, *, train_before: date = TRAIN_BEFORE) -> DataFrame:
     """Predict the risk that an entry is picked short, so that it can be routed elsewhere, beside what came of it."""
-    return build_short_pick_risk(Extract.from_folder(spark, folder), train_before)
+    return build_short_pick_risk(Extract.open(spark, folder), train_before)
 
 
 def build_short_pick_risk(extract: Extract, train_before: date = TRAIN_BEFORE) -> DataFrame:

@@ -23,7 +23,7 @@ def consignment_fact_table(spark: SparkSession, folder: str, output: str | None
 
     Consignments without activity have a null month. A second run replaces the table.
     """
-    facts = build_consignment_facts(Extract.from_folder(spark, folder))
+    facts = build_consignment_facts(Extract.open(spark, folder))
     # Rebalancing gives a quiet month few files and a busy one as many tasks as it needs.
     by_month = facts.withColumn("activity_month", F.trunc("activity_date", "month")).hint("rebalance", "activity_month")
     table = StoredTable(spark, f"{output or new_folder(spark, 'facts')}/consignment_fact_table")

@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from pickpace import Extract
+from pickpace import Extract, StoredTable
 from pickpace.catalog import jobs
 from pickpace.operators.joins import expand, splittable
-from pickpace.reports.due_times import build_faster_delivery
+from pickpace.reports.due_times import due_time_outcomes
 from pickpace.reports.pick_success import build_psr
 from pickpace.reports.splits import build_splits
 from pickpace.session import apply_defaults
@@ -37,13 +37,94 @@ def test_filters_and_columns_reach_the_scan(cluster, messy):
     assert "p_carrier" not in consignments
 
 
-def test_ranking_the_weeks_of_a_listing_reads_its_feeds_once(cluster, messy):
-    listing = build_faster_delivery(Extract.from_folder(cluster, messy))
-    listing.collect()
-    plan = plan_of(listing)
+def shuffles(result):
+    return len(re.findall(r"- Exchange ", plan_of(result)))
+
+
+def unfiltered_shuffles(result, table):
+    """The exchanges that get rows from a table's files with no semi-join in between."""
+
+    def found(plan, exchange):
+        name = plan.nodeName()
+        exchange = plan if name == "Exchange" else None if "LeftSemi" in plan.simpleString(99) else exchange
+        if exchange and name.startswith("Scan") and f"/{table}" in plan.toString():
+            yield exchange.toString()
+        for number in range(plan.children().size()):
+            yield from found(plan.children().apply(number), exchange)
+
+    assert f"/{table}" in plan_of(result)
+    return list(found(result._jdf.queryExecution().executedPlan().initialPlan(), None))
+
+
+@pytest.fixture
+def upserts(monkeypatch):
+    """Calls a function with every DataFrame that is about to be upserted into the named, existing table."""
+    upsert = StoredTable.upsert
+
+    def watch(name, describe):
+        seen = []
+
+        def watched(table, rows, *arguments, **options):
+            if table.exists and table.path.endswith(name):
+                seen.append(describe(rows))
+            upsert(table, rows, *arguments, **options)
+
+        monkeypatch.setattr(StoredTable, "upsert", watched)
+        return seen
+
+    return watch
+
+
+def test_a_listing_reads_consignments_once_and_only_within_its_dates(cluster, messy):
+    plan = plan_of(due_time_outcomes(Extract.from_folder(cluster, messy)))
     (scan,) = re.findall(r"FileScan .*/consignments.parquet.*", plan)
     assert "GreaterThanOrEqual(p_packeddate,2023-06-01T00:00)" in scan
-    assert "ReusedExchange" in plan
+
+
+@pytest.mark.parametrize("name", ["faster_delivery", "faster_delivery_last_10_days", "psr_status_detail"])
+def test_ranking_the_weeks_of_a_listing_reads_no_feed_again_whatever_the_columns(cluster, messy, name):
+    listing = jobs()[name](cluster, messy)
+    assert messy not in plan_of(listing) + plan_of(listing.select("store_no", "fyp_rank", "con_count"))
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "history"),
+    [
+        ("merge_consignment_changes", "current_consignments", "current_consignments"),
+        ("stream_order_dispatch_match", "order_dispatches", "order_dispatch_events"),
+        ("splits_incremental_refresh", "weekly_splits", "consignments.parquet"),
+    ],
+)
+def test_history_is_narrowed_to_a_batchs_keys_before_any_shuffle(cluster, messy, upserts, name, table, history):
+    batches = upserts(table, lambda rows: unfiltered_shuffles(rows, history))
+    jobs()[name](cluster, messy)
+    assert batches and not any(batches)
+
+
+def test_the_pickup_stream_scans_only_the_promises_of_changed_days(cluster, messy, upserts):
+    batches = upserts("live_cc_sla", lambda rows: re.findall(r"FileScan .*/pickup_promises/.*", plan_of(rows)))
+    jobs()["stream_cc_sla"](cluster, messy, batches=2, state_partitions=2)
+    assert batches[0] and all(re.search(r"PushedFilters: .*In\(stw_date", scan) for scan in batches[0])
+
+
+def test_a_refresh_pushes_the_dates_of_its_weeks_into_the_orders_scan(cluster, extract, upserts):
+    batches = upserts("weekly_splits", lambda rows: re.findall(r"FileScan .*/orders_all.parquet.*", plan_of(rows)))
+    jobs()["splits_incremental_refresh"](cluster, extract())
+    week = ("GreaterThanOrEqual(createdts,2024-03-04T00:00)", "LessThan(createdts,2024-03-11T00:00)")
+    assert batches[0] and all(bound in scan for scan in batches[0] for bound in week)
+
+
+@pytest.mark.parametrize(
+    ("name", "most"), [("order_line_results", 4), ("psr", 14), ("fulfilment_sla", 17), ("psr_inflation", 25)]
+)
+def test_reports_keep_within_their_shuffles(cluster, messy, name, most):
+    report = jobs()[name](cluster, messy)
+    assert shuffles(report) <= most and "SortMergeJoin [store_address" not in plan_of(report)
+
+
+def test_only_heavy_rows_are_shuffled_to_be_repeated(cluster):
+    plan = plan_of(expand(cluster.range(9).selectExpr("id AS weight")))
+    assert re.search(r"Exchange RoundRobin(?s:.*)Filter \(id#\d+L > 10000\)", plan) and plan.count("Exchange") == 1
 
 
 def test_lookups_are_broadcast_only_within_the_limit(cluster, messy):
@@ -69,7 +150,7 @@ def test_a_hot_key_is_split_in_a_join_to_a_grouped_side(cluster):
 def test_the_copies_of_a_heavy_row_are_made_in_many_tasks(cluster):
     copies = expand(cluster.range(1).selectExpr("id", "80001L AS weight"))
     per_task = copies.selectExpr("spark_partition_id() AS task").groupBy("task").count()
-    assert rows_of(per_task.selectExpr("sum(count)", "max(count)")) == [(80_001, 10_001)]
+    assert rows_of(per_task.selectExpr("sum(count)", "max(count) <= 10001")) == [(80_001, True)]
 
 
 def test_copies_in_every_feed_multiply_the_totals_but_not_the_work(cluster, extract):

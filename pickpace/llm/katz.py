@@ -30,6 +30,9 @@ from pickpace.sources.workspace import materialize, scratch_copy
 # Counts above this are taken as reliable and are not discounted (Katz, 1987).
 _DISCOUNTED_COUNTS = 5
 
+# A context word costs its cell about as much as this many tokens, however rare it is.
+_CONTEXT_TOKENS = 8
+
 CHUNK_BYTES = 10 << 20
 
 _SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
@@ -45,24 +48,23 @@ class Layout:
 
     @property
     def cells(self) -> int:
-        return self.frequencies.tokens // self.cell_tokens + 1
+        return (self._length - 1) // self.cell_tokens + 1
 
     def cell_of(self, ngrams: np.ndarray) -> np.ndarray:
-        """Each context word owns a stretch as long as its count, and the next word chooses a place in it.
+        """Each context word owns a stretch of a line that is cut into cells, and the next word chooses a place in it.
 
-        No cell knows anything about an unknown context word, so those n-grams are spread over all of them.
+        No cell knows anything about an unknown context word, so those n-grams are spread over the whole line.
         """
-        counts = self.frequencies.count_of(ngrams[-2])
-        first = np.where(counts > 0, self.frequencies.tokens_before(ngrams[-2]), 0)
-        length = np.where(counts > 0, counts, self.frequencies.tokens + 1)
+        known = ngrams[-2] < self.frequencies.unknown
+        first, length = np.where(known, self._stretches(ngrams[-2]), [[0], [self._length]])
         return (first + mix(ngrams[-1]).view(np.int64) % length) // self.cell_tokens
 
     def homes_of(self, contexts: np.ndarray) -> np.ndarray:
         """The first and the last cell that hold each context's backoff weight."""
         if len(contexts) > 1:
             return np.tile(self.cell_of(contexts), (2, 1))
-        first = self.frequencies.tokens_before(contexts[0])
-        return np.stack([first, first + self.frequencies.count_of(contexts[0]) - 1]) // self.cell_tokens
+        first, length = self._stretches(contexts[0])
+        return np.stack([first, first + length - 1]) // self.cell_tokens
 
     def unigram_probability(self, words: np.ndarray) -> np.ndarray:
         """Known words share what discounting leaves them; the rest is the probability of the unknown word."""
@@ -71,6 +73,14 @@ class Layout:
         freed = (counts - kept) @ times or 1.0
         return (np.append(kept, freed) / (kept @ times + freed))[np.searchsorted(times.cumsum(), words, "right")]
 
+    @property
+    def _length(self) -> int:
+        return self.frequencies.tokens + _CONTEXT_TOKENS * self.frequencies.unknown + 1
+
+    def _stretches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        before, counts = self.frequencies.tokens_before(words), self.frequencies.count_of(words)
+        return before + _CONTEXT_TOKENS * words, counts + _CONTEXT_TOKENS
+
 
 @dataclass(frozen=True)
 class KatzModel:
@@ -106,7 +116,8 @@ class KatzModel:
         vocabulary, cells, orders = (spark.read.parquet(f"{path}/{name}") for name in ("vocabulary", "cells", "orders"))
         rows = orders.collect()
         discounts = {row.order: np.array(row.discounts) for row in rows}
-        return cls(Layout(max(discounts), rows[0].cell_tokens, Frequencies.of(vocabulary)), discounts, vocabulary, cells)
+        layout = Layout(max(discounts), rows[0].cell_tokens, Frequencies.of(vocabulary))
+        return cls(layout, discounts, vocabulary, cells)
 
 
 def fit_and_score(
@@ -278,7 +289,8 @@ def _score_chunks(model: KatzModel, chunks: DataFrame) -> DataFrame:
     columns = f"key {chunks.schema['keys'].dataType.elementType.simpleString()}, training boolean, {_SCORES}"
 
     def add_up(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-        return _text_scores(chunk, np.hstack([unpack(parcel) for parcel in replies["parcel"].to_pylist()]), layout.value)
+        records = np.hstack([unpack(parcel) for parcel in replies["parcel"].to_pylist()])
+        return _text_scores(chunk, records, layout.value)
 
     return chunks.groupBy("chunk").cogroup(answers.groupBy("address")).applyInArrow(add_up, columns)
 

@@ -20,9 +20,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pickpace.llm.arrays import as_lists, changes, flat_lists, mix, offsets_of, owners_of
+from pickpace.llm.arrays import as_lists, changes, flat_lists, mix, offsets_of
 from pickpace.llm.frames import releasing_shuffles
 from pickpace.llm.lexicon import Frequencies, rank_words, tokenize, with_ranks
+from pickpace.llm.ngrams import chunk_ngrams, distinct, find, sort_keys, summed
 from pickpace.llm.parcels import Batches, blocks_of, by_address, each_row, gathered, pack, post, unpack
 from pickpace.operators.joins import splittable, union_all
 from pickpace.sources.workspace import materialize, scratch_copy
@@ -171,7 +172,7 @@ def _count_ngrams(chunks: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
     def count_chunks(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in each_row(batches):
             learned = np.flatnonzero(np.repeat(chunk["training"], chunk["lengths"]))
-            counted = _summed(_ngrams(chunk, layout.value.order).take(learned, axis=1))
+            counted = summed(chunk_ngrams(chunk, layout.value.order).take(learned, axis=1))
             yield np.vstack([layout.value.cell_of(counted[:-1]), counted])
 
     def count_cells(batches: Batches) -> Batches:
@@ -179,10 +180,10 @@ def _count_ngrams(chunks: DataFrame, layout: Broadcast[Layout]) -> DataFrame:
             counted = np.empty((layout.value.order + 1, 0), np.int64)
             for block in blocks_of(rows):
                 counted = np.hstack([counted, block[1:]])
-                counted = _summed(counted[:-1], counted[-1])
+                counted = summed(counted[:-1], counted[-1])
             for order in range(layout.value.order, 1, -1):
                 if order < layout.value.order:
-                    counted = _summed(counted[1:-1], counted[-1])
+                    counted = summed(counted[1:-1], counted[-1])
                 row = {"cell": cell, "order": order, "ngrams": pack(counted)}
                 yield pa.RecordBatch.from_pylist([{**row, "counts_of_counts": _counts_of_counts(counted[-1])}])
 
@@ -212,8 +213,8 @@ def _with_contexts(counted: DataFrame, layout: Broadcast[Layout], discounts: dic
             if order == 2:
                 covered = layout.value.unigram_probability(table[1])
             else:
-                covered = _discounted(shorter[-1, _find(shorter[:-1], table[1:-1])], discounts[order - 1])
-            starts = np.flatnonzero(changes(_keys(table[:-2])))
+                covered = _discounted(shorter[-1, find(shorter[:-1], table[1:-1])], discounts[order - 1])
+            starts = np.flatnonzero(changes(sort_keys(table[:-2])))
             contexts = table[:-2, starts]
             lists = as_lists(np.arange(len(starts) + 1) * (order - 1), contexts.T.ravel())
             masses = (np.add.reduceat(values, starts) for values in (kept, table[-1] - kept, covered))
@@ -229,7 +230,7 @@ def _with_contexts(counted: DataFrame, layout: Broadcast[Layout], discounts: dic
         for order in discounts:
             own = np.flatnonzero(np.diff(offsets) == order - 1)
             contexts = words.to_numpy()[offsets[own] + np.arange(order - 1)[:, None]]
-            table = np.vstack([contexts, weights[:, own]])[:, np.argsort(_keys(contexts))]
+            table = np.vstack([contexts, weights[:, own]])[:, np.argsort(sort_keys(contexts))]
             packed = {"ngrams": ngrams.get(order) or pack(np.empty((order + 1, 0))), "contexts": pack(table)}
             assembled.append({"cell": weighed["holder"][0].as_py(), "order": order, **packed})
         return pa.Table.from_pylist(assembled)
@@ -266,7 +267,7 @@ def _score_chunks(model: KatzModel, chunks: DataFrame) -> DataFrame:
 
     def ask(batches: Batches) -> Iterator[np.ndarray]:
         for chunk in each_row(batches):
-            ngrams, _ = _distinct(_ngrams(chunk, layout.value.order))
+            ngrams, _ = distinct(chunk_ngrams(chunk, layout.value.order))
             sender = np.full(ngrams.shape[1], chunk["chunk"])
             copy = int(mix(sender[:1])[0]) % copies
             yield np.vstack([layout.value.cell_of(ngrams) * copies + copy, sender, ngrams])
@@ -304,9 +305,9 @@ def _look_up(ngrams: np.ndarray, tables: dict[int, tuple]) -> np.ndarray:
     found[:, 1] = 1
     for order, (seen, contexts, discounts) in tables.items():
         totals, backoffs = (np.append(row.view(np.float64), 1) for row in contexts[-2:])
-        counts = np.append(seen[-1], 0)[_find(seen[:-1], ngrams[-order:])]
-        context = _find(contexts[:-2], ngrams[-order:-1])
-        weighed = context if order == 2 else _find(contexts[:-2], ngrams[1 - order :])
+        counts = np.append(seen[-1], 0)[find(seen[:-1], ngrams[-order:])]
+        context = find(contexts[:-2], ngrams[-order:-1])
+        weighed = context if order == 2 else find(contexts[:-2], ngrams[1 - order :])
         found[order - 2] = _discounted(counts, discounts) / totals[context], backoffs[weighed]
     return found
 
@@ -314,7 +315,7 @@ def _look_up(ngrams: np.ndarray, tables: dict[int, tuple]) -> np.ndarray:
 def _text_scores(chunk: pa.Table, replies: np.ndarray, layout: Layout) -> pa.Table:
     """Evaluate every token and add up each text. Each cell has answered in the order in which the chunk asked it."""
     (row,) = chunk.select(["lengths", "tokens"]).to_pylist()
-    ngrams, numbers = _distinct(_ngrams(row, layout.order))
+    ngrams, numbers = distinct(chunk_ngrams(row, layout.order))
     reply = np.empty(ngrams.shape[1], np.int64)
     reply[np.argsort(layout.cell_of(ngrams), kind="stable")] = np.argsort(replies[1], kind="stable")
     found = replies[2:].astype(np.uint32).view(np.float32).take(reply, axis=1).reshape(layout.order - 1, 2, -1)
@@ -336,47 +337,6 @@ def _text_scores(chunk: pa.Table, replies: np.ndarray, layout: Layout) -> pa.Tab
     return pa.table([keys, training, lengths, *sums], ["key", "training", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _ngrams(chunk: dict, order: int) -> np.ndarray:
-    """The n-gram that ends at each token of a chunk, as the columns of a matrix, and last the one before a text."""
-    (tokens,), offsets = unpack(chunk["tokens"]), offsets_of([*chunk["lengths"], 1])
-    tokens, end = np.append(tokens, tokens[-1]), tokens[-1]
-    place = np.arange(len(tokens)) - offsets[owners_of(offsets)]
-    return np.stack([np.where(place >= back, np.roll(tokens, back), end) for back in reversed(range(order))])
-
-
-def _keys(ngrams: np.ndarray) -> np.ndarray:
-    """One number per column that sorts and compares as the columns do."""
-    keys = ngrams[0]
-    for words in ngrams[1:]:
-        width = int(words.max(initial=0)) + 1
-        if int(keys.max(initial=0)) * width >= 1 << 62:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * width + words
-    return keys
-
-
-def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct columns, and which of them each column is."""
-    keys = _keys(ngrams)
-    order = np.argsort(keys)
-    first, numbers = changes(keys[order]), np.empty(len(keys), np.int64)
-    numbers[order] = np.cumsum(first) - 1
-    return ngrams.take(order[first], axis=1), numbers
-
-
-def _summed(ngrams: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-    """The sorted distinct columns above their total counts."""
-    distinct, numbers = _distinct(ngrams)
-    return np.vstack([distinct, np.bincount(numbers, counts).astype(np.int64)])
-
-
-def _find(table: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted column among the sorted columns of ``table``, or -1."""
-    keys, wanted_keys = np.split(_keys(np.hstack([table, wanted])), [table.shape[1]])
-    place = np.searchsorted(keys, wanted_keys)
-    return np.where(np.append(keys, -1)[place] == wanted_keys, place, -1)
-
-
 def _counts_of_counts(counts: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
     limit = _DISCOUNTED_COUNTS + 2
     return np.bincount(np.minimum(counts, limit), times, limit)[:limit].astype(np.int64)

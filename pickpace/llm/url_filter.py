@@ -47,6 +47,7 @@ def judge_urls(
 
     The longest fitting rule decides, and of equally long ones a block. Without one, a page is blocked if distrust in
     its host exceeds trust by more than ``margin``, on the scale of :func:`propagate`; so no evidence means allow.
+    The rules become one column expression, which suits hundreds of them; :func:`propagate` takes any number of seeds.
 
     A URL that is null or lacks ``://`` has an empty host and path and takes no part in the graph. Null or empty HTML
     has no links, and HTML of any length is searched whole. Every row, repeated or not, is returned once with its other

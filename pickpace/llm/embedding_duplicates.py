@@ -142,11 +142,12 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float) -> Data
         copies, links, roots = points["copies"].to_numpy(), np.zeros(len(points), np.int64), np.arange(len(points))
         for rows, units in _unit_vectors(points["vector"].combine_chunks()):
             one, other = range(sides[0][rows].sum()), range(len(rows) - sides[1][rows].sum(), len(rows))
-            for left, right in _linked(units, coordinates[rows], one, other, threshold):
-                left, right = rows[left], rows[right]
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                _unite(roots, left, right)
+            for left, right, linked in _compare(units, coordinates[rows], one, other, threshold):
+                left, right = rows[left.start : left.stop], rows[right.start : right.stop]
+                links[left] += linked @ copies[right]
+                links[right] += copies[left] @ linked
+                joining = np.nonzero(linked & (roots[left, None] != roots[right]))
+                _unite(roots, left[joining[0]], right[joining[1]])
         first = points["first"].to_numpy()
         found = pa.table({"place": points["place"], "first": first, "links": links, "root": first[roots]})
         return found.filter(links > 0)
@@ -157,10 +158,10 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float) -> Data
     return tiles.applyInArrow(join, "place bigint, first bigint, links bigint, root bigint")
 
 
-def _linked(
+def _compare(
     units: np.ndarray, coordinates: np.ndarray, one: range, other: range, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Bounded batches of the linked pairs between two intervals, each pair once with its earlier member first."""
+) -> Iterator[tuple[range, range, np.ndarray]]:
+    """Short stretches of two intervals with the matrix of their links. A link is given from its earlier member only."""
     if not one or not other or one.start >= other[-1]:
         return
     near, far = coordinates[one.start : one.stop], coordinates[other.start : other.stop]
@@ -170,12 +171,11 @@ def _linked(
     if max(len(one), len(other)) > _LEAF_ROWS:
         for part in _halves(one):
             for other_part in _halves(other):
-                yield from _linked(units, coordinates, part, other_part, threshold)
+                yield from _compare(units, coordinates, part, other_part, threshold)
         return
-    close = units[one.start : one.stop] @ units[other.start : other.stop].T >= threshold
-    if close.any():
-        left, right = np.nonzero(close) + np.array([[one.start], [other.start]])
-        yield left[left < right], right[left < right]
+    linked = units[one.start : one.stop] @ units[other.start : other.stop].T >= threshold
+    if linked.any():
+        yield one, other, np.triu(linked, one.start - other.start + 1)
 
 
 def _halves(interval: range) -> list[range]:

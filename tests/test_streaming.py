@@ -64,7 +64,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, messy, tmp_path
     stop_at_commit(table, 2, after=after)
     with pytest.raises(StreamingQueryException, match="stopped by the test"):
         jobs()[name](spark, messy, tmp_path, batches=4, state_partitions=2)
-    assert_matches_definition(jobs()[name](spark, messy, tmp_path, batches=4), name, messy)
+    assert_matches_definition(jobs()[name](spark, messy, tmp_path, batches=4, state_partitions=2), name, messy)
 
 
 @pytest.mark.parametrize("first_files", [1, 3])

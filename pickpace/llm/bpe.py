@@ -26,7 +26,7 @@ from pickpace.llm.vocabulary import Vocabulary, read_tokenizer
 _ROOT = -1
 
 # The text, in bytes, whose words share one trie.
-_TRIE_TEXT_BYTES = 12 << 20
+_TRIE_TEXT_BYTES = 3 << 20
 
 
 def load_codec(spark: SparkSession, tokenizer_path: str) -> Broadcast[ByteCodec]:

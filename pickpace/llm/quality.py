@@ -6,11 +6,13 @@ Scoring compares every document with every example exactly, a block at a time, a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,13 +84,19 @@ def fit_quality(
     counted = with_computed(
         sample, F.col("text"), "terms array<int>", lambda strings: in_portions(count, strings, most_rows=_BLOCK_ROWS)
     )
-    table = counted.drop("text").toArrow().sort_by("key")
-    counts = table["terms"].combine_chunks().flatten().to_numpy().reshape(-1, _TERMS)
-    idf = 1 + np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0)))
-    weighted = _weighted(counts, idf)
-    strengths, axes = np.linalg.eigh(weighted.T @ weighted)
+    table = counted.drop("text").toArrow()
+    order = pc.sort_indices(table["key"]).to_numpy()
+    blocks = np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS))
+    examples = table["terms"].to_numpy()
+
+    def counts() -> Iterator[np.ndarray]:
+        return (np.array(examples[block].tolist()).reshape(-1, _TERMS) for block in blocks)
+
+    idf = 1 + np.log((1 + len(order)) / (1 + sum(np.count_nonzero(block, axis=0) for block in counts())))
+    strengths, axes = np.linalg.eigh(sum(rows.T @ rows for rows in (_weighted(block, idf) for block in counts())))
     axes = np.ascontiguousarray(axes[:, strengths > 1e-9][:, -dimensions:])
-    return QualityModel(idf, axes, _unit(weighted @ axes), table["label"].to_numpy())
+    vectors = np.vstack([_weighted(block, idf) @ axes for block in counts()])
+    return QualityModel(idf, axes, _unit(vectors), table["label"].to_numpy()[order])
 
 
 def score_quality(

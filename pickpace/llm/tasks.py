@@ -36,6 +36,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         finally:
             stream.close()
         spark.sparkContext.addPyFile(files.makeQualified(archive).toString())
+        # With an allocator of its own, Arrow and NumPy would each hold on to the most memory that they ever needed.
+        spark.sparkContext.environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
         _supplied.add(spark.sparkContext)
     return apply_defaults(spark, CORPUS_DEFAULTS)
 
@@ -63,7 +65,9 @@ def with_computed(
     names, packed = fields.fieldNames(), unused_name("computed")
 
     def as_struct(batch: pa.Array) -> pa.Array:
-        return pa.StructArray.from_arrays(compute(batch), names)
+        columns = compute(batch)
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays(columns, names)
 
     computed = rows.withColumn(packed, F.arrow_udf(as_struct, fields)(source)).drop(*names)
     return computed.select("*", F.inline(F.array(packed))).drop(packed)

@@ -6,8 +6,11 @@ from itertools import combinations
 from random import Random
 
 import duckdb
+import pyarrow as pa
 from hypothesis import strategies
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Pieces at whose borders tokenizers tend to go wrong.
 _AWKWARD = [
@@ -31,10 +34,17 @@ def prose(random: Random, words: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{int(vocabulary ** random.random())}" for _ in range(words)]
 
 
-def documents(spark, texts, partitions: int = 2):
+def table(spark, rows, schema: str):
+    """Rows that reach Spark as Arrow, so that reading them starts no Python worker."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(columns).coalesce(2)
+
+
+def documents(spark, texts):
     """A table of texts that are numbered from 0, or of pairs of an id and a text."""
     rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(partitions)
+    return table(spark, rows, "doc_id bigint, text string")
 
 
 def odd_rows() -> list[tuple]:
@@ -59,8 +69,8 @@ def smallest_linked(nodes, is_link) -> dict:
 
 def sql_rows(folder: str, sql: str, **tables) -> list[tuple]:
     with duckdb.connect() as database:
-        for table in ("documents", "embeddings", "pages"):
-            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
-        for name, table in tables.items():
-            database.register(name, table)
+        for name in ("documents", "embeddings", "pages"):
+            database.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name, rows in tables.items():
+            database.register(name, rows)
         return database.sql(sql).fetchall()

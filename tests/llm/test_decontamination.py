@@ -9,14 +9,14 @@ from pickpace.llm.cgk import WindowHasher
 from pickpace.llm.decontamination import BenchmarkIndex, closest_passages, decontaminate, find_contamination
 from pickpace.llm.queries import benchmark_contamination, read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, prose, table, with_clashing_columns
 
 # A benchmark question made up for the tests.
 QUESTION = "Which of the seven bridges of Großstadt was built first, and by whom?"
 
 
 def items(spark, *rows):
-    return spark.createDataFrame(list(rows), "item_id bigint, text string").coalesce(1)
+    return table(spark, rows, "item_id bigint, text string")
 
 
 def least_distance(item, words):

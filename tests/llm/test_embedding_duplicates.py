@@ -8,11 +8,11 @@ from pickpace.llm.definitions import EMBEDDING_GROUPS
 from pickpace.llm.embedding_duplicates import group_similar_vectors
 from pickpace.llm.queries import embedding_groups, read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import smallest_linked, sql_rows, with_clashing_columns
+from tests.llm.corpora import smallest_linked, sql_rows, table, with_clashing_columns
 
 
 def vectors(spark, rows):
-    return spark.createDataFrame(list(rows), "vec_id bigint, embedding array<double>").coalesce(2)
+    return table(spark, rows, "vec_id bigint, embedding array<double>")
 
 
 @pytest.mark.parametrize("block_rows", [20, 4096])

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from pickpace.llm.quality import fit_quality, score_quality, term_counts
 from pickpace.llm.queries import quality_scores, read_table
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import documents, odd_rows, with_clashing_columns
+from tests.llm.corpora import documents, odd_rows, table, with_clashing_columns
 
 # Two decent texts and two of junk, made up for the tests.
 TEXTS = ["The tide came in, and boats rose.", "A heron stood in the reeds, waiting.", "BUY!! NOW!! WIN!!", "x x x x"]
 
 
 def labels(spark, *rows):
-    return spark.createDataFrame(list(rows), "doc_id bigint, quality int").coalesce(1)
+    return table(spark, rows, "doc_id bigint, quality int")
 
 
 @pytest.fixture(scope="module")

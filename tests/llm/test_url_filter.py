@@ -7,11 +7,11 @@ from pickpace.llm.definitions import URL_RULE_VERDICTS
 from pickpace.llm.queries import URL_RULES, url_verdicts
 from pickpace.llm.url_filter import ALLOW, BLOCK, Rule, host_links, judge_urls, propagate
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpora import sql_rows, with_clashing_columns
+from tests.llm.corpora import sql_rows, table, with_clashing_columns
 
 
 def pages(spark, rows):
-    return spark.createDataFrame(list(rows), "url string, html string").coalesce(1)
+    return table(spark, rows, "url string, html string")
 
 
 def test_rules_odd_rows_and_clashing_columns(spark):

@@ -28,7 +28,8 @@ def open_orders(
 
 def open_order_attributes(spark: SparkSession, folder: str) -> DataFrame:
     """Publish unfinished consignments and their units per day, store and delivery type."""
-    extract, order_lines = Extract.open(spark, folder), published_order_lines(spark, folder)
+    extract = Extract.open(spark, folder)
+    order_lines = published_order_lines(spark, folder, extract)
     return publish(build_open_order_attributes(extract, order_lines), "open_order_attributes")
 
 

@@ -26,14 +26,14 @@ def order_line_results(
 
 
 def published_order_lines(
-    spark: SparkSession, folder: str, since: date = REPORTS_SINCE, until: date | None = None
+    spark: SparkSession, folder: str, extract: Extract, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """The feed for a report to build on: the stored one if there is one. A feed for other dates is not published."""
     if (since, until) != (REPORTS_SINCE, None):
-        return build_order_line_results(Extract.open(spark, folder), since, until)
+        return build_order_line_results(extract, since, until)
     if stored := stored_views(spark, folder, _VIEW):
         return stored[_VIEW]
-    return publish_feed(build_order_line_results(Extract.open(spark, folder)), _VIEW, folder)
+    return publish_feed(build_order_line_results(extract), _VIEW, folder)
 
 
 def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:

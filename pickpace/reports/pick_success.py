@@ -33,14 +33,15 @@ _AMOUNTS = ("units_assigned", "units_completed", "wk_net_sales")
 def psr(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """Publish consignments, units assigned, units completed and net sales per day, store and delivery type."""
     extract = Extract.open(spark, folder)
-    return publish(build_psr(extract, published_order_lines(spark, folder, since, until), since, until), "psr")
+    return publish(build_psr(extract, published_order_lines(spark, folder, extract, since, until), since, until), "psr")
 
 
 def psr_by_delivery_mode(
     spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, until: date | None = None
 ) -> DataFrame:
     """Publish pick success divided further by the delivery mode of the order."""
-    extract, order_lines = Extract.open(spark, folder), published_order_lines(spark, folder, since, until)
+    extract = Extract.open(spark, folder)
+    order_lines = published_order_lines(spark, folder, extract, since, until)
     return publish(build_psr(extract, order_lines, since, until, by_delivery_mode=True), "psr_by_delivery_mode")
 
 

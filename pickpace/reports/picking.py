@@ -90,7 +90,8 @@ def build_picking_onepass(picking_results: DataFrame) -> DataFrame:
 
 
 def _picking_results(spark: SparkSession, folder: str) -> DataFrame:
-    return build_daily_picking_results(Extract.open(spark, folder), published_order_lines(spark, folder))
+    extract = Extract.open(spark, folder)
+    return build_daily_picking_results(extract, published_order_lines(spark, folder, extract))
 
 
 def _entry_totals(extract: Extract, order_lines: DataFrame) -> DataFrame:

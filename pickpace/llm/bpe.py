@@ -7,7 +7,7 @@ shuffled; the tokenizer, whose size its file bounds, is broadcast.
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from pickpace.llm.arrays import as_binary, as_lists, flat_bytes, flat_lists, offsets_of, owners_of
 from pickpace.llm.pretokens import character_classes, spaced_word_offsets
-from pickpace.llm.tasks import in_portions, valid_text, with_computed
+from pickpace.llm.tasks import valid_text, with_computed
 from pickpace.llm.texts import Texts, portions
 from pickpace.llm.vocabulary import Vocabulary, read_tokenizer
 
 _ROOT = -1
 
 # The text, in bytes, whose words share one trie.
-_TRIE_TEXT_BYTES = 3 << 20
+_TRIE_TEXT_BYTES = 1_500_000
 
 
 def load_codec(spark: SparkSession, tokenizer_path: str) -> Broadcast[ByteCodec]:
@@ -43,9 +43,9 @@ def encode(docs: DataFrame, codec: Broadcast[ByteCodec], *, text: str = "text",
     """
 
     def compute(strings: pa.Array) -> list[pa.Array]:
-        return in_portions(lambda portion: [codec.value.encode(portion)], strings, most_bytes=_TRIE_TEXT_BYTES)
+        return [codec.value.encode(strings)]
 
-    return with_computed(docs, valid_text(text), f"`{into}` array<int>", compute)
+    return with_computed(docs, valid_text(text), f"`{into}` array<int>", compute, most_bytes=_TRIE_TEXT_BYTES)
 
 
 def decode(rows: DataFrame, codec: Broadcast[ByteCodec], *, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -76,7 +76,7 @@ def round_trip(
         return [_packed(lists) if packed else lists, codec.value.decode(lists)]
 
     schema = f"`{ids}` {'binary' if packed else 'array<int>'}, `{decoded}` string"
-    return with_computed(docs, valid_text(text), schema, partial(in_portions, both, most_bytes=_TRIE_TEXT_BYTES))
+    return with_computed(docs, valid_text(text), schema, both, most_bytes=_TRIE_TEXT_BYTES)
 
 
 class Trie(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pickpace.llm.arrays import as_lists, changes, mix, offsets_of, ranges
 from pickpace.llm.cgk import END, hasher_for
-from pickpace.llm.tasks import in_portions, unused_name, valid_text, with_computed
+from pickpace.llm.tasks import unused_name, valid_text, with_computed
 from pickpace.llm.texts import Texts, Words, every_character, runs
 from pickpace.operators.joins import splittable, union_all
 from pickpace.sources.workspace import materialize
@@ -76,7 +76,7 @@ def find_contamination(
         index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex(keys, texts, edit_rate, recall))
 
         def compute(strings: pa.Array) -> list[pa.Array]:
-            return in_portions(lambda portion: [index.value.search(portion)], strings)
+            return [index.value.search(strings)]
 
         return with_computed(rows, valid_text(text), f"`{name}` array<{match}>", compute)
 

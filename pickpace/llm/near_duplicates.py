@@ -12,7 +12,6 @@ shingle sets confirm it. No bucket is capped, and the pairs within one are never
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 from pickpace.llm.arrays import as_lists, flat_lists, offsets_of, ranges
 from pickpace.llm.frames import releasing_shuffles, smallest_reachable
 from pickpace.llm.sketches import Similarity, odd_bits
-from pickpace.llm.tasks import in_portions, valid_text, with_computed
+from pickpace.llm.tasks import valid_text, with_computed
 from pickpace.operators.joins import BROADCAST_KEYS, among_keys, splittable, union_all
 from pickpace.sources.workspace import materialize
 
@@ -103,7 +102,7 @@ def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [np.diff(shingles.offsets), *_fingerprints(*shingles), *lists]
 
     schema = "n_shingles bigint, variant bigint, check bigint, bands array<bigint>, sketch array<bigint>"
-    return with_computed(texts, F.col("text"), schema, partial(in_portions, sketch, most_rows=_SKETCHED_ROWS))
+    return with_computed(texts, F.col("text"), schema, sketch, most_rows=_SKETCHED_ROWS)
 
 
 def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -112,7 +111,7 @@ def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
         return [_fingerprints(*shingles)[0], as_lists(*shingles)]
 
     schema = "variant bigint, shingles array<bigint>"
-    return with_computed(texts, F.col("text"), schema, partial(in_portions, shingle))
+    return with_computed(texts, F.col("text"), schema, shingle)
 
 
 def _fingerprints(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:

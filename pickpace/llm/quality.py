@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpace.llm.arrays import as_lists, mix, offsets_of, owners_of
-from pickpace.llm.tasks import in_portions, valid_text, with_computed
+from pickpace.llm.tasks import valid_text, with_computed
 from pickpace.llm.texts import Texts, every_character, plain_words
 
 # A text is described by three families of terms: its hashed words, the classes of every three neighbouring characters,
@@ -81,9 +81,7 @@ def fit_quality(
     def count(strings: pa.Array) -> list[pa.Array]:
         return [as_lists(np.arange(len(strings) + 1) * _TERMS, term_counts(strings).astype(np.int32).ravel())]
 
-    counted = with_computed(
-        sample, F.col("text"), "terms array<int>", lambda strings: in_portions(count, strings, most_rows=_BLOCK_ROWS)
-    )
+    counted = with_computed(sample, F.col("text"), "terms array<int>", count, most_rows=_BLOCK_ROWS)
     table = counted.drop("text").toArrow()
     order = pc.sort_indices(table["key"]).to_numpy()
     blocks = np.split(order, range(_BLOCK_ROWS, len(order), _BLOCK_ROWS))
@@ -111,9 +109,9 @@ def score_quality(
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def compute(strings: pa.Array) -> list[pa.Array]:
-        return in_portions(lambda block: [shared.value.vote(block, neighbours)], strings, most_rows=_BLOCK_ROWS)
+        return [pa.array(shared.value.vote(strings, neighbours))]
 
-    return with_computed(docs, valid_text(text), f"`{into}` double", compute)
+    return with_computed(docs, valid_text(text), f"`{into}` double", compute, most_rows=_BLOCK_ROWS)
 
 
 def term_counts(strings: pa.Array) -> np.ndarray:

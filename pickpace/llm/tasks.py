@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -53,32 +53,28 @@ def valid_text(column: str) -> Column:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list[pa.Array]]
+    rows: DataFrame, source: Column, schema: str, compute: Callable[[pa.Array], list], **bounds: int
 ) -> DataFrame:
-    """Append the columns of ``schema``, which ``compute`` makes from each batch of ``source``.
+    """Append the columns of ``schema``, which ``compute`` makes from ``source``.
 
-    They replace any columns of the same names. Only ``source`` is sent to Python, and only once, however the new
-    columns are used afterwards: Spark moves no filter through ``inline``.
+    Texts are given to ``compute`` in portions within ``bounds``, and each result is sent back at once, which keeps a
+    worker's memory small. The new columns replace any of the same names. Only ``source`` is sent to Python, and only
+    once, however they are used afterwards: Spark moves no filter through ``inline``.
     """
     prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     names, packed = fields.fieldNames(), unused_name("computed")
 
-    def as_struct(batch: pa.Array) -> pa.Array:
-        columns = compute(batch)
-        pa.default_memory_pool().release_unused()
-        return pa.StructArray.from_arrays(columns, names)
+    def as_structs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for portion in [slice(None)] if pa.types.is_nested(batch.type) else portions(batch, **bounds):
+                yield pa.StructArray.from_arrays(compute(batch[portion]), names)
+            pa.default_memory_pool().release_unused()
 
-    computed = rows.withColumn(packed, F.arrow_udf(as_struct, fields)(source)).drop(*names)
+    computed = rows.withColumn(packed, F.arrow_udf(as_structs, fields)(source)).drop(*names)
     return computed.select("*", F.inline(F.array(packed))).drop(packed)
 
 
-def in_portions(compute: Callable[[pa.Array], list], strings: pa.Array, **bounds: int) -> list[pa.Array]:
-    """The columns that ``compute`` makes of a batch, a portion at a time to keep its working arrays small."""
-    parts = [compute(strings[portion]) for portion in portions(strings, **bounds)] or [compute(strings)]
-    return [pa.concat_arrays([pa.array(piece) for piece in pieces]) for pieces in zip(*parts)]
-
-
 @cache
 def _library_archive() -> bytes:
     package, archive = Path(__file__).parents[1], io.BytesIO()

@@ -16,7 +16,7 @@ from tokenizers import normalizers
 
 from pickpace.llm.arrays import as_binary
 from pickpace.llm.pretokens import BARE_WORD_PATTERN, any_of, bare_word_cuts, character_classes, encodable_characters
-from pickpace.llm.tasks import in_portions, valid_text, with_computed
+from pickpace.llm.tasks import valid_text, with_computed
 from pickpace.llm.texts import CODE_POINTS, Texts, from_code_points
 from pickpace.llm.transducer import CountingTransducer
 from pickpace.llm.vocabulary import WORD_END, Vocabulary, read_tokenizer
@@ -45,11 +45,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, *, text: str = "text", in
     once with its other columns; a column named like ``into`` is replaced.
     """
     counter = docs.sparkSession.sparkContext.broadcast(TokenCounter(read_tokenizer(tokenizer_path)))
-
-    def compute(strings: pa.Array) -> list[pa.Array]:
-        return in_portions(lambda portion: [counter.value.count(portion)], strings)
-
-    return with_computed(docs, valid_text(text), f"`{into}` bigint", compute)
+    return with_computed(docs, valid_text(text), f"`{into}` bigint", lambda strings: [counter.value.count(strings)])
 
 
 class TokenCounter:

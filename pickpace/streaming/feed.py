@@ -21,6 +21,7 @@ from pickpace.sources.stored import StoredTable
 REPLAY_BATCHES = 3
 
 _MOST_FILES_PER_BATCH = 10_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_feed(
@@ -53,7 +54,8 @@ def replay_feed(
     under ``workspace``. Either way, a later call goes on with the files that the feed has gained.
 
     The stream belongs to a session of its own, so the caller's settings stay as they are. Its state is divided into
-    ``state_partitions``, by default the session's shuffle partitions; the checkpoint keeps the number of the first run.
+    ``state_partitions``, by default the shuffle partitions that the session has set, or else its parallelism. The
+    checkpoint keeps the number of the first run, so choose it for the size that the feed will reach.
     """
     if batches < 1:
         raise ValueError("batches must be positive")
@@ -70,7 +72,8 @@ def replay_feed(
     if not start["in_place"]:
         path = f"{workspace}/pieces-*"
         files = _cut_new_files(rows, declared_schema(table, columns), workspace, 2 * batches)
-    session = session_like(spark, {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {})
+    partitions = state_partitions or spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism
+    session = session_like(spark, {_PARTITIONS: str(partitions)})
     return read_feed(session, path, table, columns, min(math.ceil(files / batches) or 1, _MOST_FILES_PER_BATCH))
 
 

@@ -374,3 +374,36 @@ def test_cancelled_work_archived_copies_and_fraud_are_neither_due_nor_promised(c
     due = [("0001", 1, at("2024-03-04 15:00")), ("0002", 1, None)]
     check("due_work_list", folder, due, "store_no", "con_pk", "due_local")
     check("pickup_promise_windows", folder, [(1, 0, 1, 0, 0.0), (1, 100, 1, 1, 1.0)])
+
+
+def test_the_waterfall_gives_each_unit_to_one_part(spark, extract):
+    folder = extract(
+        orders_all=[order(p_subtotal="220", p_totaldiscounts="22"), order(2, p_deliverymode=None, p_subtotal=None)],
+        orderentries=[line(), line(2, ord_pk=2), line(3, units_ordered=0), line(4, p_totalprice=None)],
+        consignments=[consignment(), consignment(2, cancel_ts="2024-03-05"), consignment(3, ord_pk=2)],
+        consignmententries=[
+            entry(1, units_assigned=4, units_completed=3),
+            entry(2, units_assigned=3),
+            entry(3),
+            entry(4, con_pk=1, units_assigned=2, units_completed=None),
+            entry(5, con_pk=3, oren_pk=2, units_completed=12),
+            entry(6, con_pk=3, oren_pk=2, units_completed=None),
+        ],
+    )
+    divided = (WEEK, STANDARD, 110.0, 22.0, 11.0, 33.0, 11.0, 3.3, 2.7, 27.0)
+    over_picked = (WEEK, None, 110.0, 0.0, 0.0, 0.0, 0.0, 0.0, 10.0, 100.0)
+    assert_same_rows(rows_of(JOBS["order_value_waterfall"](spark, folder)), [divided, over_picked])
+
+
+def test_a_moved_link_takes_earlier_consignments_to_its_new_store(spark, extract):
+    link = {"pk": 1, "targetpk": 1, "sourcepk": 1, "cir_iscurrent": False}
+    overtaken = {**link, "version_no": 2, "modifiedts": "2024-03-06"}
+    moved = {**link, "sourcepk": 2, "version_no": 3, "modifiedts": "2024-03-05", "cir_iscurrent": True}
+    sent = ("2024-03-04 08:59", "2024-03-04 09:00", "2024-03-05", "2024-03-07", None)
+    folder = extract(
+        pointofservice=STORES,
+        pos2warehouserel=[link, link, overtaken, moved],
+        consignments=[consignment(pk, sent_ts=time) for pk, time in enumerate(sent)],
+    )
+    drift = rows_of(JOBS["store_attribution_drift"](spark, folder))
+    assert_same_rows(drift, [(WEEK, "0001", 1, 0, 0, 1), (WEEK, "0002", 2, 4, 2, 0)])

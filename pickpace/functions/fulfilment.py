@@ -58,9 +58,10 @@ def is_pickup() -> Column:
     return F.col("ofc_type") == PICKUP
 
 
-def is_decided(as_of: datetime) -> Column:
+def is_decided(as_of: datetime | Column) -> Column:
     """The pickup is ready, or its promise has passed: either way it is known whether the promise was kept."""
-    return F.isnotnull("ready_ts") | (F.col("promise_ts") < wall_time(as_of))
+    present = as_of if isinstance(as_of, Column) else wall_time(as_of)
+    return F.isnotnull("ready_ts") | (F.col("promise_ts") < present)
 
 
 def is_ready_in_time() -> Column:

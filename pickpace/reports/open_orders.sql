@@ -1,22 +1,5 @@
 -- Unfinished consignments, once for every version of their status, type and store path.
--- uses: live_orders, live_consignments, fiscal_days, finished_statuses
-WITH recent_orders AS (
-    SELECT pk AS p_order, fy_pw, (DATE '2024-05-13' - calendar_date)::INTEGER AS order_age
-    FROM live_orders
-    JOIN fiscal_days ON calendar_date = createdts::DATE AND accounting_year >= 2023
-), unfinished AS (
-    SELECT pk AS p_status FROM enumerationvalues ANTI JOIN finished_statuses USING (code)
-), places AS (
-    SELECT warehouses.pk AS p_warehouse, state_name AS state, store_located_state_code AS state_abv
-    FROM warehouses
-    LEFT JOIN pos2warehouserel ON targetpk = warehouses.pk
-    LEFT JOIN pointofservice ON pointofservice.pk = sourcepk
-    LEFT JOIN dim_location ON location_code = p_storenumber
-)
-SELECT fy_pw, state, state_abv, kind.code AS ofc_type, order_age, p_code AS conno
-FROM live_consignments
-JOIN recent_orders USING (p_order)
-JOIN unfinished USING (p_status)
-LEFT JOIN places USING (p_warehouse)
-LEFT JOIN enumerationvalues AS kind ON kind.pk = p_ofcorderdeliverytype
-WHERE cancel_ts IS NULL
+-- uses: unfinished_versions
+SELECT fy_pw, state, state_abv, ofc_type, (DATE '2024-05-13' - order_date)::INTEGER AS order_age, conno
+FROM unfinished_versions
+WHERE cir_iscurrent AND NOT cir_isdeleted

@@ -42,19 +42,27 @@ def weighted_open_orders(
     extract: Extract, as_of: datetime = AS_OF, since_year: int = OPEN_ORDERS_SINCE_YEAR
 ) -> DataFrame:
     """The rows of the list before they are repeated ``weight`` times. Work without a store or a type stays in it."""
-    consignments = with_code_versions(live(extract.consignments), extract, "status").where(is_open())
-    orders = collapse(live(extract.orders), "ord_pk", "createdts")
-    listed = with_week(join_weighted(consignments, orders, "ord_pk"), extract, "createdts", "accounting_year")
-    listed = listed.where(F.col("accounting_year") >= since_year)
-    paths = store_paths(extract, "store_no", live_only=False, partial=True)
-    listed = join_weighted(listed, extract.broadcast_if_small(paths, *STORE_PATH_TABLES), "p_warehouse", "left")
-    listed = with_code_versions(with_location(listed, extract, "state", "state_abv"), extract, "ofc_type")
+    listed = unfinished_by_state(live(extract.consignments), extract, since_year)
+    listed = with_code_versions(listed, extract, "ofc_type")
     age = F.datediff(wall_time(as_of), "createdts")
     return listed.select(
         "fy_pw", "state", "state_abv", "ofc_type", age.alias("order_age"), F.col("con_no").alias("conno"), "weight"
     )
 
 
+def unfinished_by_state(
+    consignments: DataFrame, extract: Extract, since_year: int = OPEN_ORDERS_SINCE_YEAR
+) -> DataFrame:
+    """The open ones among these rows, weighted, with their order's ``createdts`` and week and their stores' states."""
+    unfinished = with_code_versions(consignments, extract, "status").where(is_open())
+    orders = collapse(live(extract.orders), "ord_pk", "createdts")
+    listed = with_week(join_weighted(unfinished, orders, "ord_pk"), extract, "createdts", "accounting_year")
+    listed = listed.where(F.col("accounting_year") >= since_year)
+    paths = store_paths(extract, "store_no", live_only=False, partial=True)
+    listed = join_weighted(listed, extract.broadcast_if_small(paths, *STORE_PATH_TABLES), "p_warehouse", "left")
+    return with_location(listed, extract, "state", "state_abv")
+
+
 def build_open_order_attributes(extract: Extract, order_lines: DataFrame | None = None) -> DataFrame:
     """The daily totals. They start from the price feed, so orders on which no work has begun are not in them."""
     if order_lines is None:

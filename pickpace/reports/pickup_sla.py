@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +53,9 @@ def fair_promises(
     since: date = REPORTS_SINCE,
     until: date | None = None,
     min_minutes: int = MIN_PROMISE_MINUTES,
+    key: Sequence[str] = ("con_pk",),
 ) -> DataFrame:
-    """``con_pk`` and the ``PROMISE`` columns of uncancelled pickups of cleared orders, once for each of their stores.
+    """``key`` and the ``PROMISE`` columns of uncancelled pickups of cleared orders, once for each of their stores.
 
     A promise is fair if it left the store at least ``min_minutes``. Its week is that of packing. Stores without a
     state are not reported.
@@ -62,12 +64,12 @@ def fair_promises(
     pickups = (
         with_code_versions(consignments, extract, "ofc_type", live_only=True)
         .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & fair)
-        .select("con_pk", "con_no", "ord_pk", "p_warehouse", "sent_ts", "packed_ts", "ready_ts", "promise_ts")
+        .select(*key, "con_no", "ord_pk", "p_warehouse", "sent_ts", "packed_ts", "ready_ts", "promise_ts")
     )
     orders = live(extract.orders).where(is_cleared()).select("ord_pk", "ord_no").distinct()
     at_stores = with_location(with_stores(pickups.join(orders, "ord_pk"), extract), extract, "state")
     labelled = with_week(at_stores.where("state IS NOT NULL"), extract, "packed_ts")
-    return labelled.withColumn("stw_date", date_of("sent_ts")).select("con_pk", *PROMISE)
+    return labelled.withColumn("stw_date", date_of("sent_ts")).select(*key, *PROMISE)
 
 
 def count_promises(promises: DataFrame, as_of: datetime) -> DataFrame:

@@ -33,6 +33,13 @@ OPEN_ORDERS_SINCE_YEAR = 2023
 # The present, in system wall time, for callers that pass none. No job reads the clock, so a rerun gives the same rows.
 AS_OF = datetime(2024, 5, 13)
 
+# The end of the last closed period: its last day of activity, and the last time of sending for its pickups.
+CLOSED_UNTIL = date(2024, 4, 28)
+CLOSED_PICKUPS_UNTIL = datetime(2024, 4, 27)
+
+# The Mondays through which a replay moves the present.
+SNAPSHOT_TIMES = (datetime(2024, 4, 29), datetime(2024, 5, 6), datetime(2024, 5, 13), datetime(2024, 5, 20))
+
 # Models learn from what was sent or ordered before these days, and predict the rest.
 TRAIN_BEFORE = date(2024, 1, 1)
 FORECAST_FROM = date(2024, 4, 15)

@@ -90,9 +90,9 @@ def follow(
 ) -> StreamingQuery:
     """Start a query that calls ``apply(batch, position)`` with the rows of ``changes`` that each batch adds or updates.
 
-    ``apply`` must end by committing to ``table`` with that position. If Spark offers the batch again after a stop,
-    the position shows that it is done. With an ``interval`` such as ``"5 minutes"`` the query runs until it is
-    stopped; without one it ends when it has caught up.
+    If ``apply`` changes ``table``, it must do so last, in one commit with that position. When Spark offers the batch
+    again after a stop, the position shows that it is done. With an ``interval`` such as ``"5 minutes"`` the query runs
+    until it is stopped; without one it ends when it has caught up.
     """
 
     def apply_once(batch: DataFrame, number: int) -> None:

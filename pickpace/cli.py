@@ -40,17 +40,22 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """One option for each keyword-only parameter of the job. The present has no default: it would be out of date."""
+    """One option for each keyword-only parameter of the job.
+
+    The present and upper bounds get no fixed default, which would soon be out of date.
+    """
     hints = get_type_hints(job)
     for name, default in (job.__kwdefaults__ or {}).items():
         kind = (get_args(hints[name]) or (hints[name],))[0]
         several = get_origin(hints[name]) is Sequence
         shown = " ".join(map(str, default)) if several else default
+        required = name == "as_of" or (name.endswith("until") and default is not None)
+        meaning = "the time of the extract" if name == "as_of" else "the upper bound, included"
         command.add_argument(
             f"--{name.replace('_', '-')}",
             type=_READERS[kind],
             nargs="*" if several else None,
-            required=name == "as_of",
+            required=required,
             default=default,
-            help="the time of the extract" if name == "as_of" else f"default: {shown}",
+            help=meaning if required else f"default: {shown}",
         )

@@ -65,9 +65,14 @@ def hour_start(time: ColumnOrName) -> Column:
 
 
 def within_dates(time: ColumnOrName, since: date, until: date | None = None) -> Column:
-    """Whether the time falls on ``since``, on ``until`` or between them. Without ``until`` the range has no end."""
+    """Whether the time falls on ``since``, on ``until`` or between them. Without ``until`` the range has no end.
+
+    An ``until`` with a time of day is the last instant of the range.
+    """
     time = column(time)
     started = time >= wall_time(since)
+    if isinstance(until, datetime):
+        return started & (time <= wall_time(until))
     return started if until is None else started & (time < wall_time(until + timedelta(days=1)))
 
 

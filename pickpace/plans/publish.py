@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,23 @@ from pickpace.sources.stored import StoredTable
 from pickpace.sources.views import edition_of, publish, publish_lasting
 from pickpace.sources.workspace import new_folder
 
+REPORTS = (
+    "cc_sla",
+    "picking_onepass",
+    "order_line_results",
+    "psr",
+    "psr_by_delivery_mode",
+    "fulfilment_sla",
+    "delivery_mode_share",
+    "faster_delivery",
+    "open_orders",
+    "open_order_attributes",
+    "splits",
+)
+
+# The column by which a report's view is sorted, if any.
+ROW_ORDER = {"cc_sla": "stw_date"}
+
 # Stored and published for the reports that read them, but not reports themselves.
 _FEEDS = ("consignment_holiday_counts", "daily_picking_results")
 
@@ -52,42 +69,64 @@ def publish_all_reports(
     if namespace:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
     output = output or new_folder(spark, "reports")
-    extract = Extract.open(spark, folder)
-    edition, dates = edition_of(spark, folder, as_of, since, until), (since or REPORTS_SINCE, until)
-    stored: dict[str, DataFrame] = {}
+    edition, ends = edition_of(spark, folder, as_of, since, until), dict.fromkeys((*REPORTS, *_FEEDS), until)
+    views = {}
+    for name, table in store_reports(spark, Extract.open(spark, folder), output, edition, as_of, since, ends).items():
+        order = ROW_ORDER.get(name)
+        if namespace:
+            publish_lasting(table, f"{namespace}.{name}", order)
+        views[name] = publish(table.read().orderBy(order) if order else table.read(), name, edition)
+    return union_all(_describe(name, views[name]) for name in REPORTS)
+
+
+def store_reports(
+    spark: SparkSession,
+    extract: Extract,
+    output: str,
+    edition: dict,
+    as_of: datetime,
+    since: date | None = None,
+    ends: Mapping[str, date | None] | None = None,
+    reports: Collection[str] = REPORTS,
+) -> dict[str, StoredTable]:
+    """Store the ``reports`` and all feeds in ``<output>/<name>``, but for those that already hold this ``edition``.
+
+    ``ends`` gives upper bounds by name. Feeds are stored before the reports that read them; nothing is published.
+    """
+    wanted, start, end = {*reports, *_FEEDS, "order_line_results"}, since or REPORTS_SINCE, (ends or {}).get
+    tables: dict[str, StoredTable] = {}
 
-    def store(**builders: Callable[[], DataFrame]) -> None:
-        def store_one(name: str) -> DataFrame:
+    def store(**builders: Callable[[date | None], DataFrame]) -> None:
+        def store_one(name: str) -> StoredTable:
             table = StoredTable(spark, f"{output}/{name}")
             if table.position != edition:
-                table.replace(builders[name](), edition)
-            if namespace:
-                publish_lasting(table, f"{namespace}.{name}")
-            return publish(table.read().orderBy("stw_date") if name == "cc_sla" else table.read(), name, edition)
+                table.replace(builders[name](end(name)), edition)
+            return table
 
-        stored.update(zip(builders, run_together(spark, store_one, builders)))
+        names = [name for name in builders if name in wanted]
+        tables.update(zip(names, run_together(spark, store_one, names)))
 
     store(
-        order_line_results=lambda: build_order_line_results(extract, *dates),
-        consignment_holiday_counts=lambda: build_consignment_holiday_counts(extract, as_of),
-        faster_delivery=lambda: build_faster_delivery(extract, since or DUE_TIMES_SINCE, until),
-        cc_sla=lambda: build_cc_sla(extract, as_of, *dates),
+        order_line_results=lambda until: build_order_line_results(extract, start, until),
+        consignment_holiday_counts=lambda _: build_consignment_holiday_counts(extract, as_of),
+        faster_delivery=lambda until: build_faster_delivery(extract, since or DUE_TIMES_SINCE, until),
+        cc_sla=lambda until: build_cc_sla(extract, as_of, start, until),
     )
-    order_lines = stored["order_line_results"]
+    order_lines = tables["order_line_results"].read()
     store(
-        daily_picking_results=lambda: build_daily_picking_results(extract, order_lines, since, until),
-        psr=lambda: build_psr(extract, order_lines, *dates),
-        psr_by_delivery_mode=lambda: build_psr(extract, order_lines, *dates, by_delivery_mode=True),
-        open_order_attributes=lambda: build_open_order_attributes(extract, order_lines),
-        fulfilment_sla=lambda: build_fulfilment_sla(extract, stored["consignment_holiday_counts"]),
+        daily_picking_results=lambda until: build_daily_picking_results(extract, order_lines, since, until),
+        psr=lambda until: build_psr(extract, order_lines, start, until),
+        psr_by_delivery_mode=lambda until: build_psr(extract, order_lines, start, until, by_delivery_mode=True),
+        open_order_attributes=lambda _: build_open_order_attributes(extract, order_lines),
+        fulfilment_sla=lambda _: build_fulfilment_sla(extract, tables["consignment_holiday_counts"].read()),
     )
     store(
-        picking_onepass=lambda: build_picking_onepass(stored["daily_picking_results"]),
-        open_orders=lambda: build_open_orders(extract, as_of),
-        delivery_mode_share=lambda: build_delivery_mode_share(extract, *dates),
-        splits=lambda: build_splits(extract, *dates),
+        picking_onepass=lambda _: build_picking_onepass(tables["daily_picking_results"].read()),
+        open_orders=lambda _: build_open_orders(extract, as_of),
+        delivery_mode_share=lambda until: build_delivery_mode_share(extract, start, until),
+        splits=lambda until: build_splits(extract, start, until),
     )
-    return union_all(_describe(name, rows) for name, rows in stored.items() if name not in _FEEDS)
+    return tables
 
 
 def _describe(name: str, report: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import cache, cached_property
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,6 +101,22 @@ def catalog_namespaces(folder: str) -> list[str]:
     return namespaces.split(",") if scheme == "catalog" and namespaces else []
 
 
+def register_folder(spark: SparkSession, folder: str) -> list[str]:
+    """Enter a folder's tables in the catalog as external tables, and return the two namespaces that hold them.
+
+    One is for the order system and one for the dimensions. They are named after the folder, so extracts don't clash.
+    """
+    suffix = sha256(str(folder).rstrip("/").encode()).hexdigest()[:12]
+    replica, dimensions = f"replica_{suffix}", f"dimensions_{suffix}"
+    for namespace in (replica, dimensions):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    for table in COLUMNS:
+        name = f"{dimensions if table.startswith('dim_') else replica}.{table}"
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, table_path(folder, table), "parquet")
+    return [replica, dimensions]
+
+
 def table_path(folder: str, table: str) -> str:
     return f"{str(folder).rstrip('/')}/{table}.parquet"
 
@@ -137,4 +154,7 @@ def fingerprint(spark: SparkSession, folder: str, tables: Iterable[str] = tuple(
 
 def _catalog_table(spark: SparkSession, namespaces: Sequence[str], table: str) -> DataFrame:
     *others, last = (f"{namespace}.{table}" for namespace in namespaces)
-    return spark.table(next(filter(spark.catalog.tableExists, others), last))
+    name = next(filter(spark.catalog.tableExists, others), last)
+    # A session otherwise keeps the list of files that it found when it first read the table.
+    spark.catalog.refreshTable(name)
+    return spark.table(name)

@@ -26,12 +26,13 @@ def publish(report: DataFrame, name: str, edition: dict | None = None) -> DataFr
     return report.sparkSession.table(name)
 
 
-def publish_lasting(table: StoredTable, name: str) -> None:
+def publish_lasting(table: StoredTable, name: str, order: str | None = None) -> None:
     """Point the catalog's view ``name`` at the rows that last replaced the table, for every session to read."""
     files, folder = locate(table.spark, table.base_folder)
     source = files.makeQualified(folder).toString().replace("`", "``")
     columns = ", ".join(table.read().columns)
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{source}`")
+    sorting = f" ORDER BY {order}" if order else ""
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM parquet.`{source}`{sorting}")
 
 
 def edition_of(spark: SparkSession, folder: str, as_of: datetime, since: date | None, until: date | None) -> dict:

@@ -32,6 +32,12 @@ def test_the_present_must_be_given(extract, capsys):
     assert "required: --as-of" in capsys.readouterr().err
 
 
+def test_a_fixed_upper_bound_is_no_default(extract, capsys):
+    with pytest.raises(SystemExit):
+        main(["publish_report_catalog", "--input", extract(), "--as-of", "2025-01-06"])
+    assert "required: --until, --sent-until" in capsys.readouterr().err
+
+
 def test_the_nightly_run_reads_two_namespaces_and_leaves_views_for_other_sessions(spark, extract, tmp_path):
     rows = [consignment(pk, packed_ts=f"2024-03-0{pk}") for pk in (4, 5, 6)]
     folder = extract(consignments=rows, consignmententries=[entry(pk) for pk in (4, 5, 6)])

@@ -1,11 +1,13 @@
 """Undoing the disguises of identifiers, while remembering where each character came from.
 
-Three transducers run in turn: look-alike characters, spelled digits, and words in place of ``@`` and ``.``. Each
-records only the stretches that it rewrites, which is enough to carry a span of its output back to its input.
+Four transducers run in turn: escaped and look-alike characters, spelled digits, stand-ins for ``@`` and ``.``, and
+accents within addresses. Each records only the stretches that it rewrites, which is enough to carry a span of its
+output back to its input.
 """
 
 from __future__ import annotations
 
+import html
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
@@ -21,16 +23,35 @@ _LOOK_ALIKES = str.maketrans(
 )
 
 _DIGIT_NAMES = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-_SIGNS = {**{name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)}, "plus": "+", "dot": ".", "point": "."}
+_DIGITS = {name: str(digit) for digit, name in enumerate(_DIGIT_NAMES)}
+_SIGNS = {**_DIGITS, "oh": "0", "plus": "+", "dot": ".", "point": "."}
+_REPEATS = {"double": 2, "triple": 3}
 
 _UNUSUAL = r"[^\x00-\x7fÀ-ÿ]"
+_ACCENTED = "[À-ɏ]"
+_ESCAPED = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus|nbsp);|%40"
 _DIGIT_NAME = f"(?:{'|'.join(_DIGIT_NAMES)})"
-_NUMERAL = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
-_BRACKETED_AT = r" ?[\[({<] ?(?:at|@) ?[\])}>] ?"
-_DISGUISED_DOT = r"(?: ?[\[({<] ?(?:dot|\.) ?[\])}>] ?| dot )"
+_NUMERAL = rf"(?:(?:double |triple )?(?:{_DIGIT_NAME}|oh)|[0-9]++)\b"
+_OPEN, _CLOSE = r" {0,3}[\[({<] {0,3}", r" {0,3}[\])}>] {0,3}"
+_SPELLED_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot |_dot_|-dot-)"
+
+# A full stop between blanks usually ends a sentence, so it is a disguise only before the commonest endings of domains.
+_ENDINGS = r"(?:com|org|net|edu|gov)\b"
+_DISGUISED_DOT = rf"(?:{_SPELLED_DOT}| \. (?={_ENDINGS}))"
+
+# "at" is an everyday word, so without brackets it counts only before a name whose dot is disguised as well. Neither
+# an article, as in "at the dot com", nor a pronoun, as in "visit us @ example.com", is taken for a name.
+_DISGUISED_AT = (
+    rf"{_OPEN}(?:at|@){_CLOSE}"
+    rf"|(?: at |_at_|-at-)(?!(?:the|an?|this|that)[ _-]dot)(?=[\w.-]{{1,63}}?{_DISGUISED_DOT}\w)"
+    rf"|(?<!\b(?:me|us|you|him|her|it|them)) @ (?=[\w.-]{{1,63}}?(?:\.|{_DISGUISED_DOT})[a-z]{{2}})"
+)
 
 # A text without a match has no identifier, plain or disguised. The pattern is valid for Arrow's matcher too.
-SUSPICIOUS = rf"(?i)[0-9@]|{_UNUSUAL}|[\[({{<] ?at| at [\w.-]+{_DISGUISED_DOT}|\b{_DIGIT_NAME}\b"
+SUSPICIOUS = (
+    rf"(?i)[0-9@]|{_UNUSUAL}|{_ESCAPED}|\b{_DIGIT_NAME}\b"
+    rf"|{_OPEN}at|[ _-]at[ _-][\w.-]+(?:{_SPELLED_DOT}| \. {_ENDINGS})"
+)
 
 
 class Rewritten:
@@ -83,6 +104,10 @@ def unmask(text: str) -> Unmasked:
 
 
 @lru_cache(1 << 16)
+def _plain_characters(written: str) -> str:
+    return "@" if written == "%40" else "".join(map(_plain_character, html.unescape(written)))
+
+
 def _plain_character(character: str) -> str:
     """Nothing for an invisible character, ASCII for a look-alike or a digit of any script, else the character."""
     if unicodedata.category(character) == "Cf":
@@ -96,20 +121,23 @@ def _plain_character(character: str) -> str:
 def _plain_number(match: regex.Match) -> str:
     """A run of numerals as one number, if any of them is spelled."""
     words = regex.findall(r"\w+|\.", match[0].lower())
-    return "".join(_SIGNS.get(word, word) for word in words) if set(words) & set(_DIGIT_NAMES) else match[0]
+    if _DIGITS.keys().isdisjoint(words):
+        return match[0]
+    spoken = ((word, _REPEATS.get(before, 1)) for before, word in zip(["", *words], words) if word not in _REPEATS)
+    return "".join(_SIGNS.get(word, word) * times for word, times in spoken)
 
 
 _FLAGS = regex.ASCII | regex.IGNORECASE
 
-# "at" is an everyday word, so without brackets it counts only before a name whose dot is disguised as well.
 _TRANSDUCERS = (
-    (regex.compile(_UNUSUAL), lambda match: _plain_character(match[0])),
+    (regex.compile(f"{_UNUSUAL}|{_ESCAPED}"), lambda match: _plain_characters(match[0])),
+    (regex.compile(rf"\b(?:plus )?{_NUMERAL}(?:(?:{_SPELLED_DOT}| point |[ .-]){_NUMERAL})*+", _FLAGS), _plain_number),
     (
-        regex.compile(rf"\b(?:plus )?{_NUMERAL}(?:(?:{_DISGUISED_DOT}| point |[ .-]){_NUMERAL})*+", _FLAGS),
-        _plain_number,
+        regex.compile(rf"(?<=\w|{_ACCENTED})(?:(?P<at>{_DISGUISED_AT})|{_DISGUISED_DOT})(?=\w|{_ACCENTED})", _FLAGS),
+        lambda match: "@" if match["at"] else ".",
     ),
     (
-        regex.compile(rf"\b(?:(?P<at>{_BRACKETED_AT}| at (?=[\w.-]++{_DISGUISED_DOT}\w))|{_DISGUISED_DOT})\b", _FLAGS),
-        lambda match: "@" if match["at"] else ".",
+        regex.compile(rf"{_ACCENTED}(?:(?=[\w.+-]{{0,63}}+@)|(?<=@[\w.-]{{1,63}}))"),
+        lambda match: unicodedata.normalize("NFD", match[0])[0],
     ),
 )

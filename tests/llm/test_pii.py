@@ -16,6 +16,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
 PIECES = [*"a_@.+- ()0é😀​０", "b.c", "255.", "256", "1.2.", "4111", "1111", "+1 555", " at ", " dot ", "[at]", "one "]
+PIECES += ["_at_", "-dot-", " @ ", " . com", "&commat;", "&period;", "&nbsp;", "%40", "oh ", "double "]
 
 
 def plain_spans(text):
@@ -57,6 +58,15 @@ def test_plain_spans_are_those_of_the_direct_patterns_and_none_is_set_aside(text
         ("email", "kim{at}example.org"),
         ("email", "ｋｉｍ＠ехаmple．com"),
         ("email", "ﬁn​@exam\xadple.𝐨𝐫𝐠"),
+        ("email", "kim  [ at ]  example  [dot]  com"),
+        ("email", "kim @ example . com"),
+        ("email", "kim @ example.org"),
+        ("email", "kim_at_example_dot_com"),
+        ("email", "kim-at-mail-x-dot-org"),
+        ("email", "&#107;im&#x40;example&period;com"),
+        ("email", "kim%40example.com"),
+        ("email", "josé [at] exámple.org"),
+        ("phone", "plus four four double seven oh oh nine triple zero one two"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot two point One"),
         ("card", "four one one one 1111 １１１１ ١١١١"),
@@ -82,7 +92,14 @@ def test_ordinary_sentences_are_left_alone():
     assert spans_of(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at a", "one "])
+@pytest.mark.parametrize(
+    "text", ["we met at the dot com boom", "buy 5 @ 3.50", "visit us @ example.com", "look at it . Then", "oh " * 16]
+)
+def test_everyday_uses_of_the_disguises_are_left_alone(text):
+    assert spans_of(text) == []
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1 ", "1.", "a@", "+1", " at a", "one ", "a_at_", "a @ ", "é", " ", "&#1"])
 def test_long_runs_take_linear_time(unit):
     started = time.process_time()
     spans_of(unit * 100_000 + "@.+")

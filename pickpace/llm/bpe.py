@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pickpace.llm.arrays import as_binary, as_lists, flat_bytes, flat_lists, offsets_of, owners_of
 from pickpace.llm.pretokens import character_classes, spaced_word_offsets
 from pickpace.llm.tasks import valid_text, with_computed
-from pickpace.llm.texts import Texts, portions
+from pickpace.llm.texts import Texts, cut_long_texts, portions
 from pickpace.llm.vocabulary import Vocabulary, read_tokenizer
 
 _ROOT = -1
@@ -38,8 +38,8 @@ def encode(docs: DataFrame, codec: Broadcast[ByteCodec], *, text: str = "text",
     """Add each whole text's token ids, as the ``tokenizers`` library gives them without added special tokens.
 
     A special token's string within a text becomes that token. A null or empty text has no tokens. Every row, repeated
-    or not, is returned once with its other columns; a column named like ``into`` is replaced. Time and memory are
-    linear in the length of a text, even if it is a single word.
+    or not, is returned once with its other columns; a column named like ``into`` is replaced. A very long text is
+    encoded piece by piece, with the same result. Time is linear in its length, even if it is a single word.
     """
 
     def compute(strings: pa.Array) -> list[pa.Array]:
@@ -112,15 +112,10 @@ class ByteCodec:
         self.vocabulary, self.classes = Vocabulary(tokenizer), character_classes()
 
     def encode(self, strings: pa.Array) -> pa.ListArray:
-        words, word_counts = [pa.array([], pa.large_binary())], np.zeros(len(strings), np.int64)
-        for portion in portions(strings):
-            texts = Texts(strings[portion])
-            offsets = spaced_word_offsets(texts, self.classes, self.vocabulary.special)
-            words.append(as_binary(offsets, texts.data))
-            word_counts[portion] = np.diff(np.searchsorted(offsets, texts.offsets))
-        numbered = pa.concat_arrays(words).dictionary_encode()
-        offsets, tokens = flat_lists(self._encode_words(numbered.dictionary).take(numbered.indices))
-        return as_lists(offsets[offsets_of(word_counts)], tokens)
+        pieces, first_pieces = cut_long_texts(strings)
+        encoded = [self._encode_together(pieces[portion]) for portion in portions(pieces, _TRIE_TEXT_BYTES)]
+        offsets, tokens = flat_lists(pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks())
+        return as_lists(offsets[first_pieces], tokens)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         offsets, tokens = flat_lists(lists)
@@ -139,6 +134,17 @@ class ByteCodec:
         spelled.update({token: written.encode() for written, token in self.vocabulary.special.items()})
         return pa.array([spelled.get(token, b"") for token in range(self.vocabulary.size + 1)], pa.large_binary())
 
+    def _encode_together(self, strings: pa.Array) -> pa.ListArray:
+        words, word_counts = [pa.array([], pa.large_binary())], np.zeros(len(strings), np.int64)
+        for portion in portions(strings):
+            texts = Texts(strings[portion])
+            offsets = spaced_word_offsets(texts, self.classes, self.vocabulary.special)
+            words.append(as_binary(offsets, texts.data))
+            word_counts[portion] = np.diff(np.searchsorted(offsets, texts.offsets))
+        numbered = pa.concat_arrays(words).dictionary_encode()
+        offsets, tokens = flat_lists(self._encode_words(numbered.dictionary).take(numbered.indices))
+        return as_lists(offsets[offsets_of(word_counts)], tokens)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         trie = Trie.of(words)
         last_tokens, earlier_nodes = self._propagate(trie)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cached_property
 from typing import NamedTuple
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from pickpace.llm.arrays import flat_bytes, mix, offsets_of
+from pickpace.llm.arrays import as_binary, flat_bytes, mix, offsets_of
 
 CODE_POINTS = 0x110000
 
@@ -19,6 +20,8 @@ CODE_POINTS = 0x110000
 _SHORT_WORD = 32
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
+_GAP = re.compile(rb"[ \r\n]+")
+
 
 class Words(NamedTuple):
     """The 64-bit hash of every word of a batch. Text ``i`` has ``hashes[offsets[i]:offsets[i + 1]]``."""
@@ -92,6 +95,25 @@ def plain_words(strings: pa.Array) -> Words:
     return texts.words(*runs(~blank, texts.offsets))
 
 
+def cut_long_texts(strings: pa.Array, most_bytes: int = 1 << 19) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces of about ``most_bytes``, without a copy, and the offsets of each text's pieces.
+
+    A piece ends only where a blank or a line end follows a word, so no word and no run of white space is divided.
+    """
+    offsets, data = flat_bytes(strings)
+    cuts = []
+    for text in np.flatnonzero(np.diff(offsets) > most_bytes):
+        position, end = offsets[text] + most_bytes, offsets[text + 1]
+        while gap := _GAP.search(data, position, end):
+            before = data[max(gap.start() - 4, 0) : gap.start()].tobytes().decode(errors="ignore")
+            position = gap.end()
+            if not before[-1].isspace():
+                cuts.append(gap.start())
+                position = gap.start() + most_bytes
+    pieces = as_binary(np.sort(np.append(offsets, np.array(cuts, np.int64))), data).view(pa.large_string())
+    return pieces, np.arange(len(offsets)) + np.searchsorted(cuts, offsets)
+
+
 def portions(strings: pa.Array, most_bytes: int = 1 << 20, most_rows: int = 1 << 16) -> Iterator[slice]:
     """Cut a column into stretches of bounded size. A text that is larger by itself gets a stretch of its own."""
     offsets = offsets_of(pc.binary_length(strings).fill_null(0).to_numpy())

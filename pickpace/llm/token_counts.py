@@ -14,10 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import normalizers
 
-from pickpace.llm.arrays import as_binary
+from pickpace.llm.arrays import as_binary, offsets_of
 from pickpace.llm.pretokens import BARE_WORD_PATTERN, any_of, bare_word_cuts, character_classes, encodable_characters
 from pickpace.llm.tasks import valid_text, with_computed
-from pickpace.llm.texts import CODE_POINTS, Texts, from_code_points
+from pickpace.llm.texts import CODE_POINTS, Texts, cut_long_texts, from_code_points, portions
 from pickpace.llm.transducer import CountingTransducer
 from pickpace.llm.vocabulary import WORD_END, Vocabulary, read_tokenizer
 
@@ -69,7 +69,14 @@ class TokenCounter:
                 self._lower_case[ord(upper)] = ord(lower)
 
     def count(self, strings: pa.Array) -> np.ndarray:
-        strings, special = strings.fill_null(""), 0
+        pieces, first_pieces = cut_long_texts(strings)
+        counts = np.zeros(len(pieces), np.int64)
+        for portion in portions(pieces):
+            counts[portion] = self._count_together(pieces[portion])
+        return np.diff(offsets_of(counts)[first_pieces])
+
+    def _count_together(self, strings: pa.Array) -> np.ndarray:
+        special = 0
         if self._special:
             special = pc.count_substring_regex(strings, self._special).to_numpy()
             strings = pc.replace_substring_regex(strings, self._special, " ") if special.any() else strings

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from bisect import bisect_right
 from collections.abc import Callable, Hashable
 
@@ -66,6 +67,8 @@ class Vocabulary:
             raise ValueError("only plain BPE models are supported")
         if any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")):
             raise ValueError("only added tokens that match literally are supported")
+        if any(re.search(r"\S[ \r\n]", token["content"]) for token in added):
+            raise ValueError("an added token must not go on after the end of a word")
         ids = model["vocab"]
         self.word_end_mark = model.get("end_of_word_suffix")
         self.special = {token["content"]: token["id"] for token in added}

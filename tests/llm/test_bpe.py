@@ -1,6 +1,8 @@
 import hashlib
 import struct
+from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pickpace.llm.bpe import Trie, decode, encode, load_codec, round_trip
 from pickpace.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip, read_table
+from pickpace.llm.texts import cut_long_texts
 from pickpace.llm.vocabulary import tokenizer_file
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import AWKWARD_BATCHES, documents, odd_rows, with_clashing_columns
@@ -33,6 +36,14 @@ def test_any_text_is_encoded_as_by_the_library_and_decoded_to_itself(codec, byte
     assert codec.value.decode(ids).to_pylist() == [text or "" for text in texts]
 
 
+@given(AWKWARD_BATCHES)
+@settings(max_examples=200, deadline=None, derandomize=True)
+def test_cutting_a_text_at_every_word_changes_nothing(codec, byte_tokenizer, texts):
+    with patch("pickpace.llm.bpe.cut_long_texts", partial(cut_long_texts, most_bytes=1)):
+        ids = codec.value.encode(pa.array(texts, pa.string()))
+    assert ids.to_pylist() == [byte_tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_very_long_words_are_encoded_whole(codec, byte_tokenizer):
     texts = ["a" * 50_001, "=" * 4097, " " * 3000 + "x", "".join(Random(1).choices("etaoin", k=50_000))]
     assert codec.value.encode(pa.array(texts)).to_pylist() == [byte_tokenizer.encode(text).ids for text in texts]

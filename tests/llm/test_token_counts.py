@@ -1,10 +1,13 @@
+from functools import partial
 from random import Random
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 
 from pickpace.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, document_token_counts, read_table
+from pickpace.llm.texts import cut_long_texts
 from pickpace.llm.token_counts import TokenCounter, count_tokens
 from pickpace.llm.transducer import CountingTransducer
 from pickpace.llm.vocabulary import read_tokenizer, tokenizer_file
@@ -27,6 +30,14 @@ def test_any_text_is_counted_as_by_the_library_wherever_chunks_end(counter, word
     assert counter.count(pa.array(texts, pa.string())).tolist() == [library_count(word_tokenizer, t) for t in texts]
 
 
+@given(AWKWARD_BATCHES)
+@settings(max_examples=200, deadline=None, derandomize=True)
+def test_cutting_a_text_at_every_word_changes_nothing(counter, word_tokenizer, texts):
+    with patch("pickpace.llm.token_counts.cut_long_texts", partial(cut_long_texts, most_bytes=1)):
+        counts = counter.count(pa.array(texts, pa.string()))
+    assert counts.tolist() == [library_count(word_tokenizer, text) for text in texts]
+
+
 def test_words_that_span_many_chunks_are_counted_exactly(counter, word_tokenizer):
     texts = [start + unit * 701 for start in ("", "x", "?") for unit in ("a", ".", "ha", "-==", "é", "😀")]
     texts.append("".join(Random(1).choices("etaoin", k=20_000)))

@@ -28,6 +28,9 @@ from pickpace.sources.workspace import materialize
 # The parts into which Spark cuts an interval of blocks, and the vectors below which a task stops halving one.
 _PARTS, _LEAF_ROWS = 16, 256
 
+# The most bytes of a block in double precision, and the pairs of blocks per core that keep a cluster evenly busy.
+_BLOCK_BYTES, _PAIRS_PER_CORE = 16 << 20, 2
+
 # Added to squared distances, so that rounding never decides that a pair can be skipped.
 _SLACK = 1e-9
 
@@ -42,13 +45,14 @@ def group_similar_vectors(
     vector: str = "embedding",
     axes: int = 16,
     sample_rows: int = 4096,
-    block_rows: int = 4096,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For each row, its integer key, ``n_links``, ``component_id`` and ``kept``.
 
     Rows are linked if their cosine, in double precision, reaches ``threshold``. ``n_links`` counts the other rows
     linked directly, ``component_id`` is the smallest key that links lead to, and that row is ``kept``. The principal
-    axes come from at most ``sample_rows`` vectors; they affect the work, not the result.
+    axes come from at most ``sample_rows`` vectors, and ``block_rows`` is by default fitted to the cluster and to
+    the size of a vector; both affect the work, not the result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, is linked with nothing, and so is a row
     without a key, which is kept. Vectors of different lengths are never linked. Repeated rows are each returned and
@@ -64,9 +68,10 @@ def group_similar_vectors(
         distinct = rows.where("point IS NOT NULL").groupBy("point", "vector")
         points = materialize(distinct.agg(F.min("node").alias("first"), F.count("*").alias("copies")), "points")
         reach = 2 - 2 * threshold + _SLACK
-        ordered = _in_grid_order(points, _principal_axes(points, axes, sample_rows), math.sqrt(reach))
-        ordered = ordered.withColumn("block", F.expr(f"place div {block_rows}"))
-        found = materialize(_join_blocks(ordered, _near_blocks(ordered, axes, reach), threshold), "neighbours")
+        leading = _principal_axes(points, axes, sample_rows)
+        ordered = _in_grid_order(points, leading, math.sqrt(reach))
+        ordered = ordered.withColumn("block", F.expr(f"place div {block_rows or _block_rows(points, axes)}"))
+        found = materialize(_join_blocks(ordered, _near_blocks(ordered, axes, reach), leading, threshold), "neighbours")
 
         counts = found.groupBy("place").agg(F.sum("links").alias("links"))
         totals = ordered.join(counts, "place", "left").selectExpr(
@@ -93,13 +98,24 @@ def _principal_axes(points: DataFrame, axes: int, sample_rows: int) -> np.ndarra
     return np.pad(leading, ((0, 0), (0, axes - leading.shape[1])))
 
 
+def _block_rows(points: DataFrame, axes: int) -> int:
+    """A vector is shuffled once for each block near its own, so blocks are as large as memory and parallelism allow."""
+    count, longest = points.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = math.ceil(math.sqrt(2 * _PAIRS_PER_CORE * points.sparkSession.sparkContext.defaultParallelism))
+    return max(min(-(-count // blocks), _BLOCK_BYTES // (8 * max(longest or 0, axes))), _LEAF_ROWS)
+
+
+def _coordinates(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    return units[:, : len(axes)] @ axes[: units.shape[1]]
+
+
 def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
     """Add each point's ``coordinates`` on the axes, and its ``place`` in the order of the grid's cells."""
 
     def project(lists: pa.Array) -> list[pa.Array]:
         coordinates = np.zeros((len(lists), axes.shape[1]))
         for rows, units in _unit_vectors(lists):
-            coordinates[rows] = units[:, : len(axes)] @ axes[: units.shape[1]]
+            coordinates[rows] = _coordinates(units, axes)
         offsets = np.arange(len(lists) + 1) * axes.shape[1]
         cells = np.floor(coordinates / epsilon).astype(np.int32)
         return [as_lists(offsets, coordinates.ravel()), as_lists(offsets, cells.ravel())]
@@ -132,17 +148,16 @@ def _near_blocks(ordered: DataFrame, axes: int, reach: float) -> DataFrame:
     return materialize(pairs, "blocks")
 
 
-def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+def _join_blocks(ordered: DataFrame, pairs: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     """For each point with links in a pair of blocks: how many rows those reach, and the ``root`` of its tree there."""
 
     def join(points: pa.Table) -> pa.Table:
         points = points.sort_by("place")
         sides = [points["block"].to_numpy() == points[side][0].as_py() for side in ("one", "other")]
-        coordinates = points["coordinates"].combine_chunks().flatten().to_numpy().reshape(len(points), -1)
         copies, links, roots = points["copies"].to_numpy(), np.zeros(len(points), np.int64), np.arange(len(points))
         for rows, units in _unit_vectors(points["vector"].combine_chunks()):
             one, other = range(sides[0][rows].sum()), range(len(rows) - sides[1][rows].sum(), len(rows))
-            for left, right, linked in _compare(units, coordinates[rows], one, other, threshold):
+            for left, right, linked in _compare(units, _coordinates(units, axes), one, other, threshold):
                 left, right = rows[left.start : left.stop], rows[right.start : right.stop]
                 links[left] += linked @ copies[right]
                 links[right] += copies[left] @ linked
@@ -153,7 +168,7 @@ def _join_blocks(ordered: DataFrame, pairs: DataFrame, threshold: float) -> Data
         return found.filter(links > 0)
 
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "other"))))
-    dealt = ordered.drop("point").join(splittable(sides, "block"), "block")
+    dealt = ordered.drop("point", "coordinates").join(splittable(sides, "block"), "block")
     tiles = dealt.repartition(shuffle_partitions(ordered.sparkSession), "one", "other").groupBy("one", "other")
     return tiles.applyInArrow(join, "place bigint, first bigint, links bigint, root bigint")
 

@@ -34,6 +34,15 @@ def test_links_and_groups_are_those_of_brute_force(spark, monkeypatch, block_row
     assert compared[0].count() <= max(blocks * (blocks + 1) / 2 * 0.5, 1)
 
 
+def test_blocks_grow_with_the_table_until_their_bytes_are_at_the_bound(spark):
+    def block_rows(count, length):
+        points = spark.range(count).selectExpr(f"array_repeat(1F, {length}) AS vector")
+        return embedding_duplicates._block_rows(points, 16)
+
+    assert block_rows(10_000, 64) < block_rows(50_000, 64) < block_rows(5_000_000, 64) == 32_768
+    assert block_rows(5_000_000, 1024) == 2048
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [

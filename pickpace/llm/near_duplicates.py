@@ -5,7 +5,9 @@ shingle sets confirm it. No bucket is capped, and the pairs within one are never
 
 1. Texts with equal sets are represented by one of them.
 2. Each member of a bucket is compared with the bucket's leader. That joins even huge groups in linear work.
-3. A bucket that still holds several groups is cut into tiles of bounded size, in which all members of different groups
+3. A passage that many texts share crowds a bucket with members that are similar but not linked. There, those that have
+   too many shingles of their own for any link leave, and the rest are compared with a new leader. That is linear too.
+4. A bucket that still holds several groups is cut into tiles of bounded size, in which all members of different groups
    are compared. A tile reports only links that join two groups.
 """
 
@@ -31,6 +33,9 @@ _MEMBER_WEIGHT = 512
 
 _SKETCHED_ROWS = 4096
 
+# Rows may share a key, so a set is named by its key and its fingerprint together.
+_SET = ["node", "variant"]
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -39,12 +44,14 @@ def group_near_duplicates(
     key: str = "doc_id",
     text: str = "text",
     tile_shingles: int = 1 << 19,
+    crowd_blocks: int = 1,
 ) -> DataFrame:
     """For each row, its integer key, ``n_shingles``, ``component_id`` and ``kept``.
 
     Words stand between ASCII white space, with A to Z in lower case. Texts are linked if the Jaccard similarity of
     their shingle sets reaches the threshold. ``component_id`` is the smallest key that links lead to, and that
-    document is ``kept``.
+    document is ``kept``. Buckets are cut into blocks of about ``tile_shingles``, and count as crowded if the members
+    outside the leader's group fill more than ``crowd_blocks``; both affect the work, not the result.
 
     A text that is null or has no words is linked with nothing; a long one is compared whole. Rows that share a key are
     one document with the links of all its texts, and each is returned. A row without a key is linked with nothing and
@@ -55,17 +62,21 @@ def group_near_duplicates(
         sketched = materialize(_with_sketches(texts, similarity).drop("text"), "sketches")
         originals, copies = _split_copies(sketched.where("node IS NOT NULL AND n_shingles > 0"))
         members = materialize(_shared_buckets(originals), "buckets")
-        candidates = materialize(members.select("node", "variant").distinct(), "candidates")
+        candidates = materialize(members.select(*_SET).distinct(), "candidates")
         sets = _with_shingles(among_keys(texts, candidates, "node"), similarity).drop("text")
-        sets = materialize(sets.dropDuplicates(["node", "variant"]), "shingles")
-        sketches = originals.join(candidates, ["node", "variant"]).drop("bands")
+        sets = materialize(sets.dropDuplicates(_SET), "shingles")
+        sketches = originals.join(candidates, _SET).drop("bands")
         sketches = materialize(sketches, "sketches")
 
-        groups = smallest_reachable(materialize(_links_to_leaders(members, sketches, sets, similarity), "links"))
-        tiles = _tiles(members, groups, sketches, tile_shingles)
-        remaining = _links_in_tiles(tiles, sets, similarity)
-        links = union_all(links.toDF("node", "other") for links in (groups, remaining, copies))
-        groups = smallest_reachable(materialize(links, "links"))
+        groups = _groups_of(_links_to_leaders(members, sketches, sets, similarity))
+        grouped, buckets = _unsettled(members, groups, sketches, tile_shingles)
+        crowded = buckets.where(F.col("open") > crowd_blocks).select("bucket")
+        if not crowded.isEmpty():
+            thinned = materialize(_thin_out(grouped.join(crowded, "bucket"), sets, similarity), "buckets")
+            groups = _groups_of(groups, _links_to_leaders(thinned, sketches, sets, similarity))
+            members = members.join(crowded, "bucket", "left_anti").unionByName(thinned)
+            grouped, buckets = _unsettled(members, groups, sketches, tile_shingles)
+        groups = _groups_of(groups, _links_in_tiles(_tiles(grouped, buckets, sketches), sets, similarity), copies)
 
     component = F.coalesce("component", "node")
     return sketched.join(groups, "node", "left").select(
@@ -91,6 +102,11 @@ def drop_near_duplicates(
     return single.unionByName(among_keys(docs, affected.where("kept"), key).dropDuplicates([key, text]))
 
 
+def _groups_of(*links: DataFrame) -> DataFrame:
+    """Each node of any of these two-column tables with the smallest one that they lead to."""
+    return smallest_reachable(materialize(union_all(pairs.toDF("node", "other") for pairs in links), "links"))
+
+
 def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Add the set's size, its 128-bit fingerprint in the halves ``variant`` and ``check``, its bands and its sketch."""
 
@@ -131,13 +147,13 @@ def _split_copies(sketched: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of the buckets that have several. A set is named by ``node`` and ``variant`` together.
+    """The members of the buckets that have several.
 
     The leader has the least fingerprint: it is a random member, yet the same one for a group in most of its bands.
     """
-    entries = originals.select("node", "variant", F.explode("bands").alias("bucket"))
+    entries = originals.select(*_SET, F.explode("bands").alias("bucket"))
     leaders = entries.groupBy("bucket").agg(
-        F.min_by("node", "variant").alias("leader"),
+        F.min_by(*_SET).alias("leader"),
         F.min("variant").alias("leader_variant"),
         F.count("*").alias("size"),
     )
@@ -146,8 +162,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
 
 def _links_to_leaders(members: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
-        table = table.select("node", "variant", column)
-        own = pairs.join(table, ["node", "variant"])
+        table = table.select(*_SET, column)
+        own = pairs.join(table, _SET)
         return own.join(table.toDF("leader", "leader_variant", f"leader_{column}"), ["leader", "leader_variant"])
 
     pairs = members.where("node != leader").drop("bucket").distinct()
@@ -164,11 +180,12 @@ def _links_to_leaders(members: DataFrame, sketches: DataFrame, sets: DataFrame,
     return overlaps.where(is_link).select("node", "leader")
 
 
-def _tiles(members: DataFrame, groups: DataFrame, sketches: DataFrame, tile_shingles: int) -> DataFrame:
-    """A row for each member of a bucket with several groups in each ``tile`` in which it meets other members.
+def _unsettled(
+    members: DataFrame, groups: DataFrame, sketches: DataFrame, tile_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """The members with their ``group``, and the buckets that hold a ``stranger``: a member outside the leader's group.
 
-    A bucket's strangers, those outside the leader's group, are dealt into its first blocks and the others into the
-    rest. A tile is a pair of blocks of which at least one holds strangers.
+    A bucket's strangers fill ``open`` blocks, and its other members ``settled`` ones.
     """
 
     def with_group(rows: DataFrame, node: str, name: str) -> DataFrame:
@@ -177,22 +194,52 @@ def _tiles(members: DataFrame, groups: DataFrame, sketches: DataFrame, tile_shin
     def blocks(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("n_shingles") + _MEMBER_WEIGHT).otherwise(0)) / tile_shingles)
 
-    grouped = with_group(members, "leader", "leader_group").join(
-        with_group(sketches.drop("sketch"), "node", "group"), ["node", "variant"]
-    )
-    stranger = F.col("group") != F.col("leader_group")
-    sizes = grouped.groupBy("bucket").agg(blocks(stranger).alias("open"), blocks(~stranger).alias("settled"))
-    deal, count = F.xxhash64("variant"), F.col("open") + F.col("settled")
+    sizes, stranger = with_group(sketches.drop("sketch"), "node", "group"), F.col("stranger")
+    grouped = with_group(members, "leader", "leader_group").join(sizes, _SET)
+    grouped = grouped.withColumn("stranger", F.col("group") != F.col("leader_group"))
+    buckets = grouped.groupBy("bucket").agg(blocks(stranger).alias("open"), blocks(~stranger).alias("settled"))
+    return grouped, materialize(buckets.where("open > 0"), "buckets")
+
+
+def _thin_out(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of crowded buckets that can still have a link to another group there, led by the smallest set.
+
+    A shingle is a member's ``own`` if no other group in the crowds has it. Two members of different groups share no
+    such shingle, yet their union holds those of both. That bounds their similarity from above, so no link is lost.
+    The smallest set adds least to the passage that a bucket's members share, and so is the closest to all of them.
+    """
+    crowds = materialize(crowds.select("bucket", *_SET, "group", "n_shingles"), "crowds")
+    held = sets.join(crowds.select(*_SET, "group").distinct(), _SET).withColumn("shingle", F.explode("shingles"))
+    common = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("common")).where("common")
+    counts = held.join(splittable(common, "shingle"), "shingle").groupBy(*_SET).agg(F.count("*").alias("shared"))
+    own = F.col("n_shingles") - F.zeroifnull("shared")
+    crowds = materialize(crowds.join(counts, _SET, "left").withColumn("own", own), "crowds")
+
+    least = splittable(crowds.groupBy("bucket").agg(F.min("own").alias("least_own")), "bucket")
+    can_link = similarity.is_reached(F.col("shared"), F.col("n_shingles") + F.col("least_own"))
+    staying = materialize(crowds.join(least, "bucket").where(can_link), "crowds")
+    smallest = staying.groupBy("bucket").agg(F.min(F.struct("n_shingles", *_SET)).alias("smallest"))
+    leaders = smallest.selectExpr("bucket", "smallest.node AS leader", "smallest.variant AS leader_variant")
+    return staying.select("bucket", *_SET).join(splittable(leaders, "bucket"), "bucket")
+
+
+def _tiles(grouped: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A row for each member of a bucket with several groups in each ``tile`` in which it meets other members.
+
+    A bucket's strangers are dealt into its first blocks and the others into the rest. A tile is a pair of blocks of
+    which at least one holds strangers.
+    """
+    stranger, deal, count = F.col("stranger"), F.xxhash64("variant"), F.col("open") + F.col("settled")
     block = F.when(stranger, F.pmod(deal, "open")).otherwise(F.col("open") + F.pmod(deal, "settled"))
     partners = F.sequence(F.lit(0), F.when(stranger, count).otherwise(F.col("open")) - 1)
     return (
-        grouped.join(splittable(sizes.where("open > 0"), "bucket"), "bucket")
-        .join(sketches.drop("n_shingles"), ["node", "variant"])
+        grouped.join(buckets, "bucket")
+        .join(sketches.drop("n_shingles"), _SET)
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
         .withColumn("tile", F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
         .withColumn("side", F.signum(F.col("block") - F.col("partner")).cast("int"))
-        .select("tile", "side", "node", "variant", "group", "n_shingles", "sketch")
+        .select("tile", "side", *_SET, "group", "n_shingles", "sketch")
     )
 
 
@@ -209,7 +256,13 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -
         offsets, shingles = flat_lists(tile["shingles"])
         numbers, sizes = shingles.dictionary_encode().indices.to_numpy(), np.diff(offsets)
         groups, held = tile["group"].to_numpy().copy(), np.full(len(numbers), -1)
+        # A member can share only those of its shingles that occur twice in the tile.
+        recurring = np.add.reduceat(np.bincount(numbers)[numbers] > 1, offsets[:-1], dtype=np.int64)
         for member, partners in _likely_partners(tile, groups, similarity):
+            most = np.minimum(recurring[member], recurring[partners])
+            partners = partners[similarity.is_reached(most, sizes[member] + sizes[partners] - most)]
+            if not partners.size:
+                continue
             held[numbers[offsets[member] : offsets[member + 1]]] = member
             hits = held[numbers[ranges(offsets[partners], sizes[partners])]] == member
             shared = np.add.reduceat(hits, offsets_of(sizes[partners])[:-1], dtype=np.int64)
@@ -220,7 +273,7 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -
         return pa.record_batch(list(links[:, links[0] != links[1]]), ["node", "other"])
 
     suspected = _for_each_tile(tiles, suspects, tiles.schema)
-    return _for_each_tile(suspected.join(sets, ["node", "variant"]), confirm, "node bigint, other bigint")
+    return _for_each_tile(suspected.join(sets, _SET), confirm, "node bigint, other bigint")
 
 
 def _for_each_tile(rows: DataFrame, visit: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:

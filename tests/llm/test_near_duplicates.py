@@ -37,14 +37,39 @@ def test_groups_are_those_of_brute_force(spark, width):
     assert_same_rows(rows_of(result), brute_force(texts, width))
 
 
-def test_small_tiles_find_every_link_even_if_no_leader_does(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_blocks", [0, 1000], ids=["thinned", "whole"])
+def test_small_tiles_find_every_link_even_if_no_leader_does(spark, monkeypatch, crowd_blocks):
     no_links = spark.createDataFrame([], "node bigint, leader bigint")
     monkeypatch.setattr(near_duplicates, "_links_to_leaders", lambda *_: no_links)
     texts = tangled_texts()
-    result = group_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(2), tile_shingles=15_000)
+    docs = documents(spark, map(" ".join, texts))
+    result = group_near_duplicates(docs, Similarity(2), tile_shingles=15_000, crowd_blocks=crowd_blocks)
     assert_same_rows(rows_of(result), brute_force(texts, 2))
 
 
+def test_thinning_out_every_bucket_changes_no_group(spark):
+    texts = tangled_texts()
+    result = group_near_duplicates(documents(spark, map(" ".join, texts)), crowd_blocks=0)
+    assert_same_rows(rows_of(result), brute_force(texts, 5))
+
+
+def test_a_crowd_around_one_passage_is_settled_without_tiles(spark, monkeypatch):
+    passage = [f"shared{word}" for word in range(84)]
+    # With 80 shared shingles, endings of 3 and 17 words are just at the threshold. Some long texts have a near copy.
+    texts = [passage + [f"own{text}-{word}" for word in range(3 + text % 40)] for text in range(400)]
+    texts += [text[:-1] for text in texts[39::40]]
+    tiled, compare = [], near_duplicates._links_in_tiles
+
+    def counting(tiles, *rest):
+        tiled.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_tiles", counting)
+    result = group_near_duplicates(documents(spark, map(" ".join, texts)), crowd_blocks=0)
+    assert_same_rows(rows_of(result), brute_force(texts, 5))
+    assert tiled == [0]
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_and_blanks_are_ignored(spark):
     texts = ["a b c d e", "A\tB\n c d e f", "p q r s", "p q r s t", "É", "é", "x\xa0y", "x y", "x", "x x", "x x x"]
     result = group_near_duplicates(documents(spark, texts), Similarity(2))

@@ -1,6 +1,7 @@
 """Following links for any number of steps, in a logarithmic number of passes.
 
 Each pass is written to the shared folder, which keeps the plans short and lets the job survive a lost executor.
+Only the result stays there.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pickpace.operators.joins import splittable, union_all
-from pickpace.sources.workspace import materialize
+from pickpace.sources.workspace import clears_working_tables, materialize
 
 # Three jumps between writes make a node's reach four times as long with each pass.
 _JUMPS_PER_PASS = 3
 
 
+@clears_working_tables
 def trace_roots(nodes: DataFrame, value: str) -> DataFrame:
     """Follow each ``node``'s ``parent`` to a node that has none. ``nodes`` has one row per node.
 
@@ -56,6 +58,7 @@ def trace_roots(nodes: DataFrame, value: str) -> DataFrame:
     return union_all([*arrived, walks]).selectExpr("node", "value", *outcome)
 
 
+@clears_working_tables
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``node`` of the two-column ``edges`` a ``component``: one of its nodes, the same for all of them.
 

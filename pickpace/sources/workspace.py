@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar
+from functools import cache, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pickpace.sources.files import locate
 
+Arguments = ParamSpec("Arguments")
+
+# The tables written so far by the innermost running step that clears up after itself, each with its folder.
+_working_tables: ContextVar[dict[DataFrame, str]] = ContextVar("working_tables")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path inside the folder that ``spark.checkpoint.dir`` names.
@@ -33,7 +40,35 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back: computed once, and safe from the loss of an executor."""
     path = new_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _working_tables.get({})[table] = path
+    return table
+
+
+def clears_working_tables(step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Decorate a step so that, of all the tables that it materializes, only its result stays in the shared folder.
+
+    A result that is not such a table is written first, since it may read the others. Tables from before the call
+    are left alone. A step that fails clears up too.
+    """
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **options: Arguments.kwargs) -> DataFrame:
+        written: dict[DataFrame, str] = {}
+        outer = _working_tables.set(written)
+        try:
+            result = step(*arguments, **options)
+            if result not in written:
+                result = materialize(result, step.__name__.strip("_"))
+            result_path = written.pop(result)
+        finally:
+            _working_tables.reset(outer)
+            for table, path in written.items():
+                _remove(table.sparkSession, path)
+        _working_tables.get({})[result] = result_path
+        return result
+
+    return run
 
 
 @contextmanager
@@ -47,8 +82,13 @@ def scratch_copy(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        files, made = locate(spark, path)
-        files.delete(made, True)
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    """Only for a folder that this module has itself named and written."""
+    files, made = locate(spark, path)
+    files.delete(made, True)
 
 
 @cache

@@ -10,7 +10,7 @@ from pickpace.reports.splits import build_splits
 from pickpace.sources.extract import check_schemas
 from pickpace.sources.schemas import SchemaError
 from pickpace.sources.stored import REMOVED
-from pickpace.sources.workspace import new_folder, scratch_copy
+from pickpace.sources.workspace import clears_working_tables, materialize, new_folder, scratch_copy
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 
 
@@ -43,13 +43,47 @@ def test_working_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
         new_folder(cluster({}), "walks")
 
 
+def folder_of(table):
+    return Path(table.inputFiles()[0].removeprefix("file:")).parent
+
+
 def test_a_scratch_copy_removes_only_itself(spark):
     with scratch_copy(spark, spark.range(3), "numbers") as numbers:
         assert numbers.count() == 3
-        folder = Path(numbers.inputFiles()[0].removeprefix("file:")).parent
+        folder = folder_of(numbers)
     assert folder.parent.exists() and not folder.exists()
 
 
+def test_nested_steps_leave_only_their_input_and_the_last_result(spark):
+    @clears_working_tables
+    def doubled(rows):
+        return materialize(materialize(rows, "copy").selectExpr("2 * id AS id"), "doubled")
+
+    @clears_working_tables
+    def _odd(rows):
+        return doubled(doubled(rows)).selectExpr("id + 1")
+
+    given = materialize(spark.range(3), "given")
+    shared = folder_of(given).parent
+    before = set(shared.iterdir())
+    result = _odd(given)
+    assert set(shared.iterdir()) == before | {folder_of(result)}
+    assert_same_rows(rows_of(result), [(1,), (5,), (9,)])
+
+
+def test_a_step_that_fails_leaves_no_working_table(spark):
+    folders = []
+
+    @clears_working_tables
+    def failing():
+        folders.append(folder_of(materialize(spark.range(3), "numbers")))
+        raise InterruptedError("stopped by the test")
+
+    with pytest.raises(InterruptedError):
+        failing()
+    assert not folders[0].exists() and folder_of(materialize(spark.range(3), "numbers")).exists()
+
+
 @pytest.mark.parametrize("compact_after", [2, 99])
 def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, compact_after):
     def rows(*values):

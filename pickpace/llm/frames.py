@@ -13,7 +13,7 @@ from pickpace.functions.columns import ColumnOrName
 from pickpace.llm.arrays import offsets_of
 from pickpace.operators.graphs import connected_components
 from pickpace.operators.joins import splittable
-from pickpace.sources.workspace import materialize
+from pickpace.sources.workspace import clears_working_tables, materialize
 
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33
@@ -53,9 +53,10 @@ def with_rank(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
     return placed.withColumn(name, first + F.col(name) % (1 << ROW_BITS))
 
 
+@clears_working_tables
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """Each linked ``node`` of the two-column ``links`` with its ``component``, the smallest node that it reaches."""
-    components = materialize(connected_components(links), "components")
+    components = connected_components(links)
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = components.join(splittable(smallest, "component"), "component")
-    return materialize(named.selectExpr("node", "smallest AS component"), "components")
+    return named.selectExpr("node", "smallest AS component")

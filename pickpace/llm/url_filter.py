@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pickpace.operators.joins import splittable, union_all
 from pickpace.session import apply_defaults
-from pickpace.sources.workspace import materialize
+from pickpace.sources.workspace import clears_working_tables, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -74,6 +74,7 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
     return links.withColumn("target", _lower_ascii(F.col("target"))).where("source != target").distinct()
 
 
+@clears_working_tables
 def propagate(seeds: DataFrame, links: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Spread the ``trust`` and ``distrust`` of each ``host`` of ``seeds`` over distinct ``source``, ``target`` links.
 
@@ -99,7 +100,7 @@ def propagate(seeds: DataFrame, links: DataFrame, *, damping: float = 0.85, tole
         added = union_all([*steps, gains]).groupBy("kind", "host").sum("score", "gain")
         passes.append(materialize(added.toDF("kind", "host", "score", "gain"), "scores"))
     totals = (F.expr(f"sum(if(kind = '{kind}', score, 0)) AS {kind}") for kind in ("trust", "distrust"))
-    return materialize(union_all(passes).groupBy("host").agg(*totals), "hosts")
+    return union_all(passes).groupBy("host").agg(*totals)
 
 
 def _url_part(url: str, group: int) -> Column:

@@ -26,12 +26,17 @@ def test_links_and_groups_are_those_of_brute_force(spark, monkeypatch, block_row
     smallest = smallest_linked(range(len(matrix)), lambda one, other: linked[one, other])
 
     compared, join = [], embedding_duplicates._join_blocks
-    monkeypatch.setattr(embedding_duplicates, "_join_blocks", lambda *given: compared.append(given[1]) or join(*given))
+
+    def counting(ordered, pairs, *rest):
+        compared.append(pairs.count())
+        return join(ordered, pairs, *rest)
+
+    monkeypatch.setattr(embedding_duplicates, "_join_blocks", counting)
     result = group_similar_vectors(vectors(spark, enumerate(matrix.tolist())), 0.97, block_rows=block_rows, axes=4)
     expected = [(key, int(linked[key].sum()) - 1, low, key == low) for key, low in smallest.items()]
     assert_same_rows(rows_of(result), expected)
     blocks = math.ceil(755 / block_rows)
-    assert compared[0].count() <= max(blocks * (blocks + 1) / 2 * 0.5, 1)
+    assert compared[0] <= max(blocks * (blocks + 1) / 2 * 0.5, 1)
 
 
 def test_blocks_grow_with_the_table_until_their_bytes_are_at_the_bound(spark):

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
+from contextlib import nullcontext
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from pickpace.reports.mode_share import build_delivery_mode_share
 from pickpace.reports.open_work import build_open_order_attributes, build_open_orders
 from pickpace.reports.order_lines import build_order_line_results
 from pickpace.reports.packing_sla import build_fulfilment_sla
-from pickpace.reports.pick_success import build_psr
+from pickpace.reports.pick_success import build_psr, matched_consignments
 from pickpace.reports.picking import build_daily_picking_results, build_picking_onepass
 from pickpace.reports.pickup_sla import build_cc_sla
 from pickpace.reports.splits import build_splits
@@ -24,7 +26,7 @@ from pickpace.session import run_together
 from pickpace.sources.extract import Extract, check_schemas
 from pickpace.sources.stored import StoredTable
 from pickpace.sources.views import edition_of, publish, publish_lasting
-from pickpace.sources.workspace import new_folder
+from pickpace.sources.workspace import new_folder, scratch_copy
 
 REPORTS = (
     "cc_sla",
@@ -46,6 +48,9 @@ ROW_ORDER = {"cc_sla": "stw_date"}
 # Stored and published for the reports that read them, but not reports themselves.
 _FEEDS = ("consignment_holiday_counts", "daily_picking_results")
 
+# These reports join the same four feeds in the same way, which is therefore done once for all of them.
+_ON_MATCHED = ("psr", "psr_by_delivery_mode", "open_order_attributes")
+
 
 def publish_all_reports(
     spark: SparkSession,
@@ -113,13 +118,17 @@ def store_reports(
         cc_sla=lambda until: build_cc_sla(extract, as_of, start, until),
     )
     order_lines = tables["order_line_results"].read()
-    store(
-        daily_picking_results=lambda until: build_daily_picking_results(extract, order_lines, since, until),
-        psr=lambda until: build_psr(extract, order_lines, start, until),
-        psr_by_delivery_mode=lambda until: build_psr(extract, order_lines, start, until, by_delivery_mode=True),
-        open_order_attributes=lambda _: build_open_order_attributes(extract, order_lines),
-        fulfilment_sla=lambda _: build_fulfilment_sla(extract, tables["consignment_holiday_counts"].read()),
-    )
+    needed = any(StoredTable(spark, f"{output}/{name}").position != edition for name in _ON_MATCHED if name in wanted)
+    shared = scratch_copy(spark, matched_consignments(extract, order_lines), "matched") if needed else nullcontext()
+    with shared as matched:
+        pick_success = partial(build_psr, extract, order_lines, start, matched=matched)
+        store(
+            daily_picking_results=lambda until: build_daily_picking_results(extract, order_lines, since, until),
+            psr=pick_success,
+            psr_by_delivery_mode=partial(pick_success, by_delivery_mode=True),
+            open_order_attributes=lambda _: build_open_order_attributes(extract, matched=matched),
+            fulfilment_sla=lambda _: build_fulfilment_sla(extract, tables["consignment_holiday_counts"].read()),
+        )
     store(
         picking_onepass=lambda _: build_picking_onepass(tables["daily_picking_results"].read()),
         open_orders=lambda _: build_open_orders(extract, as_of),

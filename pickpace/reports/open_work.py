@@ -13,7 +13,7 @@ from pickpace.operators.joins import collapse, expand, join_weighted
 from pickpace.operators.lookups import STORE_PATH_TABLES, store_paths, with_code_versions, with_location, with_week
 from pickpace.operators.versions import live
 from pickpace.reports.order_lines import build_order_line_results, published_order_lines
-from pickpace.reports.pick_success import add_up_days, consignment_work
+from pickpace.reports.pick_success import add_up_days, add_up_work, consignment_work
 from pickpace.rules import AS_OF, OPEN_ORDERS_SINCE_YEAR
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import publish
@@ -63,15 +63,25 @@ def unfinished_by_state(
     return with_location(listed, extract, "state", "state_abv")
 
 
-def build_open_order_attributes(extract: Extract, order_lines: DataFrame | None = None) -> DataFrame:
-    """The daily totals. They start from the price feed, so orders on which no work has begun are not in them."""
-    if order_lines is None:
-        order_lines = build_order_line_results(extract)
-    work = open_consignment_work(extract, order_lines).withColumn("consignments", F.lit(1))
-    return add_up_days(work, extract).drop("wk_net_sales")
+def build_open_order_attributes(
+    extract: Extract, order_lines: DataFrame | None = None, *, matched: DataFrame | None = None
+) -> DataFrame:
+    """The daily totals. They start from the price feed, so orders on which no work has begun are not in them.
+
+    With ``matched``, the rows of :func:`matched_consignments`, no feed is read at all.
+    """
+    if matched is not None:
+        work = add_up_work(_still_open(matched, extract), extract)
+    else:
+        work = open_consignment_work(extract, build_order_line_results(extract) if order_lines is None else order_lines)
+    return add_up_days(work.withColumn("consignments", F.lit(1)), extract).drop("wk_net_sales")
 
 
 def open_consignment_work(extract: Extract, order_lines: DataFrame) -> DataFrame:
     """The work behind the daily totals, per consignment number. Fraud and stores without a number are included."""
-    consignments = with_code_versions(live(extract.consignments), extract, "status", live_only=True).where(is_open())
+    consignments = _still_open(live(extract.consignments), extract)
     return consignment_work(extract, order_lines, live(extract.orders), consignments)
+
+
+def _still_open(consignments: DataFrame, extract: Extract) -> DataFrame:
+    return with_code_versions(consignments, extract, "status", live_only=True).where(is_open())

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import or_zero
-from pickpace.functions.fulfilment import activity_time, credited_work, is_active, is_cleared, is_started
+from pickpace.functions.fulfilment import (
+    ACTIVITY_TIMES,
+    activity_time,
+    credited_work,
+    is_active,
+    is_cleared,
+    is_started,
+)
 from pickpace.functions.times import date_of
 from pickpace.operators.joins import collapse, join_weighted, splittable
 from pickpace.operators.lookups import (
@@ -59,10 +66,15 @@ def build_psr(
     until: date | None = None,
     *,
     by_delivery_mode: bool = False,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
-    """The report for activity within the dates. ``order_lines`` is the price feed, built here if not given."""
+    """The report for activity within the dates. ``order_lines`` is the price feed, built here if not given.
+
+    With ``matched``, the rows of :func:`matched_consignments`, no feed is read at all.
+    """
     order_codes = ["delivery_mode"] if by_delivery_mode else []
-    return add_up_days(_credited_picks(extract, order_lines, since, until, *order_codes), extract, *order_codes)
+    picks = _credited_picks(extract, order_lines, since, until, *order_codes, matched=matched)
+    return add_up_days(picks, extract, *order_codes)
 
 
 def build_psr_status_detail(
@@ -91,23 +103,32 @@ def consignment_work(
     one of ``orders``, and it counts once for every combination of rows that it matches. The orders are joined only
     after the entries have been summed per consignment.
     """
-    prices = order_lines.select("ord_pk", "oren_pk", net_unit_price().alias("net_price"))
-    entries = live(extract.entries).join(prices, "oren_pk")
-    entries = entries.withColumn("wk_net_sales", or_zero("units_completed") * F.col("net_price"))
-    totals = entries.groupBy("con_pk", "ord_pk").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-    orders = collapse(orders, "ord_pk", *(CODE_LINKS[name] for name in order_codes))
-    totals = totals.join(splittable(orders, "ord_pk"), "ord_pk")
+    links = (CODE_LINKS[name] for name in order_codes)
+    return add_up_work(_with_totals(consignments, extract, order_lines, orders, *links), extract, *order_codes)
+
+
+def matched_consignments(extract: Extract, order_lines: DataFrame) -> DataFrame:
+    """Every live consignment with the totals of its entries and its order's screening and mode, weighted.
+
+    These are all the joins between feeds that pick success and the totals of open work need, whatever their dates.
+    """
+    links = (CODE_LINKS[name] for name in ("status", "ofc_type", "reject_reason"))
+    rows = live(extract.consignments).select("con_pk", "ord_pk", "con_no", "p_warehouse", *links, *ACTIVITY_TIMES)
+    rows = _with_totals(rows, extract, order_lines, live(extract.orders), "p_fraudulent", "p_deliverymode")
+    return rows.drop("con_pk", "ord_pk")
+
 
-    work = join_weighted(consignments.withColumn("activity_ts", activity_time()), totals, ["con_pk", "ord_pk"])
-    work = with_code_versions(with_stores(work, extract), extract, "ofc_type", "reject_reason", *order_codes)
+def add_up_work(matched: DataFrame, extract: Extract, *order_codes: str) -> DataFrame:
+    """:func:`consignment_work` for consignments that already have their totals and their ``status``."""
+    work = with_stores(matched.withColumn("activity_ts", activity_time()), extract)
+    work = with_code_versions(work, extract, "ofc_type", "reject_reason", *order_codes)
     weighted_sums = (F.expr(f"sum({name} * weight) AS {name}") for name in _AMOUNTS)
     return with_week(work, extract, "packed_ts").groupBy("con_no", *_SUBGROUP, *order_codes).agg(*weighted_sums)
 
 
 def started_consignments(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """The live consignments with activity within the dates on which work has begun, with their ``status``."""
-    active = live(extract.consignments).where(is_active(since, until))
-    return with_code_versions(active, extract, "status", live_only=True).where(is_started())
+    return _started(live(extract.consignments), extract, since, until)
 
 
 def with_credit(work: DataFrame) -> DataFrame:
@@ -127,12 +148,36 @@ def add_up_days(work: DataFrame, extract: Extract, *further_keys: str) -> DataFr
     )
 
 
+def _started(consignments: DataFrame, extract: Extract, since: date, until: date | None) -> DataFrame:
+    active = consignments.where(is_active(since, until))
+    return with_code_versions(active, extract, "status", live_only=True).where(is_started())
+
+
+def _with_totals(
+    consignments: DataFrame, extract: Extract, order_lines: DataFrame, orders: DataFrame, *order_columns: str
+) -> DataFrame:
+    prices = order_lines.select("ord_pk", "oren_pk", net_unit_price().alias("net_price"))
+    entries = live(extract.entries).join(prices, "oren_pk")
+    entries = entries.withColumn("wk_net_sales", or_zero("units_completed") * F.col("net_price"))
+    totals = entries.groupBy("con_pk", "ord_pk").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
+    totals = totals.join(splittable(collapse(orders, "ord_pk", *order_columns), "ord_pk"), "ord_pk")
+    return join_weighted(consignments, totals, ["con_pk", "ord_pk"])
+
+
 def _credited_picks(
-    extract: Extract, order_lines: DataFrame | None, since: date, until: date | None, *order_codes: str
+    extract: Extract,
+    order_lines: DataFrame | None,
+    since: date,
+    until: date | None,
+    *order_codes: str,
+    matched: DataFrame | None = None,
 ) -> DataFrame:
     """Started work on cleared orders, at numbered stores."""
-    if order_lines is None:
-        order_lines = build_order_line_results(extract, since, until)
-    started = started_consignments(extract, since, until)
-    work = consignment_work(extract, order_lines, live(extract.orders).where(is_cleared()), started, *order_codes)
+    if matched is not None:
+        work = add_up_work(_started(matched.where(is_cleared()), extract, since, until), extract, *order_codes)
+    else:
+        if order_lines is None:
+            order_lines = build_order_line_results(extract, since, until)
+        started = started_consignments(extract, since, until)
+        work = consignment_work(extract, order_lines, live(extract.orders).where(is_cleared()), started, *order_codes)
     return with_credit(work.where("store_no IS NOT NULL"))

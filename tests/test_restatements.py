@@ -2,9 +2,11 @@
 
 import pytest
 
-from pickpace import StoredTable
+from pickpace import Extract, StoredTable
+from pickpace.plans.publish import store_reports
 from pickpace.plans.restatements import restate_reports, restatement_log, row_changes
-from tests.compare import assert_same_rows, rows_of
+from pickpace.rules import AS_OF
+from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.extracts import consignment, entry
 
 
@@ -41,3 +43,18 @@ def test_every_change_is_logged_once_even_if_the_input_moves_on_after_a_stop(spa
     expected = [(1, 5, "changed", 8, 9), (2, 5, "changed", 9, 10), (2, 6, "removed", 8, None), (2, 7, "added", None, 1)]
     assert_same_rows(rows_of(log.selectExpr(*shown)), expected)
     assert_same_rows(rows_of(StoredTable(spark, tmp_path / "psr").read(), "units_completed"), [(8,), (10,), (1,)])
+
+
+def test_reports_that_are_stored_together_join_the_feeds_once(spark, messy, tmp_path, monkeypatch):
+    read, replace = {}, StoredTable.replace
+
+    def recording(table, rows, *rest):
+        read[table.path] = rows.inputFiles()
+        replace(table, rows, *rest)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    reports = ("psr", "psr_by_delivery_mode", "open_order_attributes")
+    tables = store_reports(spark, Extract.open(spark, messy), tmp_path, {"edition": 1}, AS_OF, reports=reports)
+    for report in reports:
+        assert not [file for file in read[tables[report].path] if "/consignment" in file or "/order" in file]
+        assert_matches_definition(tables[report].read(), report, messy)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,9 @@ from pickpace.sources.workspace import clears_working_tables, materialize
 # ``monotonically_increasing_id`` keeps a row's place within its partition in this many low bits.
 ROW_BITS = 33
 
+# The most links that one task follows by itself: 8 MB of keys.
+_TASK_LINKS = 1 << 19
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,8 +58,25 @@ def with_rank(rows: DataFrame, name: str, *order: ColumnOrName) -> DataFrame:
 
 
 @clears_working_tables
-def smallest_reachable(links: DataFrame) -> DataFrame:
-    """Each linked ``node`` of the two-column ``links`` with its ``component``, the smallest node that it reaches."""
+def smallest_reachable(links: DataFrame, task_links: int = _TASK_LINKS) -> DataFrame:
+    """Each linked ``node`` of the two-column ``links`` with its ``component``, the smallest node that it reaches.
+
+    More than ``task_links`` links are contracted in distributed passes. Fewer are not worth the shuffles of those.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+        nodes, numbers = np.unique(ends.ravel(), return_inverse=True)
+        lowest, (one, other) = np.arange(nodes.size), np.split(numbers, 2)
+        while (lowest[one] != lowest[other]).any():
+            np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
+            while (lowest[lowest] != lowest).any():
+                lowest = lowest[lowest]
+        yield pa.record_batch({"node": nodes, "component": nodes[lowest]})
+
+    links = materialize(links.toDF("node", "other").where("node != other"), "links")
+    if links.count() <= task_links:
+        return links.coalesce(1).mapInArrow(follow, "node bigint, component bigint")
     components = connected_components(links)
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = components.join(splittable(smallest, "component"), "component")

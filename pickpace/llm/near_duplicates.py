@@ -7,8 +7,12 @@ shingle sets confirm it. No bucket is capped, and the pairs within one are never
 2. Each member of a bucket is compared with the bucket's leader. That joins even huge groups in linear work.
 3. A passage that many texts share crowds a bucket with members that are similar but not linked. There, those that have
    too many shingles of their own for any link leave, and the rest are compared with a new leader. That is linear too.
-4. A bucket that still holds several groups is cut into tiles of bounded size, in which all members of different groups
-   are compared. A tile reports only links that join two groups.
+4. A bucket that still holds several groups is cut into tiles of bounded size, in which the sketches of all members of
+   different groups are compared.
+5. Likely partners meet in many bands, so they are gathered across the bands before their sets are compared. A tile
+   reports only links that join two groups.
+
+Sets are larger than their texts. Each step makes them only for the texts that it has to read in full.
 """
 
 from __future__ import annotations
@@ -63,21 +67,18 @@ def group_near_duplicates(
         sketched = materialize(_with_sketches(texts, similarity).drop("text"), "sketches")
         originals, copies = _split_copies(sketched.where("node IS NOT NULL AND n_shingles > 0"))
         members = materialize(_shared_buckets(originals), "buckets")
-        candidates = materialize(members.select(*_SET).distinct(), "candidates")
-        sets = _with_shingles(among_keys(texts, candidates, "node"), similarity).drop("text")
-        sets = materialize(sets.dropDuplicates(_SET), "shingles")
-        sketches = originals.join(candidates, _SET).drop("bands")
-        sketches = materialize(sketches, "sketches")
+        sketches = originals.drop("bands")
 
-        groups = _groups_of(_links_to_leaders(members, sketches, sets, similarity))
+        groups = _groups_of(_links_to_leaders(members, sketches, texts, similarity))
         grouped, buckets = _unsettled(members, groups, sketches, tile_shingles)
         crowded = buckets.where(F.col("open") > crowd_blocks).select("bucket")
         if not crowded.isEmpty():
-            thinned = materialize(_thin_out(grouped.join(crowded, "bucket"), sets, similarity), "buckets")
-            groups = _groups_of(groups, _links_to_leaders(thinned, sketches, sets, similarity))
+            thinned = materialize(_thin_out(grouped.join(crowded, "bucket"), texts, similarity), "buckets")
+            groups = _groups_of(groups, _links_to_leaders(thinned, sketches, texts, similarity))
             members = members.join(crowded, "bucket", "left_anti").unionByName(thinned)
             grouped, buckets = _unsettled(members, groups, sketches, tile_shingles)
-        groups = _groups_of(groups, _links_in_tiles(_tiles(grouped, buckets, sketches), sets, similarity), copies)
+        tiles = _tiles(grouped, buckets, sketches)
+        groups = _groups_of(groups, _links_in_tiles(tiles, texts, similarity, tile_shingles), copies)
 
     component = F.coalesce("component", "node")
     return sketched.join(groups, "node", "left").select(
@@ -105,7 +106,7 @@ def drop_near_duplicates(
 
 def _groups_of(*links: DataFrame) -> DataFrame:
     """Each node of any of these two-column tables with the smallest one that they lead to."""
-    return smallest_reachable(materialize(union_all(pairs.toDF("node", "other") for pairs in links), "links"))
+    return smallest_reachable(union_all(pairs.toDF("node", "other") for pairs in links))
 
 
 def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -122,13 +123,16 @@ def _with_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_computed(texts, F.col("text"), schema, sketch, most_rows=_SKETCHED_ROWS)
 
 
-def _with_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets_of(wanted: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each distinct set, as ``shingles``, of the nodes that occur in ``wanted``."""
+
     def shingle(strings: pa.Array) -> list:
         shingles = similarity.shingles(strings)
         return [_fingerprints(*shingles)[0], as_lists(*shingles)]
 
     schema = "variant bigint, shingles array<bigint>"
-    return with_computed(texts, F.col("text"), schema, shingle)
+    sets = with_computed(among_keys(texts, wanted, "node"), F.col("text"), schema, shingle)
+    return sets.drop("text").dropDuplicates(_SET)
 
 
 def _fingerprints(offsets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -161,7 +165,7 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return entries.join(splittable(leaders.where("size > 1").drop("size"), "bucket"), "bucket")
 
 
-def _links_to_leaders(members: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_to_leaders(members: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         table = table.select(*_SET, column)
         own = pairs.join(table, _SET)
@@ -171,6 +175,10 @@ def _links_to_leaders(members: DataFrame, sketches: DataFrame, sets: DataFrame,
     words = range(similarity.sketch_words)
     odd = sum(F.bit_count(F.col("sketch")[word].bitwiseXOR(F.col("leader_sketch")[word])) for word in words)
     likely = with_both(pairs, sketches, "sketch").where(odd <= similarity.most_odd_bits).select(pairs.columns)
+    likely = materialize(likely, "likely")
+    wanted = likely.selectExpr("explode(array(node, leader)) AS node")
+    # Read back from files, the sets are shuffled for the join, which can then split a leader with many members.
+    sets = materialize(_sets_of(wanted, texts, similarity), "shingles")
     overlaps = with_both(likely, sets, "shingles").selectExpr(
         "node",
         "leader",
@@ -197,12 +205,13 @@ def _unsettled(
 
     sizes, stranger = with_group(sketches.drop("sketch"), "node", "group"), F.col("stranger")
     grouped = with_group(members, "leader", "leader_group").join(sizes, _SET)
-    grouped = grouped.withColumn("stranger", F.col("group") != F.col("leader_group"))
+    grouped = grouped.selectExpr("bucket", *_SET, "group", "n_shingles", "group != leader_group AS stranger")
+    grouped = materialize(grouped, "members")
     buckets = grouped.groupBy("bucket").agg(blocks(stranger).alias("open"), blocks(~stranger).alias("settled"))
     return grouped, materialize(buckets.where("open > 0"), "buckets")
 
 
-def _thin_out(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _thin_out(crowds: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members of crowded buckets that can still have a link to another group there, led by the smallest set.
 
     A shingle is a member's ``own`` if no other group in the crowds has it. Two members of different groups share no
@@ -210,7 +219,9 @@ def _thin_out(crowds: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     The smallest set adds least to the passage that a bucket's members share, and so is the closest to all of them.
     """
     crowds = materialize(crowds.select("bucket", *_SET, "group", "n_shingles"), "crowds")
-    held = sets.join(crowds.select(*_SET, "group").distinct(), _SET).withColumn("shingle", F.explode("shingles"))
+    members = materialize(crowds.select(*_SET, "group").distinct(), "members")
+    sets = materialize(_sets_of(members, texts, similarity).join(members, _SET), "shingles")
+    held = sets.withColumn("shingle", F.explode("shingles"))
     common = held.groupBy("shingle").agg((F.min("group") != F.max("group")).alias("common")).where("common")
     counts = held.join(splittable(common, "shingle"), "shingle").groupBy(*_SET).agg(F.count("*").alias("shared"))
     own = F.col("n_shingles") - F.zeroifnull("shared")
@@ -238,20 +249,51 @@ def _tiles(grouped: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataF
         .join(sketches.drop("n_shingles"), _SET)
         .withColumn("block", block)
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.array("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
-        .withColumn("side", F.signum(F.col("block") - F.col("partner")).cast("int"))
-        .select("tile", "side", *_SET, "group", "n_shingles", "sketch")
+        .withColumn("place", _place(F.col("block"), F.col("partner"), F.col("bucket")))
+        .select("place.*", *_SET, "group", "n_shingles", "sketch")
+    )
+
+
+def _place(block: Column, partner: Column, *name: Column) -> Column:
+    """The ``tile`` in which two blocks of the named collection meet, and the ``side`` that the first takes in it."""
+    tile = F.array(*name, F.least(block, partner), F.greatest(block, partner))
+    return F.struct(tile.alias("tile"), F.signum(block - partner).cast("int").alias("side"))
+
+
+def _gathered(suspected: DataFrame, circles: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each suspected member once, with the ``places`` to which its set must go to meet all its likely partners.
+
+    Likely partners, and theirs in turn, form a circle. A circle is cut into tiles of its own, mostly a single one,
+    unless it is so large that its sets would travel more often than to the tiles of their buckets.
+    """
+    places = F.collect_list(F.struct("tile", "side")).alias("places")
+    members = suspected.groupBy(*_SET, "group", "n_shingles", "sketch").agg(places)
+    members = materialize(members.join(circles, "node"), "members")
+
+    weight = F.col("n_shingles") + _MEMBER_WEIGHT
+    costs = members.groupBy("circle").agg(
+        F.ceil(F.sum(weight) / tile_shingles).alias("blocks"),
+        (F.sum(weight * F.size("places")) / F.sum(weight)).alias("trips"),
     )
+    block, blocks = F.pmod(F.xxhash64("variant"), "blocks"), F.col("blocks")
+    # With two parts, the name of a circle can't be that of a bucket.
+    own = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: _place(block, other, F.col("circle"), blocks))
+    placed = members.join(splittable(costs, "circle"), "circle")
+    placed = placed.withColumn("places", F.when(blocks <= F.col("trips"), own).otherwise(F.col("places")))
+    return placed.drop(*costs.columns)
 
 
-def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare sketches in every tile; then fetch the sets of the members that had a likely partner, and confirm."""
+def _links_in_tiles(tiles: DataFrame, texts: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+    """Compare sketches in every tile; then make the sets of the members that had a likely partner, and confirm."""
 
     def suspects(tile: pa.RecordBatch) -> pa.RecordBatch:
-        suspected = np.zeros(len(tile), bool)
+        suspected, anchors = np.zeros(len(tile), bool), np.arange(len(tile))
         for member, partners in _likely_partners(tile, tile["group"].to_numpy(), similarity):
             suspected[member] = suspected[partners] = True
-        return tile.filter(suspected)
+            joined = np.zeros(len(tile), bool)
+            joined[anchors[partners]] = True
+            anchors[joined[anchors]] = anchors[member]
+        return tile.append_column("anchor", tile["node"].take(anchors)).filter(suspected)
 
     def confirm(tile: pa.RecordBatch) -> pa.RecordBatch:
         offsets, shingles = flat_lists(tile["shingles"])
@@ -273,8 +315,11 @@ def _links_in_tiles(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -
         links = np.unique([tile["group"].to_numpy(), groups], axis=1)
         return pa.record_batch(list(links[:, links[0] != links[1]]), ["node", "other"])
 
-    suspected = _for_each_tile(tiles, suspects, tiles.schema)
-    return _for_each_tile(suspected.join(sets, _SET), confirm, "node bigint, other bigint")
+    suspected = _for_each_tile(tiles, suspects, tiles.withColumn("anchor", F.col("node")).schema)
+    suspected = materialize(suspected, "suspects")
+    circles = smallest_reachable(suspected.select("node", "anchor")).toDF("node", "circle")
+    sets = _gathered(suspected, circles, tile_shingles).join(_sets_of(circles, texts, similarity), _SET)
+    return _for_each_tile(sets.select("*", F.inline("places")).drop("places"), confirm, "node bigint, other bigint")
 
 
 def _for_each_tile(rows: DataFrame, visit: Callable[[pa.RecordBatch], pa.RecordBatch], schema) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from pickpace.llm import near_duplicates
 from pickpace.llm.definitions import NEAR_DUPLICATE_GROUPS
+from pickpace.llm.frames import smallest_reachable
 from pickpace.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from pickpace.llm.queries import near_duplicate_groups
 from pickpace.llm.sketches import Similarity, odd_bits
@@ -70,6 +71,34 @@ def test_a_crowd_around_one_passage_is_settled_without_tiles(spark, monkeypatch)
     assert tiled == [0]
 
 
+def test_similar_texts_send_their_sets_once_however_many_bands_they_share(spark, monkeypatch):
+    # Pairs of made-up texts with a similarity of 0.75: too little for a link, but they share about seven bands.
+    texts = [[f"{pair}-{word}" for word in range(start, start + 71)] for pair in range(20) for start in (0, 10)]
+    sent, visit = [], near_duplicates._for_each_tile
+
+    def counting(rows, *rest):
+        if "shingles" in rows.columns:
+            sent.extend(rows_of(rows, "node"))
+        return visit(rows, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_for_each_tile", counting)
+    result = group_near_duplicates(documents(spark, map(" ".join, texts)), Similarity(2))
+    assert_same_rows(rows_of(result), brute_force(texts, 2))
+    assert_same_rows(sent, [(key,) for key in range(len(texts))])
+
+
+def test_few_links_take_no_passes_and_give_the_same_groups_as_many(spark):
+    pairs = [*((node + 1, node) for node in range(40)), (60, 50), (60, 55), (60, 55), (70, 70), (80, None)]
+    links = spark.createDataFrame(pairs, "one bigint, other bigint")
+    expected = [*((node, 0) for node in range(41)), (50, 50), (55, 50), (60, 50)]
+    assert_same_rows(rows_of(smallest_reachable(links, task_links=10)), expected)
+
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup())
+    assert_same_rows(rows_of(smallest_reachable(links)), expected)
+    assert max(tracker.getJobIdsForGroup()) - last_job <= 8
+
+
 def test_the_threshold_itself_links_and_only_ascii_case_and_blanks_are_ignored(spark):
     texts = ["a b c d e", "A\tB\n c d e f", "p q r s", "p q r s t", "É", "é", "x\xa0y", "x y", "x", "x x", "x x x"]
     result = group_near_duplicates(documents(spark, texts), Similarity(2))

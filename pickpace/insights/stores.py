@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ratio, share_within
 from pickpace.functions.fiscal import period_label
 from pickpace.operators.joins import union_all
+from pickpace.operators.orders import consignments_with_orders
 from pickpace.reports.due_times import due_time_outcomes
 from pickpace.reports.holidays import build_consignment_holiday_counts
 from pickpace.reports.packing_sla import build_fulfilment_sla
@@ -19,6 +20,7 @@ from pickpace.reports.pickup_sla import build_cc_sla
 from pickpace.rules import AS_OF
 from pickpace.sources.extract import Extract
 from pickpace.sources.views import stored_views
+from pickpace.sources.workspace import materialize
 
 # Each rate on the scorecard, with the weekly totals that are its numerator and denominator.
 RATES = {
@@ -28,6 +30,8 @@ RATES = {
     "on_time_rate": ("on_time", "judged"),
 }
 
+_SCORED_REPORTS = ("psr", "cc_sla", "fulfilment_sla", "faster_delivery")
+
 
 def store_week_scorecard(spark: SparkSession, folder: str, *, as_of: datetime = AS_OF) -> DataFrame:
     """One weekly scorecard per store that combines pick success, net sales and the three service levels."""
@@ -52,16 +56,19 @@ def sla_breach_streaks(spark: SparkSession, folder: str, *, as_of: datetime = AS
 def store_week_totals(spark: SparkSession, folder: str, as_of: datetime) -> DataFrame:
     """``wk_net_sales`` and the totals in ``RATES`` per known week and store. Each report keeps its own week label.
 
-    Reports that this session has stored for the same input are read, and the others are computed.
+    Reports that this session has stored for the same input are read, and the others are computed. If those are several,
+    the live consignments are joined to their orders now, once for all of them, and written to the shared folder.
     """
     extract = Extract.open(spark, folder)
+    stored = stored_views(spark, folder, *_SCORED_REPORTS, as_of=as_of)
+    if len(_SCORED_REPORTS) - len(stored) > 1:
+        extract = extract.replace(consignments=materialize(consignments_with_orders(extract), "with-orders"))
     builders = {
         "psr": lambda: build_psr(extract),
         "cc_sla": lambda: build_cc_sla(extract, as_of),
         "fulfilment_sla": lambda: build_fulfilment_sla(extract, build_consignment_holiday_counts(extract, as_of)),
         "faster_delivery": lambda: due_time_outcomes(extract),
     }
-    stored = stored_views(spark, folder, *builders, as_of=as_of)
     picks, pickups, packing, due_times = (stored[name] if name in stored else builders[name]() for name in builders)
     keys = ["fy_pw", "store_no"]
     figures = union_all(

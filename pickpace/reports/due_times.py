@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import flag
 from pickpace.functions.fulfilment import activity_time, credited_work, is_active, is_cleared, is_started
 from pickpace.functions.times import day_of_week, due_time, store_local, system_time
-from pickpace.operators.joins import collapse, join_weighted, splittable
+from pickpace.operators.joins import splittable
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week, with_week_rank
+from pickpace.operators.orders import with_orders
 from pickpace.operators.scope import around_activity
 from pickpace.operators.versions import live
 from pickpace.rules import AS_OF, DUE_TIMES_SINCE
@@ -91,10 +92,9 @@ def _started_work(extract: Extract, since: date, until: date | None) -> DataFram
         .groupBy("con_pk")
         .agg(F.sum("units_assigned").alias("units_assigned"), F.sum("units_completed").alias("units_completed"))
     )
-    orders = collapse(live(extract.orders).where(is_cleared()), "ord_pk", "ord_no")
     work = live(extract.consignments).where(is_active(since, until))
     work = with_code_versions(work, extract, "status", live_only=True).where(is_started())
-    work = join_weighted(work.join(splittable(units, "con_pk"), "con_pk"), orders, "ord_pk")
+    work = with_orders(work.join(splittable(units, "con_pk"), "con_pk"), extract, "ord_no", only=is_cleared())
     work = with_code_versions(with_stores(work, extract).where("store_no IS NOT NULL"), extract, "ofc_type")
     work = with_location(work, extract, "location_code", "location_name", "state_abv", "zone")
     return with_week(work, extract, activity_time(), "financial_year")

@@ -80,7 +80,7 @@ def build_open_order_attributes(
 def open_consignment_work(extract: Extract, order_lines: DataFrame) -> DataFrame:
     """The work behind the daily totals, per consignment number. Fraud and stores without a number are included."""
     consignments = _still_open(live(extract.consignments), extract)
-    return consignment_work(extract, order_lines, live(extract.orders), consignments)
+    return consignment_work(extract, order_lines, consignments)
 
 
 def _still_open(consignments: DataFrame, extract: Extract) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.fulfilment import is_active, is_original
 from pickpace.functions.money import net_of_tax, unit_discount, unit_price
 from pickpace.operators.joins import splittable, union_all
+from pickpace.operators.orders import has_orders, with_orders
 from pickpace.operators.versions import live
 from pickpace.rules import REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -41,12 +42,7 @@ def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, unti
 
     A line has several rows only where live versions of it, of its order or of its product disagree.
     """
-    active = live(extract.consignments).where(is_active(since, until)).selectExpr("ord_pk", "true AS active")
-    orders = live(extract.orders).where(is_original()).select("ord_pk", "ord_no", "p_totaldiscounts", "p_subtotal")
-    # Both sides lose their repeats in one shuffle, and a window then does the work of a semi-join.
-    marked = union_all([orders, active]).distinct()
-    marked = marked.withColumn("has_work", F.expr("some(active) OVER (PARTITION BY ord_pk)"))
-    orders = marked.where("has_work AND active IS NULL").select(orders.columns)
+    orders = _worked_orders(extract, since, until)
     lines = live(extract.lines).select("oren_pk", "ord_pk", "p_product", "units_ordered", "p_totalprice")
     products = extract.lookup("products").selectExpr("pk AS p_product", "trim(p_code) AS sku_no", "p_catalogversion")
     return (
@@ -72,3 +68,16 @@ def build_order_line_results(extract: Extract, since: date = REPORTS_SINCE, unti
 def net_unit_price() -> Column:
     """What one unit of a row of this feed earns after discount and tax."""
     return net_of_tax(F.col("adj_item_base_price") - F.col("discount_per_item"))
+
+
+def _worked_orders(extract: Extract, since: date, until: date | None) -> DataFrame:
+    """The distinct numbers and amounts of the original orders that have a consignment active within the dates."""
+    columns = ("ord_no", "p_totaldiscounts", "p_subtotal")
+    active = live(extract.consignments).where(is_active(since, until))
+    if has_orders(active):
+        return with_orders(active, extract, *columns, only=is_original()).select("ord_pk", *columns).distinct()
+    orders = live(extract.orders).where(is_original()).select("ord_pk", *columns)
+    # Both sides lose their repeats in one shuffle, and a window then does the work of a semi-join.
+    marked = union_all([orders, active.selectExpr("ord_pk", "true AS active")]).distinct()
+    marked = marked.withColumn("has_work", F.expr("some(active) OVER (PARTITION BY ord_pk)"))
+    return marked.where("has_work AND active IS NULL").select(orders.columns)

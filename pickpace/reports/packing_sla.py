@@ -12,6 +12,7 @@ from pickpace.functions.fulfilment import is_pickup, is_started
 from pickpace.functions.times import MINUTES_PER_DAY, minutes_between, wall_time
 from pickpace.operators.joins import BROADCAST_KEYS, collapse, expand, join_weighted, splittable
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week
+from pickpace.operators.orders import with_orders
 from pickpace.operators.versions import live
 from pickpace.reports.holidays import build_consignment_holiday_counts
 from pickpace.rules import AS_OF
@@ -89,11 +90,10 @@ def timed_deliveries(extract: Extract, holiday_counts: DataFrame, *, described:
     destination_columns = ("p_district", "p_postalcode", "p_town") if described else ()
     addresses = live(extract.table("addresses"))
     destinations = collapse(addresses, F.col("pk").alias("p_shippingaddress"), *destination_columns)
-    orders = collapse(live(extract.orders), "ord_pk", *order_columns)
 
     rows = with_code_versions(live(extract.consignments), extract, "status", "ofc_type")
     rows = rows.where(F.isnull("cancel_ts") & is_started() & ~is_pickup())
-    rows = join_weighted(rows, splittable(orders, "ord_pk"), "ord_pk")
+    rows = with_orders(rows, extract, *order_columns)
     rows = rows.join(splittable(holiday_counts, "con_no"), "con_no")
     rows = join_weighted(rows, splittable(destinations, "p_shippingaddress"), "p_shippingaddress")
     rows = with_stores(rows, extract, "store_name", "store_address")

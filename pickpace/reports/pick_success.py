@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.functions.columns import or_zero
@@ -17,7 +17,7 @@ from pickpace.functions.fulfilment import (
     is_started,
 )
 from pickpace.functions.times import date_of
-from pickpace.operators.joins import collapse, join_weighted, splittable
+from pickpace.operators.joins import join_weighted, splittable
 from pickpace.operators.lookups import (
     CODE_LINKS,
     with_code_versions,
@@ -26,6 +26,7 @@ from pickpace.operators.lookups import (
     with_week,
     with_week_rank,
 )
+from pickpace.operators.orders import has_orders, with_orders
 from pickpace.operators.versions import live
 from pickpace.reports.order_lines import build_order_line_results, net_unit_price, published_order_lines
 from pickpace.rules import CANCELLED_BY_CUSTOMER, REPORTS_SINCE
@@ -95,16 +96,16 @@ def build_psr_status_detail(
 
 
 def consignment_work(
-    extract: Extract, order_lines: DataFrame, orders: DataFrame, consignments: DataFrame, *order_codes: str
+    extract: Extract, order_lines: DataFrame, consignments: DataFrame, *order_codes: str, only: Column | bool = True
 ) -> DataFrame:
     """Units and net sales per consignment number, store, type, status, reason and activity time.
 
     ``consignments`` come with their ``status``. An entry counts if its line and its consignment belong to the same
-    one of ``orders``, and it counts once for every combination of rows that it matches. The orders are joined only
-    after the entries have been summed per consignment.
+    live order, which must meet ``only``, and it counts once for every combination of rows that it matches. Unless the
+    consignments already have their orders, those are joined after the entries have been summed per consignment.
     """
     links = (CODE_LINKS[name] for name in order_codes)
-    return add_up_work(_with_totals(consignments, extract, order_lines, orders, *links), extract, *order_codes)
+    return add_up_work(_with_totals(consignments, extract, order_lines, *links, only=only), extract, *order_codes)
 
 
 def matched_consignments(extract: Extract, order_lines: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def matched_consignments(extract: Extract, order_lines: DataFrame) -> DataFrame:
     """
     links = (CODE_LINKS[name] for name in ("status", "ofc_type", "reject_reason"))
     rows = live(extract.consignments).select("con_pk", "ord_pk", "con_no", "p_warehouse", *links, *ACTIVITY_TIMES)
-    rows = _with_totals(rows, extract, order_lines, live(extract.orders), "p_fraudulent", "p_deliverymode")
+    rows = _with_totals(rows, extract, order_lines, "p_fraudulent", "p_deliverymode")
     return rows.drop("con_pk", "ord_pk")
 
 
@@ -154,14 +155,16 @@ def _started(consignments: DataFrame, extract: Extract, since: date, until: date
 
 
 def _with_totals(
-    consignments: DataFrame, extract: Extract, order_lines: DataFrame, orders: DataFrame, *order_columns: str
+    consignments: DataFrame, extract: Extract, order_lines: DataFrame, *order_columns: str, only: Column | bool = True
 ) -> DataFrame:
     prices = order_lines.select("ord_pk", "oren_pk", net_unit_price().alias("net_price"))
     entries = live(extract.entries).join(prices, "oren_pk")
     entries = entries.withColumn("wk_net_sales", or_zero("units_completed") * F.col("net_price"))
     totals = entries.groupBy("con_pk", "ord_pk").agg(*(F.sum(name).alias(name) for name in _AMOUNTS))
-    totals = totals.join(splittable(collapse(orders, "ord_pk", *order_columns), "ord_pk"), "ord_pk")
-    return join_weighted(consignments, totals, ["con_pk", "ord_pk"])
+    if has_orders(consignments):
+        consignments = with_orders(consignments, extract, *order_columns, only=only)
+        return consignments.join(splittable(totals, "con_pk"), ["con_pk", "ord_pk"])
+    return join_weighted(consignments, with_orders(totals, extract, *order_columns, only=only), ["con_pk", "ord_pk"])
 
 
 def _credited_picks(
@@ -179,5 +182,5 @@ def _credited_picks(
         if order_lines is None:
             order_lines = build_order_line_results(extract, since, until)
         started = started_consignments(extract, since, until)
-        work = consignment_work(extract, order_lines, live(extract.orders).where(is_cleared()), started, *order_codes)
+        work = consignment_work(extract, order_lines, started, *order_codes, only=is_cleared())
     return with_credit(work.where("store_no IS NOT NULL"))

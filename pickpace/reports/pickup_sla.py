@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.fulfilment import is_cleared, is_decided, is_pickup, is_ready_in_time
 from pickpace.functions.times import date_of, minutes_between, within_dates
 from pickpace.operators.lookups import with_code_versions, with_location, with_stores, with_week
+from pickpace.operators.orders import with_orders
 from pickpace.operators.versions import live
 from pickpace.rules import AS_OF, MIN_PROMISE_MINUTES, REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -61,13 +62,10 @@ def fair_promises(
     state are not reported.
     """
     fair = minutes_between("sent_ts", "promise_ts") >= min_minutes
-    pickups = (
-        with_code_versions(consignments, extract, "ofc_type", live_only=True)
-        .where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & fair)
-        .select(*key, "con_no", "ord_pk", "p_warehouse", "sent_ts", "packed_ts", "ready_ts", "promise_ts")
-    )
-    orders = live(extract.orders).where(is_cleared()).select("ord_pk", "ord_no").distinct()
-    at_stores = with_location(with_stores(pickups.join(orders, "ord_pk"), extract), extract, "state")
+    pickups = with_code_versions(consignments, extract, "ofc_type", live_only=True)
+    pickups = pickups.where(is_pickup() & F.isnull("cancel_ts") & within_dates("sent_ts", since, until) & fair)
+    pickups = with_orders(pickups, extract, "ord_no", only=is_cleared())
+    at_stores = with_location(with_stores(pickups, extract), extract, "state")
     labelled = with_week(at_stores.where("state IS NOT NULL"), extract, "packed_ts")
     return labelled.withColumn("stw_date", date_of("sent_ts")).select(*key, *PROMISE)
 

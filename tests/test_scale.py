@@ -7,6 +7,7 @@ import pytest
 from pickpace import Extract, StoredTable
 from pickpace.catalog import jobs
 from pickpace.operators.joins import expand, splittable
+from pickpace.operators.orders import consignments_with_orders
 from pickpace.reports.due_times import due_time_outcomes
 from pickpace.reports.pick_success import build_psr
 from pickpace.reports.splits import build_splits
@@ -147,6 +148,17 @@ def test_a_hot_key_is_split_in_a_join_to_a_grouped_side(cluster):
         assert ("skew=true" in plan_of(joined)) == is_split
 
 
+def test_a_hot_order_is_split_in_the_join_that_reports_share(cluster, extract):
+    cluster.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    cluster.conf.set("spark.sql.shuffle.partitions", "64")
+    columns = ("id AS pk", "if(id % 3 = 0, 1, -id) AS p_order", "true AS cir_iscurrent", "false AS cir_isdeleted")
+    parcels = cluster.range(90_000, numPartitions=8).selectExpr(*columns)
+    joined = consignments_with_orders(Extract.open(cluster, extract()).replace(consignments=parcels))
+    totals = joined.selectExpr("max(con_pk)", "sum(order_weight)")
+    assert rows_of(totals) == [(89_999, 30_000)] and "skew=true" in plan_of(totals)
+
+
 def test_the_copies_of_a_heavy_row_are_made_in_many_tasks(cluster):
     copies = expand(cluster.range(1).selectExpr("id", "80001L AS weight"))
     per_task = copies.selectExpr("spark_partition_id() AS task").groupBy("task").count()

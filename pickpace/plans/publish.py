@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pickpace.operators.joins import union_all
+from pickpace.operators.orders import consignments_with_orders
 from pickpace.reports.due_times import build_faster_delivery
 from pickpace.reports.holidays import build_consignment_holiday_counts
 from pickpace.reports.mode_share import build_delivery_mode_share
@@ -97,44 +98,44 @@ def store_reports(
     """Store the ``reports`` and all feeds in ``<output>/<name>``, but for those that already hold this ``edition``.
 
     ``ends`` gives upper bounds by name. Feeds are stored before the reports that read them; nothing is published.
+    Consignments are joined to their orders once, in a working table that is removed at the end.
     """
     wanted, start, end = {*reports, *_FEEDS, "order_line_results"}, since or REPORTS_SINCE, (ends or {}).get
-    tables: dict[str, StoredTable] = {}
+    tables = {name: StoredTable(spark, f"{output}/{name}") for name in (*_FEEDS, *REPORTS) if name in wanted}
+    pending = {name for name, table in tables.items() if table.position != edition}
+    if not pending:
+        return tables
 
     def store(**builders: Callable[[date | None], DataFrame]) -> None:
-        def store_one(name: str) -> StoredTable:
-            table = StoredTable(spark, f"{output}/{name}")
-            if table.position != edition:
-                table.replace(builders[name](end(name)), edition)
-            return table
-
-        names = [name for name in builders if name in wanted]
-        tables.update(zip(names, run_together(spark, store_one, names)))
-
-    store(
-        order_line_results=lambda until: build_order_line_results(extract, start, until),
-        consignment_holiday_counts=lambda _: build_consignment_holiday_counts(extract, as_of),
-        faster_delivery=lambda until: build_faster_delivery(extract, since or DUE_TIMES_SINCE, until),
-        cc_sla=lambda until: build_cc_sla(extract, as_of, start, until),
-    )
-    order_lines = tables["order_line_results"].read()
-    needed = any(StoredTable(spark, f"{output}/{name}").position != edition for name in _ON_MATCHED if name in wanted)
-    shared = scratch_copy(spark, matched_consignments(extract, order_lines), "matched") if needed else nullcontext()
-    with shared as matched:
-        pick_success = partial(build_psr, extract, order_lines, start, matched=matched)
+        names = [name for name in builders if name in pending]
+        run_together(spark, lambda name: tables[name].replace(builders[name](end(name)), edition), names)
+
+    with scratch_copy(spark, consignments_with_orders(extract, "createdts", "p_deliverymode"), "with-orders") as rows:
+        joined = extract.replace(consignments=rows)
         store(
-            daily_picking_results=lambda until: build_daily_picking_results(extract, order_lines, since, until),
-            psr=pick_success,
-            psr_by_delivery_mode=partial(pick_success, by_delivery_mode=True),
-            open_order_attributes=lambda _: build_open_order_attributes(extract, matched=matched),
-            fulfilment_sla=lambda _: build_fulfilment_sla(extract, tables["consignment_holiday_counts"].read()),
+            order_line_results=lambda until: build_order_line_results(joined, start, until),
+            consignment_holiday_counts=lambda _: build_consignment_holiday_counts(joined, as_of),
+            faster_delivery=lambda until: build_faster_delivery(joined, since or DUE_TIMES_SINCE, until),
+            cc_sla=lambda until: build_cc_sla(joined, as_of, start, until),
+        )
+        prices = tables["order_line_results"].read()
+        needed = pending.intersection(_ON_MATCHED)
+        shared = scratch_copy(spark, matched_consignments(joined, prices), "matched") if needed else nullcontext()
+        with shared as matched:
+            pick_success = partial(build_psr, joined, prices, start, matched=matched)
+            store(
+                daily_picking_results=lambda until: build_daily_picking_results(joined, prices, since, until),
+                psr=pick_success,
+                psr_by_delivery_mode=partial(pick_success, by_delivery_mode=True),
+                open_order_attributes=lambda _: build_open_order_attributes(joined, matched=matched),
+                fulfilment_sla=lambda _: build_fulfilment_sla(joined, tables["consignment_holiday_counts"].read()),
+            )
+        store(
+            picking_onepass=lambda _: build_picking_onepass(tables["daily_picking_results"].read()),
+            open_orders=lambda _: build_open_orders(extract, as_of),
+            delivery_mode_share=lambda until: build_delivery_mode_share(joined, start, until),
+            splits=lambda until: build_splits(joined, start, until),
         )
-    store(
-        picking_onepass=lambda _: build_picking_onepass(tables["daily_picking_results"].read()),
-        open_orders=lambda _: build_open_orders(extract, as_of),
-        delivery_mode_share=lambda until: build_delivery_mode_share(extract, start, until),
-        splits=lambda until: build_splits(extract, start, until),
-    )
     return tables
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.fulfilment import is_cleared, is_original
 from pickpace.functions.times import first_within_dates
 from pickpace.operators.lookups import with_code_versions, with_week
+from pickpace.operators.orders import with_orders
 from pickpace.operators.versions import live
 from pickpace.rules import REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -40,8 +41,8 @@ def worked_pairs(extract: Extract, since: date, until: date | None, *order_colum
 
     A pair appears under every code that its order's delivery mode has ever had.
     """
-    orders = live(extract.orders).where(is_cleared() & is_original())
-    orders = orders.select("ord_pk", "p_deliverymode", *order_columns).distinct()
     worked = live(extract.consignments).where(F.isnull("cancel_ts") & first_within_dates(_WORKED_TIMES, since, until))
-    pairs = worked.select("ord_pk", "con_no", F.coalesce(*_WORKED_TIMES).alias("worked_ts")).join(orders, "ord_pk")
+    worked = worked.withColumn("worked_ts", F.coalesce(*_WORKED_TIMES))
+    pairs = with_orders(worked, extract, "p_deliverymode", *order_columns, only=is_cleared() & is_original())
+    pairs = pairs.select("ord_pk", "con_no", "worked_ts", "p_deliverymode", *order_columns)
     return with_code_versions(with_week(pairs, extract, "worked_ts"), extract, "delivery_mode")

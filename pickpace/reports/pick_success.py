@@ -105,26 +105,26 @@ def consignment_work(
     consignments already have their orders, those are joined after the entries have been summed per consignment.
     """
     links = (CODE_LINKS[name] for name in order_codes)
-    return add_up_work(_with_totals(consignments, extract, order_lines, *links, only=only), extract, *order_codes)
+    rows = _with_totals(consignments, extract, order_lines, *links, only=only)
+    return add_up_work(_with_lookups(rows, extract), extract, *order_codes)
 
 
 def matched_consignments(extract: Extract, order_lines: DataFrame) -> DataFrame:
-    """Every live consignment with the totals of its entries and its order's screening and mode, weighted.
+    """Every live consignment at its stores, with its entries' totals and its order's screening and mode, weighted.
 
-    These are all the joins between feeds that pick success and the totals of open work need, whatever their dates.
+    These are the joins that pick success and the totals of open work have in common, whatever their dates.
     """
-    links = (CODE_LINKS[name] for name in ("status", "ofc_type", "reject_reason"))
-    rows = live(extract.consignments).select("con_pk", "ord_pk", "con_no", "p_warehouse", *links, *ACTIVITY_TIMES)
-    rows = _with_totals(rows, extract, order_lines, "p_fraudulent", "p_deliverymode")
-    return rows.drop("con_pk", "ord_pk")
+    order_columns = ("p_fraudulent", "p_deliverymode")
+    rows = _with_lookups(_with_totals(live(extract.consignments), extract, order_lines, *order_columns), extract)
+    labels = ("fy_pw", "store_no", "ofc_type", "reject_reason")
+    return rows.select("con_no", CODE_LINKS["status"], *labels, *ACTIVITY_TIMES, *order_columns, *_AMOUNTS, "weight")
 
 
 def add_up_work(matched: DataFrame, extract: Extract, *order_codes: str) -> DataFrame:
-    """:func:`consignment_work` for consignments that already have their totals and their ``status``."""
-    work = with_stores(matched.withColumn("activity_ts", activity_time()), extract)
-    work = with_code_versions(work, extract, "ofc_type", "reject_reason", *order_codes)
+    """:func:`consignment_work` for consignments that already have their totals, lookups and ``status``."""
+    work = with_code_versions(matched.withColumn("activity_ts", activity_time()), extract, *order_codes)
     weighted_sums = (F.expr(f"sum({name} * weight) AS {name}") for name in _AMOUNTS)
-    return with_week(work, extract, "packed_ts").groupBy("con_no", *_SUBGROUP, *order_codes).agg(*weighted_sums)
+    return work.groupBy("con_no", *_SUBGROUP, *order_codes).agg(*weighted_sums)
 
 
 def started_consignments(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
@@ -167,6 +167,12 @@ def _with_totals(
     return join_weighted(consignments, with_orders(totals, extract, *order_columns, only=only), ["con_pk", "ord_pk"])
 
 
+def _with_lookups(consignments: DataFrame, extract: Extract) -> DataFrame:
+    """Add the stores, the type, the reject reason and the week of packing."""
+    rows = with_code_versions(with_stores(consignments, extract), extract, "ofc_type", "reject_reason")
+    return with_week(rows, extract, "packed_ts")
+
+
 def _credited_picks(
     extract: Extract,
     order_lines: DataFrame | None,

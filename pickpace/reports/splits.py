@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pickpace.functions.columns import ratio
 from pickpace.functions.fulfilment import is_reportable
 from pickpace.operators.lookups import week_rank, with_week
+from pickpace.operators.orders import has_orders
 from pickpace.operators.versions import live
 from pickpace.rules import REPORTS_SINCE
 from pickpace.sources.extract import Extract
@@ -25,8 +26,8 @@ def splits(spark: SparkSession, folder: str, *, since: date = REPORTS_SINCE, unt
 
 def build_splits(extract: Extract, since: date = REPORTS_SINCE, until: date | None = None) -> DataFrame:
     """The report over the live, cleared, original orders created within the dates."""
-    orders = live(extract.orders).where(is_reportable(since, until))
-    return rank_splits(count_splits(extract, with_order_week(orders, extract)))
+    orders = extract.consignments if has_orders(extract.consignments) else live(extract.orders)
+    return rank_splits(count_splits(extract, with_order_week(orders.where(is_reportable(since, until)), extract)))
 
 
 def with_order_week(orders: DataFrame, extract: Extract) -> DataFrame:
@@ -35,9 +36,15 @@ def with_order_week(orders: DataFrame, extract: Extract) -> DataFrame:
 
 
 def count_splits(extract: Extract, orders: DataFrame) -> DataFrame:
-    """Per week of ``orders``: their distinct uncancelled consignment numbers, and the order numbers that have one."""
-    consignments = live(extract.consignments).where("cancel_ts IS NULL").select("ord_pk", "con_no")
-    pairs = consignments.join(orders.select("ord_pk", "ord_no", *WEEK).distinct(), "ord_pk")
+    """Per week of ``orders``: their distinct uncancelled consignment numbers, and the order numbers that have one.
+
+    ``orders`` may already be joined to their consignments.
+    """
+    if has_orders(orders):
+        pairs = orders.where("cancel_ts IS NULL")
+    else:
+        consignments = live(extract.consignments).where("cancel_ts IS NULL").select("ord_pk", "con_no")
+        pairs = consignments.join(orders.select("ord_pk", "ord_no", *WEEK).distinct(), "ord_pk")
     return pairs.groupBy(*WEEK).agg(F.countDistinct("ord_no").alias("ordno"), F.countDistinct("con_no").alias("conno"))
 
 

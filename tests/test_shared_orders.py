@@ -2,12 +2,15 @@
 
 import pytest
 
-from pickpace import Extract
+from pickpace import Extract, StoredTable
 from pickpace.functions.fulfilment import is_cleared
 from pickpace.insights.stores import store_week_scorecard
 from pickpace.operators.joins import collapse
 from pickpace.operators.orders import consignments_with_orders, with_orders
 from pickpace.operators.versions import live
+from pickpace.plans.publish import store_reports
+from pickpace.plans.restatements import REPORT_KEYS
+from pickpace.rules import AS_OF
 from tests.compare import assert_matches_definition, assert_same_rows, rows_of
 from tests.extracts import consignment, entry, line, order, pickup
 
@@ -36,3 +39,22 @@ def test_the_reports_of_the_scorecard_read_neither_consignments_nor_orders_again
     scorecard = store_week_scorecard(spark, odd_orders)
     assert not [file for file in scorecard.inputFiles() if "/consignments." in file or "/orders_all." in file]
     assert assert_matches_definition(scorecard, "store_week_scorecard", odd_orders) == 1
+
+
+def test_restated_reports_and_feeds_read_neither_consignments_nor_orders(spark, odd_orders, tmp_path, monkeypatch):
+    read, replace = {}, StoredTable.replace
+
+    def recording(table, rows, *rest):
+        read[table.path] = {file.rpartition("/")[2] for file in rows.inputFiles()}
+        replace(table, rows, *rest)
+
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    tables = store_reports(spark, Extract.open(spark, odd_orders), tmp_path, {"edition": 1}, AS_OF, reports=REPORT_KEYS)
+    for name, table in tables.items():
+        assert not read[table.path] & {"consignments.parquet", "orders_all.parquet"}
+        assert_matches_definition(table.read(), name, odd_orders)
+    assert not read[tables["psr"].path] & {"warehouses.parquet", "dim_date.parquet"}
+
+    unreadable = Extract(lambda table: pytest.fail(f"{table} was opened although every report is stored"))
+    again = store_reports(spark, unreadable, tmp_path, {"edition": 1}, AS_OF, reports=REPORT_KEYS)
+    assert again.keys() == tables.keys()

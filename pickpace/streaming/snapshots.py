stream_service_snapshots: read the stored history less often

Symptom: Each new present scanned the whole stored history ten times; a feed of 146,680 rows led to 9.7 million rows read.
Evidence: Three nested key filters each read their input twice, so every step repeated the scans before it. Kinds of rows were told apart by a time, which skips no files, and the first snapshot narrowed the history to nearly all of itself.
Fix: Each step's keys are written once, and its scan skips the files of other kinds of rows. Loads are stored in feed order without a shuffle, so key ranges skip files too. The first snapshot reads the history directly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1346 -> 1317 s, shuffle 3.34 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 11.16 -> 3.48 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 470 -> 344 MB; at 6 GB of input CPU 3980 -> 3144 s, shuffle 24.56 -> 6.98 GB, spill 5.58 -> 0.00 GB, read 64.33 -> 19.28 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 1443 -> 709 MB; with hot keys, at 1 GB of input CPU 2445 -> 1214 s, shuffle 3.33 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 11.17 -> 3.42 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 537 -> 461 MB.

@@ -10,7 +10,8 @@ should have known it in the same way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,12 @@ _READ = (*_VERSION, "con_no", "cir_isdeleted", *_LINKS, *_TIMES)
 # ``order_days`` adds up the numbers of the days on which the open consignments were ordered.
 _SUMS = ("pickups_due", "pickups_on_time", "open_consignments", "order_days")
 
+# The kinds of rows in the history. Each has files of its own, and these tests skip the others; a test on a time
+# without a zone would not, because Spark doesn't hand it to the Parquet reader.
+_IS_LOAD = "stw_date IS NULL AND order_day IS NULL"
+_IS_PROMISE = "stw_date IS NOT NULL"
+_IS_UNFINISHED = "order_day IS NOT NULL"
+
 
 def stream_service_snapshots(
     spark: SparkSession,
@@ -106,7 +113,10 @@ def follow_service_snapshots(
         bases |= {time: time for time in taken if earliest and earliest <= time}
         if bases:
             presents = sorted(time.isoformat() for time in {*taken, *bases})
-            with scratch_copy(spark, _changed_history(history.read(), bases, number), "changed-history") as changed:
+            rows = history.read()
+            # The first snapshot counts every consignment anew, so all it has to leave out are those without a number.
+            whole = not taken and rows.where("con_no IS NULL").isEmpty()
+            with nullcontext(rows) if whole else _changed_history(rows, bases, number) as changed:
                 parts = [_differences(changed, bases, number), *([_carried_over(table, bases)] if taken else [])]
                 replaced = spark.range(1).select(_pairs(bases))
                 table.upsert(_added_up(union_all(parts)), {**position, "presents": presents}, clear=replaced)
@@ -130,19 +140,32 @@ def _contributions(versions: DataFrame, extract: Extract) -> DataFrame:
     order_day = F.unix_date(date_of("createdts")).cast("long").alias("order_day")
     unfinished = unfinished_by_state(standing, extract).select(*_VERSION, "con_no", "state", order_day)
     loads = versions.select(*_VERSION, "con_no", "cir_loadedts")
-    return union_all(part.distinct() for part in (loads, promises, unfinished))
+    # A repeated load changes no figure, and left in the feed's order, loads can be skipped by a range of keys.
+    return union_all([loads, promises.distinct(), unfinished.distinct()])
+
 
+@contextmanager
+def _changed_history(history: DataFrame, bases: dict[datetime, datetime], batch: int) -> Iterator[DataFrame]:
+    """All rows of the consignments that can count differently than in a base, and of those that share their numbers.
 
-def _changed_history(history: DataFrame, bases: dict[datetime, datetime], batch: int) -> DataFrame:
-    """All rows of the consignments that can count differently than in a base, and of those that share their numbers."""
+    Each step's result is written for the length of the ``with`` block. The next step reads it twice, and would
+    otherwise repeat all the scans of the history before it.
+    """
     loaded = F.col("cir_loadedts")
     changed = (F.col("batch") == batch) & (loaded <= wall_time(max(bases)))
     if moved := {present: base for present, base in bases.items() if base != present}:
         span = wall_time(min(moved.values())), wall_time(max(moved))
         changed |= loaded.between(*span) | (F.isnull("ready_ts") & F.col("promise_ts").between(*span))
-    names = history.where(loaded.isNotNull()).select("con_pk", "con_no")
-    namesakes = among_keys(names, among_keys(names, history.where(changed), "con_pk").distinct(), "con_no")
-    return among_keys(history, namesakes.select("con_pk").distinct(), "con_pk")
+    names = history.where(_IS_LOAD).select("con_pk", "con_no")
+    with ExitStack() as copies:
+
+        def written(rows: DataFrame) -> DataFrame:
+            return copies.enter_context(scratch_copy(history.sparkSession, rows, "changed-history"))
+
+        consignments = written(history.where(changed & ~F.expr(_IS_UNFINISHED)).select("con_pk").distinct())
+        numbers = written(among_keys(names, consignments, "con_pk").select("con_no").distinct())
+        namesakes = written(among_keys(names, numbers, "con_no").select("con_pk").distinct())
+        yield written(among_keys(history, namesakes, "con_pk"))
 
 
 def _differences(history: DataFrame, bases: dict[datetime, datetime], batch: int) -> DataFrame:
@@ -155,20 +178,22 @@ def _differences(history: DataFrame, bases: dict[datetime, datetime], batch: int
     sign = F.col("sign")
     seen = (sign > 0) | (F.col("batch") < batch)
     known = (
-        history.select(*_VERSION, "cir_loadedts", "batch", F.inline(F.array(*readings)))
+        history.where(_IS_LOAD)
+        .select(*_VERSION, "cir_loadedts", "batch", F.inline(F.array(*readings)))
         .where(seen & (F.col("cir_loadedts") <= F.col("moment")))
         .groupBy("as_of", "moment", "sign", "con_pk")
         .agg(F.max("version_no").alias("version_no"))
     )
-    rows = history.where("cir_loadedts IS NULL").join(known, list(_VERSION)).where(seen)
+    rows = history.join(known, list(_VERSION)).where(seen)
     pickups = (
-        rows.where(is_decided(F.col("moment")))
+        rows.where(_IS_PROMISE)
+        .where(is_decided(F.col("moment")))
         .select("as_of", "sign", "state", *PROMISE)
         .distinct()
         .select("as_of", "state", sign.alias("pickups_due"), (sign * flag(is_ready_in_time())).alias("pickups_on_time"))
     )
     unfinished = (
-        rows.where("order_day IS NOT NULL")
+        rows.where(_IS_UNFINISHED)
         .groupBy("as_of", "sign", "state", "con_no")
         .agg(F.min("order_day").alias("order_day"))
         .selectExpr("as_of", "state", "sign AS open_consignments", "sign * order_day AS order_days")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pickpace import Extract
+from pickpace.streaming import snapshots
 from pickpace.streaming.feed import read_feed
 from pickpace.streaming.snapshots import (
     follow_service_snapshots,
@@ -47,6 +48,30 @@ def test_time_alone_moves_the_figures_and_a_late_row_corrects_those_that_should_
         move_present(spark, output, at("2024-04-01"), wait_for=query)
 
 
+def test_only_later_presents_narrow_the_history_and_each_step_scans_it_once(spark, extract, monkeypatch):
+    scans, scratch_copy = [], snapshots.scratch_copy
+
+    def counting(session, rows, purpose):
+        if purpose == "changed-history":
+            scans.append(rows._jdf.queryExecution().executedPlan().toString().count("FileScan"))
+        return scratch_copy(session, rows, purpose)
+
+    monkeypatch.setattr(snapshots, "scratch_copy", counting)
+    result = stream_service_snapshots(spark, extract(consignments=[pickup(**WAITING)]), presents=[NOON, TUESDAY])
+    assert_same_rows(rows_of(result, "as_of", "pickups_due"), [(NOON, 0), (TUESDAY, 1)])
+    # One scan of the history, and one of the keys that the step before has found.
+    assert scans == [1, 2, 2, 2]
+
+
+@pytest.mark.parametrize("unnumbered", [[], [pickup(4, con_no=None, **WAITING)]])
+def test_repeats_count_once_and_rows_without_a_key_or_a_number_not_at_all(spark, extract, unnumbered):
+    renamed = pickup(2, con_no="C1", version_no=2, cir_loadedts=TUESDAY, **WAITING)
+    keyless = [pickup(None, **WAITING), pickup(3, version_no=None, **WAITING)]
+    rows = [*[pickup(1, **WAITING)] * 3, pickup(2, **WAITING), renamed, renamed, *keyless, *unnumbered]
+    result = stream_service_snapshots(spark, extract(consignments=rows), presents=[NOON, TUESDAY], batches=1)
+    assert_same_rows(rows_of(result, "as_of", "pickups_due", "open_consignments"), [(NOON, 0, 2), (TUESDAY, 1, 1)])
+
+
 def test_snapshots_taken_before_their_rows_arrive_end_up_right_across_two_stops(spark, messy, tmp_path, stop_at_commit):
     for present in ("2024-04-29", "2024-05-13", "2024-05-20"):
         move_present(spark, tmp_path, at(present))

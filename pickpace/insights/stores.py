@@ -80,7 +80,8 @@ def store_week_totals(spark: SparkSession, folder: str, as_of: datetime) -> Data
         ]
     )
     sums = (F.sum(name).alias(name) for name in figures.columns if name not in keys)
-    return figures.dropna(subset=keys).groupBy(*keys).agg(*sums)
+    # Unlike ``dropna``, a test per column is pushed into each report, ahead of its shuffles.
+    return figures.where("fy_pw IS NOT NULL AND store_no IS NOT NULL").groupBy(*keys).agg(*sums)
 
 
 def build_store_week_scorecard(totals: DataFrame) -> DataFrame:

@@ -123,6 +123,11 @@ def test_reports_keep_within_their_shuffles(cluster, messy, name, most):
     assert shuffles(report) <= most and "SortMergeJoin [store_address" not in plan_of(report)
 
 
+def test_the_scorecard_drops_rows_without_a_week_where_it_looks_the_week_up(cluster, messy):
+    plan = plan_of(jobs()["store_week_scorecard"](cluster, messy))
+    assert re.findall(r"HashJoin .*\[calendar_date#\d+\], (\w+)", plan) == ["Inner"] * 4
+
+
 def test_only_heavy_rows_are_shuffled_to_be_repeated(cluster):
     plan = plan_of(expand(cluster.range(9).selectExpr("id AS weight")))
     assert re.search(r"Exchange RoundRobin(?s:.*)Filter \(id#\d+L > 10000\)", plan) and plan.count("Exchange") == 1
